@@ -6,48 +6,49 @@ logarithm of the graph's size and not with the length of its paths.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcloom.algorithms.iteration import iterate
+from arcloom.algorithms.iteration import Adjacency, iterate
 from arcloom.functions.columns import exprs
-from arcloom.graph import Graph
+from arcloom.graph import Graph, both_ways, simple_links
 from arcloom.operators.assembly import vertex_ids
 from arcloom.operators.joins import attach_ends, lookup
 from arcloom.operators.modules import follow_labels, name_groups
 from arcloom.operators.networks import Networks
+from arcloom.operators.ordering import fold_above
 from arcloom.operators.weights import undirected_edges
 from arcloom.sources.scratch import materialize, save
 
+HOPS_PER_PASS = 4
 
-def component_labels(vertices: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+
+def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component, n_vertices)`` for each vertex; a component is named by its smallest id.
 
-    All ends of ``edges`` must be vertices, and ``by`` tells several graphs apart. In each pass
-    every vertex joins the first vertex of its closed neighbourhood in a fresh hash order, after
+    All ends of ``edges`` must be vertices. In each pass every vertex joins the one that comes
+    first, in a fresh hash order, within a few hops of it. This is randomised contraction, after
     Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
     """
     passes = []
-    links = edges.where("src <> dst").selectExpr(*by, "src AS lo", "dst AS hi")
     while True:
-        seed = len(passes)
-        first = f"IF(xxhash64({seed}, lo) < xxhash64({seed}, hi), lo, hi) AS first"
-        ends = links.selectExpr(*by, "explode(array(lo, hi)) AS id", first)
-        label = F.expr(f"min_by(first, xxhash64({seed}, first)) AS label")
-        passes.append(materialize(ends.groupBy(*by, "id").agg(label)))
-
-        joined = attach_ends(links, passes[-1], "label", ends=("lo", "hi"), by=by)
-        between = joined.where("lo_label <> hi_label").selectExpr(
-            *by, "least(lo_label, hi_label) AS lo", "greatest(lo_label, hi_label) AS hi"
-        )
-        remaining = save(between.distinct(), n="count(*)")
-        if not remaining["n"]:
-            break
-        links = remaining.rows
-    return name_groups(follow_labels(vertices, passes, by), "component", by)
+        with Adjacency(both_ways(simple_links(edges))) as adjacency:
+            if not adjacency.n_edges:
+                return name_groups(follow_labels(vertices, passes), "component")
+            passes.append(_first_nearby(adjacency, seed=len(passes)))
+            joined = attach_ends(adjacency.edges.where("src < dst"), passes[-1], "label")
+            edges = joined.selectExpr("src_label AS src", "dst_label AS dst")
+
+
+def _first_nearby(adjacency: Adjacency, seed: int) -> DataFrame:
+    first = F.expr(f"min_by(label, xxhash64({seed}, label)) AS label")
+    return iterate(
+        adjacency.edges.selectExpr("src AS id", "src AS label").distinct(),
+        lambda labels, _: adjacency.send(labels).groupBy("id").agg(first),
+        max_steps=HOPS_PER_PASS,
+    )
 
 
 def weak_components(graph: Graph) -> DataFrame:
@@ -73,12 +74,18 @@ def join_components(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
 
 def components_per_network(networks: Networks) -> DataFrame:
     """``(file_id, component, n_vertices, n_edges)`` for all valid files, tiny or huge, at once."""
-    edges = materialize(networks.bounded_edges().where("sound").select("file_id", "src", "dst"))
-    labels = component_labels(vertex_ids(networks.valid()), edges, by=["file_id"])
-    out_degrees = edges.groupBy(*exprs("file_id", "src AS id")).count()
+    # Laying the files' id ranges end to end makes one graph of them, with ids in the same order.
+    files = networks.valid().selectExpr("*", "0 AS shelf")
+    ranges = materialize(fold_above(files, "shelf", "file_id", {"base": ("sum", "n_vertices")}))
+    bases = ranges.select("file_id", "base")
+    vertices = lookup(vertex_ids(ranges), bases, "file_id").withColumn("id", F.expr("base + id"))
+    sound = lookup(networks.bounded_edges().where("sound"), bases, "file_id")
+    edges = materialize(sound.selectExpr("base + src AS src", "base + dst AS dst"))
     return (
-        labels.join(out_degrees, ["file_id", "id"], "left")
-        .groupBy("file_id", "component", "n_vertices")
+        component_labels(vertices, edges)
+        .join(vertices, "id")
+        .join(edges.groupBy(F.expr("src AS id")).count(), "id", "left")
+        .groupBy(*exprs("file_id", "component - base AS component", "n_vertices"))
         .agg(F.expr("coalesce(sum(count), 0) AS n_edges"))
     )
 

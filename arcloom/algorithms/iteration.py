@@ -27,18 +27,18 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame) -> None:
-        self._table = save(edges, n="count(*)")
+        table = save(edges, n="count(*)")
+        self.edges = self._laid_out = table.rows
+        self.n_edges = table["n"]
         self._hubs: DataFrame | None = None
-        self.edges = self._laid_out = self._table.rows
 
     def __enter__(self) -> Adjacency:
-        if self._table["n"] > EDGES_PER_SHARD:
+        if self.n_edges > EDGES_PER_SHARD:
             self._lay_out()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._laid_out.unpersist()
-        self._table.discard()
 
     def _lay_out(self) -> None:
         large = self.edges.groupBy("src").count().where(f"count > {EDGES_PER_SHARD}")

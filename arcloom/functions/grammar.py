@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 # The keywords that a header may have, by the kind of line that stands under it.
 VERTEX_SECTIONS = ("vertices",)
 PAIR_SECTIONS = ("arcs", "edges")
@@ -37,7 +39,9 @@ def _captured(shape: str, group: int = 1) -> str:
     return f"get(regexp_extract_all(text, r'{shape}', {group}), 0)"
 
 
-KEYWORD = f"IF(startswith(text, '*'), lower({_captured(HEADER_LINE)}), NULL)"
+# Keywords are ASCII. lower() would do too, but spends seconds per executor on Unicode tables.
+_LOWERED = f"translate({_captured(HEADER_LINE)}, '{ascii_uppercase}', '{ascii_lowercase}')"
+KEYWORD = f"IF(startswith(text, '*'), {_LOWERED}, NULL)"
 KIND = f"""
     CASE WHEN startswith(text, '%') THEN 'comment'
          WHEN startswith(text, '*') AND {_matches(HEADER_LINE)} THEN 'header'

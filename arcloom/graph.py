@@ -33,8 +33,7 @@ class Graph(NamedTuple):
 
     def links(self) -> DataFrame:
         """The simple graph: one undirected ``(lo, hi)`` for each two vertices an edge joins."""
-        ends = self.proper_edges().selectExpr("least(src, dst) AS lo", "greatest(src, dst) AS hi")
-        return ends.distinct()
+        return simple_links(self.sound_edges())
 
     def starts(self, landmarks: DataFrame) -> DataFrame:
         """``(landmark, id)``, twice the same, for each id of ``landmarks`` that is a vertex."""
@@ -55,6 +54,12 @@ class Graph(NamedTuple):
         return vertices.unionByName(edges, allowMissingColumns=True)
 
 
+def simple_links(edges: DataFrame) -> DataFrame:
+    """The distinct ``(lo, hi)`` of ``edges``, without self-loops."""
+    ends = edges.selectExpr("least(src, dst) AS lo", "greatest(src, dst) AS hi")
+    return ends.where("lo < hi").distinct()
+
+
 def both_ways(links: DataFrame) -> DataFrame:
     """Turn each link ``(lo, hi)`` into two ``(src, dst)`` rows that keep its other columns."""
     others = [column for column in links.columns if column not in ("lo", "hi")]

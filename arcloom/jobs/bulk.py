@@ -17,7 +17,7 @@ def convert_collection(lines: DataFrame, folder: str) -> Graph:
 
     A file with a fault stores nothing, and is reported in the table ``<folder>/rejected``.
     """
-    networks = Networks.from_lines(lines)
+    networks = Networks.from_lines(lines, numbered=True)
     write_table(networks.rejected(), f"{folder}/rejected")
     return publish(networks.graphs(), folder)
 
@@ -33,7 +33,7 @@ def check_uploads(uploads: DataFrame) -> tuple[Networks, DataFrame]:
         "file_id",
         "path",
         "IF(unopened, 'CANNOT_OPEN', coalesce(code, 'CONVERTED')) AS status",
-        "line_no",
+        "pos AS line_no",
         "n_vertices",
     )
     return networks, outcomes

@@ -20,7 +20,7 @@ def _the_file(spark: SparkSession) -> DataFrame:
 
 def validate(spark: SparkSession, path: str) -> DataFrame:
     """All errors and warnings of the network file at ``path``."""
-    parsed = parse_once(line_scan(spark, path))
+    parsed = parse_once(line_scan(spark, path), numbered=True)
     return checks.violations(parsed, _the_file(spark)).drop("file_id")
 
 
@@ -31,10 +31,12 @@ def read_graph(spark: SparkSession, path: str, mirrored: bool = False) -> Graph:
     for its links in both directions. Raises ``CannotOpenError`` if the file cannot be read, and
     ``NetworkFormatError`` for its first fault.
     """
-    networks = Networks.from_lines(line_scan(spark, path), _the_file(spark))
+    lines = line_scan(spark, path)
+    networks = Networks.from_lines(lines, _the_file(spark))
     fault = networks.rejected().first()
     if fault:
-        raise NetworkFormatError(fault.code, fault.message, fault.line_no)
+        line_no = None if fault.pos is None else lines.where(f"pos <= {fault.pos}").count()
+        raise NetworkFormatError(fault.code, fault.message, line_no)
     vertices, edges = networks.graphs(mirrored)
     return Graph(vertices.drop("file_id"), edges.drop("file_id"))
 

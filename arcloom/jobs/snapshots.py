@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 
+from arcloom.functions.columns import double
 from arcloom.graph import Graph
 from arcloom.operators.collections import dated_snapshots
 from arcloom.operators.joins import lookup
 from arcloom.operators.networks import Networks
 from arcloom.sources.incremental import Table, TableSet, last_by
-from arcloom.sources.scratch import materialize
+from arcloom.sources.scratch import materialize, save, temporary_tables
 
 _newest = last_by(["network"], ["taken_at", "file_id"])
 
@@ -44,7 +43,7 @@ class SnapshotStore:
     def changes(self, networks: Networks, snapshots: DataFrame) -> dict[str, DataFrame]:
         """The rows to commit for those of ``(network, file_id, taken_at)`` that are news."""
         stored = self.tables.read("current")
-        offered = snapshots.join(networks.valid(), "file_id", "left_semi")
+        offered = snapshots.select(*stored.columns).join(networks.valid(), "file_id", "left_semi")
         winners = materialize(
             _newest(offered.unionByName(stored)).join(stored, "file_id", "left_anti")
         )
@@ -56,27 +55,24 @@ class SnapshotStore:
             "current": winners,
         }
 
-    def load(self, deliveries: DataFrame, lines: DataFrame) -> None:
-        """Check one batch of deliveries, and store those that are newer than what is there."""
+    def load(self, deliveries: DataFrame, lines: DataFrame, n_batches: int = 1) -> None:
+        """Check the delivered files, and store those that are newer than what is there.
+
+        A backlog can be committed as ``n_batches`` in order of receipt. Loading it again after a
+        stop does not even parse the files that the store has overtaken.
+        """
         stored = self.tables.read("current").selectExpr(
             "network", "struct(taken_at, file_id) AS stored"
         )
-        newer = materialize(
-            lookup(dated_snapshots(deliveries), stored, "network", "left")
-            .where("stored IS NULL OR struct(taken_at, file_id) > stored")
-            .drop("stored")
+        newer = lookup(dated_snapshots(deliveries), stored, "network", "left").where(
+            "stored IS NULL OR struct(taken_at, file_id) > stored"
         )
-        networks = Networks.from_lines(lookup(lines, newer, "file_id", "left_semi"))
-        self.tables.append(**self.changes(networks, newer))
-
-    def load_backlog(self, deliveries: DataFrame, lines: DataFrame, n_batches: int = 3) -> None:
-        """Load deliveries in order of receipt, in batches of about equally many files.
-
-        A stop loses the work of one batch at most.
-        """
-        shares = ", ".join(str((batch + 1) / n_batches) for batch in range(n_batches))
         received = "unix_micros(received_at)"
-        ends = deliveries.selectExpr(f"percentile_approx({received}, array({shares}))").first()[0]
-        for after, until in pairwise([None, *sorted(set(ends or []))]):
-            batch = deliveries.where(f"{received} <= {until}")
-            self.load(batch if after is None else batch.where(f"{received} > {after}"), lines)
+        shares = ", ".join(double((batch + 1) / n_batches) for batch in range(n_batches))
+        with temporary_tables(self.tables.spark):
+            news = save(newer, ends=f"percentile_approx({received}, array({shares}))")
+            networks = Networks.from_lines(lookup(lines, news.rows, "file_id", "left_semi"))
+            waiting = news.rows
+            for end in sorted(set(news["ends"] or [])):
+                self.tables.append(**self.changes(networks, waiting.where(f"{received} <= {end}")))
+                waiting = news.rows.where(f"{received} > {end}")

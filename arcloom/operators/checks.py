@@ -1,8 +1,8 @@
 """Format checks as queries: each returns all offending rows instead of stopping at the first.
 
 The checks take the result of ``parse_lines`` and return violations with the columns
-``(file_id, line_no, record_no, text, code, severity, vertex_id, message)``. The line columns are
-null for a fault of the whole file.
+``(file_id, pos, line_no, record_no, text, code, severity, vertex_id, message)``. The four columns
+about the line are null for a fault of the whole file.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from arcloom.operators.joins import lookup
 from arcloom.operators.records import IS_LIST_LINE, LINE_FAULTS, declared_vertices
 from arcloom.operators.sections import vertex_count
 
-_ON_LINE = ("line_no", "record_no", "make_valid_utf8(text) AS text")
-_ON_FILE = ("bigint(NULL) AS line_no", "bigint(NULL) AS record_no", "string(NULL) AS text")
+_PLACE = ("pos", "line_no", "record_no")
+_ON_LINE = (*_PLACE, "make_valid_utf8(text) AS text")
+_ON_FILE = (*(f"bigint(NULL) AS {name}" for name in _PLACE), "string(NULL) AS text")
 
 
 def _report(
@@ -94,7 +95,7 @@ def endpoint_range_check(parsed: DataFrame) -> DataFrame:
 
 def missing_vertices(parsed: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """The files without a vertices header. A ``listed`` file_id without lines is an empty file."""
-    marks = parsed.where("line_no = 1 OR keyword = 'vertices'").select("file_id", "keyword")
+    marks = parsed.select("file_id", "keyword")
     if listed is not None:
         marks = marks.unionByName(listed.select("file_id"), allowMissingColumns=True)
     found = marks.groupBy("file_id").agg(F.expr("bool_or(keyword <=> 'vertices') AS found"))
@@ -131,5 +132,5 @@ def first_violation(found: DataFrame) -> DataFrame:
 
     That is the earliest faulty line, else the missing header, else the smallest repeated id.
     """
-    first = "min_by(struct(*), struct(line_no IS NULL, line_no, vertex_id)) AS first"
+    first = "min_by(struct(*), struct(pos IS NULL, pos, vertex_id)) AS first"
     return found.where("severity = 'error'").groupBy("file_id").agg(F.expr(first)).select("first.*")

@@ -100,12 +100,12 @@ def merge_by_name(networks: Networks) -> Graph:
 
 
 def dated_snapshots(deliveries: DataFrame) -> DataFrame:
-    """``(network, file_id, taken_at)`` of the delivered files that belong to a network.
+    """The delivered files that belong to a network, with the time ``taken_at``.
 
     A snapshot dates from its export, or from its receipt if the export time is unknown.
     """
     return deliveries.where("network IS NOT NULL").selectExpr(
-        "network", "file_id", "coalesce(exported_at, received_at) AS taken_at"
+        "network", "file_id", "received_at", "coalesce(exported_at, received_at) AS taken_at"
     )
 
 

@@ -12,25 +12,25 @@ from arcloom.operators.joins import attach_ends, lookup
 from arcloom.sources.scratch import materialize, save
 
 
-def follow_labels(vertices: DataFrame, passes: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+def follow_labels(vertices: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
     """``(id, label)``: where each vertex ends up after the relabellings ``(id, label)`` in turn.
 
     An id that a pass does not list stays as it is. Later passes are smaller, so they are composed
     first, and the vertices are joined only once.
     """
-    *earlier, labels = [vertices.selectExpr(*by, "id", "id AS label"), *passes]
+    *earlier, labels = [vertices.selectExpr("id", "id AS label"), *passes]
     for step in reversed(earlier):
-        onward = labels.selectExpr(*by, "id AS label", "label AS last")
-        labels = lookup(step, onward, [*by, "label"], "left").selectExpr(
-            *by, "id", "coalesce(last, label) AS label"
+        onward = labels.selectExpr("id AS label", "label AS last")
+        labels = lookup(step, onward, "label", "left").selectExpr(
+            "id", "coalesce(last, label) AS label"
         )
     return materialize(labels)
 
 
-def name_groups(labels: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+def name_groups(labels: DataFrame, name: str) -> DataFrame:
     """Replace ``label`` by the column ``name``, the group's smallest id, and add ``n_vertices``."""
-    groups = labels.groupBy(*by, "label").agg(*exprs(f"min(id) AS {name}", "count(*) AS n_vertices"))
-    return lookup(labels, groups, [*by, "label"]).select(*by, "id", name, "n_vertices")
+    groups = labels.groupBy("label").agg(*exprs(f"min(id) AS {name}", "count(*) AS n_vertices"))
+    return lookup(labels, groups, "label").select("id", name, "n_vertices")
 
 
 def regroup(vertices: DataFrame, modules: DataFrame) -> DataFrame:

@@ -16,13 +16,14 @@ from arcloom.operators.sections import vertex_count
 from arcloom.sources.scratch import materialize
 
 
-def parse_once(lines: DataFrame) -> DataFrame:
+def parse_once(lines: DataFrame, numbered: bool = False) -> DataFrame:
     """``parse_lines`` as a working table, for jobs that read it several times.
 
     Only headers and the lines that may have to be shown to someone keep their text.
     """
     is_shown = f"kind = 'header' OR fault IS NOT NULL OR {IS_UNKNOWN_LINE}"
-    return materialize(parse_lines(lines).withColumn("text", F.expr(f"IF({is_shown}, text, NULL)")))
+    parsed = parse_lines(lines, numbered)
+    return materialize(parsed.withColumn("text", F.expr(f"IF({is_shown}, text, NULL)")))
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,14 @@ class Networks:
     verdicts: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, listed: DataFrame | None = None) -> Networks:
-        """Parse and check ``(file_id, pos, text)``. A ``listed`` file without lines is empty."""
-        parsed = parse_once(lines)
+    def from_lines(
+        cls, lines: DataFrame, listed: DataFrame | None = None, numbered: bool = False
+    ) -> Networks:
+        """Parse and check ``(file_id, pos, text)``. A ``listed`` file without lines is empty.
+
+        A violation always has its line's ``pos``, and its line numbers if they are ``numbered``.
+        """
+        parsed = parse_once(lines, numbered)
         first = checks.first_violation(checks.errors(parsed, listed))
         verdicts = first.join(vertex_count(parsed), "file_id", "full").selectExpr(
             *first.columns, "IF(code IS NULL, n_vertices, NULL) AS n_vertices"

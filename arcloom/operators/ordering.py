@@ -37,9 +37,8 @@ def fold_above(
     """
     block = f"{position}_block"
     blocked = rows.selectExpr("*", f"shiftright({position}, {block_bits}) AS {block}")
-    block_totals = (f"{fold}({value}) AS {name}" for name, (fold, value) in folds.items())
     blocks = save(
-        blocked.groupBy(group, block).agg(*exprs(*block_totals)),
+        _totals(blocked, [group, block], folds),
         most_per_group=f"least(count(*), max({block}) - min({block}) + 1)",
     )
 
@@ -61,6 +60,17 @@ def fold_above(
     )
 
 
+def _totals(rows: DataFrame, keys: list[str], folds: Folds) -> DataFrame:
+    # For the min or max of a struct Spark would sort all rows. Such values mark a few rare rows,
+    # so grouping by them first lets a hash aggregation collapse all the others.
+    marks = [f"{value} AS {name}" for name, (fold, value) in folds.items() if fold != "sum"]
+    sums = [f"sum({value}) AS {name}" for name, (fold, value) in folds.items() if fold == "sum"]
+    collapsed = rows.groupBy(*keys, *exprs(*marks)).agg(*exprs("count(*)", *sums))
+    return collapsed.groupBy(*keys).agg(
+        *exprs(*(f"{fold}({name}) AS {name}" for name, (fold, _) in folds.items()))
+    )
+
+
 def _window_above(rows: DataFrame, keys: list[str], position: str, folds: Folds) -> DataFrame:
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     window = f"(PARTITION BY {', '.join(keys)} ORDER BY {position} {frame})"

@@ -14,6 +14,7 @@ IS_VERTEX_LINE = f"(kind = 'data' AND {in_section(grammar.VERTEX_SECTIONS)})"
 IS_PAIR_LINE = f"(kind = 'data' AND {in_section(grammar.PAIR_SECTIONS)})"
 IS_LIST_LINE = f"(kind = 'data' AND {in_section(grammar.LIST_SECTIONS)})"
 IS_UNKNOWN_LINE = f"(kind = 'data' AND NOT {in_section(grammar.KNOWN_SECTIONS)})"
+_GIVES_EDGES = "(ids IS NOT NULL AND NOT signed)"
 
 
 class LineFault(NamedTuple):
@@ -46,11 +47,12 @@ LINE_FAULTS = {
         "Expected an id and a UTF-8 name in double quotes",
     ),
     "NEGATIVE_WEIGHT": LineFault(
-        "ids_fit AND weight < 0",
+        "ids IS NOT NULL AND weight < 0",
         "A weight cannot be below zero",
     ),
     "BAD_EDGE": LineFault(
-        f"NOT gives_edges AND ({IS_PAIR_LINE} OR {IS_LIST_LINE} AND NOT {grammar.IS_LONE_TOKEN})",
+        f"NOT {_GIVES_EDGES}"
+        f" AND ({IS_PAIR_LINE} OR {IS_LIST_LINE} AND NOT {grammar.IS_LONE_TOKEN})",
         "Expected two ids and an optional plain decimal weight, or only ids in a list",
     ),
     "VERTEX_RANGE": LineFault(
@@ -65,9 +67,12 @@ LINE_FAULTS = {
 }
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Locate every line of ``(file_id, pos, text)``, and interpret it according to its section."""
-    return interpret_lines(locate_lines(lines))
+def parse_lines(lines: DataFrame, numbered: bool = False) -> DataFrame:
+    """Locate every line of ``(file_id, pos, text)``, and interpret it according to its section.
+
+    Ask for ``numbered`` lines only where a report shows the numbers, since they cost a shuffle.
+    """
+    return interpret_lines(locate_lines(lines, numbered))
 
 
 def interpret_lines(located: DataFrame) -> DataFrame:
@@ -80,6 +85,13 @@ def interpret_lines(located: DataFrame) -> DataFrame:
     A line whose ids are out of range has a fault, but is well-formed and keeps its values.
     """
     has_shape = f"{IS_PAIR_LINE} AND {grammar.IS_PAIR} OR {IS_LIST_LINE} AND {grammar.IS_LIST}"
+    # A filter is not pushed through a generator such as inline. Through a plain projection it
+    # would be, and would then repeat the matching once for each mention of these fields.
+    fields = f"""inline(array(struct(
+        id,
+        IF({grammar.all_fit("numbers")}, numbers, NULL) AS ids,
+        IF({IS_PAIR_LINE}, {grammar.PAIR_WEIGHT}, NULL) AS weight,
+        {IS_PAIR_LINE} AND {grammar.PAIR_IS_SIGNED} AS signed)))"""
     faults = (f"WHEN {fault.condition} THEN '{code}'" for code, fault in LINE_FAULTS.items())
     return (
         located.selectExpr(
@@ -87,21 +99,15 @@ def interpret_lines(located: DataFrame) -> DataFrame:
             f"IF({IS_VERTEX_LINE}, {grammar.VERTEX_ID}, NULL) AS id",
             f"IF({has_shape}, {grammar.TOKENS}, NULL) AS tokens",
         )
-        .selectExpr(
-            "*",
-            f"IF({IS_PAIR_LINE}, {grammar.PAIR_IDS}, {grammar.LIST_IDS}) AS ids",
-            f"IF({IS_PAIR_LINE}, {grammar.PAIR_WEIGHT}, NULL) AS weight",
-            f"{IS_PAIR_LINE} AND {grammar.PAIR_IS_SIGNED} AS signed",
-        )
-        .selectExpr("*", f"{grammar.all_fit('ids')} AS ids_fit")
-        .selectExpr("*", "ids_fit AND NOT signed AS gives_edges")
+        .selectExpr("*", f"IF({IS_PAIR_LINE}, {grammar.PAIR_IDS}, {grammar.LIST_IDS}) AS numbers")
+        .selectExpr("* EXCEPT (id)", fields)
         .selectExpr(
             *located.columns,
             "id",
             f"IF(id IS NOT NULL, {grammar.VERTEX_NAME}, NULL) AS name",
-            "IF(gives_edges, ids[0], NULL) AS src",
-            "IF(gives_edges, slice(ids, 2, size(ids)), NULL) AS targets",
-            "IF(gives_edges, weight, NULL) AS weight",
+            f"IF({_GIVES_EDGES}, ids[0], NULL) AS src",
+            f"IF({_GIVES_EDGES}, slice(ids, 2, size(ids)), NULL) AS targets",
+            f"IF({_GIVES_EDGES}, weight, NULL) AS weight",
             f"CASE {' '.join(faults)} END AS fault",
         )
     )
@@ -109,7 +115,8 @@ def interpret_lines(located: DataFrame) -> DataFrame:
 
 def declared_vertices(parsed: DataFrame) -> DataFrame:
     """``(file_id, pos, id, name)`` of the well-formed vertex lines, unique and in range or not."""
-    return parsed.where("id IS NOT NULL").select("file_id", "pos", "id", "name")
+    well_formed = parsed.where(f"{IS_VERTEX_LINE} AND id IS NOT NULL")
+    return well_formed.select("file_id", "pos", "id", "name")
 
 
 def union_edges(parsed: DataFrame) -> DataFrame:
@@ -118,9 +125,7 @@ def union_edges(parsed: DataFrame) -> DataFrame:
     Each edge can be traced to its line by ``pos``, and to its place there by ``item_no``.
     ``weighted`` tells whether ``exitw`` was written or is the default of 1.
     """
-    # With an inner explode Spark would add a filter on ``targets`` that parses each line again.
-    items = parsed.selectExpr("*", "posexplode_outer(targets) AS (item, dst)")
-    return items.where("dst IS NOT NULL").selectExpr(
+    return parsed.selectExpr("*", "posexplode(targets) AS (item, dst)").selectExpr(
         "file_id",
         "pos",
         "item + 1L AS item_no",

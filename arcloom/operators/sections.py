@@ -7,11 +7,18 @@ Every function takes ``lines`` with the columns ``(file_id, pos, text)``, in any
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arcloom.functions import grammar
 from arcloom.functions.columns import exprs
 from arcloom.operators.joins import lookup
 from arcloom.operators.ordering import fold_above
+from arcloom.sources.scratch import save
+
+# Limits for broadcasting the headers. Each line is then compared with all those of its file.
+MAX_HEADERS_PER_FILE = 256
+MAX_BROADCAST_BYTES = 32 << 20
+BYTES_PER_HEADER = 96
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -42,8 +49,8 @@ def vertex_count(lines: DataFrame) -> DataFrame:
     )
 
 
-def locate_lines(lines: DataFrame) -> DataFrame:
-    """Tell every line all that it needs to know about the lines above it, in one shuffle.
+def locate_lines(lines: DataFrame, numbered: bool = True) -> DataFrame:
+    """Tell every line all that it needs to know about the lines above it.
 
     Besides ``kind`` and ``keyword`` this adds:
 
@@ -51,7 +58,56 @@ def locate_lines(lines: DataFrame) -> DataFrame:
     - ``section``, ``header_pos`` and ``section_no`` of the nearest header above, which for a
       header is the previous one;
     - ``counted``, whether a vertices header stands above, and the first one's ``n_vertices``.
+
+    This takes one shuffle of the lines. If they need not be ``numbered`` and the headers prove
+    to be few, it takes none: the headers are broadcast, and the two line numbers are null.
     """
+    headers = None if numbered else _headers_if_few(lines)
+    return _locate_by_blocks(lines) if headers is None else _locate_by_broadcast(lines, headers)
+
+
+def _headers_if_few(lines: DataFrame) -> DataFrame | None:
+    headers = save(
+        section_headers(lines).selectExpr("* EXCEPT (text)", f"{grammar.VERTEX_COUNT} AS n"),
+        count="count(*)",
+        size=f"coalesce(sum({BYTES_PER_HEADER} + length(section)), 0)",
+    )
+    if headers["size"] > MAX_BROADCAST_BYTES:
+        return None
+    crowded = headers.rows.groupBy("file_id").count().where(f"count > {MAX_HEADERS_PER_FILE}")
+    return headers.rows if headers["count"] <= MAX_HEADERS_PER_FILE or crowded.isEmpty() else None
+
+
+def _locate_by_broadcast(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    so_far = "OVER (PARTITION BY file_id ORDER BY pos ROWS UNBOUNDED PRECEDING)"
+    spans = headers.selectExpr(
+        "file_id AS span_file",
+        "pos AS header_pos",
+        "lead(pos) OVER (PARTITION BY file_id ORDER BY pos) AS next_pos",
+        "section",
+        f"count(*) {so_far} AS section_no",
+        f"min(IF(section = 'vertices', struct(pos, n), NULL)) {so_far} AS first_count",
+    )
+    is_within = "file_id = span_file AND pos > header_pos AND pos <= coalesce(next_pos, pos)"
+    return (
+        classify_lines(lines)
+        .join(F.broadcast(spans), F.expr(is_within), "left")
+        .selectExpr(
+            *lines.columns,
+            "kind",
+            "keyword",
+            "bigint(NULL) AS line_no",
+            "bigint(NULL) AS record_no",
+            "section",
+            "header_pos",
+            "coalesce(section_no, 0) AS section_no",
+            "first_count IS NOT NULL AS counted",
+            "first_count.n AS n_vertices",
+        )
+    )
+
+
+def _locate_by_blocks(lines: DataFrame) -> DataFrame:
     marked = classify_lines(lines).selectExpr(
         "*",
         "IF(keyword IS NOT NULL, struct(pos, keyword), NULL) AS as_header",
@@ -86,7 +142,7 @@ def line_numbers(lines: DataFrame) -> DataFrame:
 
 def assign_sections(lines: DataFrame) -> DataFrame:
     """The data lines with their ``section`` and its ``header_pos``, null above the first header."""
-    data = locate_lines(lines).where("kind = 'data'")
+    data = locate_lines(lines, numbered=False).where("kind = 'data'")
     return data.select(*lines.columns, "section", "header_pos")
 
 

@@ -15,9 +15,9 @@ def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "net_lines")
 
 
-def parsed_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_of(spark: SparkSession, data_dir: str, numbered: bool = False) -> DataFrame:
     """Those lines parsed, for a job that passes over them once."""
-    return parse_lines(lines_of(spark, data_dir))
+    return parse_lines(lines_of(spark, data_dir), numbered)
 
 
 def networks_of(spark: SparkSession, data_dir: str) -> Networks:

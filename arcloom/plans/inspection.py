@@ -13,14 +13,14 @@ from arcloom.sources.uploads import decoded_lines
 
 def validate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error and warning of every file, so that a sender can fix them all at once."""
-    parsed = parse_once(lines_of(spark, data_dir))
+    parsed = parse_once(lines_of(spark, data_dir), numbered=True)
     found = checks.violations(parsed, read_table(spark, data_dir, "net_files"))
     return found.select("file_id", "line_no", "code", "severity", "vertex_id", "message")
 
 
 def first_error_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each invalid file, the one error that stops its conversion, with the line's text."""
-    parsed = parse_once(lines_of(spark, data_dir))
+    parsed = parse_once(lines_of(spark, data_dir), numbered=True)
     first = checks.first_violation(checks.errors(parsed, read_table(spark, data_dir, "net_files")))
     return first.select("file_id", "code", "line_no", "record_no", "text", "vertex_id")
 

@@ -41,5 +41,5 @@ def upsert_latest_snapshots(
 ) -> DataFrame:
     """Load the deliveries into a store of each network's newest valid snapshot; list its edges."""
     store = SnapshotStore(spark, folder_for(spark, output))
-    store.load_backlog(read_table(spark, data_dir, "net_files"), lines_of(spark, data_dir))
+    store.load(read_table(spark, data_dir, "net_files"), lines_of(spark, data_dir), n_batches=3)
     return store.graphs().edges.select("network", "src", "dst", "file_id", "exitw")

@@ -77,38 +77,38 @@ def initial_modules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers with an unknown keyword."""
-    return checks.unknown_sections(parsed_of(spark, data_dir))
+    return checks.unknown_sections(parsed_of(spark, data_dir, numbered=True))
 
 
 def vertex_section_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files with no vertices header, and each such header after a file's first."""
-    listed = read_table(spark, data_dir, "net_files")
-    return checks.vertex_section_check(parse_once(lines_of(spark, data_dir)), listed)
+    parsed = parse_once(lines_of(spark, data_dir), numbered=True)
+    return checks.vertex_section_check(parsed, read_table(spark, data_dir, "net_files"))
 
 
 def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines above their file's first header."""
-    return checks.orphan_lines(parsed_of(spark, data_dir))
+    return checks.orphan_lines(parsed_of(spark, data_dir, numbered=True))
 
 
 def malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, vertex and edge lines of the wrong shape."""
-    return checks.malformed_rows(parsed_of(spark, data_dir))
+    return checks.malformed_rows(parsed_of(spark, data_dir, numbered=True))
 
 
 def vertex_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertex lines with an id outside 1..N."""
-    return checks.vertex_range_check(parsed_of(spark, data_dir))
+    return checks.vertex_range_check(parsed_of(spark, data_dir, numbered=True))
 
 
 def endpoint_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge lines with an end outside 1..N: errors for pairs, and warnings for lists."""
-    return checks.endpoint_range_check(parse_once(lines_of(spark, data_dir)))
+    return checks.endpoint_range_check(parse_once(lines_of(spark, data_dir), numbered=True))
 
 
 def negative_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair lines with a weight below zero."""
-    return checks.negative_weights(parsed_of(spark, data_dir))
+    return checks.negative_weights(parsed_of(spark, data_dir, numbered=True))
 
 
 def first_violation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,12 +90,19 @@ class TableSet:
         latest = self._latest()
         if batch <= latest["batch"]:
             return
-        parts = latest["parts"]
-        for name, rows in additions.items():
-            kept = parts.get(name, [])
+
+        def extended(name: str) -> list[str]:
+            kept = latest["parts"].get(name, [])
             if self._tables[name].merge and len(kept) >= self._max_parts:
                 kept = [self._write(name, self.read(name))]
-            parts[name] = [*kept, self._write(name, rows)]
+            return [*kept, self._write(name, additions[name])]
+
+        with ThreadPoolExecutor() as pool:
+            writes = {
+                name: pool.submit(inheritable_thread_target(self.spark)(extended), name)
+                for name in additions
+            }
+        parts = latest["parts"] | {name: write.result() for name, write in writes.items()}
         listing = json.dumps({"batch": batch, "parts": parts}, indent=4)
         files.write_text(self.spark, f"{self.folder}/commits/{batch:020d}.json", listing)
 

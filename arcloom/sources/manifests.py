@@ -17,6 +17,8 @@ EDGE_KEY = "Edge File"
 
 MAX_MANIFEST_BYTES = 1 << 20
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "~"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,25 +52,25 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     A manifest is complete if its whole body is one strictly valid JSON object with a non-empty
     string under both keys. Both paths are null otherwise.
     """
-    # Spark's parser ignores whatever follows the first value. Only a body with nothing after
+    # Spark's parser turns any value into a string. Marking the start of every real string first,
+    # keys included, tells the two apart.
+    marked = f"""regexp_replace(body, r'{_JSON_STRING}', '"{_MARK}$1"')"""
+    keys = [f"`{_MARK}{key}`" for key in (VERTEX_KEY, EDGE_KEY)]
+    schema = f"fields struct<{keys[0]}: string, {keys[1]}: string>, broken string"
+    vertex_path, edge_path = (f"parsed.fields.{key}" for key in keys)
+    # The parser also ignores whatever follows the first value. Only a body with nothing after
     # its value can stand both inside an object and as the one element of an array.
-    schema = f"fields struct<`{VERTEX_KEY}`: variant, `{EDGE_KEY}`: variant>, broken string"
-    parsed = F.from_json(F.expr("""'{"fields":' || body || '}'"""), schema, _STRICT_JSON)
-    is_whole = "parsed.broken IS NULL AND json_array_length('[' || body || ']') = 1"
-
-    def string_under(key: str) -> str:
-        value = f"parsed.fields.`{key}`"
-        return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), '')"
-
-    vertex_path, edge_path = string_under(VERTEX_KEY), string_under(EDGE_KEY)
-    complete = f"coalesce({is_whole} AND {vertex_path} <> '' AND {edge_path} <> '', false)"
+    parsed = F.from_json(F.expr(f"""'{{"fields":' || {marked} || '}}'"""), schema, _STRICT_JSON)
+    complete = f"""
+        parsed.broken IS NULL AND json_array_length('[' || body || ']') = 1
+        AND {vertex_path} LIKE '{_MARK}_%' AND {edge_path} LIKE '{_MARK}_%'"""
     return (
         manifests.withColumn("parsed", parsed)
-        .selectExpr("*", f"{complete} AS complete")
+        .selectExpr("*", f"coalesce({complete}, false) AS complete")
         .selectExpr(
             "* EXCEPT (parsed)",
-            f"IF(complete, {vertex_path}, NULL) AS vertex_path",
-            f"IF(complete, {edge_path}, NULL) AS edge_path",
+            f"IF(complete, substring({vertex_path}, 2), NULL) AS vertex_path",
+            f"IF(complete, substring({edge_path}, 2), NULL) AS edge_path",
         )
     )
 

@@ -20,9 +20,15 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
         recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
     )
     found = reader.load(files.literal(folder))
-    listing = number_rows(found.select("path"), ["path"], "upload_id")
-    uploads = listing.join(found.select("path", "content"), "path", "left")
-    return uploads.select("upload_id", "path", "content")
+    # The reader gives no row for an empty file, so the rows start from Spark's list of the files.
+    listing = spark.createDataFrame([(url,) for url in found.inputFiles()], "url string")
+    paths = listing.selectExpr("url_decode(replace(replace(url, ':///', ':/'), '+', '%2B')) AS path")
+    return (
+        number_rows(paths, ["path"], "upload_id")
+        .join(found.select("path", "length"), "path", "left")
+        .join(found.select("path", "content"), "path", "left")
+        .selectExpr("upload_id", "path", "IF(length > 0, content, X'') AS content")
+    )
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
