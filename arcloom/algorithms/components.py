@@ -6,19 +6,16 @@ logarithm of the graph's size and not with the length of its paths.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcloom.algorithms.iteration import Adjacency, iterate
 from arcloom.functions.columns import exprs
 from arcloom.graph import Graph, both_ways, simple_links
-from arcloom.operators.assembly import vertex_ids
-from arcloom.operators.joins import attach_ends, lookup
+from arcloom.operators.joins import attach_ends, lookup, stacked
 from arcloom.operators.modules import follow_labels, name_groups
 from arcloom.operators.networks import Networks
-from arcloom.operators.ordering import fold_above
+from arcloom.operators.ordering import count_up, fold_above
 from arcloom.operators.weights import undirected_edges
 from arcloom.sources.scratch import materialize, save
 
@@ -77,9 +74,8 @@ def components_per_network(networks: Networks) -> DataFrame:
     # Laying the files' id ranges end to end makes one graph of them, with ids in the same order.
     files = networks.valid().selectExpr("*", "0 AS shelf")
     ranges = materialize(fold_above(files, "shelf", "file_id", {"base": ("sum", "n_vertices")}))
-    bases = ranges.select("file_id", "base")
-    vertices = lookup(vertex_ids(ranges), bases, "file_id").withColumn("id", F.expr("base + id"))
-    sound = lookup(networks.bounded_edges().where("sound"), bases, "file_id")
+    vertices = count_up(ranges, "n_vertices", "n").selectExpr("file_id", "base", "base + n AS id")
+    sound = lookup(networks.bounded_edges().where("sound"), ranges, "file_id")
     edges = materialize(sound.selectExpr("base + src AS src", "base + dst AS dst"))
     return (
         component_labels(vertices, edges)
@@ -110,7 +106,7 @@ def maximum_spanning_forest(graph: Graph) -> DataFrame:
         between = joined.where("src_label <> dst_label").groupBy(*ends)
         links, spent = save(between.agg(F.min("link").alias("link")), n="count(*)"), links
         spent.discard()
-    forest = reduce(DataFrame.unionByName, chosen)
+    forest = stacked(*chosen)
     return forest.selectExpr("link.lo", "link.hi", "abs(link.lightness) AS weight").distinct()
 
 

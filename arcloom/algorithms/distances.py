@@ -51,9 +51,11 @@ def hop_plot(graph: Graph, max_hops: int = 12) -> DataFrame:
 
     A vertex is paired with itself too. The effective diameter is where the curve levels off.
     """
-    rings = reach_by_distance(graph, max_hops).groupBy("hops").agg(F.expr("sum(CAST(n AS decimal(28))) AS n"))
-    within = rings.selectExpr(f"explode(sequence(greatest(hops, 1), {max_hops})) AS hops", "n")
-    return within.groupBy("hops").agg(F.expr("double(sum(n)) AS n_pairs"))
+    rings = reach_by_distance(graph, max_hops).selectExpr("hops", "CAST(n AS decimal(28)) AS n")
+    per_distance = rings.groupBy("hops").agg(F.sum("n").alias("n"))
+    within = (f"{hops}, double(sum(IF(hops <= {hops}, n, 0)))" for hops in range(1, max_hops + 1))
+    plot = per_distance.selectExpr(f"stack({max_hops}, {', '.join(within)}) AS (hops, n_pairs)")
+    return plot.fillna(0.0)
 
 
 def harmonic_centrality(graph: Graph) -> DataFrame:

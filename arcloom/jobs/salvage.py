@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arcloom.functions.columns import exprs
 from arcloom.operators.assembly import assemble_graphs, with_edge_totals
-from arcloom.operators.joins import lookup
+from arcloom.operators.joins import lookup, stacked
 from arcloom.operators.records import IS_UNKNOWN_LINE, declared_vertices, parse_lines, union_edges
 from arcloom.operators.sections import vertex_count
 from arcloom.sources.scratch import materialize
@@ -16,7 +17,7 @@ from arcloom.sources.stored import publish, write_table
 _REASON = f"""
     CASE WHEN kind IN ('comment', 'blank') THEN NULL
          WHEN fault IS NOT NULL THEN fault
-         WHEN n_headers IS NULL THEN 'MISSING_VERTICES'
+         WHEN NOT counted THEN 'MISSING_VERTICES'
          WHEN n_vertices IS NULL THEN 'UNKNOWN_VERTEX_COUNT'
          WHEN {IS_UNKNOWN_LINE} THEN 'UNDER_UNKNOWN_SECTION'
          WHEN pos > first_pos THEN 'DUPLICATE_VERTEX' END"""
@@ -32,9 +33,14 @@ def triage_lines(parsed: DataFrame, counts: DataFrame) -> DataFrame:
         .drop("n")
     )
     declarations = lookup(parsed.where("id IS NOT NULL"), repeated, ["file_id", "id"], "left")
-    lines = declarations.unionByName(parsed.where("id IS NULL"), allowMissingColumns=True)
-    with_counts = lookup(lines.drop("n_vertices"), counts, "file_id", "left")
-    return with_counts.selectExpr(*parsed.columns, f"{_REASON} AS reason")
+    # Only the lines down to the vertices header do not know N by themselves.
+    leading = lookup(parsed.where("NOT counted").drop("n_vertices"), counts, "file_id", "left")
+    lines = stacked(
+        declarations,
+        leading.withColumn("counted", F.expr("n_headers IS NOT NULL")),
+        parsed.where("counted AND id IS NULL"),
+    )
+    return lines.selectExpr(*parsed.columns, f"{_REASON} AS reason")
 
 
 def convert_with_quarantine(lines: DataFrame, folder: str) -> DataFrame:

@@ -31,12 +31,10 @@ def read_graph(spark: SparkSession, path: str, mirrored: bool = False) -> Graph:
     for its links in both directions. Raises ``CannotOpenError`` if the file cannot be read, and
     ``NetworkFormatError`` for its first fault.
     """
-    lines = line_scan(spark, path)
-    networks = Networks.from_lines(lines, _the_file(spark))
-    fault = networks.rejected().first()
-    if fault:
-        line_no = None if fault.pos is None else lines.where(f"pos <= {fault.pos}").count()
-        raise NetworkFormatError(fault.code, fault.message, line_no)
+    networks = Networks.from_lines(line_scan(spark, path), _the_file(spark))
+    if networks.valid().isEmpty():
+        fault = networks.rejected().first()
+        raise NetworkFormatError(fault.code, fault.message, fault.line_no)
     vertices, edges = networks.graphs(mirrored)
     return Graph(vertices.drop("file_id"), edges.drop("file_id"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arcloom.functions.columns import double, exprs
 from arcloom.graph import Graph
 from arcloom.operators.joins import lookup
-from arcloom.operators.ordering import number_rows, top_rows
+from arcloom.operators.ordering import count_up, number_rows, top_rows
 from arcloom.sources.scratch import materialize
 
 # A path through a vertex with more targets than this says next to nothing about its two ends.
@@ -106,16 +106,14 @@ def _through_hubs(edges: DataFrame, limit: int) -> DataFrame:
     ``limit`` times. The result is the same as if all paths through hubs had been listed.
     """
     targets = lookup(_onward(edges).where(f"n_targets > {HUB_TARGETS}"), _popularity(edges), "dst")
-    ranked = number_rows(
-        targets.selectExpr("*", "-popularity AS rarity"), ["rarity", "dst"], "rank", by=["via"]
-    )
-    ranked = materialize(ranked)
+    by_rarity = targets.selectExpr("*", "-popularity AS rarity")
+    ranked = materialize(number_rows(by_rarity, ["rarity", "dst"], "rank", by=["via"]))
     hubs = ranked.where("rank = 1").selectExpr("via AS dst", "n_targets")
-    needed = f"least(n_targets, count + 1 + {limit})"
-    wanted = lookup(lookup(edges, hubs, "dst"), edges.groupBy("src").count(), "src").selectExpr(
-        "src", "dst AS via", f"explode(sequence(1L, {needed})) AS rank"
+    needs = lookup(lookup(edges, hubs, "dst"), edges.groupBy("src").count(), "src").selectExpr(
+        "src", "dst AS via", f"least(n_targets, count + 1 + {limit}) AS needed"
     )
-    return lookup(wanted, ranked, ["via", "rank"]).selectExpr("src", "dst", "false AS returned")
+    wanted = lookup(count_up(needs, "needed", "rank"), ranked, ["via", "rank"])
+    return wanted.selectExpr("src", "dst", "false AS returned")
 
 
 def _candidates(evidence: DataFrame, edges: DataFrame) -> DataFrame:

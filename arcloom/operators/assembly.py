@@ -8,29 +8,14 @@ from pyspark.sql import functions as F
 from arcloom.functions import grammar
 from arcloom.functions.columns import exprs
 from arcloom.graph import Graph
-
-IDS_PER_RUN = 1 << 18
-
-
-def vertex_ids(counts: DataFrame, ids_per_run: int = IDS_PER_RUN) -> DataFrame:
-    """Expand ``(file_id, n_vertices)`` into ``(file_id, id)`` for every id in 1..N.
-
-    The range is first cut into runs that are dealt out to tasks, so a huge N is generated in
-    parallel.
-    """
-    starts = counts.where("n_vertices > 0").selectExpr(
-        "file_id", "n_vertices", f"explode(sequence(1L, n_vertices, {ids_per_run}L)) AS start"
-    )
-    return starts.repartition("file_id", "start").selectExpr(
-        "file_id", f"explode(sequence(start, least(start + {ids_per_run - 1}, n_vertices))) AS id"
-    )
+from arcloom.operators.ordering import count_up
 
 
 def complete_vertices(declared: DataFrame, counts: DataFrame) -> DataFrame:
     """``(file_id, id, name)`` for every id in 1..N; an undeclared vertex is named by its id."""
     names = declared.select("file_id", "id", "name")
     return (
-        vertex_ids(counts)
+        count_up(counts.select("file_id", "n_vertices"), "n_vertices", "id")
         .join(names, ["file_id", "id"], "left")
         .selectExpr("file_id", "id", "coalesce(name, string(id)) AS name")
     )
@@ -41,9 +26,12 @@ def initial_modules(vertices: DataFrame) -> DataFrame:
     return vertices.withColumn("module", F.col("id"))
 
 
-def merge_edges(raw_edges: DataFrame) -> DataFrame:
-    """Sum the weights per file and ordered pair. Self-loops and zero sums stay."""
-    return raw_edges.groupBy("file_id", "src", "dst").agg(F.sum("exitw").alias("exitw"))
+def merge_edges(raw_edges: DataFrame, *of_file: str) -> DataFrame:
+    """Sum the weights per file and ordered pair. Self-loops and zero sums stay.
+
+    ``of_file`` names further columns to keep, which must not vary within a file.
+    """
+    return raw_edges.groupBy("file_id", *of_file, "src", "dst").agg(F.sum("exitw").alias("exitw"))
 
 
 def mirror_edges(raw_edges: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def vertex_coverage(lines: DataFrame) -> DataFrame:
 
 def repeated_edges(lines: DataFrame) -> DataFrame:
     """The ordered pairs that a file gives more than once, whose weights conversion adds up."""
-    pairs = union_edges(parse_lines(lines)).groupBy("file_id", "src", "dst")
+    pairs = union_edges(parse_lines(lines), "header_pos").groupBy("file_id", "src", "dst")
     return pairs.agg(
         *exprs(
             "count(*) AS mentions",

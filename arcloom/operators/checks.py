@@ -7,12 +7,11 @@ about the line are null for a fault of the whole file.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcloom.operators.joins import lookup
+from arcloom.functions.columns import exprs
+from arcloom.operators.joins import lookup, stacked
 from arcloom.operators.records import IS_LIST_LINE, LINE_FAULTS, declared_vertices
 from arcloom.operators.sections import vertex_count
 
@@ -39,10 +38,6 @@ def _report(
     )
 
 
-def _together(*reports: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, reports)
-
-
 def faulty_lines(parsed: DataFrame, *codes: str) -> DataFrame:
     """The lines with one of the faults ``codes``, or with any fault if none is named."""
     messages = (f"WHEN '{code}' THEN '{fault.message}'" for code, fault in LINE_FAULTS.items())
@@ -90,7 +85,7 @@ def dangling_lists(parsed: DataFrame) -> DataFrame:
 
 def endpoint_range_check(parsed: DataFrame) -> DataFrame:
     """The edges that leave 1..N: errors on pair lines, and warnings on list lines."""
-    return _together(faulty_lines(parsed, "ENDPOINT_RANGE"), dangling_lists(parsed))
+    return stacked(faulty_lines(parsed, "ENDPOINT_RANGE"), dangling_lists(parsed))
 
 
 def missing_vertices(parsed: DataFrame, listed: DataFrame | None = None) -> DataFrame:
@@ -105,7 +100,7 @@ def missing_vertices(parsed: DataFrame, listed: DataFrame | None = None) -> Data
 
 def vertex_section_check(parsed: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """The breaches of the rule that a file has exactly one vertices header."""
-    return _together(faulty_lines(parsed, "REPEATED_VERTICES"), missing_vertices(parsed, listed))
+    return stacked(faulty_lines(parsed, "REPEATED_VERTICES"), missing_vertices(parsed, listed))
 
 
 def duplicate_vertices(parsed: DataFrame) -> DataFrame:
@@ -117,14 +112,14 @@ def duplicate_vertices(parsed: DataFrame) -> DataFrame:
 
 def errors(parsed: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """Every fault of every file. A file is valid exactly if it has no row here."""
-    return _together(
+    return stacked(
         faulty_lines(parsed), missing_vertices(parsed, listed), duplicate_vertices(parsed)
     )
 
 
 def violations(parsed: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """Every error and every warning."""
-    return _together(errors(parsed, listed), dangling_lists(parsed))
+    return stacked(errors(parsed, listed), dangling_lists(parsed))
 
 
 def first_violation(found: DataFrame) -> DataFrame:
@@ -134,3 +129,14 @@ def first_violation(found: DataFrame) -> DataFrame:
     """
     first = "min_by(struct(*), struct(pos IS NULL, pos, vertex_id)) AS first"
     return found.where("severity = 'error'").groupBy("file_id").agg(F.expr(first)).select("first.*")
+
+
+def with_line_numbers(first: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Fill in the line numbers of one violation per file, by counting the lines down to it."""
+    ends = first.where("pos IS NOT NULL").selectExpr("file_id", "pos AS end")
+    down_to = lookup(parsed.select("file_id", "pos", "kind"), ends, "file_id").where("pos <= end")
+    numbers = down_to.groupBy("file_id").agg(
+        *exprs("count(*) AS line_no", "count_if(kind <> 'comment') AS record_no")
+    )
+    unnumbered = first.drop("line_no", "record_no")
+    return unnumbered.join(numbers, "file_id", "left").select(*first.columns)

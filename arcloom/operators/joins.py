@@ -1,12 +1,18 @@
-"""Joins for keys of which one, such as a hub or a huge file, may hold a large share of the rows."""
+"""Combining tables in which one key, such as a hub or a huge file, may hold most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all ``tables``, matched by column name. A column that one lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -22,7 +22,7 @@ def parse_once(lines: DataFrame, numbered: bool = False) -> DataFrame:
     Only headers and the lines that may have to be shown to someone keep their text.
     """
     is_shown = f"kind = 'header' OR fault IS NOT NULL OR {IS_UNKNOWN_LINE}"
-    parsed = parse_lines(lines, numbered)
+    parsed = parse_lines(lines, numbered).drop("header_pos", "section_no")
     return materialize(parsed.withColumn("text", F.expr(f"IF({is_shown}, text, NULL)")))
 
 
@@ -38,14 +38,9 @@ class Networks:
     verdicts: DataFrame
 
     @classmethod
-    def from_lines(
-        cls, lines: DataFrame, listed: DataFrame | None = None, numbered: bool = False
-    ) -> Networks:
-        """Parse and check ``(file_id, pos, text)``. A ``listed`` file without lines is empty.
-
-        A violation always has its line's ``pos``, and its line numbers if they are ``numbered``.
-        """
-        parsed = parse_once(lines, numbered)
+    def from_lines(cls, lines: DataFrame, listed: DataFrame | None = None) -> Networks:
+        """Parse and check ``(file_id, pos, text)``. A ``listed`` file without lines is empty."""
+        parsed = parse_once(lines)
         first = checks.first_violation(checks.errors(parsed, listed))
         verdicts = first.join(vertex_count(parsed), "file_id", "full").selectExpr(
             *first.columns, "IF(code IS NULL, n_vertices, NULL) AS n_vertices"
@@ -62,7 +57,8 @@ class Networks:
 
     def rejected(self) -> DataFrame:
         """The first violation of each of the other files."""
-        return self.verdicts.where("code IS NOT NULL").drop("n_vertices", "severity")
+        first = self.verdicts.where("code IS NOT NULL").drop("n_vertices", "severity")
+        return checks.with_line_numbers(first, self.parsed)
 
     def declared(self) -> DataFrame:
         """The vertex declarations."""
@@ -83,7 +79,8 @@ class Networks:
 
     def bounded_edges(self) -> DataFrame:
         """The merged edges with ``n_vertices``, and ``sound`` if both ends are within 1..N."""
-        return lookup(self.edges(), self.valid(), "file_id").selectExpr(
+        counted = lookup(union_edges(self.parsed), self.valid(), "file_id")
+        return merge_edges(counted, "n_vertices").selectExpr(
             "*", "least(src, dst) >= 1 AND greatest(src, dst) <= n_vertices AS sound"
         )
 

@@ -113,6 +113,20 @@ def number_rows(
     return lookup(numbered, starts, by).selectExpr(*rows.columns, f"{name} - before AS {name}")
 
 
+def count_up(rows: DataFrame, last: str, name: str, run_length: int = 1 << 18) -> DataFrame:
+    """Repeat each row for every ``name`` from 1 to its value of the column ``last``.
+
+    Each range is first cut into runs that are dealt out to all cores, so that one huge range is
+    generated in parallel. Left to itself Spark would give these few rows to a single task.
+    """
+    runs = rows.where(f"{last} > 0").selectExpr(
+        "*", f"explode(sequence(1L, {last}, {run_length}L)) AS run_start"
+    )
+    dealt = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, *runs.columns)
+    run = f"sequence(run_start, least(run_start + {run_length - 1}, {last}))"
+    return dealt.selectExpr(*rows.columns, f"explode({run}) AS {name}")
+
+
 def top_rows(rows: DataFrame, by: Sequence[str], order: str, limit: int) -> DataFrame:
     """Keep the first ``limit`` rows of each group in the SQL ``order``, and add their ``place``.
 

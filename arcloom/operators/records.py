@@ -68,22 +68,18 @@ LINE_FAULTS = {
 
 
 def parse_lines(lines: DataFrame, numbered: bool = False) -> DataFrame:
-    """Locate every line of ``(file_id, pos, text)``, and interpret it according to its section.
+    """Read every line of ``(file_id, pos, text)`` according to its section.
 
-    Ask for ``numbered`` lines only where a report shows the numbers, since they cost a shuffle.
-    """
-    return interpret_lines(locate_lines(lines, numbered))
-
-
-def interpret_lines(located: DataFrame) -> DataFrame:
-    """Add the following to the result of ``locate_lines``, each null where it does not apply:
+    To the columns of ``locate_lines`` this adds the following, each null where it does not apply:
 
     - ``id`` and ``name`` of a well-formed vertex line;
     - ``src`` and ``targets`` of a well-formed pair or list line, and the ``weight`` if written;
     - ``fault``, a key of ``LINE_FAULTS``.
 
-    A line whose ids are out of range has a fault, but is well-formed and keeps its values.
+    A line whose ids are out of range has a fault, but is well-formed and keeps its values. Ask
+    for ``numbered`` lines only where a report shows the numbers, since they cost a shuffle.
     """
+    located = locate_lines(lines, numbered)
     has_shape = f"{IS_PAIR_LINE} AND {grammar.IS_PAIR} OR {IS_LIST_LINE} AND {grammar.IS_LIST}"
     # A filter is not pushed through a generator such as inline. Through a plain projection it
     # would be, and would then repeat the matching once for each mention of these fields.
@@ -113,24 +109,44 @@ def interpret_lines(located: DataFrame) -> DataFrame:
     )
 
 
+def edge_readings(classified: DataFrame) -> DataFrame:
+    """Read each data line in both ways, for when its section is not known yet.
+
+    This adds ``pair_weight``, its weight as a pair line, and ``list_edges``, its number of edges
+    as a list line. Each is null if the line would be malformed there.
+    """
+    is_pair = (
+        f"{grammar.IS_PAIR} AND NOT {grammar.PAIR_IS_SIGNED} AND {grammar.all_fit(grammar.PAIR_IDS)}"
+    )
+    is_list = f"{grammar.IS_LIST} AND {grammar.all_fit(grammar.LIST_IDS)}"
+    split = classified.selectExpr("*", f"IF(kind = 'data', {grammar.TOKENS}, NULL) AS tokens")
+    return split.selectExpr(
+        *classified.columns,
+        f"IF({is_pair}, coalesce({grammar.PAIR_WEIGHT}, 1D), NULL) AS pair_weight",
+        f"""CASE WHEN array_size(tokens) < 2 THEN 0L
+                 WHEN {is_list} THEN array_size(tokens) - 1L END AS list_edges""",
+    )
+
+
 def declared_vertices(parsed: DataFrame) -> DataFrame:
     """``(file_id, pos, id, name)`` of the well-formed vertex lines, unique and in range or not."""
     well_formed = parsed.where(f"{IS_VERTEX_LINE} AND id IS NOT NULL")
     return well_formed.select("file_id", "pos", "id", "name")
 
 
-def union_edges(parsed: DataFrame) -> DataFrame:
+def union_edges(parsed: DataFrame, *of_line: str) -> DataFrame:
     """Pool the edges of all pair and list lines in one pass, keeping repeats.
 
     Each edge can be traced to its line by ``pos``, and to its place there by ``item_no``.
-    ``weighted`` tells whether ``exitw`` was written or is the default of 1.
+    ``weighted`` tells whether ``exitw`` was written or is the default of 1. ``of_line`` names
+    further columns of the line to keep.
     """
     return parsed.selectExpr("*", "posexplode(targets) AS (item, dst)").selectExpr(
         "file_id",
         "pos",
         "item + 1L AS item_no",
         "section",
-        "header_pos",
+        *of_line,
         "src",
         "dst",
         "coalesce(weight, 1D) AS exitw",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from arcloom.functions import grammar
 from arcloom.functions.columns import exprs
 from arcloom.functions.decimals import plain_decimal
 from arcloom.graph import Graph
-from arcloom.operators.joins import attach_ends
+from arcloom.operators.joins import attach_ends, stacked
 from arcloom.operators.ordering import in_order, number_rows
 from arcloom.sources.scratch import save
 
@@ -35,10 +33,7 @@ def network_text(graph: Graph) -> DataFrame:
     edges = attach_ends(graph.edges, numbered.rows, "number").selectExpr(
         "4 AS block", "src_number AS first", "dst_number AS second", "exitw"
     )
-    fields = reduce(
-        lambda above, below: above.unionByName(below, allowMissingColumns=True),
-        [headers, vertices, edges],
-    )
+    fields = stacked(headers, vertices, edges)
     text = F.concat_ws(" ", "first", "second", "text", plain_decimal("exitw"))
     return number_rows(fields, ["block", "first", "second"], "line_no").select(
         "line_no", text.alias("text")

@@ -16,7 +16,7 @@ from arcloom.operators.ordering import fold_above
 from arcloom.sources.scratch import save
 
 # Limits for broadcasting the headers. Each line is then compared with all those of its file.
-MAX_HEADERS_PER_FILE = 256
+MAX_HEADERS_PER_FILE = 1024
 MAX_BROADCAST_BYTES = 32 << 20
 BYTES_PER_HEADER = 96
 
@@ -54,16 +54,20 @@ def locate_lines(lines: DataFrame, numbered: bool = True) -> DataFrame:
 
     Besides ``kind`` and ``keyword`` this adds:
 
-    - ``line_no``, counting all lines from 1, and ``record_no``, counting all but comments;
     - ``section``, ``header_pos`` and ``section_no`` of the nearest header above, which for a
       header is the previous one;
-    - ``counted``, whether a vertices header stands above, and the first one's ``n_vertices``.
+    - ``counted``, whether a vertices header stands above, and the first one's ``n_vertices``;
+    - ``line_no``, counting all lines from 1, and ``record_no``, counting all but comments. Both
+      are null unless the lines are to be ``numbered``.
 
-    This takes one shuffle of the lines. If they need not be ``numbered`` and the headers prove
-    to be few, it takes none: the headers are broadcast, and the two line numbers are null.
+    This takes one shuffle of the lines. Without numbers it takes none if the headers prove few
+    enough to broadcast, as they do for a typical large file.
     """
-    headers = None if numbered else _headers_if_few(lines)
-    return _locate_by_blocks(lines) if headers is None else _locate_by_broadcast(lines, headers)
+    if numbered:
+        return _locate_by_blocks(lines)
+    headers = _headers_if_few(lines)
+    located = _locate_by_blocks(lines) if headers is None else _locate_by_broadcast(lines, headers)
+    return located.withColumns(dict.fromkeys(["line_no", "record_no"], F.expr("bigint(NULL)")))
 
 
 def _headers_if_few(lines: DataFrame) -> DataFrame | None:
@@ -96,8 +100,6 @@ def _locate_by_broadcast(lines: DataFrame, headers: DataFrame) -> DataFrame:
             *lines.columns,
             "kind",
             "keyword",
-            "bigint(NULL) AS line_no",
-            "bigint(NULL) AS record_no",
             "section",
             "header_pos",
             "coalesce(section_no, 0) AS section_no",
@@ -125,13 +127,13 @@ def _locate_by_blocks(lines: DataFrame) -> DataFrame:
         *lines.columns,
         "kind",
         "keyword",
-        "n_lines + 1 AS line_no",
-        "IF(kind = 'comment', NULL, n_records + 1) AS record_no",
         "last_header.keyword AS section",
         "last_header.pos AS header_pos",
         "n_headers AS section_no",
         "first_count IS NOT NULL AS counted",
         "first_count.n AS n_vertices",
+        "n_lines + 1 AS line_no",
+        "IF(kind = 'comment', NULL, n_records + 1) AS record_no",
     )
 
 

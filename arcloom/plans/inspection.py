@@ -52,7 +52,7 @@ def declared_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmerged_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge as it was written, traceable to its line and its place in that line."""
-    return records.union_edges(parsed_of(spark, data_dir)).drop("header_pos")
+    return records.union_edges(parsed_of(spark, data_dir))
 
 
 def repeated_edges(spark: SparkSession, data_dir: str) -> DataFrame:

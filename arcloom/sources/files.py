@@ -88,11 +88,13 @@ def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
         entries = system.listStatus(location)
     except Py4JJavaError as error:
         raise CannotOpenError(path) from error
-    return sorted(
+    found = (
         FileInfo(entry.getPath().toString(), entry.getPath().getName(), entry.getLen())
         for entry in entries
         if entry.isFile()
     )
+    # Numbers compare by value, so that part-100000 comes after part-99999.
+    return sorted(found, key=lambda file: re.sub(r"\d+", lambda n: n[0].zfill(40), file.name))
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int) -> bytes:

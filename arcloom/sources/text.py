@@ -69,7 +69,8 @@ def write_text_file(lines: DataFrame, order: list[str], path: str) -> None:
     staging = files.OwnFolder(spark, files.draft_beside(spark, path))
     try:
         write_text_parts(lines, order, staging.path)
-        parts = _text_parts(spark, staging.path)
+        written = _text_parts(spark, staging.path)
+        parts = [part for part in written if part.size] or written[:1]
         folder = files.mounted_path(spark, staging.path)
         if len(parts) > 1 and folder:
             _append_in_parallel(spark, folder, parts)

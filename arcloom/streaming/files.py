@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arcloom.functions import grammar
 from arcloom.functions.columns import exprs
 from arcloom.jobs.bulk import check_uploads
 from arcloom.jobs.snapshots import SnapshotStore
+from arcloom.operators.joins import stacked
 from arcloom.operators.ordering import BLOCK_BITS, fold_above
-from arcloom.operators.records import interpret_lines
-from arcloom.operators.sections import classify_lines
+from arcloom.operators.records import edge_readings
+from arcloom.operators.sections import classify_lines, drop_comments
 from arcloom.sources.incremental import Table, TableSet, last_by
 from arcloom.sources.scratch import save
 from arcloom.streaming.job import StreamJob
@@ -41,94 +43,74 @@ class UploadConversion(StreamJob):
         )
 
 
-# What is totalled for a section, with its type and its value for one interpreted data line.
-_MEASURES = {
-    "n_lines": ("bigint", "1L"),
-    "n_malformed": ("bigint", "bigint(fault IS NOT NULL)"),
-    "n_edges": ("bigint", "bigint(array_size(targets))"),
-    "total_weight": ("double", "array_size(targets) * coalesce(weight, 1D)"),
-}
-_READINGS = {"pair": "arcs", "list": "arcslist"}
-
-
 class GrowingFiles(StreamJob):
     """Line and edge totals for each edge section of files whose lines arrive in any order.
 
-    A line's header may be still to come, so each line is read once as a pair and once as a list,
-    and only the outcomes are kept. They are totalled per *stretch*: the lines from a header, or
-    from the start of a block of positions, to the next. A late header can only split a stretch
-    of its own block, so a batch recounts just the blocks that it touches.
+    A line's header may be still to come, so each line is read both as a pair and as a list, and
+    only the outcomes are kept. They are totalled per *stretch*: the lines from a header, or from
+    the start of a block of positions, to the next. A late header can only split a stretch of its
+    own block, so a batch recounts just the blocks that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, block_bits: int = BLOCK_BITS) -> None:
-        place = "file_id bigint, pos bigint, keyword string"
-        measures = [f"{name} {kind}" for name, (kind, _) in _MEASURES.items()]
-        totals = [f"{reading}_{measure}" for reading in _READINGS for measure in measures]
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        line = "file_id bigint, pos bigint, keyword string, pair_weight double, list_edges bigint"
+        stretch = f"{line}, n_lines bigint, n_pairs bigint, n_lists bigint, batch bigint"
         tables = {
-            "lines": Table(f"{place}, block bigint, section string, {', '.join(measures)}"),
-            "stretches": Table(
-                f"{place}, batch bigint, {', '.join(totals)}", last_by(["file_id", "pos"], ["batch"])
-            ),
+            "lines": Table(f"{line}, block bigint"),
+            "stretches": Table(stretch, last_by(["file_id", "pos"], ["batch"])),
         }
         super().__init__(TableSet(spark, folder, tables))
-        self._block_bits = block_bits
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        readings = classify_lines(stream).where("kind IN ('header', 'data')").selectExpr(
-            "*",
-            f"explode(array{tuple(_READINGS.values())}) AS section",
-            "true AS counted",
-            "bigint(NULL) AS n_vertices",
-        )
-        return interpret_lines(readings).selectExpr(
-            "file_id",
-            "pos",
-            "keyword",
-            f"pos - pmod(pos, {1 << self._block_bits}) AS block",
-            "section",
-            *(f"IF(kind = 'data', {value}, NULL) AS {name}" for name, (_, value) in _MEASURES.items()),
+        block = f"shiftleft(shiftright(pos, {BLOCK_BITS}), {BLOCK_BITS}) AS block"
+        return edge_readings(classify_lines(drop_comments(stream))).selectExpr(
+            "file_id", "pos", "keyword", "pair_weight", "list_edges", block
         )
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         touched = save(
-            batch.select("file_id", "block").distinct(),
-            lowest="coalesce(min(file_id), 0)",
-            highest="coalesce(max(file_id), 0)",
+            batch.select("file_id", "block").distinct(), lowest="min(file_id)", highest="max(file_id)"
         )
         earlier = (
             self.tables.read("lines")
-            .where(f"file_id BETWEEN {touched['lowest']} AND {touched['highest']}")
+            .where(F.col("file_id").between(touched["lowest"], touched["highest"]))
             .join(touched.rows, ["file_id", "block"], "left_semi")
         )
         # A block always has a first stretch, so that one that has lost its lines is reset.
-        starts = touched.rows.selectExpr("*", "block AS pos")
-        lines = batch.unionByName(earlier).unionByName(starts, allowMissingColumns=True)
-
-        header_pos = "max(IF(keyword IS NULL, NULL, pos)) OVER (PARTITION BY file_id, block ORDER BY pos)"
-        totals = (
-            f"sum({name}) FILTER (WHERE section = '{section}') AS {reading}_{name}"
-            for reading, section in _READINGS.items()
-            for name in _MEASURES
+        lines = stacked(batch, earlier, touched.rows.selectExpr("*", "block AS pos"))
+        header = "max(IF(keyword IS NULL, NULL, pos)) OVER (PARTITION BY file_id, block ORDER BY pos)"
+        totals = exprs(
+            "max(keyword) AS keyword",
+            "sum(pair_weight) AS pair_weight",
+            "sum(list_edges) AS list_edges",
+            "count_if(keyword IS NULL) - int(start = block) AS n_lines",
+            "count(pair_weight) AS n_pairs",
+            "count(list_edges) AS n_lists",
+            f"{self.tables.next_batch()}L AS batch",
         )
         stretches = (
-            lines.selectExpr("*", f"coalesce({header_pos}, block) AS start")
-            .groupBy(*exprs("file_id", "block", "start AS pos"))
-            .agg(*exprs("max(keyword) AS keyword", f"{self.tables.next_batch()}L AS batch", *totals))
+            lines.selectExpr("*", f"coalesce({header}, block) AS start")
+            .groupBy("file_id", "block", "start")
+            .agg(*totals)
         )
-        return {"lines": batch, "stretches": stretches}
+        return {"lines": batch, "stretches": stretches.withColumnRenamed("start", "pos")}
 
     def result(self) -> DataFrame:
         stretches = self.tables.read("stretches").selectExpr(
-            "*", "IF(keyword IS NULL, NULL, struct(pos AS header_pos, keyword AS section)) AS header"
+            "*", "IF(keyword IS NULL, NULL, struct(pos, keyword)) AS header"
         )
-        placed = fold_above(stretches, "file_id", "pos", {"above": ("max", "header")})
         is_list = grammar.in_section(grammar.LIST_SECTIONS)
-        totals = (
-            f"coalesce(sum(IF({is_list}, list_{name}, pair_{name})), 0) AS {name}" for name in _MEASURES
+        totals = exprs(
+            "sum(n_lines) AS n_lines",
+            f"sum(n_lines - IF({is_list}, n_lists, n_pairs)) AS n_malformed",
+            f"coalesce(sum(IF({is_list}, list_edges, n_pairs)), 0) AS n_edges",
+            f"coalesce(sum(IF({is_list}, list_edges, pair_weight)), 0) AS total_weight",
         )
         return (
-            placed.selectExpr("*", "inline(array(coalesce(header, above)))")
+            fold_above(stretches, "file_id", "pos", {"above": ("max", "header")})
+            .withColumn("header", F.coalesce("header", "above"))
+            .selectExpr("*", "header.pos AS header_pos", "header.keyword AS section")
             .where(grammar.in_section(grammar.EDGE_SECTIONS))
             .groupBy("file_id", "header_pos", "section")
-            .agg(*exprs(*totals))
+            .agg(*totals)
         )

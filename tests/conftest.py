@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,28 @@ def odd_dir(sample_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 def medium_dir(sample_root: Path) -> str:
     """Sample tables that are large enough to judge the quality of a search or a model."""
     return str(sample_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def finished_jobs(request: pytest.FixtureRequest, spark: SparkSession) -> dict[tuple, Future]:
+    """Run the jobs of a module's selected tests side by side.
+
+    On inputs this small a job spends its time planning, on one core.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    wanted = [test.callspec.params.get("result") for test in tests if hasattr(test, "callspec")]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (job, source): pool.submit(_collect, job, spark, request.getfixturevalue(source))
+            for job, source in dict.fromkeys(filter(None, wanted))
+        }
+
+
+def _collect(job: Callable, spark: SparkSession, data_dir: str) -> pa.Table:
+    return job(spark, data_dir).toArrow()
+
+
+@pytest.fixture
+def result(request: pytest.FixtureRequest, finished_jobs: dict[tuple, Future]) -> pa.Table:
+    """What the job named in the test's ``runs`` decorator returned."""
+    return finished_jobs[request.param].result()

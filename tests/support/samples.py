@@ -72,13 +72,6 @@ def write_odd_tables(source: Path, folder: Path) -> None:
         pq.write_table(pa.concat_tables([table, added]), folder / f"{name}.parquet")
 
 
-def write_empty_tables(source: Path, folder: Path) -> None:
-    """Write the input tables without any rows."""
-    for name in SCHEMAS:
-        schema = pq.read_schema(source / f"{name}.parquet")
-        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
-
-
 def _moment(rng: random.Random) -> datetime:
     """One of a few times, on or just before the edge of a day or a window."""
     offset = timedelta(hours=6 * rng.randrange(5), microseconds=-rng.randrange(2))

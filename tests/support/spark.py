@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +15,14 @@ from pyspark.sql.types import StructType
 from arcloom import Graph
 from arcloom.sources.tables import SCHEMAS
 
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def runs(job: Callable, source: str = "odd_dir") -> pytest.MarkDecorator:
+    """Give a test the ``result`` of a ready-made job on the tables of the fixture ``source``."""
+    return pytest.mark.parametrize("result", [(job, source)], ids=[source], indirect=True)
+
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of ``rows``. ``schema`` lists the columns, or is the name of an input table."""

@@ -11,7 +11,7 @@ from arcloom.plans import grouping, maintenance, traversal
 from tests.support.compare import assert_same_rows
 from tests.support.graph_model import SmallGraph, table_rows, usable_pairs
 from tests.support.network_model import Network
-from tests.support.spark import frame, graph_of
+from tests.support.spark import frame, graph_of, runs
 
 
 @pytest.fixture(scope="module")
@@ -37,24 +37,27 @@ def strong_rows(model):
     return [(*row, zones.get((core in reach[row[0]], row[0] in reach[core]), "other")) for row in rows]
 
 
-def test_pagerank(spark, odd_dir, model):
-    scores = traversal.pagerank(spark, odd_dir).drop("name")
+@runs(traversal.pagerank)
+def test_pagerank(result, model):
+    scores = result.drop("name")
 
     assert_same_rows(scores, model.pagerank().items(), tolerance=1e-6)
 
 
-def test_module_code_length(spark, odd_dir, model):
+@runs(grouping.module_code_length)
+def test_module_code_length(result, odd_dir, model):
     modules = {vertex: module for vertex, _, module in table_rows(odd_dir, "graph_vertices")}
     flows, exits, bits = model.module_flows(modules)
 
     assert_same_rows(
-        grouping.module_code_length(spark, odd_dir),
+        result,
         [(module, flows[module], exits[module], bits) for module in flows],
         tolerance=1e-6,
     )
 
 
-def test_hubs_and_authorities(spark, odd_dir, model):
+@runs(traversal.hubs_and_authorities)
+def test_hubs_and_authorities(result, model):
     hubs = dict.fromkeys(model.ids, 1)
     for _ in range(10):
         authorities = Counter()
@@ -63,12 +66,13 @@ def test_hubs_and_authorities(spark, odd_dir, model):
         hubs = Counter({v: sum(authorities[t] for t in model.targets[v]) for v in model.ids})
 
     assert_same_rows(
-        traversal.hubs_and_authorities(spark, odd_dir),
+        result,
         [(v, hubs[v] / hubs.total(), authorities[v] / authorities.total()) for v in model.ids],
     )
 
 
-def test_landmark_hops(spark, odd_dir, model, starts):
+@runs(traversal.landmark_hops)
+def test_landmark_hops(result, model, starts):
     expected = []
     for start in starts:
         hops = model.hops(start)
@@ -76,12 +80,13 @@ def test_landmark_hops(spark, odd_dir, model, starts):
             nearer = [v for v in hops if hops[v] == distance - 1 and vertex in model.targets[v]]
             expected.append((start, vertex, distance, min(nearer, default=None)))
 
-    assert_same_rows(traversal.landmark_hops(spark, odd_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_cheapest_paths(spark, odd_dir, model, starts):
+@runs(traversal.cheapest_paths)
+def test_cheapest_paths(result, model, starts):
     assert_same_rows(
-        traversal.cheapest_paths(spark, odd_dir),
+        result,
         [(start, *reached) for start in starts for reached in model.costs(start).items()],
     )
 
@@ -95,7 +100,8 @@ def test_a_search_through_sharded_hubs(spark, monkeypatch):
     assert_same_rows(costs.drop("landmark"), SmallGraph(range(43), edges).costs(0).items())
 
 
-def test_landmark_betweenness(spark, odd_dir, model, starts):
+@runs(traversal.landmark_betweenness)
+def test_landmark_betweenness(result, model, starts):
     hops = {vertex: model.hops(vertex) for vertex in model.ids}
     counts = {vertex: model.path_counts(vertex) for vertex in model.ids}
 
@@ -110,12 +116,13 @@ def test_landmark_betweenness(spark, odd_dir, model, starts):
         return sum(shares, 0.0)
 
     assert_same_rows(
-        traversal.landmark_betweenness(spark, odd_dir), [(v, through(v)) for v in model.ids]
+        result, [(v, through(v)) for v in model.ids]
     )
 
 
-def test_weak_components(spark, odd_dir, model):
-    assert_same_rows(traversal.weak_components(spark, odd_dir), with_sizes(model.components()))
+@runs(traversal.weak_components)
+def test_weak_components(result, model):
+    assert_same_rows(result, with_sizes(model.components()))
 
 
 def test_a_very_long_chain_is_contracted(spark):
@@ -129,18 +136,20 @@ def test_a_very_long_chain_is_contracted(spark):
     )
 
 
-def test_update_components(spark, odd_dir, model):
+@runs(maintenance.update_components)
+def test_update_components(result, odd_dir, model):
     old = model.components()
     new_edges = [(src, dst, 1.0) for src, dst, _ in usable_pairs(odd_dir)]
     new = SmallGraph(model.ids, model.edges + new_edges).components()
 
     assert new != old
     assert_same_rows(
-        maintenance.update_components(spark, odd_dir), [(v, old[v], new[v]) for v in model.ids]
+        result, [(v, old[v], new[v]) for v in model.ids]
     )
 
 
-def test_components_per_network(spark, odd_dir):
+@runs(traversal.components_per_network)
+def test_components_per_network(result, odd_dir):
     texts = {}
     for file_id, _, text in table_rows(odd_dir, "net_lines"):
         texts.setdefault(file_id, []).append(text)
@@ -153,11 +162,12 @@ def test_components_per_network(spark, odd_dir):
             inside = Counter(labels[src] for src, _, _ in graph.edges)
             expected += [(file_id, c, n, inside[c]) for c, n in Counter(labels.values()).items()]
 
-    assert_same_rows(traversal.components_per_network(spark, odd_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_strong_components(spark, odd_dir, model):
-    assert_same_rows(traversal.strong_components(spark, odd_dir), strong_rows(model))
+@runs(traversal.strong_components)
+def test_strong_components(result, model):
+    assert_same_rows(result, strong_rows(model))
 
 
 def test_a_chain_of_equally_large_cycles(spark):
@@ -171,12 +181,14 @@ def test_a_chain_of_equally_large_cycles(spark):
     )
 
 
-def test_maximum_spanning_forest(spark, odd_dir, model):
-    assert_same_rows(traversal.maximum_spanning_forest(spark, odd_dir), model.spanning_forest())
+@runs(traversal.maximum_spanning_forest)
+def test_maximum_spanning_forest(result, model):
+    assert_same_rows(result, model.spanning_forest())
 
 
-def test_core_numbers(spark, odd_dir, model):
+@runs(traversal.core_numbers)
+def test_core_numbers(result, model):
     assert_same_rows(
-        traversal.core_numbers(spark, odd_dir),
+        result,
         [(vertex, len(model.neighbours[vertex]), core) for vertex, core in model.cores().items()],
     )

@@ -8,7 +8,7 @@ import pytest
 from arcloom.plans import structure, traversal
 from tests.support.compare import rows_of
 from tests.support.graph_model import SmallGraph, table_rows, usable_pairs
-from tests.support.spark import settings
+from tests.support.spark import runs, settings
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +22,9 @@ def upstream(medium_dir):
     return rings
 
 
-def test_hop_plot_is_close_and_does_not_depend_on_partitioning(spark, medium_dir, upstream):
-    plot = rows_of(traversal.approx_hop_plot(spark, medium_dir))
+@runs(traversal.approx_hop_plot, "medium_dir")
+def test_hop_plot_is_close_and_does_not_depend_on_partitioning(result, spark, medium_dir, upstream):
+    plot = rows_of(result)
     other_layout = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -37,10 +38,11 @@ def test_hop_plot_is_close_and_does_not_depend_on_partitioning(spark, medium_dir
     assert plot == sorted(plot, key=lambda row: row[1])
 
 
-def test_harmonic_centrality_is_close(spark, medium_dir, upstream):
+@runs(traversal.approx_harmonic_centrality, "medium_dir")
+def test_harmonic_centrality_is_close(result, upstream):
     exact = {v: sum(n / hops for hops, n in rings.items() if hops) for v, rings in upstream.items()}
 
-    found = dict(rows_of(traversal.approx_harmonic_centrality(spark, medium_dir)))
+    found = dict(rows_of(result))
 
     assert found == pytest.approx(exact, rel=0.1, abs=0)
 
@@ -59,10 +61,11 @@ def test_distinct_sources_are_close_and_days_are_utc(spark, odd_dir):
     assert {dst: n for dst, _, n in rows} == pytest.approx(exact, rel=0.05)
 
 
-def test_weight_percentiles_are_within_a_thousandth_in_rank(spark, medium_dir):
+@runs(structure.approx_weight_quantiles, "medium_dir")
+def test_weight_percentiles_are_within_a_thousandth_in_rank(result, medium_dir):
     weights = sorted(weight for _, _, weight in table_rows(medium_dir, "graph_edges"))
 
-    rows = rows_of(structure.approx_weight_quantiles(spark, medium_dir))
+    rows = rows_of(result)
 
     assert [percentile for percentile, _ in rows] == list(range(1, 100))
     for percentile, weight in rows:

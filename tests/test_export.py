@@ -11,9 +11,7 @@ from arcloom.operators.rendering import adjacency_lists
 from arcloom.plans import maintenance
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graph_model import SmallGraph, table_rows
-from tests.support.spark import frame, graph_of, settings
-
-MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support.spark import MANY_PARTITIONS, frame, graph_of, settings
 
 
 def shortest(weight):

@@ -14,7 +14,7 @@ from arcloom.plans import prediction
 from arcloom.sources.tables import read_stored_graph
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graph_model import SmallGraph, table_rows, usable_pairs
-from tests.support.spark import frame, graph_of
+from tests.support.spark import frame, graph_of, runs
 
 
 @pytest.fixture(scope="module")
@@ -22,11 +22,12 @@ def model(medium_dir):
     return SmallGraph.read(medium_dir)
 
 
-def test_topics_of_held_out_vertices(spark, medium_dir, model):
+@runs(prediction.classify_vertices, "medium_dir")
+def test_topics_of_held_out_vertices(result, medium_dir, model):
     labels = [row for row in table_rows(medium_dir, "vertex_labels") if row[1] is not None]
     training = {vertex for vertex, _, holdout in labels if not holdout}
 
-    rows = rows_of(prediction.classify_vertices(spark, medium_dir))
+    rows = rows_of(result)
 
     assert [row[0] for row in rows] == [vertex for vertex in model.ids if vertex not in training]
     assert all(topic is not None and 0 < confidence <= 1 for _, topic, confidence in rows)
@@ -43,14 +44,15 @@ def test_a_vertex_out_of_reach_gets_the_commonest_topic(spark):
     assert_same_rows(found, [(4, "b", 1.0), (5, "a", 2 / 3)])
 
 
-def test_suggested_links_appear_in_later_traffic(spark, medium_dir, model):
+@runs(prediction.predict_links, "medium_dir")
+def test_suggested_links_appear_in_later_traffic(result, medium_dir, model):
     new = {
         (src, dst)
         for src, dst, _ in usable_pairs(medium_dir)
         if src != dst and {src, dst} <= model.targets.keys() and dst not in model.targets[src]
     }
 
-    rows = rows_of(prediction.predict_links(spark, medium_dir))
+    rows = rows_of(result)
 
     ranked = {}
     for src, dst, place, score, appeared in rows:
@@ -82,11 +84,12 @@ def test_the_shortcut_through_hubs_loses_no_suggestion(spark, odd_dir, monkeypat
     assert_same_rows(found.drop("dst"), expected)
 
 
-def test_weights_of_held_out_edges(spark, medium_dir, model):
+@runs(prediction.predict_edge_weights, "medium_dir")
+def test_weights_of_held_out_edges(result, spark, medium_dir, model):
     held_out = [(src, dst, math.log1p(w)) for src, dst, w in model.edges if (src + dst) % 5 == 0]
     median = statistics.median(math.log1p(w) for src, dst, w in model.edges if (src + dst) % 5)
 
-    rows = rows_of(prediction.predict_edge_weights(spark, medium_dir))
+    rows = rows_of(result)
 
     assert_same_rows([row[:3] for row in rows], held_out)
     assert all(0 <= predicted < math.inf for *_, predicted in rows)
@@ -99,8 +102,9 @@ def test_weights_of_held_out_edges(spark, medium_dir, model):
     assert_same_rows(again, [(src, dst, predicted) for src, dst, _, predicted in rows], tolerance=0)
 
 
-def test_linked_vertices_have_close_embeddings(spark, medium_dir, model):
-    vectors = {v: np.array(x) for v, x in rows_of(prediction.vertex_embeddings(spark, medium_dir))}
+@runs(prediction.vertex_embeddings, "medium_dir")
+def test_linked_vertices_have_close_embeddings(result, model):
+    vectors = {v: np.array(x) for v, x in rows_of(result)}
 
     linked = [vertex for vertex in model.ids if model.neighbours[vertex]]
     assert list(vectors) == linked

@@ -5,8 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from arcloom.operators import checks, sections
-from arcloom.operators.assembly import vertex_ids
-from arcloom.operators.networks import Networks
+from arcloom.operators.networks import Networks, parse_once
 from arcloom.operators.records import LINE_FAULTS, parse_lines, union_edges
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.network_model import Network
@@ -59,7 +58,12 @@ def listed(spark):
 
 @pytest.fixture(scope="module")
 def networks(spark, listed):
-    return Networks.from_lines(lines_of(spark, TEXTS, gap=20_000), listed, numbered=True)
+    return Networks.from_lines(lines_of(spark, TEXTS, gap=20_000), listed)
+
+
+@pytest.fixture(scope="module")
+def parsed(spark):
+    return parse_once(lines_of(spark, TEXTS, gap=20_000), numbered=True)
 
 
 @pytest.fixture(scope="module")
@@ -84,8 +88,8 @@ def test_graph_of_an_unusual_file(tables, text, names, edges):
     assert found == [[(n, name, n) for n, name in enumerate(names, start=1)], edges]
 
 
-def test_all_faults_of_random_files(networks, listed, first_faults):
-    found = checks.errors(networks.parsed, listed).select("file_id", "line_no", "code", "vertex_id")
+def test_all_faults_of_random_files(parsed, listed, first_faults):
+    found = checks.errors(parsed, listed).select("file_id", "line_no", "code", "vertex_id")
 
     assert {row[2] for row in ERRORS} > set(LINE_FAULTS)
     assert_same_rows(found, ERRORS)
@@ -113,8 +117,8 @@ def test_graphs_of_random_files(tables):
         (checks.duplicate_vertices, {"DUPLICATE_VERTEX"}),
     ],
 )
-def test_each_check_reports_its_own_faults(networks, check, codes):
-    found = check(networks.parsed).where("severity = 'error' AND message <> ''")
+def test_each_check_reports_its_own_faults(parsed, check, codes):
+    found = check(parsed).where("severity = 'error' AND message <> ''")
 
     assert_same_rows(
         found.select("file_id", "line_no", "code", "vertex_id"),
@@ -130,23 +134,13 @@ def test_headers_beyond_a_broadcast_limit_give_the_same_sections(spark, monkeypa
     shuffled = sections.locate_lines(lines, numbered=False)
 
     assert "pos_block" not in plan_of(broadcast) and "pos_block" in plan_of(shuffled)
-    assert_same_rows(broadcast.drop("line_no", "record_no"), shuffled.drop("line_no", "record_no"))
+    assert_same_rows(broadcast, shuffled)
 
 
 def test_parsing_stays_in_the_jvm(spark):
     assert "Python" not in plan_of(parse_lines(lines_of(spark, {1: ["*Vertices 1"]})))
 
 
-def test_vertex_ids_are_whole_across_runs(spark):
-    sizes = {1: 0, 2: 1, 3: 4, 4: 5, 5: 14}
-    counts = frame(spark, [*sizes.items(), (6, None)], "file_id bigint, n_vertices bigint")
-
-    assert_same_rows(
-        vertex_ids(counts, ids_per_run=4),
-        [(file_id, vertex + 1) for file_id, size in sizes.items() for vertex in range(size)],
-    )
-
-
 def test_triplets_do_not_expand_a_huge_vertex_count(spark):
     huge = 2**63 - 1
     lines = lines_of(spark, {1: [f"*Vertices {huge}", '1 "a"', "*Arcslist", f"1 {huge} 0"]})

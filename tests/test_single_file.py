@@ -81,7 +81,7 @@ def test_a_file_that_spark_would_skip_is_not_taken_for_empty(spark, network_file
         arcloom.read_graph(spark, network_file("*Vertices 1", "_graph.net"))
 
 
-@pytest.mark.parametrize("n_sections", [5, 400])
+@pytest.mark.parametrize("n_sections", [5, 2000])
 def test_where_the_file_is_cut_does_not_matter(spark, network_file, n_sections):
     lines = long_network(n_sections)
     with settings(spark, TINY_SPLITS):

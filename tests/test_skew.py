@@ -7,12 +7,9 @@ import pytest
 
 from arcloom.algorithms import iteration, similarity
 from arcloom.operators.joins import lookup
-from arcloom.operators.ordering import fold_above, number_rows, top_rows
+from arcloom.operators.ordering import count_up, fold_above, number_rows, top_rows
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.spark import frame, plan_of, settings
-
-MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support.spark import MANY_PARTITIONS, NO_BROADCAST, frame, plan_of, settings
 
 
 @pytest.mark.parametrize(
@@ -47,6 +44,15 @@ def test_number_rows_counts_across_partitions(spark):
     assert_same_rows(numbered, [(key, value, rank(value), rank(value, key)) for key, value in rows])
 
 
+def test_count_up_deals_one_long_range_to_several_tasks(spark):
+    sizes = [0, 1, 4, 5, 200]
+    rows = frame(spark, [(size,) for size in [*sizes, None]], "size bigint")
+    counted = rows_of(count_up(rows, "size", "n", run_length=4).selectExpr("*", "spark_partition_id()"))
+
+    assert [row[:2] for row in counted] == [(size, n + 1) for size in sizes for n in range(size)]
+    assert len({row[2] for row in counted}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
 
@@ -63,7 +69,7 @@ def test_lookup_lets_a_hot_key_be_split_between_two_aggregates(spark):
     }
 
     def ran_as(joined):
-        result = joined.groupBy("key").sum("x", "count").where("key = key + `sum(x)` * 0")
+        result = joined.groupBy("key").sum("x", "count")
         result.collect()
         return plan_of(result)
 

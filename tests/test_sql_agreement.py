@@ -13,11 +13,14 @@ STATED = sorted(
 )
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_statement(spark, odd_dir, name):
+@pytest.mark.parametrize(
+    ("name", "result"),
+    [pytest.param(name, (ready_made_jobs()[name], "odd_dir"), id=name) for name in STATED],
+    indirect=["result"],
+)
+def test_job_agrees_with_its_statement(name, result, odd_dir):
     expected = run_sql(sql.statement(name), odd_dir)
-    result = ready_made_jobs()[name](spark, odd_dir).drop("message")
 
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert [column for column in result.column_names if column != "message"] == expected.column_names
+    assert_same_rows(result.select(expected.column_names), expected)
