@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from arcloom.algorithms.iteration import Adjacency, iterate
+from arcloom.algorithms.iteration import STEPS_PER_SAVE, Adjacency
 from arcloom.functions.columns import exprs
 from arcloom.graph import Graph, both_ways
+from arcloom.operators.joins import stacked
+from arcloom.sources.scratch import save
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -14,45 +17,55 @@ def core_numbers(graph: Graph) -> DataFrame:
 
     An estimate starts at the degree, and falls to the largest h such that h neighbours have an
     estimate of at least h, until nothing changes (Montresor, De Pellegrini and Miorandi, 2013).
-    Each vertex keeps a tally of its neighbours' estimates, capped at its own, so only changes
-    travel along the edges. A tally has an entry per distinct estimate, never one per neighbour,
-    and m links allow fewer than ``2 * sqrt(m)`` of those.
+    A fall from a to b can only lower neighbours that are above b and at most a, and not below b.
+    So vertices outside the range of the current falls are final, and leave the iteration.
+    """
+    final = []
+    with Adjacency(both_ways(graph.links())) as adjacency:
+        degrees = adjacency.edges.groupBy(F.expr("src AS id")).agg(F.expr("count(*) AS degree"))
+        # At first every neighbour is tallied at 0, and then announces its move to its degree.
+        state = degrees.selectExpr(
+            "*", "0L AS before", "degree AS core", "array(struct(0L AS level, degree AS n)) AS tally"
+        )
+        while True:
+            for _ in range(STEPS_PER_SAVE):
+                state = _lower_estimates(adjacency, state)
+            saved = save(
+                state,
+                lowest="min(IF(core < before, core, NULL))",
+                highest="max(IF(core < before, before, NULL))",
+            )
+            if saved["lowest"] is None:
+                break
+            is_open = f"core < before OR core > {saved['lowest']} AND core <= {saved['highest']}"
+            final.append(saved.rows.where(f"NOT ({is_open})"))
+            state = saved.rows.where(is_open)
+    linked = stacked(*final, saved.rows).select("id", "degree", "core")
+    return graph.vertices.select("id").join(linked, "id", "left").fillna(0)
+
+
+def _lower_estimates(adjacency: Adjacency, state: DataFrame) -> DataFrame:
+    """One step, in which only the changes travel along the edges.
+
+    Each vertex keeps a tally of its neighbours' estimates, capped at its own. It has an entry per
+    distinct estimate rather than per neighbour, and m links allow under ``2 * sqrt(m)`` of those.
     """
     moved = "array(struct(before AS level, -1L AS n), struct(core AS level, 1L AS n))"
-    entries = exprs(
+    entries = adjacency.send(state, active="core <> before").selectExpr(
         "id",
         "IF(own, core, NULL) AS cap",
         "IF(own, degree, NULL) AS degree",
         f"inline(IF(own, tally, {moved}))",
     )
-    per_level = exprs("sum(n) AS n", "max(cap) AS cap", "max(degree) AS degree")
-    per_vertex = exprs(
+    levels = entries.groupBy(*exprs("id", "least(level, cap) AS level")).agg(
+        *exprs("sum(n) AS n", "max(cap) AS cap", "max(degree) AS degree")
+    )
+    at_least = "sum(n) OVER (PARTITION BY id ORDER BY level DESC ROWS UNBOUNDED PRECEDING)"
+    estimates = exprs(
         "max(degree) AS degree",
         "max(cap) AS before",
         "max(least(level, at_least)) AS core",
         "collect_list(IF(n <> 0, struct(level, n), NULL)) AS tally",
     )
-
-    def step(state: DataFrame, _: int) -> DataFrame:
-        return (
-            adjacency.send(state, active="core <> before")
-            .select(*entries)
-            .groupBy(*exprs("id", "least(level, cap) AS level"))
-            .agg(*per_level)
-            .selectExpr("*", "sum(n) OVER (PARTITION BY id ORDER BY level DESC) AS at_least")
-            .groupBy("id")
-            .agg(*per_vertex)
-        )
-
-    with Adjacency(both_ways(graph.links())) as adjacency:
-        # At first every neighbour is tallied at 0, and then announces its move to its degree.
-        start = adjacency.edges.groupBy("src").count().selectExpr(
-            "src AS id",
-            "count AS degree",
-            "0L AS before",
-            "count AS core",
-            "array(struct(0L AS level, count AS n)) AS tally",
-        )
-        cores = iterate(start, step, while_any="core <> before")
-    linked = cores.select("id", "degree", "core")
-    return graph.vertices.select("id").join(linked, "id", "left").fillna(0)
+    vertices = levels.selectExpr("*", f"{at_least} AS at_least").groupBy("id").agg(*estimates)
+    return vertices.where("before IS NOT NULL")

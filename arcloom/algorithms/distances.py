@@ -24,16 +24,18 @@ def reach_by_distance(
     # A sketch's usual estimate depends on the order of its updates. After a union with itself it
     # depends on the content alone, so reruns agree.
     size = "hll_sketch_estimate(hll_union(sketch, sketch))"
-    united = exprs("hll_union_agg(sketch) AS sketch", "first(IF(own, sizes, NULL), true) AS sizes")
+    united = exprs(
+        "hll_union_agg(sketch) AS sketch",
+        "first(IF(own, sizes, NULL), true) AS sizes",
+        "count(*) > 1 AS received",
+    )
 
     def step(balls: DataFrame, _: int) -> DataFrame:
-        return (
-            adjacency.send(balls, active="grew")
-            .groupBy("id")
-            .agg(*united, F.expr("count(*) > 1 AS received"))
-            .selectExpr("*", "element_at(sizes, -1) AS before")
-            .selectExpr("*", f"IF(received, greatest({size}, before), before) AS size")
-            .selectExpr("id", "sketch", "array_append(sizes, size) AS sizes", "size > before AS grew")
+        grown = adjacency.send(balls, active="grew").groupBy("id").agg(*united)
+        before = "element_at(sizes, -1)"
+        sized = grown.selectExpr("*", f"greatest(IF(received, {size}, 0), {before}) AS size")
+        return sized.selectExpr(
+            "id", "sketch", "array_append(sizes, size) AS sizes", f"size > {before} AS grew"
         )
 
     start = graph.vertices.groupBy("id").agg(

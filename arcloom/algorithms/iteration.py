@@ -12,6 +12,7 @@ from arcloom.operators.joins import lookup
 from arcloom.sources.scratch import materialize, save
 
 EDGES_PER_SHARD = 1 << 18
+STEPS_PER_SAVE = 5
 
 # Takes the state and the number of the step, counting from 1, and returns the next state.
 Step = Callable[[DataFrame, int], DataFrame]
@@ -54,7 +55,7 @@ class Adjacency:
         self._laid_out.count()
 
     def send(self, state: DataFrame, active: str = "true") -> DataFrame:
-        """Deliver each ``active`` row of ``state`` to its vertex's targets, and every row to itself.
+        """Deliver each ``active`` row of ``state`` to its vertex's targets, and keep every row.
 
         In the result ``id`` is the receiver, ``sender`` the row's vertex, and ``own`` marks the
         copy that stayed. The others also have the columns of the edge they came along. Grouping
@@ -62,11 +63,13 @@ class Adjacency:
         share one plan.
         """
         kept = [column for column in state.columns if column != "id"]
+        # A row is copied to slot -1, which stays, and to one slot for each shard of its edges.
         if self._hubs is None:
             slots, along = f"IF({active}, array(-1, 0), array(-1))", "slot = 0"
         else:
             state = state.join(self._hubs, "id", "left")
-            slots, along = f"sequence(-1, IF({active}, coalesce(n_shards, 1), 0) - 1)", "slot = shard"
+            slots = f"sequence(-1, IF({active}, coalesce(n_shards, 1), 0) - 1)"
+            along = "slot = shard"
         return (
             state.selectExpr(*kept, "id AS sender", f"explode({slots}) AS slot")
             .join(self._laid_out, F.expr(f"sender = src AND {along}"), "left")
@@ -81,7 +84,7 @@ def iterate(
     *,
     while_any: str = "true",
     max_steps: int | None = None,
-    steps_per_save: int = 5,
+    steps_per_save: int = STEPS_PER_SAVE,
 ) -> DataFrame:
     """Apply ``step`` until no row satisfies ``while_any``, or ``max_steps`` times.
 

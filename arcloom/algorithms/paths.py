@@ -11,7 +11,9 @@ from arcloom.graph import Graph, both_ways, reverse
 from arcloom.operators.joins import lookup
 
 
-def breadth_first(adjacency: Adjacency, starts: DataFrame, max_hops: int | None = None) -> DataFrame:
+def breadth_first(
+    adjacency: Adjacency, starts: DataFrame, max_hops: int | None = None
+) -> DataFrame:
     """Search from ``starts (landmark, id)``, giving ``(landmark, id, hops, parent, n_paths)``.
 
     ``parent`` is the smallest predecessor on a shortest path, and ``n_paths`` counts those paths.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arcloom.algorithms.iteration import Adjacency, iterate
 from arcloom.functions.columns import exprs
 from arcloom.graph import Graph
-from arcloom.operators.joins import attach_ends
+from arcloom.operators.joins import attach_ends, lookup
 from arcloom.operators.modules import name_groups
 from arcloom.sources.scratch import materialize, save
 
@@ -33,10 +33,9 @@ def strong_components(graph: Graph) -> DataFrame:
         rank = f"xxhash64({seed}, id)"
         heard = _spread_least(candidates.rows.selectExpr("id", f"{rank} AS rank"), edges)
 
-        pivots = heard.where(f"upstream = {rank}").selectExpr("upstream AS id", "id AS label")
-        settled = heard.where("upstream = downstream").selectExpr("id AS member", "upstream")
-        found = attach_ends(settled, pivots, "label", ends=("upstream",))
-        labels = labels.unionByName(found.selectExpr("member AS id", "upstream_label AS label"))
+        pivots = heard.where(f"upstream = {rank}").selectExpr("upstream", "id AS label")
+        settled = lookup(heard.where("upstream = downstream"), pivots, "upstream")
+        labels = labels.unionByName(settled.select("id", "label"))
 
         open_ends = heard.where("upstream <> downstream").selectExpr(
             "id", "struct(upstream, downstream) AS ranks"
@@ -54,9 +53,9 @@ def with_zones(graph: Graph, components: DataFrame) -> DataFrame:
     reach, and other for the rest. Of equally large components the one with the least id is taken.
     """
     core = components.agg(F.expr("min(struct(-n_vertices, component)).component")).first()[0]
-    is_core = F.col("component") == F.lit(core)
     # With the core shrunk to one vertex, its inner edges need not be walked.
-    spots = components.withColumn("spot", F.when(is_core, F.col("component")).otherwise(F.col("id")))
+    spot = F.when(F.col("component") == F.lit(core), F.col("component")).otherwise(F.col("id"))
+    spots = components.withColumn("spot", spot)
     edges = attach_ends(graph.edges, spots, "spot").selectExpr("src_spot AS src", "dst_spot AS dst")
     start = components.where(F.col("id") == F.lit(core)).selectExpr("id", "0L AS rank")
     heard = _spread_least(start, edges.where("src <> dst").distinct())
@@ -65,10 +64,8 @@ def with_zones(graph: Graph, components: DataFrame) -> DataFrame:
              WHEN downstream IS NOT NULL THEN 'in'
              WHEN upstream IS NOT NULL THEN 'out'
              ELSE 'other' END"""
-    ranks = heard.selectExpr("id", f"{zone} AS zone")
-    return attach_ends(spots, ranks, "zone", ends=("spot",), how="left").selectExpr(
-        *components.columns, "coalesce(spot_zone, 'other') AS zone"
-    )
+    zoned = lookup(spots, heard.selectExpr("id AS spot", "upstream", "downstream"), "spot", "left")
+    return zoned.selectExpr(*components.columns, f"{zone} AS zone")
 
 
 def _entered_and_left(edges: DataFrame) -> DataFrame:
@@ -86,7 +83,9 @@ def _spread_least(ranked: DataFrame, edges: DataFrame) -> DataFrame:
         f"{upstream} <=> min(IF(own, upstream, NULL))"
         f" AND {downstream} <=> min(IF(own, downstream, NULL))"
     )
-    heard = exprs(f"{upstream} AS upstream", f"{downstream} AS downstream", f"NOT ({is_same}) AS fell")
+    heard = exprs(
+        f"{upstream} AS upstream", f"{downstream} AS downstream", f"NOT ({is_same}) AS fell"
+    )
     two_way = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
     with Adjacency(two_way) as adjacency:
         return iterate(

@@ -76,17 +76,14 @@ def directed_motifs(graph: Graph) -> DataFrame:
     """
     links = with_degrees(undirected_edges(graph.proper_edges()))
     found = triangles(links)
+    # Each side brings the weights of its two directions, as columns named like xy and yx.
     for lo, hi in ("xy", "xz", "yz"):
-        weights = links.selectExpr(
-            f"lo AS {lo}", f"hi AS {hi}", f"forward_weight AS {lo}{hi}", f"backward_weight AS {hi}{lo}"
-        )
-        found = lookup(found, weights, [lo, hi])
+        sides = links.select("lo", "hi", "forward_weight", "backward_weight")
+        found = lookup(found, sides.toDF(lo, hi, lo + hi, hi + lo), [lo, hi])
 
     shapes = [("cycle", a, b, c, c + a) for a, b, c in ("xyz", "xzy")]
     shapes += [("feed_forward", a, b, c, a + c) for a, b, c in permutations("xyz")]
     rows = (f"'{motif}', {a}, {b}, {c}, {a}{b}, {b}{c}, {last}" for motif, a, b, c, last in shapes)
-    return (
-        found.selectExpr(f"stack({len(shapes)}, {', '.join(rows)}) AS (motif, a, b, c, ab, bc, last)")
-        .dropna()
-        .selectExpr("motif", "a", "b", "c", "least(ab, bc, last) AS min_exitw")
-    )
+    possible = f"stack({len(shapes)}, {', '.join(rows)}) AS (motif, a, b, c, ab, bc, last)"
+    present = found.selectExpr(possible).dropna()
+    return present.selectExpr("motif", "a", "b", "c", "least(ab, bc, last) AS min_exitw")

@@ -12,8 +12,8 @@ def exprs(*expressions: str) -> list[Column]:
 
 
 def double(value: float | None) -> str:
-    """SQL for a finite double or null. A bare ``0.5`` would be read as a decimal."""
-    return "CAST(NULL AS double)" if value is None else f"({float(value)!r}D)"
+    """SQL for a double or null. A bare ``0.5`` would be read as a decimal."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def plogp(value: str) -> str:
@@ -21,6 +21,11 @@ def plogp(value: str) -> str:
     return f"IF(({value}) > 0, ({value}) * log2({value}), 0D)"
 
 
+def unescaped(url: str) -> str:
+    """SQL for a file's URL with its percent escapes resolved. A plus sign stays a plus sign."""
+    return f"url_decode(replace({url}, '+', '%2B'))"
+
+
 def utc_date(timestamp: str) -> str:
     """SQL for the UTC date of a timestamp, whatever the session's time zone."""
     return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS int))"

@@ -49,7 +49,9 @@ class Graph(NamedTuple):
 
         A vertex refers to its module, and an edge, listed under its source, to its target.
         """
-        vertices = self.vertices.selectExpr(*by, "'vertex' AS kind", "id", "module AS ref_id", "name")
+        vertices = self.vertices.selectExpr(
+            *by, "'vertex' AS kind", "id", "module AS ref_id", "name"
+        )
         edges = self.edges.selectExpr(*by, "'edge' AS kind", "src AS id", "dst AS ref_id", "exitw")
         return vertices.unionByName(edges, allowMissingColumns=True)
 

@@ -21,7 +21,7 @@ def export_network(graph: Graph, path: str, in_parts: bool = False) -> DataFrame
 def export_lists(edges: DataFrame, path: str, in_parts: bool = False) -> DataFrame:
     """Write ``edges`` as an ``*Arcslist`` section, without weights; return its list lines."""
     lists = materialize(adjacency_lists(edges))
-    header = edges.sparkSession.range(1).selectExpr("'*Arcslist' AS text")
+    header = edges.sparkSession.range(1, numPartitions=1).selectExpr("'*Arcslist' AS text")
     write = write_text_parts if in_parts else write_text_file
     # The header has no source, and nulls sort first.
     write(lists.unionByName(header, allowMissingColumns=True), ["src"], path)

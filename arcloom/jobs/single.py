@@ -10,7 +10,7 @@ from arcloom.operators import checks
 from arcloom.operators.networks import Networks, parse_once
 from arcloom.sources import files
 from arcloom.sources.stored import write_graph
-from arcloom.sources.text import line_scan
+from arcloom.sources.text import line_scan, over_all_cores
 
 
 def _the_file(spark: SparkSession) -> DataFrame:
@@ -31,7 +31,7 @@ def read_graph(spark: SparkSession, path: str, mirrored: bool = False) -> Graph:
     for its links in both directions. Raises ``CannotOpenError`` if the file cannot be read, and
     ``NetworkFormatError`` for its first fault.
     """
-    networks = Networks.from_lines(line_scan(spark, path), _the_file(spark))
+    networks = Networks.from_lines(over_all_cores(line_scan(spark, path)), _the_file(spark))
     if networks.valid().isEmpty():
         fault = networks.rejected().first()
         raise NetworkFormatError(fault.code, fault.message, fault.line_no)

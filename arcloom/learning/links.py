@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arcloom.functions.columns import double, exprs
 from arcloom.graph import Graph
-from arcloom.operators.joins import lookup
+from arcloom.operators.joins import lookup, stacked
 from arcloom.operators.ordering import count_up, number_rows, top_rows
 from arcloom.sources.scratch import materialize
 
@@ -37,10 +37,12 @@ def suggest_links(graph: Graph, limit: int = 10) -> DataFrame:
     these are, and the popularity of ``dst``.
     """
     edges = materialize(graph.proper_edges().select("src", "dst"))
-    terms = (f"{double(weight)} * {sign}" for weight, sign in zip(fit_coefficients(edges), FEATURES))
-    evidence = _evidence(edges).unionByName(_through_hubs(edges, limit), allowMissingColumns=True)
-    scored = _candidates(evidence, edges).selectExpr("src", "dst", f"{' + '.join(terms)} AS score")
-    return top_rows(scored, ["src"], "score DESC, dst", limit).select("src", "dst", "place", "score")
+    coefficients = map(double, fit_coefficients(edges))
+    score = " + ".join(f"{weight} * {sign}" for weight, sign in zip(coefficients, FEATURES))
+    candidates = _candidates(stacked(_evidence(edges), _through_hubs(edges, limit)), edges)
+    scored = candidates.selectExpr("src", "dst", f"{score} AS score")
+    best = top_rows(scored, ["src"], "score DESC, dst", limit)
+    return best.select("src", "dst", "place", "score")
 
 
 def fit_coefficients(edges: DataFrame) -> list[float]:
@@ -61,12 +63,9 @@ def fit_coefficients(edges: DataFrame) -> list[float]:
     )
     if examples.select("label").distinct().count() < 2:
         return [1.0] * len(FEATURES)
+    floors = Matrices.dense(1, len(FEATURES), [MIN_COEFFICIENT] * len(FEATURES))
     regression = LogisticRegression(
-        weightCol="count",
-        regParam=1e-4,
-        maxIter=25,
-        tol=1e-4,
-        lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [MIN_COEFFICIENT] * len(FEATURES)),
+        weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4, lowerBoundsOnCoefficients=floors
     )
     model = regression.fit(examples.withColumn("features", array_to_vector("features")))
     return [round(coefficient, 2) for coefficient in model.coefficients]
@@ -95,7 +94,7 @@ def _evidence(edges: DataFrame) -> DataFrame:
         "src", "dst", "false AS returned", f"{PATH_UNITS} DIV n_targets AS path_weight"
     )
     returns = edges.selectExpr("dst AS src", "src AS dst", "true AS returned")
-    return paths.unionByName(returns, allowMissingColumns=True)
+    return stacked(paths, returns)
 
 
 def _through_hubs(edges: DataFrame, limit: int) -> DataFrame:

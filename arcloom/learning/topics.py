@@ -43,7 +43,8 @@ def classify_vertices(
         )
 
     winner = exprs(
-        "min(struct(-evidence, topic)).topic AS topic", "max(evidence) / sum(evidence) AS confidence"
+        "min(struct(-evidence, topic)).topic AS topic",
+        "max(evidence) / sum(evidence) AS confidence",
     )
     prior = seeds.groupBy("topic").agg(F.expr("count(*) AS evidence")).agg(*winner).first()
     unlabelled = graph.vertices.select("id").join(seeds, "id", "left_anti")

@@ -62,4 +62,5 @@ class WeightModel:
 def held_out_predictions(edges: DataFrame, is_held_out: str) -> DataFrame:
     """``(src, dst, actual, predicted)`` for the edges that match, by a model of all the others."""
     model = WeightModel.fit(edges.where(f"NOT ({is_held_out})"))
-    return model.predict(edges.where(is_held_out).selectExpr("src", "dst", "log1p(exitw) AS actual"))
+    held_out = edges.where(is_held_out).selectExpr("src", "dst", "log1p(exitw) AS actual")
+    return model.predict(held_out)

@@ -38,7 +38,7 @@ def attach_ends(
     by: Sequence[str] = (),
     how: str = "inner",
 ) -> DataFrame:
-    """Add vertex ``columns`` for the ``ends`` of each edge, named like ``src_name`` and ``dst_name``.
+    """Add vertex ``columns`` for the ``ends`` of each edge, named like ``src_name``.
 
     An inner join drops the edges with an end that is not among ``vertices``. ``by`` names the
     columns that tell several graphs apart.

@@ -64,7 +64,9 @@ def module_quality(graph: Graph) -> DataFrame:
         "exitw",
     )
     members = graph.vertices.selectExpr("module", "'member' AS side", "0D AS exitw")
-    weights = (f"sum(IF(side = '{side}', exitw, 0)) AS {side}_weight" for side in ("inner", "out", "in"))
+    weights = (
+        f"sum(IF(side = '{side}', exitw, 0)) AS {side}_weight" for side in ("inner", "out", "in")
+    )
     modules = save(
         members.unionByName(traffic)
         .groupBy("module")

@@ -89,7 +89,8 @@ class Networks:
 
         Implicit vertices are named on the spot, so the cost does not depend on N.
         """
-        named = attach_ends(self.bounded_edges(), self.declared(), "name", by=["file_id"], how="left")
+        edges = self.bounded_edges()
+        named = attach_ends(edges, self.declared(), "name", by=["file_id"], how="left")
         names = (
             f"IF({end} BETWEEN 1 AND n_vertices, coalesce({end}_name, string({end})), NULL)"
             f" AS {end}_name"

@@ -85,7 +85,7 @@ def parse_lines(lines: DataFrame, numbered: bool = False) -> DataFrame:
     # would be, and would then repeat the matching once for each mention of these fields.
     fields = f"""inline(array(struct(
         id,
-        IF({grammar.all_fit("numbers")}, numbers, NULL) AS ids,
+        IF({grammar.all_fit('numbers')}, numbers, NULL) AS ids,
         IF({IS_PAIR_LINE}, {grammar.PAIR_WEIGHT}, NULL) AS weight,
         {IS_PAIR_LINE} AND {grammar.PAIR_IS_SIGNED} AS signed)))"""
     faults = (f"WHEN {fault.condition} THEN '{code}'" for code, fault in LINE_FAULTS.items())
@@ -115,9 +115,8 @@ def edge_readings(classified: DataFrame) -> DataFrame:
     This adds ``pair_weight``, its weight as a pair line, and ``list_edges``, its number of edges
     as a list line. Each is null if the line would be malformed there.
     """
-    is_pair = (
-        f"{grammar.IS_PAIR} AND NOT {grammar.PAIR_IS_SIGNED} AND {grammar.all_fit(grammar.PAIR_IDS)}"
-    )
+    is_unsigned_pair = f"{grammar.IS_PAIR} AND NOT {grammar.PAIR_IS_SIGNED}"
+    is_pair = f"{is_unsigned_pair} AND {grammar.all_fit(grammar.PAIR_IDS)}"
     is_list = f"{grammar.IS_LIST} AND {grammar.all_fit(grammar.LIST_IDS)}"
     split = classified.selectExpr("*", f"IF(kind = 'data', {grammar.TOKENS}, NULL) AS tokens")
     return split.selectExpr(

@@ -22,8 +22,9 @@ def network_text(graph: Graph) -> DataFrame:
     The format wants the ids 1..N, so vertices are renumbered in id order and dangling edges are
     left out. A character that would end a line becomes a space.
     """
-    numbered = save(number_rows(graph.vertices.select("id", "name"), ["id"], "number"), n="count(*)")
-    headers = graph.vertices.sparkSession.range(1).selectExpr(
+    names = graph.vertices.select("id", "name")
+    numbered = save(number_rows(names, ["id"], "number"), n="count(*)")
+    headers = graph.vertices.sparkSession.range(1, numPartitions=1).selectExpr(
         f"stack(2, 1, '*Vertices {numbered['n']}', 3, '*Arcs') AS (block, text)"
     )
     one_line_name = f"regexp_replace(name, r'{grammar.LINE_BREAK}', ' ')"

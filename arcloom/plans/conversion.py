@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arcloom.jobs import bulk, salvage
 from arcloom.jobs.resume import ResumableConversion
-from arcloom.plans.inputs import folder_for, lines_of, networks_of
+from arcloom.plans.inputs import folder_for, lines_to_parse, networks_of
 from arcloom.sources.manifests import manifest_catalogue
 from arcloom.sources.stored import publish
 from arcloom.sources.tables import read_stored_graph, read_table
@@ -14,7 +14,7 @@ from arcloom.sources.tables import read_stored_graph, read_table
 
 def convert_networks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the graph of every valid file, report the others, and list what was stored."""
-    stored = bulk.convert_collection(lines_of(spark, data_dir), folder_for(spark, output))
+    stored = bulk.convert_collection(lines_to_parse(spark, data_dir), folder_for(spark, output))
     return stored.listing("file_id")
 
 
@@ -28,7 +28,7 @@ def resume_conversion(spark: SparkSession, data_dir: str, output: str | None = N
     """Convert the listed files that have no complete manifest, and skip those that have one."""
     return ResumableConversion(spark, folder_for(spark, output)).run(
         read_table(spark, data_dir, "net_files"),
-        lines_of(spark, data_dir),
+        lines_to_parse(spark, data_dir),
         read_table(spark, data_dir, "manifests"),
     )
 
@@ -37,7 +37,8 @@ def convert_with_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Convert the good lines of every file, set the bad ones aside, and summarise each file."""
-    return salvage.convert_with_quarantine(lines_of(spark, data_dir), folder_for(spark, output))
+    lines = lines_to_parse(spark, data_dir)
+    return salvage.convert_with_quarantine(lines, folder_for(spark, output))
 
 
 def read_graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def read_with_mirrored_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the stored graph as two tables and a manifest, and list what the manifest leads to."""
+    """Publish the stored graph as two tables and a manifest, and list what that leads to."""
     return publish(read_stored_graph(spark, data_dir), folder_for(spark, output)).listing()
 
 

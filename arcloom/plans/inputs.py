@@ -8,6 +8,7 @@ from arcloom.operators.networks import Networks
 from arcloom.operators.records import parse_lines
 from arcloom.sources.scratch import new_folder
 from arcloom.sources.tables import read_table
+from arcloom.sources.text import over_all_cores
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,14 +16,20 @@ def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "net_lines")
 
 
+def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lines, in enough partitions for a job that may parse them without a shuffle."""
+    return over_all_cores(lines_of(spark, data_dir))
+
+
 def parsed_of(spark: SparkSession, data_dir: str, numbered: bool = False) -> DataFrame:
-    """Those lines parsed, for a job that passes over them once."""
-    return parse_lines(lines_of(spark, data_dir), numbered)
+    """The parsed lines, for a job that passes over them once."""
+    read = lines_of if numbered else lines_to_parse
+    return parse_lines(read(spark, data_dir), numbered)
 
 
 def networks_of(spark: SparkSession, data_dir: str) -> Networks:
     """All network files, parsed and judged."""
-    return Networks.from_lines(lines_of(spark, data_dir))
+    return Networks.from_lines(lines_to_parse(spark, data_dir))
 
 
 def folder_for(spark: SparkSession, output: str | None) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arcloom.operators import audits, checks, records, sections
 from arcloom.operators.networks import parse_once
-from arcloom.plans.inputs import lines_of, parsed_of
+from arcloom.plans.inputs import lines_of, lines_to_parse, parsed_of
 from arcloom.sources.tables import read_table
 from arcloom.sources.uploads import decoded_lines
 
@@ -42,7 +42,7 @@ def section_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's vertex count, and how many of its vertices are declared or left implicit."""
-    return audits.vertex_coverage(lines_of(spark, data_dir))
+    return audits.vertex_coverage(lines_to_parse(spark, data_dir))
 
 
 def declared_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +57,14 @@ def unmerged_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that a file gives more than once, whose weights conversion adds up."""
-    return audits.repeated_edges(lines_of(spark, data_dir))
+    return audits.repeated_edges(lines_to_parse(spark, data_dir))
 
 
 def duplicate_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a file declares more than once, telling repeats from conflicting names."""
-    return audits.repeated_declarations(lines_of(spark, data_dir))
+    return audits.repeated_declarations(lines_to_parse(spark, data_dir))
 
 
 def out_of_range_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that files use outside 1..N, including the list ends that conversion lets through."""
-    return audits.out_of_range_ids(lines_of(spark, data_dir))
+    return audits.out_of_range_ids(lines_to_parse(spark, data_dir))

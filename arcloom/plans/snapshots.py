@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arcloom.jobs.snapshots import SnapshotStore
 from arcloom.operators import collections
-from arcloom.plans.inputs import folder_for, lines_of, networks_of
+from arcloom.plans.inputs import folder_for, lines_to_parse, networks_of
 from arcloom.sources.stored import publish
 from arcloom.sources.tables import read_table
 
@@ -41,5 +41,6 @@ def upsert_latest_snapshots(
 ) -> DataFrame:
     """Load the deliveries into a store of each network's newest valid snapshot; list its edges."""
     store = SnapshotStore(spark, folder_for(spark, output))
-    store.load(read_table(spark, data_dir, "net_files"), lines_of(spark, data_dir), n_batches=3)
+    deliveries = read_table(spark, data_dir, "net_files")
+    store.load(deliveries, lines_to_parse(spark, data_dir), n_batches=3)
     return store.graphs().edges.select("network", "src", "dst", "file_id", "exitw")

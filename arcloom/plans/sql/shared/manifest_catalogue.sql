@@ -1,7 +1,8 @@
 objects AS (SELECT *, if(json_valid(body), body, '{}')::JSON AS fields FROM manifests),
 catalogue AS (
     SELECT manifest_id, file_id,
-           coalesce(json_type(fields, 'Vertex File') = 'VARCHAR' AND (fields ->> 'Vertex File') <> ''
+           coalesce(
+               json_type(fields, 'Vertex File') = 'VARCHAR' AND (fields ->> 'Vertex File') <> ''
                AND json_type(fields, 'Edge File') = 'VARCHAR' AND (fields ->> 'Edge File') <> '',
                false) AS complete,
            if(complete, fields ->> 'Vertex File', NULL) AS vertex_path,

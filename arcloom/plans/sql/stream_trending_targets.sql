@@ -1,7 +1,8 @@
 WITH
 -- include usable_events
 , windows AS (
-    SELECT to_timestamp((floor(epoch(event_at) / 21600) - unnest(range(4))) * 21600) AS window_start,
+    SELECT to_timestamp((floor(epoch(event_at) / 21600) - unnest(range(4))) * 21600)
+               AS window_start,
            dst, exitw
     FROM usable
 )

@@ -72,6 +72,7 @@ class TableSet:
         self.folder = folder
         self._tables = tables
         self._max_parts = max_parts
+        self._known: dict | None = None
 
     def next_batch(self) -> int:
         """The number after that of the last committed batch, or 0."""
@@ -103,8 +104,9 @@ class TableSet:
                 for name in additions
             }
         parts = latest["parts"] | {name: write.result() for name, write in writes.items()}
-        listing = json.dumps({"batch": batch, "parts": parts}, indent=4)
-        files.write_text(self.spark, f"{self.folder}/commits/{batch:020d}.json", listing)
+        listing = {"batch": batch, "parts": parts}
+        files.write_text(self.spark, self._commit_path(batch), json.dumps(listing, indent=4))
+        self._known = listing
 
     def append(self, **additions: DataFrame) -> None:
         """Add rows to the named tables as the next batch."""
@@ -116,7 +118,15 @@ class TableSet:
         rows.select(*columns).write.parquet(f"{self.folder}/{part}")
         return part
 
+    def _commit_path(self, batch: int) -> str:
+        return f"{self.folder}/commits/{batch:020d}.json"
+
     def _latest(self) -> dict:
+        if not self._known or files.exists(self.spark, self._commit_path(self._known["batch"] + 1)):
+            self._known = self._find_latest()
+        return self._known
+
+    def _find_latest(self) -> dict:
         folder = f"{self.folder}/commits"
         found = files.list_files(self.spark, folder) if files.exists(self.spark, folder) else []
         commits = [entry for entry in found if entry.name.endswith(".json")]

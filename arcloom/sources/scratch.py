@@ -86,7 +86,8 @@ def save(rows: DataFrame, **metrics: str) -> Saved:
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *exprs(*(f"{v} AS {k}" for k, v in metrics.items())))
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder.path)
     written = spark.read.schema(rows.schema).parquet(files.literal(folder.path))
     return Saved(written, observation.get if metrics else {}, folder)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from arcloom.errors import CannotOpenError
+from arcloom.functions.columns import unescaped
 from arcloom.sources import files
 
 # Spark counts the rows of a task in the low 33 bits of monotonically_increasing_id.
@@ -28,7 +29,7 @@ def line_scan(spark: SparkSession, path: str) -> DataFrame:
     parts = _text_parts(spark, path)
     reader = spark.read.text([files.literal(part.path) for part in parts])
     lines = reader.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS part",
+        f"{unescaped('_metadata.file_name')} AS part",
         f"_metadata.file_block_start * {POSITIONS_PER_BYTE}"
         f" + monotonically_increasing_id() % {ROWS_PER_TASK} AS pos",
         "value AS text",
@@ -42,6 +43,17 @@ def line_scan(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(offsets, "part").selectExpr("0L AS file_id", "start + pos AS pos", "text")
 
 
+def over_all_cores(scanned_lines: DataFrame) -> DataFrame:
+    """Deal the lines out if their scan has too few splits to keep the cluster busy parsing.
+
+    That is so for a small input, and for a gzip file of any size.
+    """
+    cores = scanned_lines.sparkSession.sparkContext.defaultParallelism
+    if 2 * scanned_lines.rdd.getNumPartitions() > cores:
+        return scanned_lines
+    return scanned_lines.repartition(cores, "file_id", F.shiftright("pos", 10))
+
+
 def _text_parts(spark: SparkSession, path: str) -> list[files.FileInfo]:
     found = files.list_files(spark, path)
     parts = [part for part in found if not files.is_hidden(part.name)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arcloom.errors import CannotOpenError
+from arcloom.functions.columns import unescaped
 from arcloom.operators.ordering import number_rows
 from arcloom.sources import files
 
@@ -22,7 +23,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     found = reader.load(files.literal(folder))
     # The reader gives no row for an empty file, so the rows start from Spark's list of the files.
     listing = spark.createDataFrame([(url,) for url in found.inputFiles()], "url string")
-    paths = listing.selectExpr("url_decode(replace(replace(url, ':///', ':/'), '+', '%2B')) AS path")
+    paths = listing.selectExpr(f"replace({unescaped('url')}, ':///', ':/') AS path")
     return (
         number_rows(paths, ["path"], "upload_id")
         .join(found.select("path", "length"), "path", "left")

@@ -68,9 +68,8 @@ class GrowingFiles(StreamJob):
         )
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        touched = save(
-            batch.select("file_id", "block").distinct(), lowest="min(file_id)", highest="max(file_id)"
-        )
+        blocks = batch.select("file_id", "block").distinct()
+        touched = save(blocks, lowest="min(file_id)", highest="max(file_id)")
         earlier = (
             self.tables.read("lines")
             .where(F.col("file_id").between(touched["lowest"], touched["highest"]))
@@ -78,7 +77,8 @@ class GrowingFiles(StreamJob):
         )
         # A block always has a first stretch, so that one that has lost its lines is reset.
         lines = stacked(batch, earlier, touched.rows.selectExpr("*", "block AS pos"))
-        header = "max(IF(keyword IS NULL, NULL, pos)) OVER (PARTITION BY file_id, block ORDER BY pos)"
+        in_block = "OVER (PARTITION BY file_id, block ORDER BY pos)"
+        header = f"max(IF(keyword IS NULL, NULL, pos)) {in_block}"
         totals = exprs(
             "max(keyword) AS keyword",
             "sum(pair_weight) AS pair_weight",

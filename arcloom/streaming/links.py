@@ -45,7 +45,9 @@ class EdgeTotals(StreamJob):
         return _each_usable_event_once(stream)
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        edges = batch.selectExpr("*", "1L AS n_events", "event_at AS first_at", "event_at AS last_at")
+        edges = batch.selectExpr(
+            "*", "1L AS n_events", "event_at AS first_at", "event_at AS last_at"
+        )
         return {"edges": self._merge(edges)}
 
     def result(self) -> DataFrame:
@@ -190,4 +192,5 @@ class TrendingTargets(StreamJob):
         return {"leaders": self._ranked(batch)}
 
     def result(self) -> DataFrame:
-        return self.tables.read("leaders").select("window_start", "place", "dst", "n_events", "exitw")
+        leaders = self.tables.read("leaders")
+        return leaders.select("window_start", "place", "dst", "n_events", "exitw")

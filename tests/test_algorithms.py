@@ -34,7 +34,10 @@ def strong_rows(model):
     rows = with_sizes({v: min(u for u in reach[v] if v in reach[u]) for v in model.ids})
     core = min((-size, label) for _, label, size in rows)[1]
     zones = {(True, True): "core", (True, False): "in", (False, True): "out"}
-    return [(*row, zones.get((core in reach[row[0]], row[0] in reach[core]), "other")) for row in rows]
+    return [
+        (vertex, label, size, zones.get((core in reach[vertex], vertex in reach[core]), "other"))
+        for vertex, label, size in rows
+    ]
 
 
 @runs(traversal.pagerank)
@@ -95,7 +98,8 @@ def test_a_search_through_sharded_hubs(spark, monkeypatch):
     monkeypatch.setattr(iteration, "EDGES_PER_SHARD", 4)
     rng = random.Random(0)
     edges = [(hub, target, rng.random()) for hub in (0, 1) for target in range(40)] + [(5, 41, 0.0)]
-    costs = paths.cheapest_paths(graph_of(spark, range(43), edges), frame(spark, [(0,)], "landmarks"))
+    graph = graph_of(spark, range(43), edges)
+    costs = paths.cheapest_paths(graph, frame(spark, [(0,)], "landmarks"))
 
     assert_same_rows(costs.drop("landmark"), SmallGraph(range(43), edges).costs(0).items())
 

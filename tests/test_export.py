@@ -25,9 +25,8 @@ def test_weights_are_the_shortest_plain_decimals(spark):
     weights += [-0.0, 0.0, 2.0, 0.5, 0.0002, 25e6, 0.1 + 0.2, 2e23, 1e23, 5e-324]
     table = frame(spark, [(weight,) for weight in [*weights, None]], "exitw double")
 
-    assert_same_rows(
-        table.select(plain_decimal("exitw")), [(shortest(weight),) for weight in weights] + [(None,)]
-    )
+    expected = [(shortest(weight),) for weight in weights] + [(None,)]
+    assert_same_rows(table.select(plain_decimal("exitw")), expected)
 
 
 def test_exported_text_converts_back_to_the_renumbered_graph(spark, odd_dir, tmp_path):

@@ -31,9 +31,13 @@ def test_a_collection_stores_valid_files_and_reports_the_others(spark, tmp_path)
     texts = {1: ["*Vertices 1", "*Arcs", "1 1"], 2: ["*Vertices 1", "*Arcs", "1 1", "% c", "1 2"]}
     graphs = convert_collection(lines_of(spark, texts), str(tmp_path))
 
-    rejected = spark.read.parquet(f"{tmp_path}/rejected").select("file_id", "code", "line_no", "text")
-    assert_same_rows(rejected, [(2, "ENDPOINT_RANGE", 5, "1 2")])
-    assert_same_rows(graphs.listing("file_id").select("file_id", "kind"), [(1, "vertex"), (1, "edge")])
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
+    assert_same_rows(
+        rejected.select("file_id", "code", "line_no", "record_no", "text"),
+        [(2, "ENDPOINT_RANGE", 5, 4, "1 2")],
+    )
+    assert_same_rows(graphs.vertices, [(1, 1, "1", 1)])
+    assert_same_rows(graphs.edges, [(1, 1, 1, 1.0)])
 
 
 def test_a_folder_gets_a_receipt_for_every_file(spark, tmp_path):

@@ -38,8 +38,9 @@ def test_topics_of_held_out_vertices(result, medium_dir, model):
 def test_a_vertex_out_of_reach_gets_the_commonest_topic(spark):
     graph = graph_of(spark, range(1, 6), [(1, 4), (5, 9)])
     labels = [(1, "b"), (2, "a"), (3, "a"), (5, None), (8, "b"), (9, "b")]
+    table = frame(spark, labels, "id bigint, topic string")
 
-    found = topics.classify_vertices(graph, frame(spark, labels, "id bigint, topic string"), n_steps=1)
+    found = topics.classify_vertices(graph, table, n_steps=1)
 
     assert_same_rows(found, [(4, "b", 1.0), (5, "a", 2 / 3)])
 
@@ -60,7 +61,8 @@ def test_suggested_links_appear_in_later_traffic(result, medium_dir, model):
         assert appeared == ((src, dst) in new)
         ranked.setdefault(src, []).append((-score, dst, place))
     for suggestions in ranked.values():
-        assert [place for *_, place in sorted(suggestions)] == list(range(1, 11))[: len(suggestions)]
+        places = [place for *_, place in sorted(suggestions)]
+        assert places == list(range(1, 11))[: len(places)]
     assert sum(row[4] for row in rows) > 0.15 * len(new)
 
 
@@ -122,8 +124,9 @@ def test_leading_eigenvectors_match_a_direct_solver(spark):
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(30, 30)))[0]
     matrix = rotation @ np.diag([0.9, 0.7, *np.linspace(0.4, -1, 28)]) @ rotation.T
     entries = [(*place, float(entry)) for place, entry in np.ndenumerate(matrix)]
+    table = frame(spark, entries, "src bigint, dst bigint, entry double")
 
-    found = spectral.leading_eigenvectors(frame(spark, entries, "src long, dst long, entry double"), 2)
+    found = spectral.leading_eigenvectors(table, n_vectors=2)
 
     vectors = np.array([row[1:] for row in rows_of(found)])
     assert np.abs(vectors.T @ rotation[:, :2]) == pytest.approx(np.eye(2), abs=1e-4)

@@ -93,7 +93,8 @@ def test_all_faults_of_random_files(parsed, listed, first_faults):
 
     assert {row[2] for row in ERRORS} > set(LINE_FAULTS)
     assert_same_rows(found, ERRORS)
-    assert_same_rows(first_faults, [(n, *model.faults[0]) for n, model in MODELS.items() if model.faults])
+    firsts = [(file_id, *model.faults[0]) for file_id, model in MODELS.items() if model.faults]
+    assert_same_rows(first_faults, firsts)
 
 
 def test_graphs_of_random_files(tables):

@@ -35,7 +35,11 @@ EXAMPLES = {
         [*TWO_TRIANGLES, (3, 4, 0.5), (4, 3, 0.5)],
     ),
     "edges list": ("*Vertices 6\n*Edgeslist\n1 2 3 4\n2 1 2 6", SIX, LISTED),
-    "arcs list": ("*Vertices 6\n*Arcslist\n1 2 3 4\n2 1 2 6\n3 2 4", SIX, [*LISTED, (3, 2), (3, 4)]),
+    "arcs list": (
+        "*Vertices 6\n*Arcslist\n1 2 3 4\n2 1 2 6\n3 2 4",
+        SIX,
+        [*LISTED, (3, 2), (3, 4)],
+    ),
 }
 
 

@@ -19,7 +19,8 @@ from tests.support.spark import MANY_PARTITIONS, NO_BROADCAST, frame, plan_of, s
 )
 def test_fold_above_equals_a_plain_scan(spark, positions, block_bits):
     rng = random.Random(0)
-    rows = [(rng.choice("aab"), pos, rng.choice([None, None, rng.randrange(99)])) for pos in positions]
+    values = [None] * 200 + list(range(100))
+    rows = [(rng.choice("aab"), pos, rng.choice(values)) for pos in positions]
     folds = {"total": ("sum", "value"), "least": ("min", "value"), "most": ("max", "value")}
     table = frame(spark, rows, "key string, pos bigint, value bigint")
 
@@ -47,7 +48,8 @@ def test_number_rows_counts_across_partitions(spark):
 def test_count_up_deals_one_long_range_to_several_tasks(spark):
     sizes = [0, 1, 4, 5, 200]
     rows = frame(spark, [(size,) for size in [*sizes, None]], "size bigint")
-    counted = rows_of(count_up(rows, "size", "n", run_length=4).selectExpr("*", "spark_partition_id()"))
+    numbers = count_up(rows, "size", "n", run_length=4)
+    counted = rows_of(numbers.selectExpr("*", "spark_partition_id()"))
 
     assert [row[:2] for row in counted] == [(size, n + 1) for size in sizes for n in range(size)]
     assert len({row[2] for row in counted}) >= min(2, spark.sparkContext.defaultParallelism)

@@ -22,5 +22,5 @@ def test_job_agrees_with_its_statement(name, result, odd_dir):
     expected = run_sql(sql.statement(name), odd_dir)
 
     assert expected.num_rows > 0
-    assert [column for column in result.column_names if column != "message"] == expected.column_names
+    assert [field for field in result.column_names if field != "message"] == expected.column_names
     assert_same_rows(result.select(expected.column_names), expected)

@@ -45,7 +45,7 @@ def test_loading_checks_the_manifest_and_the_columns(spark, tmp_path):
     manifest.write_text(json.dumps({"Vertex File": table, "Edge File": table}))
     with pytest.raises(arcloom.StoredGraphError, match="id bigint"):
         arcloom.load_graph(spark, str(manifest))
-    for body in ['{"Vertex File": "v"', '{"Vertex File": "v"}', '{"Vertex File": 1, "Edge File": 2}']:
+    for body in ['{"Vertex Fi', '{"Vertex File": "v"}', '{"Vertex File": 1, "Edge File": 2}']:
         manifest.write_text(body)
         with pytest.raises(arcloom.StoredGraphError, match="not complete"):
             arcloom.load_graph(spark, str(manifest))
@@ -66,7 +66,8 @@ def strict_paths(body):
 def test_manifests_are_held_to_strict_json(spark):
     # Damaged manifests, made up for the test.
     keys = '"Vertex File": "v\\u00e9\\"\\\\", "Edge File": "e"'
-    extras = ["1e999", "NaN", "01", "1.", "+1", "'a'", '"\\x"', '"\t"', "[1,]", '{"a": [null]}', "tru"]
+    extras = ["1e999", "NaN", "01", "1.", "+1", "'a'", '"\\x"', '"\t"']
+    extras += ["[1,]", '{"a": [null]}', "tru"]
     bodies = [None, "", "null", f"[{{{keys}}}]", f"\ufeff{{{keys}}}", f"{{{keys},}}"]
     bodies += [f"{{{keys}}}{rest}" for rest in [" \n", "}", "]", "{}", ",{}", ',"a":1', "//", "\f"]]
     bodies += [f'{{{keys}, "more": {extra}}}' for extra in extras]
