@@ -24,9 +24,8 @@ def core_numbers(graph: Graph) -> DataFrame:
     with Adjacency(both_ways(graph.links())) as adjacency:
         degrees = adjacency.edges.groupBy(F.expr("src AS id")).agg(F.expr("count(*) AS degree"))
         # At first every neighbour is tallied at 0, and then announces its move to its degree.
-        state = degrees.selectExpr(
-            "*", "0L AS before", "degree AS core", "array(struct(0L AS level, degree AS n)) AS tally"
-        )
+        tally = "array(struct(0L AS level, degree AS n)) AS tally"
+        state = degrees.selectExpr("*", "0L AS before", "degree AS core", tally)
         while True:
             for _ in range(STEPS_PER_SAVE):
                 state = _lower_estimates(adjacency, state)

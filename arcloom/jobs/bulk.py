@@ -9,6 +9,7 @@ from arcloom.operators.assembly import with_edge_totals
 from arcloom.operators.networks import Networks
 from arcloom.sources.scratch import materialize
 from arcloom.sources.stored import publish, write_table
+from arcloom.sources.text import over_all_cores
 from arcloom.sources.uploads import read_upload_folder, upload_lines
 
 
@@ -28,7 +29,7 @@ def check_uploads(uploads: DataFrame) -> tuple[Networks, DataFrame]:
     ``status`` is CONVERTED for a valid upload, CANNOT_OPEN without content, else the first fault.
     """
     listed = uploads.selectExpr("upload_id AS file_id", "path", "content IS NULL AS unopened")
-    networks = Networks.from_lines(upload_lines(uploads), listed)
+    networks = Networks.from_lines(over_all_cores(upload_lines(uploads)), listed)
     outcomes = listed.join(networks.verdicts, "file_id").selectExpr(
         "file_id",
         "path",

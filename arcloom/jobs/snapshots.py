@@ -34,7 +34,7 @@ class SnapshotStore:
 
     def _live(self, rows: DataFrame) -> DataFrame:
         current = self.tables.read("current").select("file_id")
-        return lookup(rows, current, "file_id", "left_semi").select(*rows.columns)
+        return lookup(rows, current, "file_id", "left_semi")
 
     def graphs(self) -> Graph:
         """The current graphs, told apart by ``network``, each with the ``file_id`` it came from."""

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def stacked(*tables: DataFrame) -> DataFrame:
@@ -20,14 +22,18 @@ def lookup(
 
     Adaptive execution splits an oversized join partition over many tasks, but only if both sides
     were shuffled for this very join and no later step counts on its partitioning. An aggregate
-    on the same key, before or after, silently prevents it. Joining on the key's hash as well
-    gives the join a partitioning of its own, so the split is always possible. Spark still
-    broadcasts the table if it finds it small.
+    on the same key, before or after, silently prevents it. Comparing the first key in flipped
+    form finds the same matches but gives the join a partitioning of its own, so the split is
+    always possible. Spark still broadcasts the table if it finds it small.
+
+    The keys are integers or strings, and ``how`` is inner, left, left_semi or left_anti.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = f"hash({', '.join(keys)}) AS key_hash"
-    left, right = rows.selectExpr("*", key_hash), table.selectExpr("*", key_hash)
-    return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
+    first, *others = keys = [on] if isinstance(on, str) else on
+    flip = "reverse" if isinstance(table.schema[first].dataType, StringType) else "~"
+    equal = [f"{flip}({first}) = {flip}(table_{first})", *(f"{k} = table_{k}" for k in others)]
+    renamed = {key: f"table_{key}" for key in keys}
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how)
+    return joined.drop(*renamed.values())
 
 
 def attach_ends(

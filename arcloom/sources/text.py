@@ -34,13 +34,15 @@ def line_scan(spark: SparkSession, path: str) -> DataFrame:
         f" + monotonically_increasing_id() % {ROWS_PER_TASK} AS pos",
         "value AS text",
     )
+    # Spark would fold a literal 0 into the joins on file_id, and leave them without a hash key.
+    file_id = "least(pos, 0L) AS file_id"
     if len(parts) == 1:
-        return lines.selectExpr("0L AS file_id", "pos", "text")
+        return lines.selectExpr(file_id, "pos", "text")
     spans = (part.size * POSITIONS_PER_BYTE + ROWS_PER_TASK for part in parts)
     starts = zip((part.name for part in parts), accumulate(spans, initial=0))
     # One row per part: no larger than the file listing that Spark already holds in memory.
     offsets = F.broadcast(spark.createDataFrame(list(starts), "part string, start bigint"))
-    return lines.join(offsets, "part").selectExpr("0L AS file_id", "start + pos AS pos", "text")
+    return lines.join(offsets, "part").selectExpr(file_id, "start + pos AS pos", "text")
 
 
 def over_all_cores(scanned_lines: DataFrame) -> DataFrame:
