@@ -12,37 +12,45 @@ from arcloom.operators.ordering import number_rows
 from arcloom.sources.scratch import materialize, save
 
 MEMBERS_PER_TILE = 256
-MATCHES_PER_TASK = 1 << 22
+MATCHES_PER_TASK = 1 << 23
 
 
-def matches_on(members: DataFrame, key: str) -> DataFrame:
+def matches_on(members: DataFrame, key: str, anchor: str = "true") -> DataFrame:
     """Join ``members (key, id, ...)`` with itself, giving structs ``lo`` and ``hi`` by ``id``.
 
+    Only matches in which at least one member satisfies the SQL condition ``anchor`` are formed.
     A large group is dealt into tiles of about ``MEMBERS_PER_TILE`` members, and every two tiles
     meet in a row of their own. These rows are spread over as many tasks as the counted matches
     call for, so no task ever holds a whole group or does its whole work.
     """
-    sizes = save(members.groupBy(key).count(), matches="sum(double(count) * count) / 2")
-    n_tiles = f"int(ceil(count / {MEMBERS_PER_TILE}))"
-    member = F.struct("id", *(name for name in members.columns if name not in (key, "id")))
-    tiles = (
-        lookup(members, sizes.rows.where("count > 1"), key)
-        .groupBy(*exprs(key, f"{n_tiles} AS n_tiles", f"pmod(hash(id), {n_tiles}) AS tile"))
-        .agg(F.collect_list(member).alias("members"))
+    counts = members.groupBy(key).agg(*exprs("count(*) AS n", f"count_if({anchor}) AS n_anchors"))
+    groups = save(counts.where("n > 1 AND n_anchors > 0"), matches="sum(double(n) * n_anchors)")
+    # The anchors fill a group's first tiles, and the other members the rest.
+    layout = groups.rows.selectExpr(
+        key,
+        f"ceil(n_anchors / {MEMBERS_PER_TILE}) AS n_first",
+        f"ceil((n - n_anchors) / {MEMBERS_PER_TILE}) AS n_rest",
     )
+    tile = exprs(
+        f"IF({anchor}, pmod(hash(id), n_first), n_first + pmod(hash(id), n_rest)) AS tile",
+        f"IF({anchor}, n_first + n_rest, n_first) AS n_meetings",
+    )
+    member = F.struct(*(name for name in members.columns if name != key))
+    tiles = lookup(members, layout, key).groupBy(key, *tile)
+
     cores = members.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, int((sizes["matches"] or 0) / MATCHES_PER_TASK))
+    n_tasks = max(cores, int((groups["matches"] or 0) / MATCHES_PER_TASK))
+    sides = exprs(
+        "first(members) FILTER (WHERE tile = row) AS these",
+        "first(members) FILTER (WHERE tile = col) AS those",
+    )
     meetings = (
-        tiles.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS other")
+        tiles.agg(F.collect_list(member).alias("members"))
+        .selectExpr("*", "explode(sequence(0, n_meetings - 1)) AS other")
         .selectExpr("*", "least(tile, other) AS row", "greatest(tile, other) AS col")
         .repartition(n_tasks, key, "row", "col")
         .groupBy(key, "row", "col")
-        .agg(
-            *exprs(
-                "first(members) FILTER (WHERE tile = row) AS these",
-                "first(members) FILTER (WHERE tile = col) AS those",
-            )
-        )
+        .agg(*sides)
     )
     return (
         meetings.selectExpr("row = col AS same_tile", "those", "explode(these) AS a")
@@ -94,8 +102,10 @@ def similar_vertices(graph: Graph, min_jaccard: float = 0.5, min_common: int = 4
         .where(is_enough("rest", "size"))
     )
     at_most = "least(lo.rest, hi.rest)"
+    # The smaller of the two must have enough left even for a partner as small as itself.
+    may_be_smaller = is_enough("rest", "2 * size - rest")
     candidates = (
-        matches_on(materialize(prefixes), "dst")
+        matches_on(materialize(prefixes), "dst", anchor=may_be_smaller)
         .where(is_enough(at_most, f"lo.size + hi.size - {at_most}"))
         .selectExpr("lo.id AS lo", "hi.id AS hi", "lo.size + hi.size AS sizes")
         .distinct()

@@ -92,9 +92,9 @@ def merge_by_name(networks: Networks) -> Graph:
     vertices = materialize(number_rows(named.select("name").distinct(), ["name"], "merged"))
     numbers = lookup(named, vertices, "name")
     edges = (
-        attach_ends(networks.raw_edges(), numbers, "merged", by=["file_id"])
+        attach_ends(networks.edges(), numbers, "merged", by=["file_id"])
         .groupBy(*exprs("src_merged AS src", "dst_merged AS dst"))
-        .agg(*exprs("sum(exitw) AS exitw", "count(DISTINCT file_id) AS n_files"))
+        .agg(*exprs("sum(exitw) AS exitw", "count(*) AS n_files"))
     )
     return Graph(initial_modules(vertices.selectExpr("merged AS id", "name")), edges)
 

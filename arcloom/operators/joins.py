@@ -1,9 +1,18 @@
-"""Combining tables in which one key, such as a hub or a huge file, may hold most of the rows."""
+"""Combining tables in which one key, such as a hub or a huge file, may hold most of the rows.
+
+Adaptive execution splits an oversized join partition over many tasks, but only if both sides were
+shuffled for that very join and no later step counts on its partitioning. An aggregate or another
+join on the same key, before or after, silently prevents it. The joins here scramble their first
+key with a mask of their own, the same on both sides. That finds the same matches but shares its
+partitioning with no other step, so the split is always possible. Spark still broadcasts a side
+that it finds small.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +29,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, so that a hot key can be split.
 
-    Adaptive execution splits an oversized join partition over many tasks, but only if both sides
-    were shuffled for this very join and no later step counts on its partitioning. An aggregate
-    on the same key, before or after, silently prevents it. Comparing the first key in flipped
-    form finds the same matches but gives the join a partitioning of its own, so the split is
-    always possible. Spark still broadcasts the table if it finds it small.
-
     The keys are integers or strings, and ``how`` is inner, left, left_semi or left_anti.
     """
-    first, *others = keys = [on] if isinstance(on, str) else on
-    flip = "reverse" if isinstance(table.schema[first].dataType, StringType) else "~"
-    equal = [f"{flip}({first}) = {flip}(table_{first})", *(f"{k} = table_{k}" for k in others)]
-    renamed = {key: f"table_{key}" for key in keys}
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how)
-    return joined.drop(*renamed.values())
+    return _masked_join(rows, table, [on] if isinstance(on, str) else on, how, _mask(rows, table))
 
 
 def attach_ends(
@@ -44,14 +42,33 @@ def attach_ends(
     by: Sequence[str] = (),
     how: str = "inner",
 ) -> DataFrame:
-    """Add vertex ``columns`` for the ``ends`` of each edge, named like ``src_name``.
+    """Look up vertex ``columns`` for the ``ends`` of each edge, and name them like ``src_name``.
 
     An inner join drops the edges with an end that is not among ``vertices``. ``by`` names the
     columns that tell several graphs apart.
     """
-    joined = edges
+    # With one mask for all ends, the vertices are shuffled or broadcast only once.
+    joined, mask = edges, _mask(edges, vertices)
     for end in ends:
         renamed = (f"{column} AS {end}_{column}" for column in columns)
-        joined = lookup(joined, vertices.selectExpr(*by, f"id AS {end}", *renamed), [*by, end], how)
-    added = (f"{end}_{column}" for column in columns for end in ends)
-    return joined.selectExpr(*edges.columns, *added)
+        table = vertices.selectExpr(*by, f"id AS {end}", *renamed)
+        joined = _masked_join(joined, table, [*by, end], how, mask)
+    return joined
+
+
+def _mask(rows: DataFrame, table: DataFrame) -> int:
+    """Differs between neighbouring joins, yet not between iterations, which reuse compiled code."""
+    return crc32(repr((rows.columns, table.columns)).encode())
+
+
+def _masked_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, mask: int
+) -> DataFrame:
+    first, *others = keys
+    is_text = isinstance(table.schema[first].dataType, StringType)
+    masked = f"|| '{mask}'" if is_text else f"^ {mask}L"
+    equal = [f"({first} {masked}) = (table_{first} {masked})"]
+    equal += [f"{key} = table_{key}" for key in others]
+    renamed = {key: f"table_{key}" for key in keys}
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how)
+    return joined.drop(*renamed.values())

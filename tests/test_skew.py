@@ -61,7 +61,7 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan_of(top_rows(rows, ["key"], "id DESC", 3)).split("Exchange")[1]
 
 
-def test_lookup_lets_a_hot_key_be_split_between_two_aggregates(spark):
+def test_lookup_lets_a_hot_key_be_split_among_other_steps_on_that_key(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "hash(id) AS x")
     sizes = rows.groupBy("key").count()
     low_thresholds = {
@@ -76,7 +76,8 @@ def test_lookup_lets_a_hot_key_be_split_between_two_aggregates(spark):
         return plan_of(result)
 
     with settings(spark, NO_BROADCAST | low_thresholds):
-        assert "skew=true" in ran_as(lookup(rows, sizes, "key"))
+        twice = lookup(lookup(rows, sizes, "key"), spark.range(9).toDF("key"), "key", "left_semi")
+        assert ran_as(twice).count("skew=true") == 2
         assert "skew=true" not in ran_as(rows.join(sizes, "key"))
 
 
@@ -97,12 +98,16 @@ def test_a_hub_sends_from_many_tasks(spark, monkeypatch):
     assert max(map(tasks.count, set(tasks))) < len(rows) / 3
 
 
-def test_tiles_of_a_hot_group_give_each_match_once(spark, monkeypatch):
+@pytest.mark.parametrize("every", [1, 4])
+def test_tiles_of_a_hot_group_give_each_match_with_an_anchor_once(spark, monkeypatch, every):
     monkeypatch.setattr(similarity, "MEMBERS_PER_TILE", 2)
     groups = {1: range(40), 2: [3], 3: [5, 9], 4: range(-3, 4)}
     members = frame(spark, [(k, v) for k in groups for v in groups[k]], "key bigint, id bigint")
 
+    matches = similarity.matches_on(members, "key", anchor=f"id % {every} = 0")
+
+    pairs = [pair for group in groups.values() for pair in combinations(group, 2)]
     assert_same_rows(
-        similarity.matches_on(members, "key").selectExpr("lo.id AS lo", "hi.id AS hi"),
-        [pair for group in groups.values() for pair in combinations(group, 2)],
+        matches.selectExpr("lo.id AS lo", "hi.id AS hi"),
+        [(lo, hi) for lo, hi in pairs if lo % every == 0 or hi % every == 0],
     )
