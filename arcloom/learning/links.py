@@ -48,7 +48,8 @@ def suggest_links(graph: Graph, limit: int = 10) -> DataFrame:
 def fit_coefficients(edges: DataFrame) -> list[float]:
     """The weights of ``FEATURES`` by which a logistic regression best finds hidden edges again.
 
-    All are kept positive: more evidence must never lower a score.
+    All are kept positive, since more evidence must never lower a score, and are rounded, which
+    hides the order of floating-point sums.
     """
     is_hidden = f"pmod(xxhash64(src, dst), {HIDDEN_ONE_IN}) = 0"
     visible = edges.where(f"NOT {is_hidden}")
@@ -68,7 +69,7 @@ def fit_coefficients(edges: DataFrame) -> list[float]:
         weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4, lowerBoundsOnCoefficients=floors
     )
     model = regression.fit(examples.withColumn("features", array_to_vector("features")))
-    return [round(coefficient, 2) for coefficient in model.coefficients]
+    return [max(round(weight, 2), MIN_COEFFICIENT) for weight in model.coefficients]
 
 
 def mark_appeared(suggestions: DataFrame, later_edges: DataFrame) -> DataFrame:

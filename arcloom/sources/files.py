@@ -142,6 +142,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of ``path`` offers ``concatenate``."""
+    system, location = _resolve(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
 def concatenate(spark: SparkSession, first: str, others: list[str]) -> None:
     """Have the file system splice ``others`` onto ``first``. HDFS copies no data for this."""
     system, target = _resolve(spark, first)

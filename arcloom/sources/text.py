@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import warnings
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -76,10 +77,14 @@ def write_text_file(lines: DataFrame, order: list[str], path: str) -> None:
 
     Sorted parts are written in parallel and then joined without a serial copy: tasks fill their
     own ranges of the file on a mounted file system, and HDFS splices the parts' blocks. An
-    object store can do neither, so use ``write_text_parts`` there.
+    object store can do neither, so there ``path`` becomes the folder of parts, with a warning.
     """
     spark = lines.sparkSession
     files.require_absent(spark, path)
+    if not (files.mounted_path(spark, path) or files.can_concatenate(spark, path)):
+        warnings.warn(f"{path} is written in parts, which cannot be joined there", stacklevel=2)
+        write_text_parts(lines, order, path)
+        return
     staging = files.OwnFolder(spark, files.draft_beside(spark, path))
     try:
         write_text_parts(lines, order, staging.path)

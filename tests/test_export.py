@@ -4,11 +4,14 @@ import random
 import struct
 from decimal import Decimal
 
+import pytest
+
 import arcloom
 from arcloom.functions.decimals import plain_decimal
 from arcloom.jobs.export import export_lists
 from arcloom.operators.rendering import adjacency_lists
 from arcloom.plans import maintenance
+from arcloom.sources.stored import GraphPaths
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graph_model import SmallGraph, table_rows
 from tests.support.spark import MANY_PARTITIONS, frame, graph_of, settings
@@ -66,3 +69,18 @@ def test_lists_are_written_in_source_order_under_their_header(spark, tmp_path):
 
     text = "".join(part.read_text() for part in sorted(tmp_path.glob("parts/part-*")))
     assert text == "*Arcslist\n-1 3\n9 9 10\n10 2\n"
+
+
+def test_a_file_system_that_cannot_join_parts_keeps_them_readable(spark, tmp_path):
+    # A Hadoop view of the test's folder stands in for a remote file system.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./x", tmp_path.as_uri())
+    paths = GraphPaths.under("viewfs://remote/x")
+    (tmp_path / "manifest.json").write_text("an older manifest")
+    graph = graph_of(spark, range(1, 30), [(vertex, 1, 0.5) for vertex in range(1, 30)])
+
+    with settings(spark, MANY_PARTITIONS), pytest.warns(UserWarning, match="in parts"):
+        arcloom.export_network(graph, "viewfs://remote/x/graph.net")
+    arcloom.convert(spark, "viewfs://remote/x/graph.net", *paths)
+
+    assert len(list(tmp_path.glob("graph.net/part-*"))) > 1
+    assert_same_rows(arcloom.load_graph(spark, paths.manifest).listing(), graph.listing())

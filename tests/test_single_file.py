@@ -8,12 +8,13 @@ import random
 import pytest
 
 import arcloom
+from arcloom.operators.records import parse_lines
 from arcloom.operators.sections import line_numbers
 from arcloom.sources.stored import GraphPaths
-from arcloom.sources.text import line_scan
+from arcloom.sources.text import line_scan, over_all_cores
 from tests.support.compare import assert_same_rows
 from tests.support.network_model import Network
-from tests.support.spark import settings
+from tests.support.spark import plan_of, settings
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
 
@@ -107,6 +108,15 @@ def test_line_scan_keeps_the_order_of_lines(spark, network_file, name, compress)
         assert_same_rows(numbered, enumerate(lines, start=1))
 
 
+def test_a_file_with_few_headers_is_parsed_where_it_is_read(spark, network_file):
+    with settings(spark, TINY_SPLITS):
+        lines = over_all_cores(line_scan(spark, network_file("\n".join(long_network(5)))))
+        lines_side = plan_of(parse_lines(lines)).partition("BroadcastExchange")[0]
+
+    assert "BroadcastHashJoin" in lines_side and "FileScan text" in lines_side
+    assert "Exchange" not in lines_side
+
+
 def test_a_folder_of_parts_is_one_text(spark, network_file, tmp_path):
     parts = {"1 a+b": ["x"] * 5000, "2%20é": [], "3": ["y"], "4": ["z", "", "z"], "_SUCCESS": []}
     for name, lines in parts.items():

@@ -8,18 +8,23 @@ from arcloom.plans import sql
 from arcloom.plans.catalogue import ready_made_jobs
 from tests.support.compare import assert_same_rows, run_sql
 
-STATED = sorted(
-    entry.name.removesuffix(".sql") for entry in files(sql).iterdir() if entry.name.endswith(".sql")
-)
+NAMES = [entry.name[:-4] for entry in files(sql).iterdir() if entry.name.endswith(".sql")]
+# Each job with the name of its statement. Storing a result must not change it.
+STATED = {name: name for name in sorted(NAMES)} | {
+    "write_vertices": "initial_modules",
+    "write_edges": "merge_edges",
+    "write_graph": "read_graph_triplets",
+}
+JOBS = ready_made_jobs()
 
 
 @pytest.mark.parametrize(
     ("name", "result"),
-    [pytest.param(name, (ready_made_jobs()[name], "odd_dir"), id=name) for name in STATED],
+    [pytest.param(name, (JOBS[name], "odd_dir"), id=name) for name in STATED],
     indirect=["result"],
 )
 def test_job_agrees_with_its_statement(name, result, odd_dir):
-    expected = run_sql(sql.statement(name), odd_dir)
+    expected = run_sql(sql.statement(STATED[name]), odd_dir)
 
     assert expected.num_rows > 0
     assert [field for field in result.column_names if field != "message"] == expected.column_names
