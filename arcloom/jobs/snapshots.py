@@ -8,8 +8,9 @@ from arcloom.functions.columns import double
 from arcloom.graph import Graph
 from arcloom.operators.collections import dated_snapshots
 from arcloom.operators.joins import lookup
+from arcloom.operators.keyed import last_by
 from arcloom.operators.networks import Networks
-from arcloom.sources.incremental import Table, TableSet, last_by
+from arcloom.sources.incremental import Table, TableSet
 from arcloom.sources.scratch import materialize, save, temporary_tables
 
 _newest = last_by(["network"], ["taken_at", "file_id"])

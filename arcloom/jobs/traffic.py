@@ -10,7 +10,8 @@ from arcloom.functions.columns import exprs, utc_date
 from arcloom.graph import Graph
 from arcloom.operators.events import unusable_events, usable_events
 from arcloom.operators.joins import lookup
-from arcloom.sources.incremental import Table, TableSet, sum_by
+from arcloom.operators.keyed import sum_by
+from arcloom.sources.incremental import Table, TableSet
 from arcloom.sources.scratch import materialize, temporary_tables
 from arcloom.sources.tables import SCHEMAS
 

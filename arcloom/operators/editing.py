@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from arcloom.graph import Graph
 from arcloom.operators.joins import attach_ends, lookup
+from arcloom.operators.keyed import last_by
 from arcloom.operators.ordering import number_rows
-from arcloom.sources.incremental import last_by
 from arcloom.sources.scratch import materialize
 
 

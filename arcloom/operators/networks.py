@@ -11,7 +11,7 @@ from arcloom.graph import Graph
 from arcloom.operators import checks
 from arcloom.operators.assembly import assemble_graphs, merge_edges, mirror_edges
 from arcloom.operators.joins import attach_ends, lookup
-from arcloom.operators.records import IS_UNKNOWN_LINE, declared_vertices, parse_lines, union_edges
+from arcloom.operators.records import declared_vertices, parse_lines, union_edges
 from arcloom.operators.sections import vertex_count
 from arcloom.sources.scratch import materialize
 
@@ -19,11 +19,11 @@ from arcloom.sources.scratch import materialize
 def parse_once(lines: DataFrame, numbered: bool = False) -> DataFrame:
     """``parse_lines`` as a working table, for jobs that read it several times.
 
-    Only headers and the lines that may have to be shown to someone keep their text.
+    Only headers and faulty lines keep their text.
     """
-    is_shown = f"kind = 'header' OR fault IS NOT NULL OR {IS_UNKNOWN_LINE}"
+    text = F.expr("IF(kind = 'header' OR fault IS NOT NULL, text, NULL)")
     parsed = parse_lines(lines, numbered).drop("header_pos", "section_no")
-    return materialize(parsed.withColumn("text", F.expr(f"IF({is_shown}, text, NULL)")))
+    return materialize(parsed.withColumn("text", text))
 
 
 @dataclass(frozen=True)

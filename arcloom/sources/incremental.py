@@ -8,20 +8,17 @@ nothing, so it is simply run again. Nothing is overwritten or removed. One job w
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from arcloom.functions.columns import exprs
+from arcloom.operators.keyed import Merge
 from arcloom.sources import files
 
-Merge = Callable[[DataFrame], DataFrame]
-
 # A table with this many parts is merged into one before it gets another.
 MAX_PARTS = 32
 
@@ -33,31 +30,6 @@ class Table(NamedTuple):
     merge: Merge | None = None
 
 
-def first_by(key: list[str], order: list[str]) -> Merge:
-    """Keep for each key the row that comes first in ``order``."""
-    return _pick("min_by", key, order)
-
-
-def last_by(key: list[str], order: list[str]) -> Merge:
-    """Keep for each key the row that comes last in ``order``."""
-    return _pick("max_by", key, order)
-
-
-def _pick(aggregate: str, key: list[str], order: list[str]) -> Merge:
-    winner = f"{aggregate}(struct(*), struct({', '.join(order)})) AS winner"
-    return lambda rows: rows.groupBy(*key).agg(F.expr(winner)).select("winner.*")
-
-
-def sum_by(key: list[str]) -> Merge:
-    """Add up all other columns for each key."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = (f"sum({name}) AS {name}" for name in rows.columns if name not in key)
-        return rows.groupBy(*key).agg(*exprs(*sums)).select(*rows.columns)
-
-    return merge
-
-
 class TableSet:
     """Tables in one folder that take each batch together or not at all."""
 

@@ -25,16 +25,10 @@ def line_scan(spark: SparkSession, path: str) -> DataFrame:
 
     ``path`` is a file, plain or compressed, or a folder whose files are the text's parts in the
     order of their names. A position is made of the start of the line's split and the line's
-    place in its task, so it needs no shuffle and is the same when a task is run again.
+    place in its task, so it needs no shuffle, and it is the same whenever the result is read.
     """
     parts = _text_parts(spark, path)
-    reader = spark.read.text([files.literal(part.path) for part in parts])
-    lines = reader.selectExpr(
-        f"{unescaped('_metadata.file_name')} AS part",
-        f"_metadata.file_block_start * {POSITIONS_PER_BYTE}"
-        f" + monotonically_increasing_id() % {ROWS_PER_TASK} AS pos",
-        "value AS text",
-    )
+    lines = _scan_with_fixed_splits(spark, parts)
     # Spark would fold a literal 0 into the joins on file_id, and leave them without a hash key.
     file_id = "least(pos, 0L) AS file_id"
     if len(parts) == 1:
@@ -46,6 +40,27 @@ def line_scan(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(offsets, "part").selectExpr(file_id, "start + pos AS pos", "text")
 
 
+def _scan_with_fixed_splits(spark: SparkSession, parts: list[files.FileInfo]) -> DataFrame:
+    """``(part, pos, text)``, cut into the same splits for every reader.
+
+    Spark sizes splits by the cores at hand, so losing an executor between two passes would move
+    the lines' positions. A scan follows the settings of the session that opened its files, so
+    they are opened in a copy of the session in which the number of cores is pinned.
+    """
+    pinned = spark.newSession()
+    for key, value in spark.conf.getAll.items() - pinned.conf.getAll.items():
+        pinned.conf.set(key, value)
+    pinned.conf.set("spark.sql.leafNodeDefaultParallelism", spark.sparkContext.defaultParallelism)
+    lines = pinned.read.text([files.literal(part.path) for part in parts]).selectExpr(
+        f"{unescaped('_metadata.file_name')} AS part",
+        f"_metadata.file_block_start * {POSITIONS_PER_BYTE}"
+        f" + monotonically_increasing_id() % {ROWS_PER_TASK} AS pos",
+        "value AS text",
+    )
+    # A union belongs to the session of its first side. The optimiser removes the empty side.
+    return spark.sql("SELECT '' AS part, 0L AS pos, '' AS text LIMIT 0").union(lines)
+
+
 def over_all_cores(scanned_lines: DataFrame) -> DataFrame:
     """Deal the lines out if their scan has too few splits to keep the cluster busy parsing.
 
@@ -63,6 +78,7 @@ def _text_parts(spark: SparkSession, path: str) -> list[files.FileInfo]:
     if not parts:
         reason = "Spark skips names that start with '_' or '.'" if found else None
         raise CannotOpenError(path, reason)
+    # Opening a file shows whether it may be read, before a whole job finds out.
     files.read_bytes(spark, parts[0].path if files.is_folder(spark, path) else path, 0)
     return parts
 

@@ -10,10 +10,11 @@ from arcloom.functions.columns import exprs
 from arcloom.jobs.bulk import check_uploads
 from arcloom.jobs.snapshots import SnapshotStore
 from arcloom.operators.joins import stacked
+from arcloom.operators.keyed import last_by
 from arcloom.operators.ordering import BLOCK_BITS, fold_above
 from arcloom.operators.records import edge_readings
 from arcloom.operators.sections import classify_lines, drop_comments
-from arcloom.sources.incremental import Table, TableSet, last_by
+from arcloom.sources.incremental import Table, TableSet
 from arcloom.sources.scratch import save
 from arcloom.streaming.job import StreamJob
 

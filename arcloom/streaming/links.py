@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from arcloom.functions.columns import exprs, utc_date
 from arcloom.operators.events import judge_events, usable_events
 from arcloom.operators.joins import attach_ends
+from arcloom.operators.keyed import first_by, last_by, sum_by
 from arcloom.operators.ordering import top_rows
-from arcloom.sources.incremental import Table, TableSet, first_by, last_by, sum_by
+from arcloom.sources.incremental import Table, TableSet
 from arcloom.sources.scratch import materialize, save
 from arcloom.sources.tables import SCHEMAS
 from arcloom.streaming.job import StreamJob

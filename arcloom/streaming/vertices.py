@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arcloom.operators.editing import latest_edits
-from arcloom.sources.incremental import Table, TableSet, last_by, sum_by
+from arcloom.operators.keyed import last_by, sum_by
+from arcloom.sources.incremental import Table, TableSet
 from arcloom.sources.scratch import materialize
 from arcloom.streaming.job import StreamJob
 

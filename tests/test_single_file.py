@@ -12,7 +12,7 @@ from arcloom.operators.records import parse_lines
 from arcloom.operators.sections import line_numbers
 from arcloom.sources.stored import GraphPaths
 from arcloom.sources.text import line_scan, over_all_cores
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.network_model import Network
 from tests.support.spark import plan_of, settings
 
@@ -108,6 +108,19 @@ def test_line_scan_keeps_the_order_of_lines(spark, network_file, name, compress)
         assert_same_rows(numbered, enumerate(lines, start=1))
 
 
+def test_positions_do_not_move_when_the_cluster_changes_size(spark, network_file):
+    path = network_file("\n".join(long_network(5)))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
+        lines = line_scan(spark, path)
+        passes = []
+        for cores in ("7", "3"):
+            with settings(spark, {"spark.sql.leafNodeDefaultParallelism": cores}):
+                passes.append(rows_of(lines.select("pos", "text")))
+
+    assert passes[0] == passes[1]
+    assert lines.sparkSession is spark
+
+
 def test_a_file_with_few_headers_is_parsed_where_it_is_read(spark, network_file):
     with settings(spark, TINY_SPLITS):
         lines = over_all_cores(line_scan(spark, network_file("\n".join(long_network(5)))))
