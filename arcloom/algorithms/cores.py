@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from arcloom.algorithms.iteration import STEPS_PER_SAVE, Adjacency
 from arcloom.functions.columns import exprs
 from arcloom.graph import Graph, both_ways
-from arcloom.operators.joins import stacked
-from arcloom.sources.scratch import save
+from arcloom.operators.degrees import link_degrees
+from arcloom.operators.joins import attach_ends, stacked
+from arcloom.sources.scratch import materialize, save
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -18,31 +18,47 @@ def core_numbers(graph: Graph) -> DataFrame:
     An estimate starts at the degree, and falls to the largest h such that h neighbours have an
     estimate of at least h, until nothing changes (Montresor, De Pellegrini and Miorandi, 2013).
     A fall from a to b can only lower neighbours that are above b and at most a, and not below b.
-    So vertices outside the range of the current falls are final, and leave the iteration.
+    So vertices outside the range of the current falls are final, and leave with their edges.
     """
-    final = []
-    with Adjacency(both_ways(graph.links())) as adjacency:
-        degrees = adjacency.edges.groupBy(F.expr("src AS id")).agg(F.expr("count(*) AS degree"))
-        # At first every neighbour is tallied at 0, and then announces its move to its degree.
-        tally = "array(struct(0L AS level, degree AS n)) AS tally"
-        state = degrees.selectExpr("*", "0L AS before", "degree AS core", tally)
-        while True:
-            for _ in range(STEPS_PER_SAVE):
-                state = _lower_estimates(adjacency, state)
-            saved = save(
-                state,
-                lowest="min(IF(core < before, core, NULL))",
-                highest="max(IF(core < before, before, NULL))",
-            )
-            if saved["lowest"] is None:
-                break
-            is_open = f"core < before OR core > {saved['lowest']} AND core <= {saved['highest']}"
-            final.append(saved.rows.where(f"NOT ({is_open})"))
-            state = saved.rows.where(is_open)
-    linked = stacked(*final, saved.rows).select("id", "degree", "core")
+    links = materialize(graph.links())
+    # At first every neighbour is tallied at 0, and then announces its move to its degree.
+    tally = "array(struct(0L AS level, degree AS n)) AS tally"
+    state = link_degrees(links).selectExpr("*", "0L AS before", "degree AS core", tally)
+    edges, final = both_ways(links), []
+    while True:
+        with Adjacency(edges) as adjacency:
+            retired, state = _settle_half(adjacency, state)
+        final += retired
+        if state is None:
+            break
+        edges = attach_ends(adjacency.edges, state)
+    linked = stacked(*final).select("id", "degree", "core")
     return graph.vertices.select("id").join(linked, "id", "left").fillna(0)
 
 
+def _settle_half(
+    adjacency: Adjacency, state: DataFrame
+) -> tuple[list[DataFrame], DataFrame | None]:
+    """Iterate until half of the vertices are final. Returns those, and the rest if there is one."""
+    retired, sizes = [], []
+    while not sizes or 2 * sizes[-1] > sizes[0]:
+        for _ in range(STEPS_PER_SAVE):
+            state = _lower_estimates(adjacency, state)
+        saved = save(
+            state,
+            size="count(*)",
+            lowest="min(IF(core < before, core, NULL))",
+            highest="max(IF(core < before, before, NULL))",
+        )
+        if saved["lowest"] is None:
+            return [*retired, saved.rows], None
+        is_open = f"core < before OR core > {saved['lowest']} AND core <= {saved['highest']}"
+        retired.append(saved.rows.where(f"NOT ({is_open})"))
+        sizes.append(saved["size"])
+        state = saved.rows.where(is_open)
+    return retired, state
+
+
 def _lower_estimates(adjacency: Adjacency, state: DataFrame) -> DataFrame:
     """One step, in which only the changes travel along the edges.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from itertools import count
 
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from arcloom.operators.joins import lookup
 from arcloom.sources.scratch import materialize, save
 
+# The most edges of one source that stay together, as a number and as a share of all edges.
 EDGES_PER_SHARD = 1 << 18
+MAX_SHARD_SHARE = 1 / 16
+
 STEPS_PER_SAVE = 5
 
 # Takes the state and the number of the step, counting from 1, and returns the next state.
@@ -22,9 +26,9 @@ class Adjacency:
     """Edges ``(src, dst, ...)`` laid out for sending along them often. Use it in a ``with`` block.
 
     The edges are shuffled and sorted by source once, and cached, so a step only moves vertex
-    state and messages. A hub with more than ``EDGES_PER_SHARD`` edges is cut into shards that
-    land in different partitions, and its state is copied to each. A lost partition is rebuilt
-    from a working table. Edges that would fit in one shard need none of this.
+    state and messages. A hub is cut into shards that land in different partitions, and its state
+    is copied to each. A lost partition is rebuilt from a working table. A graph of no more than
+    ``EDGES_PER_SHARD`` edges needs none of this.
     """
 
     def __init__(self, edges: DataFrame) -> None:
@@ -42,8 +46,9 @@ class Adjacency:
         self._laid_out.unpersist()
 
     def _lay_out(self) -> None:
-        large = self.edges.groupBy("src").count().where(f"count > {EDGES_PER_SHARD}")
-        n_shards = f"int(ceil(count / {EDGES_PER_SHARD})) AS n_shards"
+        shard_size = min(EDGES_PER_SHARD, math.ceil(self.n_edges * MAX_SHARD_SHARE))
+        large = self.edges.groupBy("src").count().where(f"count > {shard_size}")
+        n_shards = f"int(ceil(count / {shard_size})) AS n_shards"
         hubs = save(large.selectExpr("src", n_shards), n="count(*)")
         edges, keys = self.edges, ["src"]
         if hubs["n"]:

@@ -2,11 +2,11 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
-from arcloom.algorithms import components, iteration, paths, reachability
+from arcloom.algorithms import components, cores, iteration, paths, reachability
 from arcloom.plans import grouping, maintenance, traversal
 from tests.support.compare import assert_same_rows
 from tests.support.graph_model import SmallGraph, table_rows, usable_pairs
@@ -196,3 +196,14 @@ def test_core_numbers(result, model):
         result,
         [(vertex, len(model.neighbours[vertex]), core) for vertex, core in model.cores().items()],
     )
+
+
+def cores_around_a_long_tail(spark, _):
+    """Ten cliques of five, and a tail that unravels for many steps after they are final."""
+    cliques = [(a, b) for a, b in combinations(range(50), 2) if a // 5 == b // 5]
+    return cores.core_numbers(graph_of(spark, range(68), [*cliques, *pairwise(range(49, 68))]))
+
+
+@runs(cores_around_a_long_tail)
+def test_core_numbers_go_on_without_the_final_vertices(result):
+    assert_same_rows(result.drop("degree"), [(v, 4 if v < 50 else 1) for v in range(68)])
