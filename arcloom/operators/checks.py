@@ -15,6 +15,10 @@ from arcloom.operators.joins import lookup, stacked
 from arcloom.operators.records import IS_LIST_LINE, LINE_FAULTS, declared_vertices
 from arcloom.operators.sections import vertex_count
 
+_IS_OUTSIDE = "least(src, array_min(targets)) < 1 OR greatest(src, array_max(targets)) > n_vertices"
+# A list may stand above the vertices header, where the line itself does not know N yet.
+MAY_DANGLE = f"({IS_LIST_LINE} AND src IS NOT NULL AND (NOT counted OR {_IS_OUTSIDE}))"
+
 _PLACE = ("pos", "line_no", "record_no")
 _ON_LINE = (*_PLACE, "make_valid_utf8(text) AS text")
 _ON_FILE = (*(f"bigint(NULL) AS {name}" for name in _PLACE), "string(NULL) AS text")
@@ -72,13 +76,9 @@ def vertex_range_check(parsed: DataFrame) -> DataFrame:
 
 def dangling_lists(parsed: DataFrame) -> DataFrame:
     """Warnings for the list lines with an end outside 1..N. Conversion lets such edges through."""
-    # A list may stand above the vertices header, where the line itself does not know N yet.
-    is_outside = (
-        "least(src, array_min(targets)) < 1 OR greatest(src, array_max(targets)) > n_vertices"
-    )
-    suspects = parsed.where(f"{IS_LIST_LINE} AND src IS NOT NULL AND (NOT counted OR {is_outside})")
+    suspects = parsed.where(MAY_DANGLE)
     counts = vertex_count(parsed).where("n_vertices IS NOT NULL").select("file_id", "n_vertices")
-    dangling = lookup(suspects.drop("n_vertices"), counts, "file_id").where(is_outside)
+    dangling = lookup(suspects.drop("n_vertices"), counts, "file_id").where(_IS_OUTSIDE)
     message = "'The list gives an edge with an end that is no vertex'"
     return _report(dangling, _ON_LINE, "'ENDPOINT_RANGE'", message, severity="warning")
 

@@ -19,9 +19,9 @@ from arcloom.sources.scratch import materialize
 def parse_once(lines: DataFrame, numbered: bool = False) -> DataFrame:
     """``parse_lines`` as a working table, for jobs that read it several times.
 
-    Only headers and faulty lines keep their text.
+    Only headers and the lines that a check may report keep their text.
     """
-    text = F.expr("IF(kind = 'header' OR fault IS NOT NULL, text, NULL)")
+    text = F.expr(f"IF(kind = 'header' OR fault IS NOT NULL OR {checks.MAY_DANGLE}, text, NULL)")
     parsed = parse_lines(lines, numbered).drop("header_pos", "section_no")
     return materialize(parsed.withColumn("text", text))
 

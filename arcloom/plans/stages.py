@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arcloom.operators import assembly, checks, records, sections
 from arcloom.operators.joins import attach_ends
-from arcloom.operators.networks import parse_once
-from arcloom.plans.inputs import folder_for, lines_of, networks_of, parsed_of
+from arcloom.operators.networks import Networks, parse_once
+from arcloom.plans.inputs import folder_for, lines_of, lines_to_parse, networks_of, parsed_of
 from arcloom.sources import stored
 from arcloom.sources.tables import read_table
 
@@ -113,7 +113,8 @@ def negative_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error and the message with which a conversion rejects each invalid file."""
-    return networks_of(spark, data_dir).rejected()
+    listed = read_table(spark, data_dir, "net_files")
+    return Networks.from_lines(lines_to_parse(spark, data_dir), listed).rejected()
 
 
 def write_vertices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
