@@ -131,12 +131,17 @@ def rename(spark: SparkSession, draft: str, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file. Readers see the old content or the new, never a part."""
+    """Write one small UTF-8 file, as ``write_bytes`` does."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file. Readers see the old content or the new, never a part."""
     draft = draft_beside(spark, path)
     system, location = _resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)

@@ -42,13 +42,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{files.unique_name(label)}"
 
 
-def _working_folder(spark: SparkSession) -> str:
+def lasting_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
     shared = shared_folder(spark)
     if shared not in _working_folders:
         folder = files.OwnFolder(spark, f"{shared}/working")
         folder.remove_at_exit()
         _working_folders[shared] = folder.path
-    return _temporary_folder.get() or _working_folders[shared]
+    return _working_folders[shared]
+
+
+def _working_folder(spark: SparkSession) -> str:
+    return _temporary_folder.get() or lasting_folder(spark)
 
 
 @contextmanager
