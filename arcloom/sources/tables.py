@@ -30,6 +30,9 @@ SCHEMAS = {
 
 BYTES_PER_CORE_AND_BATCH = 256 << 20
 
+# By default Spark passes over a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = "3650000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
@@ -37,11 +40,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream of its files, in batches sized to the cluster."""
+    """One input table as a stream of its files."""
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The files at ``path`` as a stream, however old each is, in batches sized to the cluster."""
     batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE
+    )
     # A file stream takes a folder or a pattern, so a pattern lets the table be a single file too.
-    return reader.parquet(f"{files.literal(data_dir)}/{{{name}}}.parquet")
+    folder, slash, name = files.literal(path.rstrip("/")).rpartition("/")
+    return reader.parquet(folder + slash + "{" + name.replace(",", r"\,") + "}")
 
 
 def read_stored_graph(spark: SparkSession, data_dir: str) -> Graph:
