@@ -80,6 +80,12 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return totals
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in no set order, and the place of each value among them."""
+    encoded = pa.array(values.ravel()).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(values.shape)
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each position is the first, or differs in some column from the one before it."""
     differs = np.zeros(len(columns[0]), bool)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from arcloom.llm import arrays
 from arcloom.llm.hashing import Runs, winnow
-from arcloom.llm.runtime import Batches, id_and_text, map_batches, store
+from arcloom.llm.runtime import TEXT, Batches, map_batches, store
 from arcloom.llm.spans import merged_spans
 from arcloom.llm.words import LETTERS_AND_DIGITS, Words
 from arcloom.operators.joins import lookup
@@ -44,13 +44,13 @@ def find_contamination(
     window is ``window_words`` consecutive words of an item, or all words of a shorter item.
 
     Gives ``(doc_id, n_words, n_hit, spans, item_ids)`` for each row, also for repeated rows and
-    null ids. ``spans`` are the word ranges that were hit, and ``item_ids`` the items found, as
+    null ids of any type. ``spans`` are the word ranges that were hit, and ``item_ids`` the items found, as
     sorted strings. Null and empty texts have no words, and long ones are searched whole. An item
     id counts once however many rows it has; an item without an id hits but is not listed.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    items = benchmark.selectExpr("string(item_id) AS item_id", "coalesce(string(text), '') AS text")
+    items = benchmark.selectExpr("string(item_id) AS item_id", TEXT)
     mark_items = partial(_mark_items, window_words=window_words)
     test = store(
         map_batches(items, mark_items, f"item_id string, {_MARKS}").selectExpr(
@@ -61,7 +61,10 @@ def find_contamination(
     screen = docs.sparkSession.sparkContext.broadcast(_bit_table(test))
 
     mark_documents = partial(_mark_documents, widths=widths or [window_words], screen=screen)
-    marked = map_batches(id_and_text(docs), mark_documents, f"doc_id long, n_words long, {_MARKS}")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    marked = map_batches(
+        docs.selectExpr("doc_id", TEXT), mark_documents, f"doc_id {id_type}, n_words long, {_MARKS}"
+    )
     training = store(marked.selectExpr("monotonically_increasing_id() AS row", "*")).rows
 
     fingerprints = test.select("fingerprint").distinct()

@@ -6,7 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 # The most rows of a few numbers or digests each that are ever broadcast.
 BROADCAST_ROWS = 500_000
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+TEXT = "coalesce(string(text), '') AS text"
 
 _lock = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -51,9 +51,21 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for a function of this library. The caller bounds the groups' size."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return function(group)
+
+    ship_library(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """``(doc_id, text)`` and no other column, with an empty text in place of a null."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    return docs.selectExpr("bigint(doc_id) AS doc_id", TEXT)
 
 
 @contextmanager
@@ -74,9 +86,15 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, old)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark frees the shuffle files of each write as soon as it is done."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {setting: "true"})
+
+
 def store(rows: DataFrame, **metrics: str) -> Saved:
     """Write a working table, count its rows as ``n``, and free the shuffle files behind it."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(rows.sparkSession):
         return save(rows, n="count(*)", **metrics)
 
 
