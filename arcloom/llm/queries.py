@@ -6,11 +6,29 @@ themselves for the texts.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arcloom.llm import warc
+from arcloom.llm.chat import ChatTemplate, format_reply_trees, masked_texts
 from arcloom.llm.decontamination import find_contamination
+from arcloom.llm.exact import find_exact_copies
+from arcloom.llm.jaccard import similarity_classes
+from arcloom.llm.language import fit_languages
+from arcloom.llm.packing import pack_documents
+from arcloom.llm.quality import QualityModel, fit_quality
 from arcloom.llm.repeats import remove_repeats
-from arcloom.llm.tables import read_corpus_table
+from arcloom.llm.replies import thread_turns
+from arcloom.llm.tables import HELD_OUT, read_corpus_table
+from arcloom.llm.templates import extract_main_text
+from arcloom.plans.inputs import folder_for
+
+MIN_QUALITY = 0.5
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 0
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +43,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents that it is similar to."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     report = find_contamination(
@@ -39,3 +62,99 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """The classifier learned from those of ``docs`` whose labels are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return fit_quality(docs, labels.selectExpr("doc_id", "quality AS label"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. Those marked ``held_out`` show how well it generalises."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    score = quality_model(spark, docs, data_dir).score(spark)
+    scored = docs.select("doc_id", F.expr(f"{HELD_OUT} AS held_out"), score.alias("score"))
+    return scored.selectExpr("*", f"int(score >= {MIN_QUALITY}) AS predicted")
+
+
+def exact_copies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Which of each document's exact copies stays. With the same ``output`` it reads only new files."""
+    copies = find_exact_copies(spark, f"{data_dir}/documents.parquet", folder_for(spark, output))
+    return copies.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_subtrees"
+    )
+
+
+def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format ``(conv_id, turn, role, text)``, and digest the turns and the mask as read back."""
+    read_back = format_reply_trees(thread_turns(turns), template).select(
+        "conv_id",
+        template.turns_of(F.col("formatted")).alias("turns"),
+        F.array_join(masked_texts(), "").alias("learned"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, and how often it switches between languages."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labelled = fit_languages(docs.where(f"NOT {HELD_OUT}")).label(docs)
+    return labelled.selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "lang AS lang_pred",
+        "score",
+        "bigint(greatest(size(segments) - 1, 0)) AS n_switches",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pages as web archives to ``output``, and describe each record as read back."""
+    folder = folder_for(spark, output)
+    warc.write_pages(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = warc.read_pages(
+        spark, folder, payload_bytes="bigint(length(payload))", payload_digest="sha1(payload)"
+    )
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` in their sequences, with their ids and a checksum of those.
+
+    The tokenizer defaults to ``TOKENIZER_FILE`` in the local folder that ``TOKENIZER_DIR`` names.
+    """
+    path = tokenizer_path or f"file:{Path(os.environ['TOKENIZER_DIR'], TOKENIZER_FILE).absolute()}"
+    return pack_documents(docs, path, END_OF_DOCUMENT).selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "ids",
+    )
+
+
+def packing_plan(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return packed_pieces(docs, tokenizer_path).drop("ids")
