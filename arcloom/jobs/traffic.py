@@ -27,7 +27,7 @@ class EdgeStore:
         edges = "src bigint, dst bigint, exitw double, n_events bigint, n_stored bigint"
         tables = {
             "edges": Table(edges, sum_by(["src", "dst"])),
-            "seen": Table("event_id bigint"),
+            "seen": Table("event_id bigint", order=("event_id",)),
             "unusable": Table(f"{SCHEMAS['link_feed']}, verdict string"),
         }
         self.tables = TableSet(spark, folder, tables)
@@ -38,7 +38,8 @@ class EdgeStore:
 
     def merge(self, events: DataFrame) -> None:
         """Add the events that the store has not seen yet."""
-        unseen = events.join(self.tables.read("seen"), "event_id", "left_anti")
+        seen = self.tables.read_matching("seen", events.select("event_id"))
+        unseen = events.join(seen, "event_id", "left_anti")
         with temporary_tables(self.tables.spark):
             fresh = materialize(unseen.dropDuplicates(["event_id"]))
             weights = usable_events(fresh).groupBy("src", "dst").agg(

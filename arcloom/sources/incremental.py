@@ -3,11 +3,15 @@
 It is the manifest idea once more: a batch writes its rows to new folders, and then one small
 JSON file lists the folders that make up each table. A batch that stops half-way has listed
 nothing, so it is simply run again. Nothing is overwritten or removed. One job writes at a time.
+
+Parts are compacted in tiers: when a tier is full, its parts are rewritten as one of the next. So a
+table has logarithmically many parts, and a row is rewritten logarithmically often.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -16,18 +20,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from arcloom.operators.batches import matching_sorted
 from arcloom.operators.keyed import Merge
 from arcloom.sources import files
 
-# A table with this many parts is merged into one before it gets another.
-MAX_PARTS = 32
+# A tier with this many parts is merged into one before the table gets another.
+MAX_PARTS = 8
 
 
 class Table(NamedTuple):
-    """A table's columns, and how its batches add up. Without ``merge`` they are appended."""
+    """A table's columns, and how its batches add up. Without ``merge`` they are appended.
+
+    Parts are sorted by ``order``, so that looking up a few keys skips most of each.
+    """
 
     schema: str
     merge: Merge | None = None
+    order: tuple[str, ...] = ()
 
 
 class TableSet:
@@ -52,11 +61,12 @@ class TableSet:
 
     def read(self, name: str) -> DataFrame:
         """The table as of the last committed batch. Later batches do not change the result."""
-        table = self._tables[name]
-        parts = self._latest()["parts"].get(name, [])
-        paths = [files.literal(f"{self.folder}/{part}") for part in parts]
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        return table.merge(rows) if table.merge else rows
+        return self._merged(name, self._scan(name, self._latest()["parts"].get(name, [])))
+
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of the table with the given ``keys``. The others are not merged or shuffled."""
+        rows = self._scan(name, self._latest()["parts"].get(name, []))
+        return self._merged(name, matching_sorted(rows, keys))
 
     def commit(self, batch: int, **additions: DataFrame) -> None:
         """Add rows to the named tables. A batch that was committed before is passed over."""
@@ -66,9 +76,7 @@ class TableSet:
 
         def extended(name: str) -> list[str]:
             kept = latest["parts"].get(name, [])
-            if self._tables[name].merge and len(kept) >= self._max_parts:
-                kept = [self._write(name, self.read(name))]
-            return [*kept, self._write(name, additions[name])]
+            return [*self._compacted(name, kept), self._write(name, additions[name], tier=0)]
 
         with ThreadPoolExecutor() as pool:
             writes = {
@@ -84,10 +92,29 @@ class TableSet:
         """Add rows to the named tables as the next batch."""
         self.commit(self.next_batch(), **additions)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/{files.unique_name('part')}"
-        columns = StructType.fromDDL(self._tables[name].schema).names
-        rows.select(*columns).write.parquet(f"{self.folder}/{part}")
+    def _scan(self, name: str, parts: list[str]) -> DataFrame:
+        paths = [files.literal(f"{self.folder}/{part}") for part in parts]
+        return self.spark.read.schema(self._tables[name].schema).parquet(*paths)
+
+    def _merged(self, name: str, rows: DataFrame) -> DataFrame:
+        merge = self._tables[name].merge
+        return merge(rows) if merge else rows
+
+    def _compacted(self, name: str, parts: list[str]) -> list[str]:
+        """Tiers fall along the list of parts, so only its end can hold a full one."""
+        size, order = self._max_parts, self._tables[name].order
+        while len(parts) >= size and _tier(parts[-size]) == _tier(parts[-1]):
+            rows = self._merged(name, self._scan(name, parts[-size:]))
+            laid_out = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
+            parts = [*parts[:-size], self._write(name, laid_out, _tier(parts[-1]) + 1)]
+        return parts
+
+    def _write(self, name: str, rows: DataFrame, tier: int) -> str:
+        part, table = f"{name}/{files.unique_name(f'tier{tier}')}", self._tables[name]
+        rows = rows.select(*StructType.fromDDL(table.schema).names)
+        if table.order:
+            rows = rows.sortWithinPartitions(*table.order)
+        rows.write.parquet(f"{self.folder}/{part}")
         return part
 
     def _commit_path(self, batch: int) -> str:
@@ -105,3 +132,8 @@ class TableSet:
         if not commits:
             return {"batch": -1, "parts": {}}
         return json.loads(files.read_bytes(self.spark, commits[-1].path, commits[-1].size))
+
+
+def _tier(part: str) -> int:
+    named = re.search(r"/tier(\d+)-", part)
+    return int(named[1]) if named else 0

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arcloom.functions import grammar
 from arcloom.functions.columns import exprs
@@ -15,7 +14,7 @@ from arcloom.operators.ordering import BLOCK_BITS, fold_above
 from arcloom.operators.records import edge_readings
 from arcloom.operators.sections import classify_lines, drop_comments
 from arcloom.sources.incremental import Table, TableSet
-from arcloom.sources.scratch import save
+from arcloom.sources.scratch import materialize
 from arcloom.streaming.job import StreamJob
 
 
@@ -57,7 +56,7 @@ class GrowingFiles(StreamJob):
         line = "file_id bigint, pos bigint, keyword string, pair_weight double, list_edges bigint"
         stretch = f"{line}, n_lines bigint, n_pairs bigint, n_lists bigint, batch bigint"
         tables = {
-            "lines": Table(f"{line}, block bigint"),
+            "lines": Table(f"{line}, block bigint", order=("file_id", "pos")),
             "stretches": Table(stretch, last_by(["file_id", "pos"], ["batch"])),
         }
         super().__init__(TableSet(spark, folder, tables))
@@ -69,15 +68,10 @@ class GrowingFiles(StreamJob):
         )
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        blocks = batch.select("file_id", "block").distinct()
-        touched = save(blocks, lowest="min(file_id)", highest="max(file_id)")
-        earlier = (
-            self.tables.read("lines")
-            .where(F.col("file_id").between(touched["lowest"], touched["highest"]))
-            .join(touched.rows, ["file_id", "block"], "left_semi")
-        )
+        touched = materialize(batch.select("file_id", "block").distinct())
+        earlier = self.tables.read_matching("lines", touched)
         # A block always has a first stretch, so that one that has lost its lines is reset.
-        lines = stacked(batch, earlier, touched.rows.selectExpr("*", "block AS pos"))
+        lines = stacked(batch, earlier, touched.selectExpr("*", "block AS pos"))
         in_block = "OVER (PARTITION BY file_id, block ORDER BY pos)"
         header = f"max(IF(keyword IS NULL, NULL, pos)) {in_block}"
         totals = exprs(

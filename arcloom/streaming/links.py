@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcloom.functions.columns import exprs, utc_date
+from arcloom.operators.batches import matching_sorted
 from arcloom.operators.events import judge_events, usable_events
 from arcloom.operators.joins import attach_ends
 from arcloom.operators.keyed import first_by, last_by, sum_by
@@ -104,8 +105,10 @@ class NewLinks(StreamJob):
         )
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        unknown = self._earliest(batch).join(self._edges, ["src", "dst"], "left_anti")
-        opposite = self._edges.selectExpr("dst AS src", "src AS dst", "true AS reverse_stored")
+        pairs = batch.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+        stored = materialize(matching_sorted(self._edges.select("src", "dst"), pairs))
+        unknown = self._earliest(batch).join(stored, ["src", "dst"], "left_anti")
+        opposite = stored.selectExpr("dst AS src", "src AS dst", "true AS reverse_stored")
         return {"links": unknown.join(opposite, ["src", "dst"], "left").fillna(False)}
 
     def result(self) -> DataFrame:
@@ -125,7 +128,7 @@ class ModuleFlows(StreamJob):
         )
         self._add_up = sum_by(["event_date", "src_module", "dst_module"])
         tables = {
-            "pairs": Table("event_date date, src bigint, dst bigint"),
+            "pairs": Table("event_date date, src bigint, dst bigint", order=("event_date", "src")),
             "flows": Table(flows, self._add_up),
         }
         super().__init__(TableSet(spark, folder, tables))

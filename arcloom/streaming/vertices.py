@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arcloom.operators.batches import matching_sorted
 from arcloom.operators.editing import latest_edits
 from arcloom.operators.keyed import last_by, sum_by
 from arcloom.sources.incremental import Table, TableSet
@@ -23,7 +24,7 @@ class ModuleSizes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, vertices: DataFrame) -> None:
         places = "id bigint, module bigint, edited_at timestamp, edit_id bigint"
         tables = {
-            "places": Table(places, last_by(["id"], ["edited_at", "edit_id"])),
+            "places": Table(places, last_by(["id"], ["edited_at", "edit_id"]), order=("id",)),
             "sizes": Table("module bigint, n_before bigint, n_after bigint", _add_up),
         }
         super().__init__(TableSet(spark, folder, tables))
@@ -34,14 +35,16 @@ class ModuleSizes(StreamJob):
         return {"sizes": _add_up(members)}
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        edited = self.tables.read("places").selectExpr(
+        ids = batch.select("id")
+        vertices = matching_sorted(self._vertices, ids)
+        edited = self.tables.read_matching("places", ids).selectExpr(
             "id", "module AS edited_module", "struct(edited_at, edit_id) AS last_edit"
         )
         moves = materialize(
             latest_edits(batch)
             .join(edited, "id", "left")
             .where("last_edit IS NULL OR struct(edited_at, edit_id) > last_edit")
-            .join(self._vertices.selectExpr("id", "module AS first_module"), "id", "left")
+            .join(vertices.selectExpr("id", "module AS first_module"), "id", "left")
             .selectExpr(
                 "id",
                 "IF(removed, NULL, module) AS module",

@@ -1,7 +1,9 @@
 """The streams give the batch answer whatever the order of rows, and wherever they are stopped."""
 
+import os
 import random
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,7 +30,10 @@ CASES = [
 
 @pytest.fixture
 def run_with_a_stop(spark, odd_dir, tmp_path, monkeypatch):
-    """Deliver a table's rows shuffled, in two files, and stop the job once on the first."""
+    """Deliver a table's rows shuffled, in two files, and stop the job once on the first.
+
+    The second file is dated a month before the first, as one that is moved in may be.
+    """
 
     def run(job, table, moment):
         name, data, output = f"{table}.parquet", tmp_path / "data", str(tmp_path / "output")
@@ -51,6 +56,7 @@ def run_with_a_stop(spark, odd_dir, tmp_path, monkeypatch):
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 job(spark, str(data), output)
         pq.write_table(rows.take(order[1::2]), data / name / "late.parquet")
+        os.utime(data / name / "late.parquet", (time.time() - 30 * 86400,) * 2)
         return job(spark, str(data), output)
 
     return run
