@@ -1,4 +1,4 @@
-"""The errors that reading network text and stored graphs can raise."""
+"""The errors that the library raises."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from __future__ import annotations
 class CannotOpenError(OSError):
     """An input is missing or cannot be read."""
 
-    def __init__(self, path: str, reason: str | None = None) -> None:
-        super().__init__(f"Cannot open file {path}" + (f": {reason}" if reason else ""))
+    def __init__(self, path: str) -> None:
+        super().__init__(f"Cannot open file {path}")
         self.path = path
 
 
@@ -23,3 +23,7 @@ class NetworkFormatError(ValueError):
 
 class StoredGraphError(ValueError):
     """A manifest is incomplete, or a table lacks the columns of a stored graph."""
+
+
+class ConvergenceError(ArithmeticError):
+    """An iteration has used up its passes without reaching the accuracy that was asked for."""

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arcloom.graph import Graph
 from arcloom.operators.assembly import with_edge_totals
+from arcloom.operators.joins import lookup
 from arcloom.operators.networks import Networks
-from arcloom.sources.scratch import materialize
-from arcloom.sources.stored import publish, write_table
+from arcloom.operators.sections import vertex_count
+from arcloom.sources.folders import PIECE_BYTES, read_tree
+from arcloom.sources.scratch import materialize, temporary_tables
+from arcloom.sources.stored import clustered, publish, write_table
 from arcloom.sources.text import over_all_cores
-from arcloom.sources.uploads import read_upload_folder, upload_lines
+from arcloom.sources.uploads import piece_lines, read_upload_folder, upload_lines
 
 
 def convert_collection(lines: DataFrame, folder: str) -> Graph:
@@ -18,9 +22,10 @@ def convert_collection(lines: DataFrame, folder: str) -> Graph:
 
     A file with a fault stores nothing, and is reported in the table ``<folder>/rejected``.
     """
-    networks = Networks.from_lines(lines)
-    write_table(networks.rejected(), f"{folder}/rejected")
-    return publish(networks.graphs(), folder)
+    with temporary_tables(lines.sparkSession):
+        networks = Networks.from_lines(lines)
+        write_table(networks.rejected(), f"{folder}/rejected")
+        return publish(clustered(networks.graphs(), "file_id"), folder)
 
 
 def check_uploads(uploads: DataFrame) -> tuple[Networks, DataFrame]:
@@ -46,13 +51,58 @@ def convert_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     Returns one receipt per upload, which is also kept as the table ``<folder>/receipts``.
     """
     distinct = uploads.select("upload_id", "path", "content").dropDuplicates(["upload_id"])
-    networks, outcomes = check_uploads(materialize(distinct))
-    graphs = Graph(*(rows.withColumnRenamed("file_id", "upload_id") for rows in networks.graphs()))
-    stored_edges = publish(graphs, folder).edges.withColumnRenamed("upload_id", "file_id")
-    receipts = with_edge_totals(outcomes, stored_edges).withColumnRenamed("file_id", "upload_id")
-    return write_table(receipts, f"{folder}/receipts")
+    with temporary_tables(uploads.sparkSession):
+        return _convert_distinct(distinct, folder)
 
 
 def convert_folder(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Convert all the small network files under ``input_folder``, and return their receipts."""
-    return convert_uploads(read_upload_folder(spark, input_folder), output_folder)
+    """Convert the small files under ``input_folder`` as uploads, and return their receipts."""
+    with temporary_tables(spark):
+        return _convert_distinct(read_upload_folder(spark, input_folder), output_folder)
+
+
+def _convert_distinct(uploads: DataFrame, folder: str) -> DataFrame:
+    networks, outcomes = check_uploads(materialize(uploads))
+    graphs = Graph(*(rows.withColumnRenamed("file_id", "upload_id") for rows in networks.graphs()))
+    stored = publish(clustered(graphs, "upload_id"), folder)
+    receipts = with_edge_totals(outcomes, stored.edges.withColumnRenamed("upload_id", "file_id"))
+    return write_table(receipts.withColumnRenamed("file_id", "upload_id"), f"{folder}/receipts")
+
+
+def convert_tree(
+    spark: SparkSession, input_folder: str, output_folder: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Store the graphs of all valid files under a folder, of any size, told apart by ``path``.
+
+    Returns, and keeps as ``<output_folder>/receipts``, one row per file: ``(path, status, line_no,
+    n_vertices, bad_id, n_edges, total_weight, message)``. ``bad_id`` is the id that is out of range
+    or declared twice, and ``n_vertices`` is given wherever the file states it.
+    """
+    with temporary_tables(spark):
+        pieces = materialize(read_tree(spark, input_folder, piece_bytes))
+        opened = F.expr("bool_and(content IS NOT NULL) AS opened")
+        listed = materialize(pieces.groupBy("file_id", "path").agg(opened))
+        parsed = Networks.from_lines(over_all_cores(piece_lines(pieces)), listed)
+        networks = parsed.only(listed.where("opened"))
+
+        paths = listed.select("file_id", "path")
+        graphs = Graph(*(lookup(rows, paths, "file_id").drop("file_id") for rows in networks.graphs()))
+        stored = publish(clustered(graphs, "path"), output_folder)
+
+        converted = paths.join(networks.valid(), "file_id")
+        totals = with_edge_totals(converted, stored.edges, "path").drop("path", "n_vertices")
+        receipts = listed
+        for details in (vertex_count(networks.parsed), networks.rejected(), totals):
+            receipts = receipts.join(details, "file_id", "left")
+        fault = "concat_ws(': ', 'Line ' || line_no, message)"
+        receipts = receipts.selectExpr(
+            "path",
+            "IF(opened, coalesce(code, 'CONVERTED'), 'CANNOT_OPEN') AS status",
+            "line_no",
+            "n_vertices",
+            "bad_id",
+            "n_edges",
+            "total_weight",
+            f"IF(opened, nullif({fault}, ''), 'Cannot open file ' || path) AS message",
+        )
+        return write_table(receipts, f"{output_folder}/receipts")

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcloom.operators.assembly import with_edge_totals
 from arcloom.operators.joins import lookup
 from arcloom.operators.networks import Networks
-from arcloom.sources import files
+from arcloom.sources import files, stored
 from arcloom.sources.incremental import Table, TableSet
 from arcloom.sources.manifests import manifest_body, manifest_catalogue
-from arcloom.sources.scratch import materialize
-from arcloom.sources.stored import GraphPaths, publish
+from arcloom.sources.scratch import materialize, result_only
+from arcloom.sources.stored import GraphPaths
 from arcloom.sources.tables import SCHEMAS
 
 
 class ResumableConversion:
     """Converts the listed files that have no complete manifest yet, into ``folder``.
 
-    Each run writes its tables to a folder of its own and only then records the manifests of its
-    files, all in one commit. What a stopped run half wrote is named by no manifest, so the next
-    run's tables take its place; published tables are never touched.
+    A run writes its vertices, its edges and its manifest file into the folder of the coming commit,
+    and only then records the manifests of its files, all in that commit. A table gets its name once
+    it is complete, and the name holds a fingerprint of the input. So a restart finds what the
+    stopped run finished, writes the rest, and leaves just what an unbroken run would have left. If
+    the input has changed meanwhile, it writes new tables and points the manifest file at those.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,6 +42,9 @@ class ResumableConversion:
         valid, and rejected otherwise.
         """
         known = earlier_manifests.unionByName(self.manifests())
+        return result_only(self._tables.spark, lambda: self._convert(listed, lines, known))
+
+    def _convert(self, listed: DataFrame, lines: DataFrame, known: DataFrame) -> DataFrame:
         current = manifest_catalogue(known).where("is_current")
         progress = materialize(
             listed.select("file_id")
@@ -49,10 +56,9 @@ class ResumableConversion:
 
         edges = networks.edges()
         if not networks.valid().isEmpty():
-            run_folder = f"{self._tables.folder}/graphs/{files.unique_name('run')}"
-            edges = publish(networks.graphs(), run_folder).edges
-            converted = progress.join(networks.valid(), "file_id", "left_semi")
-            self._record(converted, known, GraphPaths.under(run_folder))
+            paths = self._store(networks)
+            edges = stored.load_graph(self._tables.spark, paths.manifest).edges
+            self._record(progress.join(networks.valid(), "file_id", "left_semi"), known, paths)
 
         actions = progress.join(networks.valid(), "file_id", "left").selectExpr(
             "file_id",
@@ -62,6 +68,21 @@ class ResumableConversion:
         )
         return with_edge_totals(actions, edges)
 
+    def _store(self, networks: Networks) -> GraphPaths:
+        valid_lines = lookup(networks.parsed, networks.valid(), "file_id", "left_semi")
+        content = "xxhash64(file_id, pos, text, id, name, src, targets, weight)"
+        fingerprint = valid_lines.selectExpr(f"hex(bit_xor({content}))").first()[0]
+        manifest, *tables = GraphPaths.under(
+            f"{self._tables.folder}/graphs/{self._tables.next_batch():020d}"
+        )
+        paths = GraphPaths(manifest, *(f"{table}-{fingerprint}" for table in tables))
+
+        graphs = stored.clustered(networks.graphs(), "file_id")
+        _write_once(stored.write_vertices, graphs.vertices, paths.vertices)
+        _write_once(stored.write_edges, graphs.edges, paths.edges)
+        files.write_text(self._tables.spark, manifest, manifest_body(paths.vertices, paths.edges))
+        return paths
+
     def _record(self, converted: DataFrame, known: DataFrame, paths: GraphPaths) -> None:
         last_id = known.agg(F.max("manifest_id")).first()[0] or 0
         # The new manifest must be the current one even if an earlier writer's clock ran ahead.
@@ -71,3 +92,16 @@ class ResumableConversion:
             "greatest(current_timestamp(), written_at) AS written_at",
         ).withColumn("body", F.lit(manifest_body(paths.vertices, paths.edges)))
         self._tables.append(manifests=manifests)
+
+
+def _write_once(write: Callable[[DataFrame, str], None], rows: DataFrame, path: str) -> None:
+    """Write a table unless it is there. It appears at ``path`` complete or not at all."""
+    spark = rows.sparkSession
+    if files.exists(spark, path):
+        return
+    draft = files.OwnFolder(spark, f"{path}-draft")
+    try:
+        write(rows, draft.path)
+        files.rename(spark, draft.path, path)
+    finally:
+        draft.remove()

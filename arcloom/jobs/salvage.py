@@ -10,8 +10,12 @@ from arcloom.operators.assembly import assemble_graphs, with_edge_totals
 from arcloom.operators.joins import lookup, stacked
 from arcloom.operators.records import IS_UNKNOWN_LINE, declared_vertices, parse_lines, union_edges
 from arcloom.operators.sections import vertex_count
-from arcloom.sources.scratch import materialize
-from arcloom.sources.stored import publish, write_table
+from arcloom.sources.scratch import materialize, temporary_tables
+from arcloom.sources.stored import clustered, publish, write_table
+
+# Any other line is good whatever the rest of its file holds, as nearly all edge lines are.
+_IS_IN_DOUBT = f"""
+    fault IS NOT NULL OR n_vertices IS NULL OR id IS NOT NULL OR {IS_UNKNOWN_LINE} <=> true"""
 
 # Why a line is set aside, if it is. Without N nothing in a file can be trusted.
 _REASON = f"""
@@ -46,23 +50,36 @@ def triage_lines(parsed: DataFrame, counts: DataFrame) -> DataFrame:
 def convert_with_quarantine(lines: DataFrame, folder: str) -> DataFrame:
     """Store the graph of each file's good lines, and its bad ones in ``<folder>/quarantine``.
 
-    Of several declarations of an id the first is kept. Returns one summary row per file.
+    Of several declarations of an id the first is kept. Returns one row per file, which is also
+    kept as the table ``<folder>/summary``.
     """
-    parsed = materialize(parse_lines(lines))
-    counts = materialize(vertex_count(parsed))
-    triaged = triage_lines(parsed, counts)
+    with temporary_tables(lines.sparkSession):
+        marked = parse_lines(lines).withColumn("in_doubt", F.expr(_IS_IN_DOUBT))
+        unused = ("header_pos", "section_no", "line_no", "record_no")
+        parsed = materialize(_with_text_if("in_doubt", marked).drop(*unused))
+        counts = materialize(vertex_count(parsed))
+        triaged = triage_lines(parsed.where("in_doubt"), counts)
+        triaged = materialize(_with_text_if("reason IS NOT NULL", triaged))
 
-    set_aside = triaged.where("reason IS NOT NULL").select("file_id", "pos", "text", "reason")
-    write_table(set_aside, f"{folder}/quarantine")
-    kept = triaged.where("reason IS NULL")
-    stored = publish(assemble_graphs(declared_vertices(kept), union_edges(kept), counts), folder)
+        set_aside = triaged.where("reason IS NOT NULL").select("file_id", "pos", "text", "reason")
+        write_table(set_aside, f"{folder}/quarantine")
+        cleared = triaged.where("reason IS NULL")
+        edges = union_edges(stacked(cleared, parsed.where("NOT in_doubt")))
+        graphs = assemble_graphs(declared_vertices(cleared), edges, counts)
+        stored = publish(clustered(graphs, "file_id"), folder)
 
-    tallies = triaged.groupBy("file_id", "n_vertices").agg(
-        *exprs(
-            "IF(n_vertices IS NULL, NULL, count(id) FILTER (WHERE reason IS NULL)) AS n_declared",
-            "count(reason) AS n_quarantined",
+        # A file's first line is always in doubt, so every file has a tally.
+        tallies = triaged.groupBy("file_id", "n_vertices").agg(
+            *exprs(
+                "nvl2(n_vertices, count(id) FILTER (WHERE reason IS NULL), NULL) AS n_declared",
+                "count(reason) AS n_quarantined",
+            )
         )
-    )
-    return with_edge_totals(tallies, stored.edges).select(
-        "file_id", "n_vertices", "n_declared", "n_edges", "total_weight", "n_quarantined"
-    )
+        summary = with_edge_totals(tallies, stored.edges).select(
+            "file_id", "n_vertices", "n_declared", "n_edges", "total_weight", "n_quarantined"
+        )
+        return write_table(summary, f"{folder}/summary")
+
+
+def _with_text_if(condition: str, lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text", F.expr(f"IF({condition}, text, NULL)"))

@@ -9,6 +9,7 @@ from arcloom.graph import Graph
 from arcloom.operators import checks
 from arcloom.operators.networks import Networks, parse_once
 from arcloom.sources import files
+from arcloom.sources.scratch import temporary_tables
 from arcloom.sources.stored import write_graph
 from arcloom.sources.text import line_scan, over_all_cores
 
@@ -52,4 +53,5 @@ def convert(
     Nothing is written if the file has a fault or if either table's path exists.
     """
     files.require_absent(spark, vertices_path, edges_path)
-    write_graph(read_graph(spark, path, mirrored), manifest, vertices_path, edges_path)
+    with temporary_tables(spark):
+        write_graph(read_graph(spark, path, mirrored), manifest, vertices_path, edges_path)

@@ -47,10 +47,10 @@ def assemble_graphs(declared: DataFrame, raw_edges: DataFrame, counts: DataFrame
     return Graph(initial_modules(complete_vertices(declared, counts)), merge_edges(raw_edges))
 
 
-def with_edge_totals(files: DataFrame, edges: DataFrame) -> DataFrame:
+def with_edge_totals(files: DataFrame, edges: DataFrame, key: str = "file_id") -> DataFrame:
     """Add ``n_edges`` and ``total_weight`` to each file. They are null where ``n_vertices`` is."""
-    totals = edges.groupBy("file_id").agg(*exprs("count(*) AS n", "sum(exitw) AS weight"))
-    return files.join(totals, "file_id", "left").selectExpr(
+    totals = edges.groupBy(key).agg(*exprs("count(*) AS n", "sum(exitw) AS weight"))
+    return files.join(totals, key, "left").selectExpr(
         *files.columns,
         "IF(n_vertices IS NULL, NULL, coalesce(n, 0)) AS n_edges",
         "IF(n_vertices IS NULL, NULL, coalesce(weight, 0D)) AS total_weight",

@@ -1,8 +1,9 @@
 """Format checks as queries: each returns all offending rows instead of stopping at the first.
 
 The checks take the result of ``parse_lines`` and return violations with the columns
-``(file_id, pos, line_no, record_no, text, code, severity, vertex_id, message)``. The four columns
-about the line are null for a fault of the whole file.
+``(file_id, pos, line_no, record_no, text, code, severity, vertex_id, bad_id, message)``. The four
+columns about the line are null for a fault of the whole file. ``vertex_id`` is an id that is declared
+twice, and ``bad_id`` is that or the line's first id that is out of range.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ _IS_OUTSIDE = "least(src, array_min(targets)) < 1 OR greatest(src, array_max(tar
 # A list may stand above the vertices header, where the line itself does not know N yet.
 MAY_DANGLE = f"({IS_LIST_LINE} AND src IS NOT NULL AND (NOT counted OR {_IS_OUTSIDE}))"
 
+_BAD_ID = """
+    CASE WHEN fault = 'VERTEX_RANGE' THEN id
+         WHEN fault = 'ENDPOINT_RANGE' THEN IF(src BETWEEN 1 AND n_vertices, targets[0], src) END"""
+_RANGE = "coalesce('[1,' || n_vertices || ']', 'any range, as no *Vertices header stands above')"
+
 _PLACE = ("pos", "line_no", "record_no")
 _ON_LINE = (*_PLACE, "make_valid_utf8(text) AS text")
 _ON_FILE = (*(f"bigint(NULL) AS {name}" for name in _PLACE), "string(NULL) AS text")
@@ -31,6 +37,7 @@ def _report(
     message: str,
     severity: str = "error",
     vertex_id: str = "NULL",
+    bad_id: str = "NULL",
 ) -> DataFrame:
     return rows.selectExpr(
         "file_id",
@@ -38,6 +45,7 @@ def _report(
         f"{code} AS code",
         f"'{severity}' AS severity",
         f"bigint({vertex_id}) AS vertex_id",
+        f"bigint({bad_id}) AS bad_id",
         f"{message} AS message",
     )
 
@@ -46,7 +54,8 @@ def faulty_lines(parsed: DataFrame, *codes: str) -> DataFrame:
     """The lines with one of the faults ``codes``, or with any fault if none is named."""
     messages = (f"WHEN '{code}' THEN '{fault.message}'" for code, fault in LINE_FAULTS.items())
     faulty = parsed.where(F.col("fault").isin(*codes) if codes else "fault IS NOT NULL")
-    return _report(faulty, _ON_LINE, "fault", f"CASE fault {' '.join(messages)} END")
+    message = f"format_string(CASE fault {' '.join(messages)} END, {_BAD_ID}, {_RANGE})"
+    return _report(faulty, _ON_LINE, "fault", message, bad_id=_BAD_ID)
 
 
 def unknown_sections(parsed: DataFrame) -> DataFrame:
@@ -79,8 +88,9 @@ def dangling_lists(parsed: DataFrame) -> DataFrame:
     suspects = parsed.where(MAY_DANGLE)
     counts = vertex_count(parsed).where("n_vertices IS NOT NULL").select("file_id", "n_vertices")
     dangling = lookup(suspects.drop("n_vertices"), counts, "file_id").where(_IS_OUTSIDE)
-    message = "'The list gives an edge with an end that is no vertex'"
-    return _report(dangling, _ON_LINE, "'ENDPOINT_RANGE'", message, severity="warning")
+    first = "filter(array_prepend(targets, src), n -> n < 1 OR n > n_vertices)[0]"
+    message = f"'The list gives an edge whose end ' || {first} || ' is outside ' || {_RANGE}"
+    return _report(dangling, _ON_LINE, "'ENDPOINT_RANGE'", message, "warning", bad_id=first)
 
 
 def endpoint_range_check(parsed: DataFrame) -> DataFrame:
@@ -107,7 +117,7 @@ def duplicate_vertices(parsed: DataFrame) -> DataFrame:
     """The ids that a file declares more than once, even if under one name."""
     repeated = declared_vertices(parsed).groupBy("file_id", "id").count().where("count > 1")
     message = "concat('Vertex ', id, ' is declared ', count, ' times')"
-    return _report(repeated, _ON_FILE, "'DUPLICATE_VERTEX'", message, vertex_id="id")
+    return _report(repeated, _ON_FILE, "'DUPLICATE_VERTEX'", message, vertex_id="id", bad_id="id")
 
 
 def errors(parsed: DataFrame, listed: DataFrame | None = None) -> DataFrame:

@@ -18,7 +18,10 @@ _GIVES_EDGES = "(ids IS NOT NULL AND NOT signed)"
 
 
 class LineFault(NamedTuple):
-    """A fault that a single line can have: its SQL condition, and advice for the sender."""
+    """A fault that a single line can have: its SQL condition, and advice for the sender.
+
+    The advice may name the offending id as ``%1$s``, and the range of the ids as ``%2$s``.
+    """
 
     condition: str
     message: str
@@ -57,12 +60,12 @@ LINE_FAULTS = {
     ),
     "VERTEX_RANGE": LineFault(
         "n_vertices IS NOT NULL AND id NOT BETWEEN 1 AND n_vertices",
-        "The id is not between 1 and the number of vertices",
+        "Vertex %1$s is outside %2$s",
     ),
     "ENDPOINT_RANGE": LineFault(
         f"{IS_PAIR_LINE} AND (NOT counted OR n_vertices IS NOT NULL"
         " AND (array_min(ids) < 1 OR array_max(ids) > n_vertices))",
-        "An end is not between 1 and the number of vertices given above it",
+        "The end %1$s is outside %2$s",
     ),
 }
 

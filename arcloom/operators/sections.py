@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from arcloom.functions import grammar
 from arcloom.functions.columns import exprs
 from arcloom.operators.joins import lookup
-from arcloom.operators.ordering import fold_above
-from arcloom.sources.scratch import save
+from arcloom.operators.ordering import BLOCK_BITS, fold_above
+from arcloom.sources.scratch import Saved, materialize, save
 
-# Limits for broadcasting the headers. Each line is then compared with all those of its file.
-MAX_HEADERS_PER_FILE = 1024
+# The limit for broadcasting the headers.
 MAX_BROADCAST_BYTES = 32 << 20
 BYTES_PER_HEADER = 96
 
+_FROM_HEADERS = ("section", "header_pos", "section_no", "counted", "n_vertices")
+
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (comment, blank, header or data) and a header's lower-cased ``keyword``."""
@@ -65,48 +66,39 @@ def locate_lines(lines: DataFrame, numbered: bool = True) -> DataFrame:
     """
     if numbered:
         return _locate_by_blocks(lines)
-    headers = _headers_if_few(lines)
-    located = _locate_by_blocks(lines) if headers is None else _locate_by_broadcast(lines, headers)
-    return located.withColumns(dict.fromkeys(["line_no", "record_no"], F.expr("bigint(NULL)")))
-
-
-def _headers_if_few(lines: DataFrame) -> DataFrame | None:
     headers = save(
         section_headers(lines).selectExpr("* EXCEPT (text)", f"{grammar.VERTEX_COUNT} AS n"),
         count="count(*)",
         size=f"coalesce(sum({BYTES_PER_HEADER} + length(section)), 0)",
     )
-    if headers["size"] > MAX_BROADCAST_BYTES:
-        return None
-    crowded = headers.rows.groupBy("file_id").count().where(f"count > {MAX_HEADERS_PER_FILE}")
-    return headers.rows if headers["count"] <= MAX_HEADERS_PER_FILE or crowded.isEmpty() else None
-
-
-def _locate_by_broadcast(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    so_far = "OVER (PARTITION BY file_id ORDER BY pos ROWS UNBOUNDED PRECEDING)"
-    spans = headers.selectExpr(
-        "file_id AS span_file",
-        "pos AS header_pos",
-        "lead(pos) OVER (PARTITION BY file_id ORDER BY pos) AS next_pos",
-        "section",
-        f"count(*) {so_far} AS section_no",
-        f"min(IF(section = 'vertices', struct(pos, n), NULL)) {so_far} AS first_count",
-    )
-    is_within = "file_id = span_file AND pos > header_pos AND pos <= coalesce(next_pos, pos)"
-    return (
-        classify_lines(lines)
-        .join(F.broadcast(spans), F.expr(is_within), "left")
-        .selectExpr(
-            *lines.columns,
-            "kind",
-            "keyword",
-            "section",
-            "header_pos",
-            "coalesce(section_no, 0) AS section_no",
-            "first_count IS NOT NULL AS counted",
-            "first_count.n AS n_vertices",
+    are_few = headers["size"] <= MAX_BROADCAST_BYTES
+    located = _locate_by_broadcast(lines, headers) if are_few else _locate_by_blocks(lines)
+    return located.withColumns(dict.fromkeys(["line_no", "record_no"], F.expr("bigint(NULL)")))
+
+
+def _locate_by_broadcast(lines: DataFrame, headers: Saved) -> DataFrame:
+    """Each line counts the headers above it, by a binary search among those of its file."""
+    in_order = "sort_array(collect_list(struct(pos, section)))"
+    contents = headers.rows.groupBy("file_id").agg(
+        *exprs(
+            f"{in_order}.pos AS starts",
+            f"{in_order}.section AS sections",
+            "min(IF(section = 'vertices', struct(pos, n), NULL)) AS first_count",
         )
     )
+    searched = lines.join(F.broadcast(contents), "file_id", "left").selectExpr("*", "0 AS above")
+    for bit in reversed(range(headers["count"].bit_length())):
+        further = f"IF(get(starts, above + {(1 << bit) - 1}) < pos, {1 << bit}, 0)"
+        searched = searched.withColumn("above", F.expr(f"above + {further}"))
+    # The generator keeps later filters from being rewritten into copies of the whole search.
+    found = """inline(array(struct(
+        get(sections, above - 1) AS section,
+        get(starts, above - 1) AS header_pos,
+        bigint(above) AS section_no,
+        (first_count.pos < pos) <=> true AS counted,
+        IF(first_count.pos < pos, first_count.n, NULL) AS n_vertices)))"""
+    located = classify_lines(searched.selectExpr(*lines.columns, found))
+    return located.select(*lines.columns, "kind", "keyword", *_FROM_HEADERS)
 
 
 def _locate_by_blocks(lines: DataFrame) -> DataFrame:
@@ -149,13 +141,62 @@ def assign_sections(lines: DataFrame) -> DataFrame:
 
 
 def sectioned_records(lines: DataFrame) -> DataFrame:
-    """The data lines with their numbers, their section and the line number of its header."""
-    located = locate_lines(lines)
-    headers = located.where("kind = 'header'").selectExpr(
-        "file_id", "pos AS header_pos", "line_no AS header_line_no"
+    """The data lines with their numbers, their section and the line number of its header.
+
+    The text is shuffled once, in blocks, and each block is told what stands above it.
+    """
+    blocked = classify_lines(lines).selectExpr("*", f"shiftright(pos, {BLOCK_BITS}) AS block")
+    so_far = "OVER (PARTITION BY file_id, block ORDER BY pos ROWS UNBOUNDED PRECEDING)"
+    header = "IF(kind = 'header', struct(line_no, keyword), NULL)"
+    return (
+        blocked.repartition("file_id", "block")
+        .join(_above_blocks(blocked), ["file_id", "block"], "left")
+        .selectExpr(
+            "*",
+            f"coalesce(lines_above, 0) + count(*) {so_far} AS line_no",
+            f"coalesce(records_above, 0) + count_if(kind <> 'comment') {so_far} AS record_no",
+        )
+        .selectExpr("*", f"coalesce(max({header}) {so_far}, header_above) AS header")
+        .where("kind = 'data'")
+        .selectExpr(
+            "file_id",
+            "line_no",
+            "record_no",
+            "header.keyword AS section",
+            "header.line_no AS header_line_no",
+            "text",
+        )
+    )
+
+
+def _above_blocks(blocked: DataFrame) -> DataFrame:
+    """The lines, the records and the last header above each block but a file's first."""
+    blocks = blocked.groupBy("file_id", "block").agg(
+        *exprs(
+            "collect_list(pos) AS places",
+            "count_if(kind <> 'comment') AS n_records",
+            "max(IF(keyword IS NULL, NULL, struct(pos, keyword))) AS last",
+        )
+    )
+    last = "struct(block, size(filter(places, pos -> pos <= last.pos)) AS line_no, last.keyword)"
+    totals = blocks.selectExpr(
+        "file_id", "block", "size(places) AS n", "n_records", f"nvl2(last, {last}, NULL) AS header"
+    )
+    folds = {
+        "lines_above": ("sum", "n"),
+        "records_above": ("sum", "n_records"),
+        "last": ("max", "header"),
+    }
+    above = fold_above(materialize(totals), "file_id", "block", folds)
+    starts = above.selectExpr("file_id", "block AS header_block", "lines_above AS before")
+    later = above.where("lines_above > 0").selectExpr("*", "last.block AS header_block")
+    return lookup(later, starts, ["file_id", "header_block"], "left").selectExpr(
+        "file_id",
+        "block",
+        "lines_above",
+        "records_above",
+        "struct(before + last.line_no AS line_no, last.keyword) AS header_above",
     )
-    data = lookup(located.where("kind = 'data'"), headers, ["file_id", "header_pos"], "left")
-    return data.select("file_id", "line_no", "record_no", "section", "header_line_no", "text")
 
 
 def section_index(lines: DataFrame) -> DataFrame:

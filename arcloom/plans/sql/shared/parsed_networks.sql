@@ -75,16 +75,20 @@ raw_edges AS (
 ),
 violations AS (
     SELECT file_id, pos, line_no, record_no, text, fault AS code, 'error' AS severity,
-           NULL::BIGINT AS vertex_id
+           NULL::BIGINT AS vertex_id,
+           CASE WHEN fault NOT LIKE '%_RANGE' THEN NULL
+                WHEN pos > count_pos AND ids[1] BETWEEN 1 AND n THEN ids[2]
+                ELSE ids[1] END AS bad_id
     FROM parsed WHERE fault IS NOT NULL
     UNION ALL
-    SELECT file_id, NULL, NULL, NULL, NULL, 'MISSING_VERTICES', 'error', NULL
+    SELECT file_id, NULL, NULL, NULL, NULL, 'MISSING_VERTICES', 'error', NULL, NULL
     FROM all_files ANTI JOIN counts USING (file_id)
     UNION ALL
-    SELECT file_id, NULL, NULL, NULL, NULL, 'DUPLICATE_VERTEX', 'error', id
+    SELECT file_id, NULL, NULL, NULL, NULL, 'DUPLICATE_VERTEX', 'error', id, id
     FROM declared GROUP BY file_id, id HAVING count(*) > 1
     UNION ALL
-    SELECT file_id, pos, line_no, record_no, text, 'ENDPOINT_RANGE', 'warning', NULL
+    SELECT file_id, pos, line_no, record_no, text, 'ENDPOINT_RANGE', 'warning', NULL,
+           [one FOR one IN ids IF one NOT BETWEEN 1 AND n][1]
     FROM parsed
     WHERE shape = 'list' AND well_formed AND len(ids) > 1
       AND n >= 0 AND (list_min(ids) < 1 OR list_max(ids) > n)

@@ -53,7 +53,23 @@ def literal(path: str) -> str:
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file of this name."""
-    return name.startswith(("_", "."))
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
+def is_marker(name: str) -> bool:
+    """Whether a file of this name only marks a finished write, or holds another's checksum."""
+    return name == "_SUCCESS" or name.endswith(".crc")
+
+
+def resolved(spark: SparkSession, path: str) -> str:
+    """The full name of an existing path on the file system that really holds it."""
+    system, location = _resolve(spark, path)
+    return system.resolvePath(location).toString()
+
+
+def url_of(spark: SparkSession, path: str) -> str:
+    """The path as a full URL, with percent escapes."""
+    return _resolve(spark, path)[1].toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -117,7 +133,7 @@ def draft_beside(spark: SparkSession, path: str) -> str:
 
 
 def rename(spark: SparkSession, draft: str, path: str) -> None:
-    """Give the file ``draft`` the name ``path``, taking the place of a file of that name."""
+    """Give ``draft`` the name ``path``, taking the place of a file, but no folder, of that name."""
     system, source = _resolve(spark, draft)
     target = _resolve(spark, path)[1]
     if system.isDirectory(target):

@@ -8,7 +8,7 @@ tells the optimiser the table's true size.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -86,8 +86,12 @@ class Saved:
 
 def save(rows: DataFrame, **metrics: str) -> Saved:
     """Write a working table, and evaluate the SQL aggregates ``metrics`` in the same pass."""
+    return _save_under(_working_folder(rows.sparkSession), rows, metrics)
+
+
+def _save_under(parent: str, rows: DataFrame, metrics: dict[str, str]) -> Saved:
     spark = rows.sparkSession
-    folder = files.OwnFolder(spark, f"{_working_folder(spark)}/table")
+    folder = files.OwnFolder(spark, f"{parent}/table")
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *exprs(*(f"{v} AS {k}" for k, v in metrics.items())))
@@ -100,3 +104,17 @@ def save(rows: DataFrame, **metrics: str) -> Saved:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers. The table lasts until the application ends."""
     return save(rows).rows
+
+
+def result_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the result of ``job`` as a working table, and remove all others that it made."""
+    outer = _working_folder(spark)
+    with temporary_tables(spark):
+        return _save_under(outer, job(), {}).rows
+
+
+def read_together(tables: Sequence[Saved]) -> DataFrame:
+    """The rows of working tables with the same columns, in one scan."""
+    first = tables[0].rows
+    paths = (files.literal(table.folder.path) for table in tables)
+    return first.sparkSession.read.schema(first.schema).parquet(*paths)

@@ -65,6 +65,14 @@ def load_graph(spark: SparkSession, manifest: str) -> Graph:
     return Graph(load_vertices(spark, vertices_path), load_edges(spark, edges_path))
 
 
+def clustered(graphs: Graph, key: str) -> Graph:
+    """Order each part by the column that tells the graphs apart, so that loading one skips most."""
+    return Graph(
+        graphs.vertices.sortWithinPartitions(key, "id"),
+        graphs.edges.sortWithinPartitions(key, "src"),
+    )
+
+
 def publish(graph: Graph, folder: str) -> Graph:
     """Store ``graph`` in ``folder``, and return what its manifest leads to."""
     paths = GraphPaths.under(folder)

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from arcloom.errors import CannotOpenError
 from arcloom.functions.columns import unescaped
 from arcloom.sources import files
+from arcloom.sources.scratch import materialize
 
 # Spark counts the rows of a task in the low 33 bits of monotonically_increasing_id.
 ROWS_PER_TASK = 1 << 33
 # Positions set aside for each byte of a split. A compressed split has more lines than bytes.
 POSITIONS_PER_BYTE = 1 << 12
 
+# The endings by which Hadoop knows compressed files. Only bzip2 can be split.
+UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
+COMPRESSED = (".bz2", *UNSPLITTABLE)
+
 
 def line_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read one text as ``(file_id, pos, text)``: ``file_id`` is 0 and ``pos`` rises with gaps.
@@ -27,8 +32,11 @@ def line_scan(spark: SparkSession, path: str) -> DataFrame:
     order of their names. A position is made of the start of the line's split and the line's
     place in its task, so it needs no shuffle, and it is the same whenever the result is read.
     """
-    parts = _text_parts(spark, path)
-    lines = _scan_with_fixed_splits(spark, parts)
+    parts, mounts = _with_visible_names(spark, _text_parts(spark, path))
+    lines = _scan_with_fixed_splits(spark, parts, mounts)
+    if any(part.name.endswith(UNSPLITTABLE) for part in parts):
+        # One task must inflate such a part, so it does that once, into a table that can be split.
+        lines = materialize(lines)
     # Spark would fold a literal 0 into the joins on file_id, and leave them without a hash key.
     file_id = "least(pos, 0L) AS file_id"
     if len(parts) == 1:
@@ -40,7 +48,27 @@ def line_scan(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(offsets, "part").selectExpr(file_id, "start + pos AS pos", "text")
 
 
-def _scan_with_fixed_splits(spark: SparkSession, parts: list[files.FileInfo]) -> DataFrame:
+def _with_visible_names(
+    spark: SparkSession, parts: list[files.FileInfo]
+) -> tuple[list[files.FileInfo], dict[str, str]]:
+    """Give the parts that Spark would pass over other names, in a Hadoop view of their own.
+
+    Nothing is copied. Returns the parts, and the reader's options that mount the view.
+    """
+    view, visible, mounts = files.unique_name("parts"), [], {}
+    for number, part in enumerate(parts):
+        if files.is_hidden(part.name):
+            ending = next(filter(part.name.endswith, COMPRESSED), "")
+            name = f"{view}-{number}{ending}"
+            mounts[f"fs.viewfs.mounttable.{view}.link./{name}"] = files.url_of(spark, part.path)
+            part = files.FileInfo(f"viewfs://{view}/{name}", name, part.size)
+        visible.append(part)
+    return visible, mounts
+
+
+def _scan_with_fixed_splits(
+    spark: SparkSession, parts: list[files.FileInfo], options: dict[str, str]
+) -> DataFrame:
     """``(part, pos, text)``, cut into the same splits for every reader.
 
     Spark sizes splits by the cores at hand, so losing an executor between two passes would move
@@ -51,7 +79,8 @@ def _scan_with_fixed_splits(spark: SparkSession, parts: list[files.FileInfo]) ->
     for key, value in spark.conf.getAll.items() - pinned.conf.getAll.items():
         pinned.conf.set(key, value)
     pinned.conf.set("spark.sql.leafNodeDefaultParallelism", spark.sparkContext.defaultParallelism)
-    lines = pinned.read.text([files.literal(part.path) for part in parts]).selectExpr(
+    reader = pinned.read.options(**options)
+    lines = reader.text([files.literal(part.path) for part in parts]).selectExpr(
         f"{unescaped('_metadata.file_name')} AS part",
         f"_metadata.file_block_start * {POSITIONS_PER_BYTE}"
         f" + monotonically_increasing_id() % {ROWS_PER_TASK} AS pos",
@@ -64,7 +93,7 @@ def _scan_with_fixed_splits(spark: SparkSession, parts: list[files.FileInfo]) ->
 def over_all_cores(scanned_lines: DataFrame) -> DataFrame:
     """Deal the lines out if their scan has too few splits to keep the cluster busy parsing.
 
-    That is so for a small input, and for a gzip file of any size.
+    That is so for a small input.
     """
     cores = scanned_lines.sparkSession.sparkContext.defaultParallelism
     if 2 * scanned_lines.rdd.getNumPartitions() > cores:
@@ -73,19 +102,21 @@ def over_all_cores(scanned_lines: DataFrame) -> DataFrame:
 
 
 def _text_parts(spark: SparkSession, path: str) -> list[files.FileInfo]:
-    found = files.list_files(spark, path)
-    parts = [part for part in found if not files.is_hidden(part.name)]
+    found, is_folder = files.list_files(spark, path), files.is_folder(spark, path)
+    parts = [part for part in found if not (is_folder and files.is_marker(part.name))]
     if not parts:
-        reason = "Spark skips names that start with '_' or '.'" if found else None
-        raise CannotOpenError(path, reason)
+        raise CannotOpenError(path)
     # Opening a file shows whether it may be read, before a whole job finds out.
-    files.read_bytes(spark, parts[0].path if files.is_folder(spark, path) else path, 0)
+    files.read_bytes(spark, parts[0].path if is_folder else path, 0)
     return parts
 
 
 def write_text_parts(lines: DataFrame, order: list[str], folder: str) -> None:
-    """Write the column ``text`` in the given order, as a folder that ``line_scan`` can read."""
-    lines.orderBy(*order).select("text").write.text(folder)
+    """Write the column ``text`` in the given order, as a folder that ``line_scan`` can read.
+
+    With an empty ``order`` nothing is sorted, and the partitions follow each other as they are.
+    """
+    (lines.orderBy(*order) if order else lines).select("text").write.text(folder)
 
 
 def write_text_file(lines: DataFrame, order: list[str], path: str) -> None:

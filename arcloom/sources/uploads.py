@@ -1,53 +1,42 @@
-"""Small network files that arrive whole, as bytes."""
+"""Network files that arrive as bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arcloom.errors import CannotOpenError
-from arcloom.functions.columns import unescaped
-from arcloom.operators.ordering import number_rows
-from arcloom.sources import files
+from arcloom.sources.folders import read_tree
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``folder`` as ``(upload_id, path, content)``, numbered in path order.
+    """The small files under ``folder`` as ``(upload_id, path, content)``, numbered in path order.
 
-    A file that cannot be read has null content. Names that start with ``_`` or ``.`` are skipped.
+    A file that cannot be read has null content.
     """
-    if not files.is_folder(spark, folder):
-        raise CannotOpenError(folder)
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
-    )
-    found = reader.load(files.literal(folder))
-    # The reader gives no row for an empty file, so the rows start from Spark's list of the files.
-    listing = spark.createDataFrame([(url,) for url in found.inputFiles()], "url string")
-    paths = listing.selectExpr(f"replace({unescaped('url')}, ':///', ':/') AS path")
-    return (
-        number_rows(paths, ["path"], "upload_id")
-        .join(found.select("path", "length"), "path", "left")
-        .join(found.select("path", "content"), "path", "left")
-        .selectExpr("upload_id", "path", "IF(length > 0, content, X'') AS content")
-    )
+    whole = read_tree(spark, folder, piece_bytes=None)
+    return whole.selectExpr("file_id AS upload_id", "path", "content")
 
 
-def upload_lines(uploads: DataFrame) -> DataFrame:
-    """Split distinct uploads into ``(file_id, pos, text)``, with ``pos`` counting lines from 1.
+def piece_lines(pieces: DataFrame) -> DataFrame:
+    """Split ``(file_id, start, content)`` into ``(file_id, pos, text)``, counting from start + 1.
 
-    ``file_id`` is the upload's id. A line ends at LF, CRLF or CR, and one leading byte-order mark
-    is dropped. Splitting is done in Latin-1, where each byte is one character, so ``text`` keeps
-    its bytes even if they are not valid UTF-8.
+    A line ends at LF, CRLF or CR, and one byte-order mark at a file's start is dropped. Splitting
+    is done in Latin-1, where each byte is one character, so ``text`` keeps its bytes even if they
+    are not valid UTF-8.
     """
-    characters = r"regexp_replace(decode(content, 'ISO-8859-1'), r'\A\xEF\xBB\xBF', '')"
+    is_marked = "start = 0 AND substring(content, 1, 3) = X'EFBBBF'"
+    characters = f"decode(IF({is_marked}, substring(content, 4), content), 'ISO-8859-1')"
     lines = rf"regexp_extract_all({characters}, r'(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)', 1)"
-    return uploads.selectExpr("upload_id", f"posexplode({lines}) AS (place, line)").selectExpr(
-        "upload_id AS file_id",
-        "place + 1L AS pos",
-        "CAST(encode(line, 'ISO-8859-1') AS string) AS text",
+    split = pieces.selectExpr("file_id", "start", f"posexplode({lines}) AS (place, line)")
+    return split.selectExpr(
+        "file_id", "start + place + 1 AS pos", "CAST(encode(line, 'ISO-8859-1') AS string) AS text"
     )
 
 
+def upload_lines(uploads: DataFrame) -> DataFrame:
+    """The lines of distinct uploads. ``file_id`` is the upload's id, and ``pos`` counts from 1."""
+    return piece_lines(uploads.selectExpr("upload_id AS file_id", "0L AS start", "content"))
+
+
 def decoded_lines(uploads: DataFrame) -> DataFrame:
     """The lines of distinct uploads with their sizes; ``text`` is null if it is not UTF-8."""
     return upload_lines(uploads).selectExpr(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from arcloom import Graph
+from arcloom.sources import files
+from arcloom.sources.scratch import lasting_folder
 from arcloom.sources.tables import SCHEMAS
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -66,6 +70,28 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Fill a list with the number of rows that each stage of the block shuffled, in order."""
+    context, counts, group = spark.sparkContext, [], uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark soon forgets the stages that it skipped.
+    ran = filter(tracker.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    counts += [metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in ran]
+
+
+def working_tables(spark: SparkSession) -> set[Path]:
+    """The working tables that exist just now."""
+    return set(Path(files.mounted_path(spark, lasting_folder(spark))).rglob("table-*"))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action on ``rows``, the one that really ran."""
     with redirect_stdout(io.StringIO()) as text:

@@ -127,11 +127,11 @@ def test_each_check_reports_its_own_faults(parsed, check, codes):
     )
 
 
-@pytest.mark.parametrize("limit", ["MAX_HEADERS_PER_FILE", "MAX_BROADCAST_BYTES"])
-def test_headers_beyond_a_broadcast_limit_give_the_same_sections(spark, monkeypatch, limit):
-    lines = lines_of(spark, random_networks(100), gap=20_000)
+def test_headers_beyond_the_broadcast_limit_give_the_same_sections(spark, monkeypatch):
+    crowded = {1: ["x", "*Vertices 2", *["*Arcs", "1 2", "*Arcslist"] * 700]}
+    lines = lines_of(spark, random_networks(100) | crowded, gap=20_000)
     broadcast = sections.locate_lines(lines, numbered=False)
-    monkeypatch.setattr(sections, limit, 2)
+    monkeypatch.setattr(sections, "MAX_BROADCAST_BYTES", 2)
     shuffled = sections.locate_lines(lines, numbered=False)
 
     assert "pos_block" not in plan_of(broadcast) and "pos_block" in plan_of(shuffled)

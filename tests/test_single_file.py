@@ -81,9 +81,30 @@ def test_a_missing_file_cannot_be_opened(spark):
     assert str(raised.value) == "Cannot open file networks/absent"
 
 
-def test_a_file_that_spark_would_skip_is_not_taken_for_empty(spark, network_file):
-    with pytest.raises(arcloom.CannotOpenError, match="skips names"):
-        arcloom.read_graph(spark, network_file("*Vertices 1", "_graph.net"))
+@pytest.mark.parametrize(
+    ("name", "compress"), [("_A [1]%41,b.net", bytes), (".a.net.gz", gzip.compress)]
+)
+def test_a_file_that_spark_would_skip_is_read(spark, network_file, name, compress):
+    lines = long_network(5)
+    with settings(spark, TINY_SPLITS):
+        graph = arcloom.read_graph(spark, network_file(compress("\n".join(lines).encode()), name))
+
+    assert_same_rows(graph.edges, Network.of(lines).edges())
+
+
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [
+        ('*Vertices 2\n7 "a"', "VERTEX_RANGE at line 2: Vertex 7 is outside [1,2]"),
+        ("*Vertices 3\n*Arcs\n1 04", "ENDPOINT_RANGE at line 3: The end 4 is outside [1,3]"),
+        ("*Arcs\n1 2\n*Vertices 3", "ENDPOINT_RANGE at line 2: The end 1 is outside any range"),
+    ],
+)
+def test_range_errors_state_the_line_the_id_and_the_range(spark, network_file, text, message):
+    with pytest.raises(arcloom.NetworkFormatError) as raised:
+        arcloom.read_graph(spark, network_file(text))
+
+    assert str(raised.value).startswith(message)
 
 
 @pytest.mark.parametrize("n_sections", [5, 2000])
@@ -131,7 +152,8 @@ def test_a_file_with_few_headers_is_parsed_where_it_is_read(spark, network_file)
 
 
 def test_a_folder_of_parts_is_one_text(spark, network_file, tmp_path):
-    parts = {"1 a+b": ["x"] * 5000, "2%20é": [], "3": ["y"], "4": ["z", "", "z"], "_SUCCESS": []}
+    parts = {".0": ["w"], "1 a+b": ["x"] * 5000, "2%20é": [], "3": ["y"], "_4": ["z", "", "z"]}
+    network_file("no part of the text", "_SUCCESS")
     for name, lines in parts.items():
         network_file("".join(f"{line}\n" for line in lines), name)
     with settings(spark, TINY_SPLITS):
