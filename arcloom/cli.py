@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Sequence
 
@@ -24,6 +25,17 @@ def _convert_folder(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _convert_tree(spark: SparkSession, args: argparse.Namespace) -> int:
+    arcloom.convert_tree(spark, args.input, args.output).groupBy("status").count().show()
+    return 0
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
+    report = arcloom.verify_graph(spark, args.manifest)
+    print(json.dumps(report.asDict(), indent=4))
+    return 0 if report.intact else 1
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
     report = write_table(arcloom.validate(spark, args.input), args.report)
     report.groupBy("severity", "code").count().show()
@@ -59,6 +71,15 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("output", help="the folder for the tables, manifest and receipts")
     folder.set_defaults(action=_convert_folder)
 
+    tree = commands.add_parser("convert-tree", help="store a tree of network files of any size")
+    tree.add_argument("input", help="the root of the tree")
+    tree.add_argument("output", help="the folder for the tables, manifest and receipts")
+    tree.set_defaults(action=_convert_tree)
+
+    verify = commands.add_parser("verify", help="check that a stored graph is intact")
+    verify.add_argument("manifest", help="the graph's manifest")
+    verify.set_defaults(action=_verify)
+
     validate = commands.add_parser("validate", help="report all violations of one network file")
     validate.add_argument("input", help="the network file")
     validate.add_argument("report", help="the table of violations to create")

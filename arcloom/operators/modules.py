@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from arcloom.functions.columns import double, exprs
+from arcloom.functions.columns import double, exprs, plogp
 from arcloom.graph import Graph
 from arcloom.operators.joins import attach_ends, lookup
-from arcloom.sources.scratch import materialize, save
+from arcloom.sources.scratch import Saved, materialize, save
 
 
 def follow_labels(vertices: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
@@ -80,3 +82,48 @@ def module_quality(graph: Graph) -> DataFrame:
         "try_divide(out_weight, inner_weight + out_weight) AS exit_share",
         f"inner_weight / {total} - {expected} AS modularity",
     )
+
+
+def compare_groupings(vertices: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(module, n_labelled, topic, purity, nmi, ari)`` over the vertices that have a ``topic``.
+
+    ``topic`` is a module's commonest, on a tie the least, and ``purity`` its share. The last two are
+    the same in all rows: the normalised mutual information and the adjusted Rand index of modules
+    and topics. Both come from the counts per module and topic, so no pair of vertices is formed.
+    """
+    labelled = vertices.join(labels.where("topic IS NOT NULL"), "id")
+    tally = {
+        "n_groups": "count(*)",
+        "n": "coalesce(sum(n), 0)",
+        "pairs": "coalesce(sum(CAST(n AS decimal(19)) * (n - 1)), 0)",
+        "bits": f"sum({plogp('double(n)')})",
+    }
+    cells = save(labelled.groupBy("module", "topic").agg(*exprs("count(*) AS n")), **tally)
+    topics = save(cells.rows.groupBy("topic").agg(*exprs("sum(n) AS n")), **tally)
+    commonest = "min(struct(-n AS rarity, topic)) AS top"
+    modules = save(cells.rows.groupBy("module").agg(*exprs(commonest, "sum(n) AS n")), **tally)
+    nmi, ari = _agreement(modules, topics, cells)
+    return modules.rows.selectExpr(
+        "module",
+        "n AS n_labelled",
+        "top.topic",
+        "-top.rarity / n AS purity",
+        f"{double(nmi)} AS nmi",
+        f"{double(ari)} AS ari",
+    )
+
+
+def _agreement(*groupings: Saved) -> tuple[float, float]:
+    """The two scores, from the tallies of two groupings and then of their intersection."""
+    if len({grouping["n_groups"] for grouping in groupings}) == 1:
+        return 1.0, 1.0
+    n = groupings[0]["n"]
+    one, other, joint = (
+        math.log2(n) - grouping["bits"] / n if grouping["n_groups"] > 1 else 0.0
+        for grouping in groupings
+    )
+    information = min(max(one + other - joint, 0.0), one, other)
+    in_one, in_other, in_both = (int(grouping["pairs"]) for grouping in groupings)
+    expected = Fraction(in_one * in_other, n * (n - 1))
+    rand_index = (in_both - expected) / (Fraction(in_one + in_other, 2) - expected)
+    return 2 * information / (one + other), float(rand_index)

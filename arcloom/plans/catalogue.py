@@ -15,6 +15,7 @@ from arcloom.plans import (
     prediction,
     snapshots,
     stages,
+    store,
     streams,
     structure,
     traversal,
@@ -25,6 +26,7 @@ AREAS = (
     inspection,
     stages,
     snapshots,
+    store,
     maintenance,
     structure,
     traversal,

@@ -26,6 +26,12 @@ SCHEMAS = {
     ),
     "vertex_labels": "id bigint, topic string, holdout boolean",
     "landmarks": "id bigint",
+    "store_tables": (
+        "table_id bigint, path string, written_at timestamp, "
+        "fields array<struct<name: string, type: string>>"
+    ),
+    "store_vertices": "table_id bigint, id bigint, name string, module bigint",
+    "store_edges": "table_id bigint, src bigint, dst bigint, exitw double",
 }
 
 BYTES_PER_CORE_AND_BATCH = 256 << 20

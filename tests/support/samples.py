@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import datetime, timedelta, timezone
 from itertools import pairwise, permutations
@@ -65,6 +66,8 @@ def write_odd_tables(source: Path, folder: Path) -> None:
     """Copy the input tables of ``source`` to ``folder``, adding awkward rows to each."""
     rng = random.Random(1)
     extra = _odd_deliveries(rng) | _odd_graph(rng)
+    store = _odd_store(rng)
+    extra |= store | {"manifests": extra["manifests"] + store["manifests"]}
     for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
         rows = [dict(zip(table.column_names, row, strict=True)) for row in extra[name]]
@@ -137,3 +140,30 @@ def _odd_graph(rng: random.Random) -> dict[str, list[tuple]]:
         ],
         "landmarks": [(-6,), (-20,), (-24,), (777_777,)],
     }
+
+
+def _odd_store(rng: random.Random) -> dict[str, list[tuple]]:
+    """Tables that many manifests share. The rows of every other one are damaged on purpose."""
+    vertex = [("module", "bigint"), ("id", "bigint"), ("name", "string")]
+    edge = [("src", "bigint"), ("dst", "bigint"), ("exitw", "double")]
+    wrong = [None, [], [*vertex[:2], None], [*edge, edge[0]], [("ID", "bigint"), *vertex[::2]]]
+    shapes = dict(enumerate([vertex] * 8 + [edge] * 8 + wrong, start=-21))
+    ids, weights = [None, -1, 0, 1, 2, 2, LARGEST], [None, -0.0, -1.0, float("nan"), float("inf")]
+    vertices, edges = [], []
+    for table in shapes:
+        vertices += [(table, n + 1, "", 1) for n in range(table % 5)]
+        edges += [(table, n, n + 1, 0.5 * n) for n in range(table % 3)]
+        for _ in range(table % 2 * 3):
+            vertices.append((table, rng.choice(ids), rng.choice([None, "a"]), rng.choice(ids)))
+            edges.append((table, *rng.choices(ids, k=2), rng.choice(weights)))
+
+    def body() -> str:
+        tables = rng.randrange(-22, -12), rng.randrange(-14, 0)
+        return json.dumps(dict(zip(["Vertex File", "Edge File"], map('/é"{}'.format, tables))))
+
+    return {
+        "store_tables": [(n, f'/é"{n}', _moment(rng), fields) for n, fields in shapes.items()],
+        "store_vertices": vertices,
+        "store_edges": edges,
+        "manifests": [(-n, -500 - n % 40, _moment(rng), body()) for n in range(500, 700)],
+    }

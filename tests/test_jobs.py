@@ -13,10 +13,10 @@ from arcloom.jobs.snapshots import SnapshotStore
 from arcloom.jobs.traffic import EdgeStore
 from arcloom.plans import maintenance
 from arcloom.plans.sql import statement
-from arcloom.sources import files, stored
+from arcloom.sources import files, folders, stored
 from arcloom.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.spark import frame, lines_of
+from tests.support.spark import NO_BROADCAST, frame, lines_of, settings, shuffled_rows, working_tables
 
 
 def day(number, year=2024):
@@ -41,7 +41,7 @@ def test_a_collection_stores_valid_files_and_reports_the_others(spark, tmp_path)
 
 
 def test_a_folder_gets_a_receipt_for_every_file(spark, tmp_path):
-    contents = {"a b.net": b"*Vertices 2\r*Arcs\r1 2 3", "c.net": b"", "d/e.net": b"%\nx"}
+    contents = {"a b.net": b"*Vertices 2\r*Arcs\r1 2 3", "d/.c.net": b"", "d/_e.net": b"%\nx"}
     (tmp_path / "in" / "d").mkdir(parents=True)
     for name, content in contents.items():
         (tmp_path / "in" / name).write_bytes(content)
@@ -60,6 +60,62 @@ def test_a_folder_gets_a_receipt_for_every_file(spark, tmp_path):
     assert_same_rows(edges.select("upload_id", "src", "dst", "exitw"), [(1, 1, 2, 3.0)])
 
 
+@pytest.mark.parametrize("piece_bytes", [3, 1 << 20])
+def test_a_tree_is_converted_whatever_its_names(spark, tmp_path, monkeypatch, piece_bytes):
+    # The faulty files are made up for the test.
+    contents = {
+        "_sub/.deep/a b.net": '\ufeff*Vertices 2\r\n2 "é"\r*Arcs\r\n\r\n1 2 3\n1 2',
+        "_b.net": "% c\r\n\r\n*Vertices 2\r\n*Arcs\r\n2 9",
+        ".c.net": '*Vertices 5\n4 "a"\n4 "b"',
+        "empty.net": "",
+        "gone.net": "*Vertices 1",
+        "marked.net": "*Vertices 1\n\ufeff*Arcs",
+        "_SUCCESS": "",
+        "_sub/.a.crc": "",
+    }
+    for name, text in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    (tmp_path / "in" / "link.net").symlink_to(tmp_path / "nowhere")
+    number_rows = folders.number_rows
+
+    def lose_a_listed_file(*arguments):
+        (tmp_path / "in" / "gone.net").unlink()
+        return number_rows(*arguments)
+
+    monkeypatch.setattr(folders, "number_rows", lose_a_listed_file)
+    receipts = arcloom.convert_tree(spark, f"{tmp_path}/in", f"{tmp_path}/out", piece_bytes)
+
+    assert_same_rows(
+        receipts.drop("message"),
+        [
+            ("_sub/.deep/a b.net", "CONVERTED", None, 2, None, 1, 4.0),
+            ("_b.net", "ENDPOINT_RANGE", 5, 2, 9, None, None),
+            (".c.net", "DUPLICATE_VERTEX", None, 5, 4, None, None),
+            ("empty.net", "MISSING_VERTICES", None, None, None, None, None),
+            ("gone.net", "CANNOT_OPEN", None, None, None, None, None),
+            ("link.net", "CANNOT_OPEN", None, None, None, None, None),
+            ("marked.net", "BAD_VERTEX", 2, 1, None, None, None),
+        ],
+    )
+    assert receipts.where("bad_id = 9").first().message == "Line 5: The end 9 is outside [1,2]"
+    vertices = arcloom.load_graph(spark, f"{tmp_path}/out/manifest.json").vertices
+    assert_same_rows(vertices.select("path", "name"), [("_sub/.deep/a b.net", n) for n in "1é"])
+
+
+def test_storing_jobs_leave_no_working_table(spark, tmp_path):
+    text = ["*Vertices 2", "*Arcs", "1 2"]
+    (tmp_path / "a.net").write_text("\n".join(text))
+    before = working_tables(spark)
+
+    arcloom.convert(spark, f"{tmp_path}/a.net", *stored.GraphPaths.under(f"{tmp_path}/one"))
+    convert_collection(lines_of(spark, {1: text}), f"{tmp_path}/many")
+    summary = convert_with_quarantine(lines_of(spark, {1: text}), f"{tmp_path}/salvaged")
+
+    assert working_tables(spark) == before
+    assert_same_rows(summary, [(1, 2, 0, 1, 1.0, 0)])
+
+
 def test_salvage_keeps_good_lines_and_gives_reasons_for_the_rest(spark, tmp_path):
     texts = {
         1: ["*Vertices 2", '1 "a"', '1 "b"', "*Matrix", "0 1", "% c", "*Arcs", "1 2", "1 3"],
@@ -111,6 +167,67 @@ def test_a_stopped_conversion_resumes_and_then_has_nothing_left(spark, tmp_path,
     assert_same_rows(spark.read.parquet(json.loads(manifest.body)["Edge File"]), [(2, 1, 2, 5.0)])
 
 
+def resume_into(spark, folder, weight=5):
+    lines = lines_of(spark, {1: ["*Vertices 2", "*Arcs", f"1 2 {weight}"]})
+    inputs = frame(spark, [(1,)], "file_id bigint"), lines, frame(spark, [], "manifests")
+    ResumableConversion(spark, str(folder)).run(*inputs)
+    (manifest,) = folder.rglob("manifest.json")
+    names = sorted(str(entry.relative_to(folder)) for entry in folder.glob("graphs/*/*"))
+    return names, rows_of(arcloom.load_graph(spark, str(manifest)).listing())
+
+
+def stop_a_run(spark, folder, monkeypatch, write):
+    """Stop a run just after it has written a table or the manifest, or just before its commit."""
+    owner, name = (stored, write) if write.startswith("write") else (files, "write_text")
+    original = getattr(owner, name)
+
+    def write_and_stop(first, path, *rest):
+        if "/commits/" not in path:
+            original(first, path, *rest)
+        if write != "commit" or "/commits/" in path:
+            stop()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, name, write_and_stop)
+        resume_into(spark, folder)
+
+
+@pytest.fixture(scope="module")
+def unbroken_run(spark, tmp_path_factory):
+    return resume_into(spark, tmp_path_factory.mktemp("unbroken"))
+
+
+@pytest.mark.parametrize("write", ["write_vertices", "write_edges", "manifest", "commit"])
+def test_a_restart_leaves_what_an_unbroken_run_does(
+    spark, tmp_path, monkeypatch, unbroken_run, write
+):
+    stop_a_run(spark, tmp_path, monkeypatch, write)
+
+    assert resume_into(spark, tmp_path) == unbroken_run
+    assert len(unbroken_run[0]) == 3
+
+
+def test_a_restart_does_not_adopt_the_tables_of_other_input(spark, tmp_path, monkeypatch):
+    stop_a_run(spark, tmp_path, monkeypatch, "commit")
+
+    assert ("edge", 1, 2, None, 7.0) in resume_into(spark, tmp_path, weight=7)[1]
+
+
+def test_a_small_batch_does_not_shuffle_the_events_seen(spark, tmp_path):
+    def events(first, end):
+        return spark.range(first, end).selectExpr(
+            "id AS event_id", "1L AS src", "2L AS dst", "1D AS weight"
+        ).selectExpr("*", "now() AS event_at", "now() AS received_at")
+
+    store = EdgeStore(spark, str(tmp_path))
+    store.merge(events(0, 20_000))
+    with settings(spark, NO_BROADCAST), shuffled_rows(spark) as shuffled:
+        store.merge(events(19_995, 20_005))
+
+    assert sum(shuffled) < 100
+    assert_same_rows(store.edges(), [(1, 2, 20_005.0, 20_005, "inserted")])
+
+
 def test_only_a_newer_valid_snapshot_replaces_a_network(spark, tmp_path):
     texts = {
         1: ["*Vertices 3", "*Arcs", "1 3"],

@@ -11,7 +11,7 @@ import arcloom
 from arcloom.operators.keyed import sum_by
 from arcloom.sources import files, scratch
 from arcloom.sources.incremental import Table, TableSet
-from arcloom.sources.manifests import parse_manifests
+from arcloom.sources.manifests import manifest_body, parse_manifests
 from arcloom.sources.stored import GraphPaths
 from tests.support.compare import assert_same_rows
 from tests.support.spark import frame, graph_of
@@ -104,6 +104,36 @@ def test_tables_take_each_batch_once_and_together(spark, tmp_path):
     assert len({Path(file).parent for file in reopened.read("sums").inputFiles()}) == 2
 
 
+def test_an_appended_table_stays_compact(spark, tmp_path):
+    store = TableSet(spark, str(tmp_path), {"log": Table("id bigint", order=("id",))})
+    for batch in range(100):
+        store.append(log=spark.range(batch, 1000, 100, numPartitions=1))
+
+    assert len({Path(file).parent for file in store.read("log").inputFiles()}) == 1 + 4 + 4
+    assert_same_rows(store.read("log"), [(n,) for n in range(1000)])
+    wanted = [(n * n,) for n in range(40)] + [(None,), (4,), (-(2**63),), (2**63 - 1,)]
+    found = store.read_matching("log", frame(spark, wanted, "id bigint"))
+    assert_same_rows(found, [(n * n,) for n in range(32)])
+
+
+def test_verifying_a_real_graph_reports_damage_without_failing(spark, tmp_path):
+    def verified(vertex_path, edge_path):
+        (tmp_path / "m.json").write_text(manifest_body(str(vertex_path), str(edge_path)))
+        return tuple(arcloom.verify_graph(spark, f"{tmp_path}/m.json"))
+
+    whole, gappy = GraphPaths.under(f"{tmp_path}/whole"), GraphPaths.under(f"{tmp_path}/gappy")
+    arcloom.write_graph(graph_of(spark, [1, 2], [(1, 2), (2, 3)]), *whole)
+    arcloom.write_graph(graph_of(spark, [1, 1, 9 * 10**9], [(1, 1, -1.0)]), *gappy)
+    # A file that only claims to be Parquet, made up for the test.
+    (tmp_path / "junk.parquet").write_text("PAR1")
+
+    assert verified(*whole[1:]) == ("OK", "OK", 2, 0, 0, 2, 0, 1, True)
+    assert verified(*gappy[1:]) == ("OK", "OK", 9 * 10**9, 9 * 10**9 - 2, 2, 1, 1, 0, False)
+    assert verified(whole.edges, whole.edges) == ("WRONG_SCHEMA", "OK", *[None] * 3, 2, 0, None, False)
+    broken = verified(tmp_path / "absent", tmp_path / "junk.parquet")
+    assert broken == ("MISSING", "UNREADABLE", *[None] * 6, False)
+
+
 def test_working_tables_lie_in_the_shared_folder_and_temporary_ones_go(spark):
     lasting = scratch.save(spark.range(5), total="sum(id)")
     with scratch.temporary_tables(spark):
