@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcloom.operators import batches
 from arcloom.operators.joins import lookup
 from arcloom.sources.scratch import materialize, save
 
@@ -82,6 +83,16 @@ class Adjacency:
             .selectExpr("*", "slot < 0 AS own", "IF(slot < 0, sender, dst) AS id")
         )
 
+    def deliver(self, frontier: DataFrame, n_rows: int) -> DataFrame:
+        """Like ``send`` for at most ``n_rows`` rows, but without the copies that stay.
+
+        Few rows are broadcast, so that the edges are not even sorted.
+        """
+        if n_rows > batches.BROADCAST_KEYS:
+            return self.send(frontier).where("NOT own")
+        senders = F.broadcast(frontier.withColumnRenamed("id", "src"))
+        return self._laid_out.join(senders, "src").withColumnRenamed("dst", "id")
+
 
 def iterate(
     state: DataFrame,

@@ -5,94 +5,117 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcloom.algorithms.iteration import Adjacency, iterate
+from arcloom.algorithms.forests import Forest
+from arcloom.algorithms.iteration import Adjacency
+from arcloom.algorithms.search import least_totals, with_strides
 from arcloom.functions.columns import exprs
-from arcloom.graph import Graph, both_ways, reverse
-from arcloom.operators.joins import lookup
+from arcloom.graph import Graph, both_ways
+from arcloom.operators.batches import join_few
+from arcloom.operators.joins import lookup, stacked
+from arcloom.sources.scratch import Saved, materialize, read_together, save
 
+_PLACE = ["id", "landmark"]
 
-def breadth_first(
-    adjacency: Adjacency, starts: DataFrame, max_hops: int | None = None
-) -> DataFrame:
-    """Search from ``starts (landmark, id)``, giving ``(landmark, id, hops, parent, n_paths)``.
 
-    ``parent`` is the smallest predecessor on a shortest path, and ``n_paths`` counts those paths.
-    """
+def _distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``(landmark, id, total)`` from ``starts (landmark, id)`` along ``(src, dst, step)``."""
+    zero = F.lit(0).cast(edges.schema["step"].dataType).alias("total")
+    with Adjacency(with_strides(edges)) as adjacency:
+        totals = least_totals(adjacency, starts.select(F.expr("landmark AS origin"), "id", zero))
+    return totals.withColumnRenamed("origin", "landmark")
 
-    def step(reached: DataFrame, _: int) -> DataFrame:
-        offers = adjacency.send(reached, active="fresh")
-        return offers.groupBy("landmark", "id").agg(
-            *exprs(
-                "min(IF(own, hops, hops + 1)) AS hops",
-                "IF(bool_or(own), min(IF(own, parent, NULL)), min(sender)) AS parent",
-                "coalesce(sum(IF(own, n_paths, NULL)), sum(n_paths)) AS n_paths",
-                "NOT bool_or(own) AS fresh",
-            )
-        )
 
-    start = starts.selectExpr(
-        "landmark", "id", "0 AS hops", "bigint(NULL) AS parent", "1D AS n_paths", "true AS fresh"
-    )
-    return iterate(start, step, while_any="fresh", max_steps=max_hops).drop("fresh")
+def shortest_steps(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``(landmark, src, dst, hops)`` for each edge that ends a shortest path of ``hops`` edges."""
+    edges = edges.selectExpr("src", "dst", "1 AS step")
+    reached = _distances(edges, starts)
+    onward = lookup(edges, reached.selectExpr("landmark", "id AS src", "total + 1 AS hops"), "src")
+    ends = reached.toDF("landmark", "dst", "hops")
+    return lookup(onward, ends, ["dst", "landmark", "hops"], "left_semi").drop("step")
+
+
+def search_trees(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``(landmark, id, hops, parent)``, with the smallest predecessor on a shortest path."""
+    last_steps = shortest_steps(edges, starts).groupBy(*exprs("landmark", "dst AS id", "hops"))
+    return stacked(last_steps.agg(F.min("src").alias("parent")), starts.selectExpr("*", "0 AS hops"))
 
 
 def landmark_hops(graph: Graph, landmarks: DataFrame) -> DataFrame:
     """``(landmark, id, hops, parent)`` for every vertex that a landmark reaches along the edges."""
-    with Adjacency(graph.proper_edges().select("src", "dst")) as adjacency:
-        return breadth_first(adjacency, graph.starts(landmarks)).drop("n_paths")
+    return search_trees(graph.proper_edges(), graph.starts(landmarks))
 
 
 def cheapest_paths(graph: Graph, landmarks: DataFrame) -> DataFrame:
-    """``(landmark, id, cost)``: the least total weight of a path, by Bellman-Ford relaxation.
-
-    Only the vertices whose cost has just fallen send anything.
-    """
-    least = "min(IF(own, cost, cost + exitw))"
-    relaxed = exprs(f"{least} AS cost", f"NOT {least} <=> min(IF(own, cost, NULL)) AS fell")
-    with Adjacency(graph.proper_edges()) as adjacency:
-        costs = iterate(
-            graph.starts(landmarks).selectExpr("*", "0D AS cost", "true AS fell"),
-            lambda state, _: adjacency.send(state, "fell").groupBy("landmark", "id").agg(*relaxed),
-            while_any="fell",
-        )
-    return costs.drop("fell")
+    """``(landmark, id, cost)``: the least total weight of a path."""
+    edges = graph.proper_edges().selectExpr("src", "dst", "exitw AS step")
+    return _distances(edges, graph.starts(landmarks)).withColumnRenamed("total", "cost")
 
 
 def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
     """``(id, betweenness)``: the shares of shortest paths from the landmarks through each vertex.
 
-    This is Brandes' method: count the shortest paths outwards, then hand each vertex's load back
-    to its predecessors, from the deepest level to the first.
+    This is Brandes' method: count the shortest paths outwards, then hand the loads back. Only
+    *junctions*, where several shortest paths meet, take part in those walks. Any other vertex has
+    one predecessor, so it hangs in a tree below a junction or a landmark, with as many paths as
+    that root. The trees are summed in logarithmically many steps, however deep they are.
     """
-    with Adjacency(graph.proper_edges().select("src", "dst")) as forward:
-        reached = breadth_first(forward, graph.starts(landmarks))
-    depth = reached.agg(F.max("hops")).first()[0] or 0
-
-    # ``wait`` counts the steps until a vertex's level sends. Only the level at 1 receives.
-    wait, n_paths, load = (f"max(IF(own, {name}, NULL))" for name in ("wait", "n_paths", "load"))
-    received = "sum(IF(own, 0, (1 + load) / n_paths))"
-    handed_back = exprs(
-        f"{wait} - 1 AS wait",
-        f"{n_paths} AS n_paths",
-        f"IF({wait} = 1, {n_paths} * {received}, {load}) AS load",
-    )
-
-    def step(state: DataFrame, _: int) -> DataFrame:
-        shares = backward.send(state, active="wait = 0")
-        return shares.groupBy("landmark", "id").agg(*handed_back).where("wait IS NOT NULL")
-
-    start = reached.selectExpr("landmark", "id", f"{depth} - hops AS wait", "n_paths", "0D AS load")
-    with Adjacency(reverse(forward.edges)) as backward:
-        loads = iterate(start, step, max_steps=max(depth - 1, 0))
-    totals = loads.groupBy("id").agg(F.sum("load").alias("betweenness"))
+    starts = graph.starts(landmarks)
+    steps = materialize(shortest_steps(graph.proper_edges(), starts).withColumnRenamed("dst", "id"))
+    parent = F.expr("IF(count(*) = 1, min(src), NULL) AS parent")
+    trees = Forest(stacked(steps.groupBy(*_PLACE).agg(parent), starts), by=["landmark"])
+    roots = trees.nodes.selectExpr("*", "IF(parent IS NULL, id, NULL) AS root")
+    roots = trees.over_root_paths(roots, root="max")
+
+    entries = lookup(steps, trees.nodes.where("parent IS NULL"), _PLACE, "left_semi")
+    between = lookup(entries, roots.withColumnRenamed("id", "src"), ["src", "landmark"])
+    bridges = materialize(between.groupBy("landmark", "root", "id").agg(F.expr("count(*) AS ways")))
+
+    waves = _count_paths(bridges, starts)
+    counted = read_together(waves).groupBy(*_PLACE).agg(F.sum("n_paths").alias("n_paths"))
+    sizes = roots.groupBy(*exprs("root AS id", "landmark")).count()
+    junctions = materialize(counted.join(sizes, _PLACE))
+    shares = _hand_back(bridges, waves, junctions.selectExpr(*_PLACE, "count / n_paths AS own"))
+
+    beyond = lookup(entries, shares, _PLACE).selectExpr("src AS id", "landmark", "share", "0L AS n")
+    members = trees.nodes.selectExpr(*_PLACE, "0D AS share", "1L AS n")
+    own = stacked(members, beyond).groupBy(*_PLACE).agg(*exprs("sum(share) AS share", "sum(n) AS n"))
+    below = trees.over_subtrees(own, share="sum", n="sum").join(roots, _PLACE)
+    loads = lookup(below, junctions.withColumnRenamed("id", "root"), ["root", "landmark"])
+    load = F.expr("sum(n - 1 + n_paths * share) AS betweenness")
+    totals = loads.where("id <> landmark").groupBy("id").agg(load)
     return graph.vertices.select("id").join(totals, "id", "left").fillna(0.0)
 
 
+def _count_paths(bridges: DataFrame, starts: DataFrame) -> list[Saved]:
+    """Wave k holds the junctions at which shortest paths end after k bridges, and how many do."""
+    waves = [save(starts.selectExpr(*_PLACE, "1D AS n_paths"), n="count(*)")]
+    while waves[-1]["n"]:
+        senders = waves[-1].rows.withColumnRenamed("id", "root")
+        sent = join_few(bridges, senders, waves[-1]["n"], ["root", "landmark"])
+        arrived = sent.groupBy(*_PLACE).agg(F.expr("sum(ways * n_paths) AS n_paths"))
+        waves.append(save(arrived, n="count(*)"))
+    return waves
+
+
+def _hand_back(bridges: DataFrame, waves: list[Saved], junctions: DataFrame) -> DataFrame:
+    """Each junction's ``share``: the load that one path to it carries, for it and all beyond it."""
+    shares = [save(waves[-1].rows.withColumnRenamed("n_paths", "share"), n="count(*)")]
+    for wave in reversed(waves[1:-1]):
+        own = join_few(junctions, wave.rows, wave["n"], _PLACE, "left_semi")
+        handed = join_few(bridges, shares[-1].rows, shares[-1]["n"], _PLACE).selectExpr(
+            "root AS id", "landmark", "ways * share AS handed"
+        )
+        summed = stacked(own, handed).groupBy(*_PLACE)
+        share = F.expr("max(own) + coalesce(sum(handed), 0) AS share")
+        shares.append(save(summed.agg(share).where("share IS NOT NULL"), n="count(*)"))
+    return read_together(shares).groupBy(*_PLACE).agg(F.max("share").alias("share"))
+
+
 def landmark_neighbourhoods(graph: Graph, landmarks: DataFrame, radius: int = 2) -> DataFrame:
     """The edges among the vertices within ``radius`` links of each landmark, in any direction."""
-    with Adjacency(both_ways(graph.links())) as adjacency:
-        near = breadth_first(adjacency, graph.starts(landmarks), max_hops=radius)
-    sources = near.selectExpr("landmark", "id AS src", "hops AS src_hops")
-    targets = near.selectExpr("landmark", "id AS dst", "hops AS dst_hops")
+    starts = graph.starts(landmarks).selectExpr("landmark AS origin", "id", "0 AS total")
+    with Adjacency(both_ways(graph.links()).selectExpr("*", "1 AS step")) as adjacency:
+        near = least_totals(adjacency, starts, may_pass=f"total < {radius}")
+    sources, targets = (near.toDF("landmark", end, f"{end}_hops") for end in ("src", "dst"))
     inside = lookup(lookup(graph.edges, sources, "src"), targets, ["landmark", "dst"])
     return inside.select("landmark", "src", "dst", "exitw", "src_hops", "dst_hops")

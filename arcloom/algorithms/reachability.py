@@ -7,7 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcloom.algorithms.iteration import Adjacency, iterate
+from arcloom.algorithms.iteration import Adjacency
+from arcloom.algorithms.search import least_totals, with_strides
 from arcloom.functions.columns import exprs
 from arcloom.graph import Graph
 from arcloom.operators.joins import attach_ends, lookup
@@ -77,19 +78,13 @@ def _entered_and_left(edges: DataFrame) -> DataFrame:
 
 def _spread_least(ranked: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, upstream, downstream)``: the least rank that reaches a vertex, and that it reaches."""
-    upstream = "min(IF(own OR forward, upstream, NULL))"
-    downstream = "min(IF(own OR NOT forward, downstream, NULL))"
-    is_same = (
-        f"{upstream} <=> min(IF(own, upstream, NULL))"
-        f" AND {downstream} <=> min(IF(own, downstream, NULL))"
-    )
+    strides = with_strides(edges.selectExpr("src", "dst", "0L AS step"))
+    two_way = strides.selectExpr("stack(2, src, dst, 1, dst, src, -1) AS (src, dst, way)", "step")
+    starts = ranked.selectExpr("explode(array(1, -1)) AS origin", "id", "rank AS total")
+    with Adjacency(two_way) as adjacency:
+        least = least_totals(adjacency, starts, may_pass="origin = way")
     heard = exprs(
-        f"{upstream} AS upstream", f"{downstream} AS downstream", f"NOT ({is_same}) AS fell"
+        "min(total) FILTER (WHERE origin = 1) AS upstream",
+        "min(total) FILTER (WHERE origin = -1) AS downstream",
     )
-    two_way = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
-    with Adjacency(two_way) as adjacency:
-        return iterate(
-            ranked.selectExpr("id", "rank AS upstream", "rank AS downstream", "true AS fell"),
-            lambda state, _: adjacency.send(state, active="fell").groupBy("id").agg(*heard),
-            while_any="fell",
-        )
+    return materialize(least.groupBy("id").agg(*heard))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arcloom.algorithms import components, cores, distances, paths, ranking, reachability
+from arcloom.algorithms import blocks, components, cores, distances, paths, ranking, reachability
 from arcloom.graph import Graph
 from arcloom.plans.inputs import networks_of
 from arcloom.sources.tables import read_stored_graph, read_table
@@ -71,6 +71,11 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return reachability.with_zones(graph, reachability.strong_components(graph))
 
 
+def biconnected_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single points of failure: bridges, cut vertices, and the blocks between them."""
+    return blocks.biconnected_blocks(read_stored_graph(spark, data_dir))
+
+
 def components_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected pieces of every valid network file, straight from its text."""
     return components.components_per_network(networks_of(spark, data_dir))

@@ -6,12 +6,13 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from arcloom.algorithms import components, cores, iteration, paths, reachability
+from arcloom.algorithms import blocks, components, cores, iteration, paths, reachability
+from arcloom.operators import batches
 from arcloom.plans import grouping, maintenance, traversal
 from tests.support.compare import assert_same_rows
 from tests.support.graph_model import SmallGraph, table_rows, usable_pairs
 from tests.support.network_model import Network
-from tests.support.spark import frame, graph_of, runs
+from tests.support.spark import NO_BROADCAST, frame, graph_of, runs, settings, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +97,7 @@ def test_cheapest_paths(result, model, starts):
 
 def test_a_search_through_sharded_hubs(spark, monkeypatch):
     monkeypatch.setattr(iteration, "EDGES_PER_SHARD", 4)
+    monkeypatch.setattr(batches, "BROADCAST_KEYS", 5)
     rng = random.Random(0)
     edges = [(hub, target, rng.random()) for hub in (0, 1) for target in range(40)] + [(5, 41, 0.0)]
     graph = graph_of(spark, range(43), edges)
@@ -104,8 +106,7 @@ def test_a_search_through_sharded_hubs(spark, monkeypatch):
     assert_same_rows(costs.drop("landmark"), SmallGraph(range(43), edges).costs(0).items())
 
 
-@runs(traversal.landmark_betweenness)
-def test_landmark_betweenness(result, model, starts):
+def betweenness_rows(model, starts):
     hops = {vertex: model.hops(vertex) for vertex in model.ids}
     counts = {vertex: model.path_counts(vertex) for vertex in model.ids}
 
@@ -119,9 +120,93 @@ def test_landmark_betweenness(result, model, starts):
         )
         return sum(shares, 0.0)
 
-    assert_same_rows(
-        result, [(v, through(v)) for v in model.ids]
-    )
+    return [(v, through(v)) for v in model.ids]
+
+
+@runs(traversal.landmark_betweenness)
+def test_landmark_betweenness(result, model, starts):
+    assert_same_rows(result, betweenness_rows(model, starts))
+
+
+# Two equally long chains from 0 to 200, then a two-way chain, and at its end a ring.
+CHAINS = [*pairwise([*range(100), 200]), *pairwise([0, *range(101, 201)]), (399, 300)]
+CHAINS += [*pairwise(range(200, 400)), *pairwise(range(300, 199, -1))]
+CHAIN_MODEL = SmallGraph(range(400), [(src, dst, float(src % 3)) for src, dst in CHAINS])
+
+
+def test_chains_are_crossed_in_strides(spark, monkeypatch):
+    graph = graph_of(spark, CHAIN_MODEL.ids, CHAIN_MODEL.edges)
+    deliver, hops = iteration.Adjacency.deliver, []
+    monkeypatch.setattr(iteration.Adjacency, "deliver", lambda *a: hops.append(1) or deliver(*a))
+
+    costs = paths.cheapest_paths(graph, frame(spark, [(0,), (350,)], "landmarks"))
+
+    expected = [(start, *row) for start in (0, 350) for row in CHAIN_MODEL.costs(start).items()]
+    assert_same_rows(costs, expected)
+    assert len(hops) < 25
+
+
+def betweenness_along_chains(spark, _):
+    graph = graph_of(spark, CHAIN_MODEL.ids, CHAIN_MODEL.edges)
+    return paths.landmark_betweenness(graph, frame(spark, [(0,), (350,)], "landmarks"))
+
+
+@runs(betweenness_along_chains)
+def test_betweenness_along_chains(result):
+    assert_same_rows(result, betweenness_rows(CHAIN_MODEL, [0, 350]))
+
+
+def test_the_hops_of_a_long_tail_shuffle_only_their_frontier(spark):
+    """The tail is a ladder, which has no chains, and each rung links back to the large part."""
+    star = [(0, target) for target in range(100, 5100)]
+    ladder = [(a, b) for a, b in combinations(range(24), 2) if b // 2 - a // 2 == 1]
+    graph = graph_of(spark, range(5100), [*star, *ladder, *((v, 0) for v in range(1, 24))])
+
+    with settings(spark, NO_BROADCAST), shuffled_rows(spark) as shuffled:
+        costs = paths.cheapest_paths(graph, frame(spark, [(0,)], "landmarks"))
+
+    *_, last_of_the_star, final_merge = (at for at, n in enumerate(shuffled) if n > 100)
+    assert sum(n > 0 for n in shuffled[last_of_the_star:final_merge]) > 15
+    assert costs.count() == 5023
+
+
+def block_rows(model):
+    """Two links share a block unless the loss of some vertex parts them."""
+    links = sorted((a, b) for a in model.ids for b in model.neighbours[a] if a < b)
+    sides, cuts = {link: [] for link in links}, set()
+    for lost in model.ids:
+        rest = SmallGraph(set(model.ids) - {lost}, model.edges).components()
+        cuts |= {lost} if len({rest[v] for v in model.neighbours[lost]}) > 1 else set()
+        for lo, hi in links:
+            sides[lo, hi].append(rest[hi if lo == lost else lo])
+    members = {}
+    for link in links:
+        members.setdefault(tuple(sides[link]), []).append(link)
+    return [
+        (lo, hi, *block[0], len(block), lo in cuts, hi in cuts)
+        for block in members.values()
+        for lo, hi in block
+    ]
+
+
+@runs(traversal.biconnected_blocks)
+def test_biconnected_blocks(result, model):
+    assert_same_rows(result, block_rows(model))
+
+
+def sparse_edges():
+    rng = random.Random(3)
+    tree = {(v, v - rng.randint(1, 4)) for v in range(4, 150) if v % 50}
+    return [(*pair, 1.0) for pair in tree | {(v, v + rng.randint(0, 6)) for v in range(0, 144, 5)}]
+
+
+def blocks_of_a_sparse_graph(spark, _):
+    return blocks.biconnected_blocks(graph_of(spark, range(150), sparse_edges()))
+
+
+@runs(blocks_of_a_sparse_graph)
+def test_many_small_blocks(result):
+    assert_same_rows(result, block_rows(SmallGraph(range(150), sparse_edges())))
 
 
 @runs(traversal.weak_components)
