@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from arcloom.llm import arrays
 from arcloom.llm.hashing import Runs, winnow
-from arcloom.llm.runtime import TEXT, Batches, map_batches, store
+from arcloom.llm.runtime import TEXT, store
 from arcloom.llm.spans import merged_spans
 from arcloom.llm.words import LETTERS_AND_DIGITS, Words
 from arcloom.operators.joins import lookup
+from arcloom.sources.tasks import Batches, map_batches
 
 WINDOW_WORDS = 10
 

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arcloom.functions.columns import exprs, unescaped
-from arcloom.llm.runtime import lookup_stored, session_settings, ship_library, store
+from arcloom.llm.runtime import lookup_stored, session_settings, store
 from arcloom.operators.joins import lookup, stacked
 from arcloom.sources import files
 from arcloom.sources.incremental import Table, TableSet
 from arcloom.sources.tables import stream_parquet
+from arcloom.sources.tasks import ship_library
 from arcloom.streaming.job import StreamJob
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string"

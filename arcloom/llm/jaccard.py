@@ -28,9 +28,10 @@ from arcloom.algorithms.components import component_labels
 from arcloom.functions.columns import exprs
 from arcloom.llm import arrays
 from arcloom.llm.minhash import Banding, band_hashes, shingle_bounds
-from arcloom.llm.runtime import Batches, id_and_text, map_batches, store
+from arcloom.llm.runtime import id_and_text, store
 from arcloom.llm.words import ALL_BUT_SPACE, Words
 from arcloom.operators.joins import lookup
+from arcloom.sources.tasks import Batches, map_batches
 
 # The checksum tells apart different texts under one id.
 _ROW = ["doc_id", "checksum"]

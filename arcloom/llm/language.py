@@ -26,9 +26,10 @@ from arcloom.functions.columns import exprs
 from arcloom.llm import arrays, ftrl
 from arcloom.llm.crf import Chains
 from arcloom.llm.hashing import RollingHash, mix
-from arcloom.llm.runtime import Batches, id_and_text, lookup_stored, map_batches, store
+from arcloom.llm.runtime import id_and_text, lookup_stored, store
 from arcloom.llm.words import LETTERS, Words
 from arcloom.operators.ordering import top_rows
+from arcloom.sources.tasks import Batches, map_batches
 
 UNDETERMINED = "und"
 

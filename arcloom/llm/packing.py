@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcloom.llm import arrays
-from arcloom.llm.runtime import Batches, id_and_text, map_batches, map_groups
+from arcloom.llm.runtime import id_and_text, map_groups
 from arcloom.llm.tokens import ID_TYPE, encoder_for
 from arcloom.sources import files
+from arcloom.sources.tasks import Batches, map_batches
 
 SEQUENCE_LENGTH = 1024
 TEXT_BYTES_PER_GROUP = 8 << 20

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from arcloom.llm import arrays, ftrl
 from arcloom.llm.hashing import BASE, mix
-from arcloom.llm.runtime import id_and_text, lookup_stored, ship_library, store
+from arcloom.llm.runtime import id_and_text, lookup_stored, store
 from arcloom.llm.words import ALL_BUT_SPACE, Words
+from arcloom.sources.tasks import ship_library
 
 MAX_EXAMPLES = 30_000
 RATES = ftrl.Rates(alpha=1.0, beta=0.05, l1=0.002, l2=0.001)

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from arcloom.llm import arrays
 from arcloom.llm.hashing import Runs, mix, winnow
-from arcloom.llm.runtime import Batches, id_and_text, map_batches, store
+from arcloom.llm.runtime import id_and_text, store
 from arcloom.llm.spans import merged_spans, with_value
 from arcloom.operators.joins import lookup, stacked
+from arcloom.sources.tasks import Batches, map_batches
 
 MIN_LENGTH = 400
 RUNS_PER_SHARD = 2048

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import io
 import threading
-import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import arcloom
 from arcloom.operators.joins import lookup
-from arcloom.sources import files
-from arcloom.sources.scratch import Saved, lasting_folder, save
-
-Batches = Iterator[pa.RecordBatch]
+from arcloom.sources.scratch import Saved, save
+from arcloom.sources.tasks import ship_library
 
 # The most rows of a few numbers or digests each that are ever broadcast.
 BROADCAST_ROWS = 500_000
@@ -26,29 +20,6 @@ BROADCAST_ROWS = 500_000
 TEXT = "coalesce(string(text), '') AS text"
 
 _lock = threading.Lock()
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let Python tasks import this library, if it runs from a source folder that they lack."""
-    context, root = spark.sparkContext, Path(arcloom.__file__).parent
-    with _lock:
-        if context.applicationId in _supplied_applications or not root.is_dir():
-            return
-        packed = io.BytesIO()
-        with zipfile.ZipFile(packed, "w") as archive:
-            for source in root.rglob("*.py"):
-                archive.writestr(str(source.relative_to(root.parent)), source.read_bytes())
-        path = f"{lasting_folder(spark)}/{files.unique_name('arcloom')}.zip"
-        files.write_bytes(spark, path, packed.getvalue())
-        context.addPyFile(path)
-        _supplied_applications.add(context.applicationId)
-
-
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
 
 
 def map_groups(

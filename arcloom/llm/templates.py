@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from arcloom.llm import arrays, markup
 from arcloom.llm.markup import Element
-from arcloom.llm.runtime import Batches, map_batches, store
+from arcloom.llm.runtime import store
 from arcloom.operators.joins import lookup
+from arcloom.sources.tasks import Batches, map_batches
 
 # Up to this many template subtrees (16 MB) are broadcast. More are joined to the pages.
 BROADCAST_SUBTREES = 2_000_000

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import io
 import operator
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -25,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from arcloom.llm.runtime import ship_library
 from arcloom.llm.warc import records
 from arcloom.llm.warc.records import Headers
+from arcloom.sources.tasks import file_system, ship_library
 
 PARTITION_BYTES = 128 << 20
 FILE_BYTES = 256 << 20
@@ -98,15 +97,6 @@ def _schema_of(columns: Iterable[str]) -> str:
     return ", ".join(f"{name} {OWN_COLUMNS.get(name, 'string')}" for name in columns)
 
 
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop writes ``file:/a b`` where pyarrow would need ``file:///a%20b``.
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    if ":/" not in path:
-        return fs.LocalFileSystem(), os.path.abspath(path)
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 class WarcDataSource(datasource.DataSource):
     """Ties the reader and the writer to the name ``warc``."""
 
@@ -158,7 +148,7 @@ class WarcReader(datasource.DataSourceReader):
 
     def partitions(self) -> list[Archives]:
         """Large files first and each by itself, then small ones together up to the size."""
-        system, root = _resolve(self._path)
+        system, root = file_system(self._path)
         found = [system.get_file_info(root)]
         if not found[0].is_file:
             below = system.get_file_info(fs.FileSelector(root, recursive=True))
@@ -185,7 +175,7 @@ class WarcReader(datasource.DataSourceReader):
 
     def _rows_of(self, path: str) -> Iterator[dict]:
         with_blocks = not {"payload", "http_head"}.isdisjoint(self._schema.names)
-        with _resolve(self._path)[0].open_input_file(path) as file:
+        with file_system(self._path)[0].open_input_file(path) as file:
             archive = io.BufferedReader(file, 1 << 18)
             try:
                 for position, headers, block in records.scan(archive, self._passes, with_blocks):
@@ -229,7 +219,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self._path, self._file_bytes, self._level = path, file_bytes, level
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Archives:
-        system, folder = _resolve(self._path)
+        system, folder = file_system(self._path)
         system.create_dir(folder)
         encoded = chain.from_iterable(map(self._encode_batch, iterator))
         written = []
@@ -243,7 +233,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return Archives(written)
 
     def commit(self, messages: list[Archives]) -> None:
-        system, folder = _resolve(self._path)
+        system, folder = file_system(self._path)
         system.create_dir(folder)
         for path in chain.from_iterable(message.paths for message in messages):
             system.move(path, path.removesuffix(_UNCOMMITTED))
