@@ -19,7 +19,7 @@ from arcloom.llm.spans import with_value
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The marks of a turn, further strings that texts may not hold, and the roles that are learned."""
+    """The marks of a turn, further strings that no text may hold, and the roles to learn."""
 
     role_start: str = "<|"
     role_end: str = "|>\n"

@@ -45,9 +45,9 @@ def find_contamination(
     window is ``window_words`` consecutive words of an item, or all words of a shorter item.
 
     Gives ``(doc_id, n_words, n_hit, spans, item_ids)`` for each row, also for repeated rows and
-    null ids of any type. ``spans`` are the word ranges that were hit, and ``item_ids`` the items found, as
-    sorted strings. Null and empty texts have no words, and long ones are searched whole. An item
-    id counts once however many rows it has; an item without an id hits but is not listed.
+    null ids of any type. ``spans`` are the word ranges that were hit, and ``item_ids`` the items
+    found, as sorted strings. Null and empty texts have no words, and long ones are searched whole.
+    An item id counts once however many rows it has; an item without an id hits but is not listed.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
@@ -76,7 +76,8 @@ def find_contamination(
 
     sources = lookup(shared.select("row", *on).distinct(), windows, on)
     found = sources.groupBy("row").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
-    return training.join(merged_spans(shared, ["row"]).join(found, "row"), "row", "left").selectExpr(
+    report = merged_spans(shared, ["row"]).join(found, "row")
+    return training.join(report, "row", "left").selectExpr(
         "doc_id",
         "n_words",
         "coalesce(n_covered, 0) AS n_hit",
@@ -87,7 +88,8 @@ def find_contamination(
 
 def _extend(marks: DataFrame, owner: str) -> DataFrame:
     """The windows around each fingerprint that chose it, with their ``words`` and their place."""
-    windows = "transform(sequence(1, size(around) - int(width) + 1), at -> slice(around, at, width))"
+    firsts = "sequence(1, size(around) - int(width) + 1)"
+    windows = f"transform({firsts}, at -> slice(around, at, width))"
     return (
         marks.selectExpr("*", "split(string(phrase), ' ') AS around")
         .selectExpr(owner, "fingerprint", "width", "first", f"posexplode({windows})")

@@ -37,6 +37,8 @@ DISK_BACKED_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise the store of each partition reserves megabytes of disk that it does not fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 _TABLES = {

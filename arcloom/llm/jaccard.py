@@ -7,8 +7,8 @@ the threshold.
 
 Candidate pairs are never made into rows, because a bucket of near copies has quadratically many.
 Instead the texts are dealt into blocks of bounded size that keep bucket mates together. A tile is
-two blocks, and a text is sent to just those tiles where it has a candidate. So each pair is verified
-in exactly one tile, and a huge bucket is spread over many.
+two blocks, and a text is sent to just those tiles where it has a candidate. So each pair is
+verified in exactly one tile, and a huge bucket is spread over many.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         map_batches(join.tiles(), tally, "doc_id long, checksum int, n_links long, root long")
     ).rows
 
-    edges = tallies.selectExpr("doc_id AS src", "root AS dst").unionByName(join.ties_of_shared_ids())
+    edges = tallies.selectExpr("doc_id AS src", "root AS dst").union(join.ties_of_shared_ids())
     edges = store(edges.where("src <> dst").distinct()).rows
     ends = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
     classes = component_labels(ends, edges).selectExpr("id AS doc_id", "component")
@@ -138,7 +138,8 @@ class _BandedJoin:
             self._texts.join(routes.rows, _ROW)
             .dropDuplicates(_ROW)
             .selectExpr(*_ROW, "text", "n_rows", "bands", "block", "explode(others) AS other")
-            .selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
+            .withColumn("low_block", F.least("block", "other"))
+            .withColumn("high_block", F.greatest("block", "other"))
             .repartition(*_TILE)
             .sortWithinPartitions(*_TILE)
         )
@@ -146,7 +147,9 @@ class _BandedJoin:
     def _bucket_members(self) -> DataFrame:
         """``(doc_id, checksum, bucket, block)`` for the buckets that hold several texts."""
         banded = self.distinct.selectExpr(*_ROW, "n_words", "explode(bands) AS bucket")
-        buckets = banded.groupBy("bucket").agg(*exprs("count(*) AS n", "min(xxhash64(doc_id)) AS led"))
+        buckets = banded.groupBy("bucket").agg(
+            *exprs("count(*) AS n", "min(xxhash64(doc_id)) AS led")
+        )
         members = store(lookup(banded, buckets.where("n > 1"), "bucket")).rows
 
         # A text follows the first of its bucket mates in a random order, as most of them do too.
@@ -185,7 +188,7 @@ def _each_tile(batches: Batches) -> Batches:
 
 
 def _tally_links(batches: Batches, similarity: Similarity) -> Batches:
-    """For each linked text of a tile, the rows that it links to and the least id that it reaches."""
+    """For each linked text of a tile, the rows that it links to and the least id it reaches."""
     for tile in _each_tile(batches):
         ids, n_rows = arrays.numbers(tile, "doc_id", "n_rows")
         n_links, root = np.zeros_like(ids), ids.copy()

@@ -54,7 +54,7 @@ _VALID_TEXT = "make_valid_utf8(text)"
 
 
 class _Tokens(NamedTuple):
-    """The words that have a letter, each as its ``kind``: a place in the lower-case ``spellings``."""
+    """The words that have a letter. Their ``kinds`` are places in the lower-case ``spellings``."""
 
     spellings: pa.Array
     kinds: np.ndarray
@@ -144,7 +144,7 @@ def fit_languages(
     known = docs.selectExpr("bigint(doc_id) AS doc_id", "string(lang) AS label", "text")
     ids = known.select("doc_id", "label").dropna()
     sample = store(top_rows(ids, ["label"], "xxhash64(doc_id)", examples_per_language))
-    chosen = lookup_stored(known.where("text IS NOT NULL"), sample, ["doc_id", "label"], "left_semi")
+    chosen = lookup_stored(known.dropna(), sample, ["doc_id", "label"], "left_semi")
     examples = store(chosen.withColumn("text", F.expr(_VALID_TEXT))).rows
 
     languages = sorted(row.label for row in examples.select("label").distinct().collect())
@@ -241,7 +241,8 @@ def _label(batches: Batches, model: Broadcast) -> Batches:
     for batch in arrays.slices(batches, "text", _SLICE_BYTES):
         tokens = _Tokens.of(batch["text"])
         words, chances = tokens.words, _word_probabilities(model.value, tokens)
-        totals = np.column_stack([arrays.sums(row.astype(float), words.offsets) for row in chances.T])
+        per_language = [arrays.sums(row.astype(float), words.offsets) for row in chances.T]
+        totals = np.column_stack(per_language)
 
         best, owner = chances.argmax(axis=1), arrays.owners_of(words.offsets)
         runs = arrays.borders(best, owner)

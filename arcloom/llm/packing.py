@@ -166,7 +166,8 @@ def _cut(definition: Broadcast, end_id: int, capacity: int, batches: Batches) ->
 
 
 def _pack_group(capacity: int, max_padding: float, group: pa.Table) -> pa.Table:
-    group = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
+    order = ("doc_id", "start", "doc_tokens", "ids")
+    group = group.sort_by([(name, "ascending") for name in order])
     stored, width = group["ids"].to_pylist(), ID_TYPE.itemsize
     bins = first_fit_decreasing([len(ids) // width for ids in stored], capacity)
     bins = close_gaps(bins, capacity, max_padding)

@@ -79,7 +79,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Which of each document's exact copies stays. With the same ``output`` it reads only new files."""
+    """Which copy of each text stays. Given the same ``output`` again, it reads only new files."""
     copies = find_exact_copies(spark, f"{data_dir}/documents.parquet", folder_for(spark, output))
     return copies.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
 

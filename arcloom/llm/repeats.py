@@ -155,7 +155,7 @@ def _cut_into_runs(batches: Batches, depth: int, gram: int, seed: int) -> Batche
 def _needed(runs: Runs, spare: np.ndarray) -> np.ndarray:
     """Whether each run has a suffix that is not spare."""
     at = np.flatnonzero(spare)
-    return np.searchsorted(at, runs.first + runs.count) - np.searchsorted(at, runs.first) < runs.count
+    return at.searchsorted(runs.first + runs.count) - at.searchsorted(runs.first) < runs.count
 
 
 def _sort_shards(batches: Batches, depth: int) -> Batches:

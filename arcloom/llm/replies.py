@@ -52,7 +52,8 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     strides = _climb(unique)
 
     parents = unique.selectExpr("conv_id", "parent_id AS message_id").distinct()
-    leaves = lookup(strides[-1].where("above IS NULL"), parents, ["message_id", "conv_id"], "left_anti")
+    rooted = strides[-1].where("above IS NULL")
+    leaves = lookup(rooted, parents, ["message_id", "conv_id"], "left_anti")
     scored = leaves.selectExpr("conv_id", "message_id", "n - 1 AS depth", "total / n AS path_score")
     paths = _ranked(scored, paths_per_tree)
 

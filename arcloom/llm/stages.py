@@ -81,7 +81,9 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return packed_pieces(docs)
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str
+) -> DataFrame:
     """Apply ``stages`` to the table ``documents``. Each reads what the last wrote as Parquet."""
     docs, previous = read_corpus_table(spark, data_dir, "documents"), None
     for name, stage in stages:

@@ -76,26 +76,28 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
         known = np.sort(templates.rows.toArrow()["subtree"].to_numpy())
         shared = pages.sparkSession.sparkContext.broadcast(known)
         return map_batches(keyed, partial(_extract, shared=shared), _PAGE)
-    present = lookup(listed.select("page", F.explode("subtrees").alias("subtree")), templates.rows, "subtree")
+    subtrees = listed.selectExpr("page", "explode(subtrees) AS subtree")
+    present = lookup(subtrees, templates.rows, "subtree")
     per_page = present.groupBy("page").agg(F.expr("sort_array(collect_set(subtree)) AS template"))
     return map_batches(lookup(keyed, per_page, "page", "left"), _extract, _PAGE)
 
 
 def _recurring(listed: DataFrame, recurrence: Recurrence) -> DataFrame:
     """The keys of the subtrees that are template."""
+    least = f"IF(subtree & 1 = 1, {recurrence.min_pages_in_article}, {recurrence.min_pages})"
+    share = f"IF(subtree & 1 = 1, {recurrence.min_share_in_article}, {recurrence.min_share})"
     hosts = listed.groupBy("host").agg(F.countDistinct("article").alias("n_host"))
     counts = (
         listed.selectExpr("host", "article", "explode(subtrees) AS subtree")
         .groupBy("host", "subtree")
         .agg(F.countDistinct("article").alias("n"))
-        .where(f"n >= IF(subtree & 1 = 1, {recurrence.min_pages_in_article}, {recurrence.min_pages})")
+        .where(f"n >= {least}")
     )
-    share = f"IF(subtree & 1 = 1, {recurrence.min_share_in_article}, {recurrence.min_share})"
     return lookup(counts, hosts, "host").where(f"n >= {share} * n_host").select("subtree")
 
 
 def _subtree_keys(root: Element, articles: list[Element], host: int) -> dict[Element, int]:
-    """A key for each block with text, from its hash and host. The last bit says "in the article"."""
+    """A key for each block with text, from its hash and host. It is odd within the article."""
     inside = {element for article in articles for element in article.elements()}
     return {
         element: (element.digest ^ host) & ~1 | (element in inside)

@@ -95,13 +95,15 @@ def read_pages(spark: SparkSession, folder: str, **of_payload: str) -> DataFrame
     ).rows
     originals = responses.selectExpr("record_id", "page_id AS refers_to", *of_payload)
     resolved = lookup(revisits, originals.dropDuplicates(["record_id"]), "record_id", "left")
-    return stacked(responses, resolved).select("page_id", "url", "record_type", "refers_to", *of_payload)
+    pages = stacked(responses, resolved)
+    return pages.select("page_id", "url", "record_type", "refers_to", *of_payload)
 
 
 def _record_id(page_id: str) -> str:
     """SQL for a name-based UUID, which a revisit can work out without a look at its response."""
     digits = f"md5(concat_ws(' ', string({page_id}), content))"
-    return f"regexp_replace({digits}, '(.{{8}})(.{{4}}).(...).(...)(.+)', '<urn:uuid:$1-$2-3$3-8$4-$5>')"
+    fields = "(.{8})(.{4}).(...).(...)(.+)"
+    return f"regexp_replace({digits}, '{fields}', '<urn:uuid:$1-$2-3$3-8$4-$5>')"
 
 
 def _header_safe(urls: pa.Array) -> pa.Array:

@@ -67,7 +67,8 @@ def test_state_on_disk_keeps_the_first_id_and_locator(spark, tmp_path):
     inbox, store = tmp_path / "inbox", tmp_path / "store"
     on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     with settings(spark, {"spark.sql.streaming.stateStore.providerClass": on_heap}):
-        for name, rows in (("b.parquet", [(9, "other"), (5, "same")]), ("a.parquet", [(1, "SAME")])):
+        deliveries = {"b.parquet": [(9, "other"), (5, "same")], "a.parquet": [(1, "SAME")]}
+        for name, rows in deliveries.items():
             deliver(inbox, name, rows)
             find_exact_copies(spark, str(inbox), str(store))
 

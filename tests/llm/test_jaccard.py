@@ -105,7 +105,8 @@ def test_threshold_copies_and_odd_rows(spark):
 
 @pytest.mark.parametrize("texts_per_block", [8, 1024])
 def test_a_crowd_loses_no_link_however_it_is_tiled(spark, crowd, texts_per_block):
-    result = similarity_classes(documents(spark, crowd), Similarity(texts_per_block=texts_per_block))
+    similarity = Similarity(texts_per_block=texts_per_block)
+    result = similarity_classes(documents(spark, crowd), similarity)
     assert_same_records(result, by_comparing(crowd))
 
 
@@ -116,7 +117,7 @@ def test_no_tile_holds_the_whole_crowd(spark, crowd):
 
 def test_pairs_of_different_texts(spark, crowd):
     firsts = sorted({text: (doc_id, text) for doc_id, text in reversed(crowd)}.values())
-    expected = [(firsts[left][0], firsts[right][0], value) for left, right, value in all_links(firsts)]
+    expected = [(firsts[a][0], firsts[b][0], value) for a, b, value in all_links(firsts)]
 
     result = similar_pairs(documents(spark, crowd), Similarity(texts_per_block=32))
     assert_same_records(result, expected)

@@ -32,7 +32,8 @@ def speak(language, n_words, draw):
 def model(spark):
     draw = random.Random(1)
     rows = [(n, speak(lang, 80, draw), lang) for n, lang in enumerate(list(SYLLABLES) * 40)]
-    rows += [rows[0], (500, None, "dd"), (501, "words", None), (None, "words", "ee"), (502, "", "aa")]
+    rows += [rows[0], (500, None, "dd"), (501, "words", None), (None, "words", "ee")]
+    rows.append((502, "", "aa"))
     return fit_languages(with_clashing_columns(frame(spark, rows, LABELLED)))
 
 

@@ -19,7 +19,8 @@ def example(seed):
     words = prose(seed, 20 + seed % 90).split()
     if seed % 4:
         return " ".join(words), 1
-    spoiled = ([words[0]] * len(words), [f"{w.upper()}!!" for w in words], [f"{w} |" for w in words])
+    shouted, listed = [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words]
+    spoiled = ([words[0]] * len(words), shouted, listed)
     return " ".join(spoiled[seed % 3]), 0
 
 
@@ -43,7 +44,8 @@ def test_update_follows_the_published_rule():
         learner.update(np.array([1]), np.array([gradient]))
         z += gradient - (math.sqrt(n + gradient**2) - math.sqrt(n)) / 0.5 * weight
         n += gradient**2
-        weight = 0 if abs(z) <= 0.3 else (math.copysign(0.3, z) - z) / ((1 + math.sqrt(n)) / 0.5 + 0.2)
+        stiffness = (1 + math.sqrt(n)) / 0.5 + 0.2
+        weight = 0 if abs(z) <= 0.3 else (math.copysign(0.3, z) - z) / stiffness
 
         assert learner.weights() == pytest.approx([0, weight], abs=1e-6)
 
@@ -64,7 +66,8 @@ def test_held_out_accuracy(spark, model):
 
 def test_the_whole_text_counts(model):
     spoiled_end = prose(1, 3000) + " " + "spam " * 60_000
-    assert model.predict(pa.array([spoiled_end]))[0] < 0.5 < model.predict(pa.array([prose(1, 3000)]))
+    spoiled, good = model.predict(pa.array([spoiled_end, prose(1, 3000)]))
+    assert spoiled < 0.5 < good
 
 
 def test_odd_rows_get_scores(spark, model):

@@ -14,7 +14,7 @@ from tests.llm.support import assert_same_records, documents, merged, odd_docume
 
 def by_counting(rows, length):
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    windows = [[data[at : at + length] for at in range(len(data) - length + 1)] for _, data in texts]
+    windows = [[data[i : i + length] for i in range(len(data) - length + 1)] for _, data in texts]
     counts = Counter(window for own in windows for window in own)
     for (doc_id, data), own in zip(texts, windows):
         starts = merged(at for at, window in enumerate(own) if counts[window] > 1)

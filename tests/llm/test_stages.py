@@ -24,10 +24,11 @@ def data_dir(spark, tmp_path_factory):
     planted = [(200, CLEAN[1][1].capitalize()), (201, CLEAN[2][1] + " more")]
     planted.append((202, f"{prose(701, 40)} {QUESTION} {prose(702, 40)}"))
     labels = [(n, 1) for n, _ in CLEAN[:70]] + [(n, 0) for n, _ in JUNK[:25]]
+    items = [(1, QUESTION), (2, prose(-3, 12))]
     tables = {
         "documents": documents(spark, CLEAN + JUNK + planted),
         "labels": frame(spark, labels, "doc_id bigint, quality int"),
-        "benchmark": frame(spark, [(1, QUESTION), (2, prose(-3, 12))], "item_id bigint, text string"),
+        "benchmark": frame(spark, items, "item_id bigint, text string"),
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{folder}/{name}.parquet")

@@ -37,9 +37,9 @@ def unmarked_page(number, body):
         ('<p class="ad">a</p><p id="cookieNotice">c</p><p class="headline">kept</p>', "kept"),
         ('<p hidden>a</p><p style="display: none">b</p><form>c<input></form><p>kept', "kept"),
         ("<div>stray</div><article><p><b>kept<br><p>too</article><p>stray", "kept too"),
-        ('<article>kept<div class="comments"><article>long reply</article></div></article>', "kept"),
+        ('<article>kept<div class="comments"><article>a reply</article></div></article>', "kept"),
         ("<article><header><h1>Title</h1>by me</header><p>body</article>", "Title body"),
-        ('<form><div class="sidebar-layout"><main>kept</main><aside>a</aside></div></form>', "kept"),
+        ('<form><div class="sidebar-grid"><main>kept</main><aside>a</aside></div></form>', "kept"),
         ('<div class="has-sidebar"><div id="content">kept</div><div>stray</div></div>', "kept"),
         ("<div><a>Home</a> <a>About</a></div><p>See <a>this</a> and <a>it</a>", "See this and it"),
         ("<article>the whole long story</article><article>ad</article>", "the whole long story"),

@@ -22,7 +22,8 @@ CRAWL = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
     b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI:\r\n http://a.example/\r\n"
     b"WARC-IP-Address: 192.0.2.1\r\nContent-Type: application/http\r\nContent-Length: 68\r\n\r\n"
-    b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\n<p>\r\n3\r\nhi!\r\n0\r\n\r\n\r\n\r\n",
+    b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    b"3\r\n<p>\r\n3\r\nhi!\r\n0\r\n\r\n\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: ftp://b.example/\r\n"
     b"Content-Length: 14\r\n\r\n\r\n\r\nWARC/1.0\r\n\r\n\r\n",
 ]
@@ -77,7 +78,8 @@ def test_pushed_predicates(spark, crawl_dir, condition, positions):
 
 def test_partitions_and_the_predicates_left_to_spark(crawl_dir):
     schema = StructType.fromDDL("record_type string, position bigint")
-    on_header, other = datasource.EqualTo(("record_type",), "x"), datasource.EqualTo(("position",), 1)
+    on_header = datasource.EqualTo(("record_type",), "x")
+    other = datasource.EqualTo(("position",), 1)
 
     assert list(WarcReader(crawl_dir, schema, 1).pushFilters([on_header, other])) == [other]
     assert [len(part.paths) for part in WarcReader(crawl_dir, schema, 1).partitions()] == [1] * 4
@@ -116,8 +118,10 @@ def test_pages_come_back_with_revisits_and_odd_rows(spark, tmp_path, level):
     warc.write_pages(pages, f"file:{folder}", level=level, fileBytes=600)
 
     expected = [(n, url, "revisit", 3, large) for n in (1, None)]
-    expected += [(n, url, "response", None, html) for n, _, html in rows[1:3] + rows[4:6] + rows[8:]]
-    expected += [(6, "about:blank", "response", None, ""), (7, "a%20b%0D%0Ac", "response", None, "")]
+    responses = rows[1:3] + rows[4:6] + rows[8:]
+    expected += [(n, url, "response", None, html) for n, _, html in responses]
+    expected.append((6, "about:blank", "response", None, ""))
+    expected.append((7, "a%20b%0D%0Ac", "response", None, ""))
     assert_same_records(warc.read_pages(spark, str(folder)), expected)
 
     unpack = gzip.decompress if level else bytes
