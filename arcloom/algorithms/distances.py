@@ -24,23 +24,35 @@ def reach_by_distance(
     # A sketch's usual estimate depends on the order of its updates. After a union with itself it
     # depends on the content alone, so reruns agree.
     size = "hll_sketch_estimate(hll_union(sketch, sketch))"
+    # A small sketch lists its items, and each new one raises the estimate. A large one, marked by
+    # the first byte, ends with its registers, which can change while the estimate stays or falls.
+    registers = f"xxhash64(substring(sketch, -{1 << sketch_bits}))"
+    content = f"IF(substring(sketch, 1, 1) = X'0A', {registers}, hll_sketch_estimate(sketch))"
     united = exprs(
         "hll_union_agg(sketch) AS sketch",
         "first(IF(own, sizes, NULL), true) AS sizes",
+        "max(IF(own, content, NULL)) AS content",
         "count(*) > 1 AS received",
     )
 
     def step(balls: DataFrame, _: int) -> DataFrame:
         grown = adjacency.send(balls, active="grew").groupBy("id").agg(*united)
         before = "element_at(sizes, -1)"
-        sized = grown.selectExpr("*", f"greatest(IF(received, {size}, 0), {before}) AS size")
+        sized = grown.selectExpr(
+            "*",
+            f"greatest(IF(received, {size}, 0), {before}) AS size",
+            f"IF(received, {content}, content) AS now",
+        )
         return sized.selectExpr(
-            "id", "sketch", "array_append(sizes, size) AS sizes", f"size > {before} AS grew"
+            "id",
+            "sketch",
+            "array_append(sizes, size) AS sizes",
+            "now AS content",
+            "now <> content AS grew",
         )
 
-    start = graph.vertices.groupBy("id").agg(
-        *exprs(f"hll_sketch_agg(id, {sketch_bits}) AS sketch", "array(1L) AS sizes", "true AS grew")
-    )
+    alone = graph.vertices.groupBy("id").agg(F.hll_sketch_agg("id", sketch_bits).alias("sketch"))
+    start = alone.selectExpr("*", "array(1L) AS sizes", "1L AS content", "true AS grew")
     with Adjacency(graph.proper_edges().select("src", "dst")) as adjacency:
         balls = iterate(start, step, while_any="grew", max_steps=max_hops, steps_per_save=4)
     return balls.selectExpr("id", "sizes", "posexplode(sizes) AS (hops, size)").selectExpr(

@@ -14,10 +14,9 @@ from arcloom.operators.joins import lookup, stacked
 from arcloom.operators.ordering import count_up, number_rows, top_rows
 from arcloom.sources.scratch import materialize
 
-# A path through a vertex with more targets than this says next to nothing about its two ends.
-HUB_TARGETS = 128
+TARGETS_PER_TILE = 64
 # Path weights are whole multiples of one part in this many, so that their sums are exact.
-PATH_UNITS = 1 << 20
+PATH_UNITS = 1 << 30
 HIDDEN_ONE_IN = 5
 MIN_COEFFICIENT = 0.01
 
@@ -34,18 +33,17 @@ def suggest_links(graph: Graph, limit: int = 10) -> DataFrame:
 
     Every vertex that links to ``src`` or is two edges downstream of it is considered. The score
     weighs four signs: a link in the other direction, the number of two-edge paths, how exclusive
-    these are, and the popularity of ``dst``.
+    these are, and the popularity of ``dst``. The rule is the same for vertices of any degree.
     """
     edges = materialize(graph.proper_edges().select("src", "dst"))
-    coefficients = map(double, fit_coefficients(edges))
+    coefficients = map(double, fit_coefficients(edges, limit))
     score = " + ".join(f"{weight} * {sign}" for weight, sign in zip(coefficients, FEATURES))
-    candidates = _candidates(stacked(_evidence(edges), _through_hubs(edges, limit)), edges)
-    scored = candidates.selectExpr("src", "dst", f"{score} AS score")
+    scored = _candidates(edges, limit).selectExpr("src", "dst", f"{score} AS score")
     best = top_rows(scored, ["src"], "score DESC, dst", limit)
     return best.select("src", "dst", "place", "score")
 
 
-def fit_coefficients(edges: DataFrame) -> list[float]:
+def fit_coefficients(edges: DataFrame, limit: int) -> list[float]:
     """The weights of ``FEATURES`` by which a logistic regression best finds hidden edges again.
 
     All are kept positive, since more evidence must never lower a score, and are rounded, which
@@ -57,7 +55,7 @@ def fit_coefficients(edges: DataFrame) -> list[float]:
     # Candidates that look alike are counted, which leaves the regression few rows to pass over.
     coarse = ", ".join(f"rint(10 * {feature}) / 10" for feature in FEATURES)
     examples = materialize(
-        _candidates(_evidence(visible), visible)
+        _candidates(visible, limit)
         .join(hidden, ["src", "dst"], "left")
         .groupBy(*exprs(f"array({coarse}) AS features", "coalesce(label, 0D) AS label"))
         .count()
@@ -78,52 +76,68 @@ def mark_appeared(suggestions: DataFrame, later_edges: DataFrame) -> DataFrame:
     return suggestions.join(pairs, ["src", "dst"], "left").fillna({"appeared": False})
 
 
-def _onward(edges: DataFrame) -> DataFrame:
-    """The edges as second halves of paths: ``(via, dst, n_targets)``."""
-    halves = edges.withColumnRenamed("src", "via")
-    return lookup(halves, halves.groupBy("via").agg(F.expr("count(*) AS n_targets")), "via")
+def _candidates(edges: DataFrame, limit: int) -> DataFrame:
+    """The inputs of ``FEATURES`` for the new pairs that can be among a source's first ``limit``.
 
-
-def _popularity(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("dst").agg(F.expr("count(*) AS popularity"))
-
-
-def _evidence(edges: DataFrame) -> DataFrame:
-    """A row for each reversed edge, and for each two-edge path that avoids the hubs."""
-    onward = _onward(edges).where(f"n_targets <= {HUB_TARGETS}")
-    paths = lookup(edges.withColumnRenamed("dst", "via"), onward, "via").selectExpr(
-        "src", "dst", "false AS returned", f"{PATH_UNITS} DIV n_targets AS path_weight"
+    All two-edge paths are listed but for those through a source's *widest* target, the one with
+    the most targets itself. What only that one leads to scores in the order of popularity. A source
+    rules out just itself and its own targets, so whatever lies beyond that many plus ``limit`` is
+    beaten ``limit`` times, and is left out. Every pair that stays is then credited with its path
+    through the widest target, so all scores, and the first ``limit``, are exact.
+    """
+    popularity = edges.groupBy("dst").agg(F.expr("count(*) AS popularity"))
+    onward = lookup(edges, popularity, "dst").selectExpr(
+        "src AS via", "dst", "-popularity AS rarity"
+    )
+    ranked = materialize(number_rows(onward, ["rarity", "dst"], "rank", by=["via"]))
+    degrees = edges.groupBy("src").count()
+
+    halves = lookup(edges.toDF("src", "via"), degrees.toDF("via", "n_targets"), "via")
+    widest = halves.groupBy("src").agg(F.expr("max(struct(n_targets, via)) AS widest"))
+    widest = materialize(widest.join(degrees, "src"))
+    needs = lookup(halves, widest, "src").selectExpr(
+        "src",
+        "via",
+        f"IF(via = widest.via, NULL, {_path_weight('n_targets')}) AS path_weight",
+        f"IF(via = widest.via, least(n_targets, count + 1 + {limit}), n_targets) AS needed",
     )
     returns = edges.selectExpr("dst AS src", "src AS dst", "true AS returned")
-    return stacked(paths, returns)
+    pairs = (
+        stacked(_paths_in_tiles(needs, ranked), returns)
+        .where("src <> dst")
+        .groupBy("src", "dst")
+        .agg(
+            *exprs(
+                "count(returned) > 0 AS returned",
+                "count(path_weight) AS n_paths",
+                "coalesce(sum(path_weight), 0) AS path_weight",
+            )
+        )
+        .join(edges, ["src", "dst"], "left_anti")
+    )
 
+    asking = lookup(pairs, widest.select("src", "widest.*"), "src", "left")
+    credited = lookup(asking, ranked, ["dst", "via"], "left")
+    return lookup(credited, popularity, "dst", "left").selectExpr(
+        "src",
+        "dst",
+        "returned",
+        "n_paths + nvl2(rank, 1, 0) AS n_paths",
+        f"path_weight + nvl2(rank, {_path_weight('n_targets')}, 0) AS path_weight",
+        "coalesce(popularity, 0) AS popularity",
+    )
 
-def _through_hubs(edges: DataFrame, limit: int) -> DataFrame:
-    """The pairs joined through a hub that can be among a source's first ``limit``.
 
-    Without other evidence a hub's targets score in the order of their popularity. A source rules
-    out only itself and its own targets, so whatever lies beyond that many plus ``limit`` is beaten
-    ``limit`` times. The result is the same as if all paths through hubs had been listed.
-    """
-    targets = lookup(_onward(edges).where(f"n_targets > {HUB_TARGETS}"), _popularity(edges), "dst")
-    by_rarity = targets.selectExpr("*", "-popularity AS rarity")
-    ranked = materialize(number_rows(by_rarity, ["rarity", "dst"], "rank", by=["via"]))
-    hubs = ranked.where("rank = 1").selectExpr("via AS dst", "n_targets")
-    needs = lookup(lookup(edges, hubs, "dst"), edges.groupBy("src").count(), "src").selectExpr(
-        "src", "dst AS via", f"least(n_targets, count + 1 + {limit}) AS needed"
-    )
-    wanted = lookup(count_up(needs, "needed", "rank"), ranked, ["via", "rank"])
-    return wanted.selectExpr("src", "dst", "false AS returned")
+def _path_weight(n_targets: str) -> str:
+    return f"greatest({PATH_UNITS} DIV {n_targets}, 1)"
 
 
-def _candidates(evidence: DataFrame, edges: DataFrame) -> DataFrame:
-    """The inputs of ``FEATURES`` for each pair in ``evidence`` that is not an edge yet."""
-    pairs = evidence.where("src <> dst").groupBy("src", "dst").agg(
-        *exprs(
-            "bool_or(returned) AS returned",
-            "count(path_weight) AS n_paths",
-            "sum(path_weight) AS path_weight",
-        )
-    )
-    unlinked = pairs.join(edges, ["src", "dst"], "left_anti")
-    return lookup(unlinked, _popularity(edges), "dst", "left").fillna(0)
+def _paths_in_tiles(needs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Follow each ``(src, via)`` to the first ``needed`` targets, a tile of them at a time.
+
+    The tiles of a hub go to different tasks, and the many sources of one tile can be split.
+    """
+    asked = needs.selectExpr("*", f"ceil(needed / {TARGETS_PER_TILE}) AS n_tiles")
+    tiles = ranked.selectExpr("via", "dst", "rank", f"ceil(rank / {TARGETS_PER_TILE}) AS tile")
+    paths = lookup(count_up(asked, "n_tiles", "tile"), tiles, ["via", "tile"])
+    return paths.where("rank <= needed").select("src", "dst", "path_weight")

@@ -2,14 +2,21 @@
 
 import math
 import random
+import shutil
 import statistics
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyarrow.compute import field, if_else
 from pyspark.sql import functions as F
 
+from arcloom import ConvergenceError, Graph
+from arcloom.algorithms.distances import harmonic_centrality
 from arcloom.learning import links, spectral, topics, weights
+from arcloom.learning.embeddings import vertex_embeddings
 from arcloom.plans import prediction
 from arcloom.sources.tables import read_stored_graph
 from tests.support.compare import assert_same_rows, rows_of
@@ -66,24 +73,69 @@ def test_suggested_links_appear_in_later_traffic(result, medium_dir, model):
     assert sum(row[4] for row in rows) > 0.15 * len(new)
 
 
-def test_the_shortcut_through_hubs_loses_no_suggestion(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(links, "HUB_TARGETS", 5)
-    monkeypatch.setattr(links, "fit_coefficients", lambda _: [1.0, 1.0, 0.0, 1.0])
-    targets = {v: set(found) - {v} for v, found in SmallGraph.read(odd_dir).targets.items()}
-    expected = []
-    for src in targets:
-        scores = []
-        for dst in targets.keys() - targets[src] - {src}:
-            between = [via for via in targets[src] if dst in targets[via]]
-            if between or src in targets[dst]:
-                n_paths = sum(len(targets[via]) <= 5 for via in between)
-                popularity = sum(dst in found for found in targets.values())
-                scores.append((src in targets[dst]) + math.log1p(n_paths) + math.log1p(popularity))
-        expected += [(src, *ranked) for ranked in enumerate(sorted(scores)[::-1][:2], start=1)]
+def test_suggestions_equal_a_ranking_of_all_paths_at_any_degree(spark, monkeypatch):
+    monkeypatch.setattr(links, "fit_coefficients", lambda *_: [0.7, 1.3, 2.0, 0.4])
+    rng, degrees = random.Random(0), {0: 128, 1: 129, 2: 1000, 3: 129}
+    targets = {v: set(rng.sample(range(4, 1100), degrees.get(v, v % 4))) - {v} for v in range(1100)}
+    for src in range(4, 1100, 7):
+        targets[src] |= set(rng.sample(range(4), src % 5))
+    edges = [(src, dst) for src in targets for dst in targets[src]]
+    popularity, expected = Counter(dst for _, dst in edges), []
+    for src, own in targets.items():
+        paths = {dst: [] for dst in targets if src in targets[dst]}
+        for via, dst in ((via, dst) for via in own for dst in targets[via]):
+            paths.setdefault(dst, []).append(1 / len(targets[via]))
+        scores = {
+            dst: 0.7 * (src in targets[dst])
+            + 1.3 * math.log1p(len(shares))
+            + 2.0 * math.sqrt(math.fsum(shares))
+            + 0.4 * math.log1p(popularity[dst])
+            for dst, shares in paths.items()
+            if dst != src and dst not in own
+        }
+        best = sorted(scores, key=lambda dst: (-scores[dst], dst))[:10]
+        expected += [(src, dst, place, scores[dst]) for place, dst in enumerate(best, start=1)]
 
-    found = links.suggest_links(read_stored_graph(spark, odd_dir), limit=2)
+    assert_same_rows(links.suggest_links(graph_of(spark, targets, edges)), expected, 1e-6)
 
-    assert_same_rows(found.drop("dst"), expected)
+
+def embedding_entries(graph):
+    return vertex_embeddings(graph).selectExpr("id", "posexplode(embedding)")
+
+
+def twice(job):
+    """A job that runs ``job`` on the stored graph in two layouts, and marks the second result."""
+
+    def run(spark, data_dir):
+        graph = read_stored_graph(spark, data_dir)
+        shuffled = Graph(graph.vertices.repartition(3), graph.edges.repartition(5))
+        first, second = job(graph), job(shuffled)
+        return first.selectExpr("*", "false AS again").union(second.selectExpr("*", "true"))
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "result",
+    [
+        pytest.param((twice(job), "odd_dir"), id=job.__name__)
+        for job in (links.suggest_links, embedding_entries, harmonic_centrality)
+    ],
+    indirect=True,
+)
+def test_reruns_give_the_same(result):
+    assert result.num_rows > 0
+    first, second = (result.filter(field("again") == mark).drop("again") for mark in (False, True))
+    assert_same_rows(first, second, tolerance=1e-6)
+
+
+def test_holdout_topics_have_no_influence(spark, odd_dir, tmp_path):
+    shutil.copytree(odd_dir, tmp_path, dirs_exist_ok=True)
+    labels = pq.read_table(f"{odd_dir}/vertex_labels.parquet")
+    changed = labels.set_column(1, "topic", if_else(labels["holdout"], "leaked", labels["topic"]))
+    pq.write_table(changed[::-1], tmp_path / "vertex_labels.parquet")
+
+    assert_same_rows(*(prediction.classify_vertices(spark, str(d)) for d in (odd_dir, tmp_path)))
 
 
 @runs(prediction.predict_edge_weights, "medium_dir")
@@ -130,6 +182,35 @@ def test_leading_eigenvectors_match_a_direct_solver(spark):
 
     vectors = np.array([row[1:] for row in rows_of(found)])
     assert np.abs(vectors.T @ rotation[:, :2]) == pytest.approx(np.eye(2), abs=1e-4)
+    with pytest.raises(ConvergenceError):
+        spectral.leading_eigenvectors(table, n_vectors=2, tolerance=1e-12, max_passes=1)
+
+
+def eight_eigenvectors(spark, data_dir):
+    matrix = spectral.normalised_weights(read_stored_graph(spark, data_dir))
+    return spectral.leading_eigenvectors(matrix, 8)
+
+
+@runs(eight_eigenvectors, "medium_dir")
+def test_close_eigenvalues_still_give_the_leading_subspace(result, model):
+    rows = rows_of(result)
+    place, matrix = {row[0]: at for at, row in enumerate(rows)}, np.zeros((len(rows),) * 2)
+    for src, dst, weight in model.edges:
+        if src != dst and weight > 0:
+            matrix[place[src], place[dst]] = weight
+    matrix = np.log1p(matrix + matrix.T)
+    roots = np.sqrt(matrix.sum(axis=0) + matrix.sum() / len(rows))
+    exact = np.linalg.eigh(matrix / np.outer(roots, roots))[1][:, -8:]
+
+    assert np.linalg.svdvals(exact.T @ np.array([row[1:] for row in rows])).min() > 0.999
+
+
+@runs(prediction.spectral_clusters, "medium_dir")
+def test_spectral_clusters_hold_links_together(result, model):
+    clusters = {vertex: cluster for vertex, cluster, _ in rows_of(result)}
+
+    assert sorted(clusters) == model.ids and len(set(clusters.values()) - {None}) == 8
+    assert model.modularity(clusters) > 0.4
 
 
 def test_spectral_clusters_ignore_islands_and_one_huge_weight(spark):
