@@ -37,7 +37,8 @@ def shortest_steps(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def search_trees(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(landmark, id, hops, parent)``, with the smallest predecessor on a shortest path."""
     last_steps = shortest_steps(edges, starts).groupBy(*exprs("landmark", "dst AS id", "hops"))
-    return stacked(last_steps.agg(F.min("src").alias("parent")), starts.selectExpr("*", "0 AS hops"))
+    reached = last_steps.agg(F.min("src").alias("parent"))
+    return stacked(reached, starts.selectExpr("*", "0 AS hops"))
 
 
 def landmark_hops(graph: Graph, landmarks: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
 
     beyond = lookup(entries, shares, _PLACE).selectExpr("src AS id", "landmark", "share", "0L AS n")
     members = trees.nodes.selectExpr(*_PLACE, "0D AS share", "1L AS n")
-    own = stacked(members, beyond).groupBy(*_PLACE).agg(*exprs("sum(share) AS share", "sum(n) AS n"))
+    sums = exprs("sum(share) AS share", "sum(n) AS n")
+    own = stacked(members, beyond).groupBy(*_PLACE).agg(*sums)
     below = trees.over_subtrees(own, share="sum", n="sum").join(roots, _PLACE)
     loads = lookup(below, junctions.withColumnRenamed("id", "root"), ["root", "landmark"])
     load = F.expr("sum(n - 1 + n_paths * share) AS betweenness")

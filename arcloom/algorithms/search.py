@@ -1,4 +1,4 @@
-"""Searches whose steps cost what their frontier costs, and that cross chains in doubling strides."""
+"""Searches whose hops cost what their frontier does, and that cross chains in doubling strides."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ def with_strides(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     neighbours = both_ways(simple_links(edges)).groupBy("src")
     passages = neighbours.agg(*exprs("count(*) AS n", "min(dst) AS one", "max(dst) AS other"))
-    # A path is known by its last edge. It starts at ``head``, and can only have come from ``before``.
+    # A path is known by its last edge. It starts at ``head``, which only ``before`` can lead to.
     paths = lookup(edges, passages.where("n = 2"), "src").selectExpr(
         "src", "dst", "step", "src AS head", "IF(dst = one, other, one) AS before", "src AS least"
     )

@@ -86,8 +86,8 @@ def convert_tree(
         networks = parsed.only(listed.where("opened"))
 
         paths = listed.select("file_id", "path")
-        graphs = Graph(*(lookup(rows, paths, "file_id").drop("file_id") for rows in networks.graphs()))
-        stored = publish(clustered(graphs, "path"), output_folder)
+        named = (lookup(rows, paths, "file_id").drop("file_id") for rows in networks.graphs())
+        stored = publish(clustered(Graph(*named), "path"), output_folder)
 
         converted = paths.join(networks.valid(), "file_id")
         totals = with_edge_totals(converted, stored.edges, "path").drop("path", "n_vertices")

@@ -2,8 +2,8 @@
 
 The checks take the result of ``parse_lines`` and return violations with the columns
 ``(file_id, pos, line_no, record_no, text, code, severity, vertex_id, bad_id, message)``. The four
-columns about the line are null for a fault of the whole file. ``vertex_id`` is an id that is declared
-twice, and ``bad_id`` is that or the line's first id that is out of range.
+columns about the line are null for a fault of the whole file. ``vertex_id`` is an id that is
+declared twice, and ``bad_id`` is that or the line's first id that is out of range.
 """
 
 from __future__ import annotations

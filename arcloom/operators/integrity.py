@@ -46,7 +46,8 @@ def check_graphs(manifests: DataFrame, store: Store) -> DataFrame:
             f"nvl2(fields, IF({is_right}, 'OK', 'WRONG_SCHEMA'), 'UNREADABLE') AS {side}_status",
             *(f"IF({is_right}, coalesce({n}, 0), NULL) AS {n}" for n in counts.columns[1:]),
         )
-        graphs = lookup(graphs, tables, f"{side}_path", "left").fillna({f"{side}_status": "MISSING"})
+        followed = lookup(graphs, tables, f"{side}_path", "left")
+        graphs = followed.fillna({f"{side}_status": "MISSING"})
     return graphs.selectExpr(
         "*", "(n_gaps = 0 AND n_bad_vertices = 0 AND n_bad_edges = 0) <=> true AS intact"
     )
@@ -96,7 +97,9 @@ def _vertex_counts(vertices: DataFrame) -> DataFrame:
 
 
 def _edge_counts(edges: DataFrame) -> DataFrame:
-    per_pair = edges.groupBy("table_id", "src", "dst").agg(*exprs("count(*) AS n", "max(exitw) AS w"))
+    per_pair = edges.groupBy("table_id", "src", "dst").agg(
+        *exprs("count(*) AS n", "max(exitw) AS w")
+    )
     is_good = "n = 1 AND src IS NOT NULL AND dst IS NOT NULL AND w >= 0 AND w < double('inf')"
     return per_pair.groupBy("table_id").agg(
         *exprs("sum(n) AS n_edges", f"sum(IF({is_good}, 0, n)) AS n_bad_edges")

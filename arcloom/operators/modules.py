@@ -87,9 +87,10 @@ def module_quality(graph: Graph) -> DataFrame:
 def compare_groupings(vertices: DataFrame, labels: DataFrame) -> DataFrame:
     """``(module, n_labelled, topic, purity, nmi, ari)`` over the vertices that have a ``topic``.
 
-    ``topic`` is a module's commonest, on a tie the least, and ``purity`` its share. The last two are
-    the same in all rows: the normalised mutual information and the adjusted Rand index of modules
-    and topics. Both come from the counts per module and topic, so no pair of vertices is formed.
+    ``topic`` is a module's commonest, on a tie the least, and ``purity`` its share. The last two
+    are the same in all rows: the normalised mutual information and the adjusted Rand index of
+    modules and topics. Both come from the counts per module and topic, so no pair of vertices is
+    formed.
     """
     labelled = vertices.join(labels.where("topic IS NOT NULL"), "id")
     tally = {

@@ -41,8 +41,9 @@ def read_tree(spark: SparkSession, folder: str, piece_bytes: int | None = PIECE_
     """``(file_id, path, start, content)`` for all files under ``folder`` but Hadoop's markers.
 
     ``path`` is relative to the folder, and ``file_id`` counts from 1 in its order. A file comes in
-    pieces of whole lines and about ``piece_bytes``, or whole if that is None. Every file has a piece
-    with ``start`` 0. ``content`` is null where a file cannot be read, or a folder not be listed.
+    pieces of whole lines and about ``piece_bytes``, or whole if that is None. Every file has a
+    piece with ``start`` 0. ``content`` is null where a file cannot be read, or a folder not be
+    listed.
     """
     if not files.is_folder(spark, folder):
         raise CannotOpenError(folder)

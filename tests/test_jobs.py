@@ -16,7 +16,14 @@ from arcloom.plans.sql import statement
 from arcloom.sources import files, folders, stored
 from arcloom.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.spark import NO_BROADCAST, frame, lines_of, settings, shuffled_rows, working_tables
+from tests.support.spark import (
+    NO_BROADCAST,
+    frame,
+    lines_of,
+    settings,
+    shuffled_rows,
+    working_tables,
+)
 
 
 def day(number, year=2024):

@@ -129,7 +129,8 @@ def test_verifying_a_real_graph_reports_damage_without_failing(spark, tmp_path):
 
     assert verified(*whole[1:]) == ("OK", "OK", 2, 0, 0, 2, 0, 1, True)
     assert verified(*gappy[1:]) == ("OK", "OK", 9 * 10**9, 9 * 10**9 - 2, 2, 1, 1, 0, False)
-    assert verified(whole.edges, whole.edges) == ("WRONG_SCHEMA", "OK", *[None] * 3, 2, 0, None, False)
+    mixed_up = verified(whole.edges, whole.edges)
+    assert mixed_up == ("WRONG_SCHEMA", "OK", *[None] * 3, 2, 0, None, False)
     broken = verified(tmp_path / "absent", tmp_path / "junk.parquet")
     assert broken == ("MISSING", "UNREADABLE", *[None] * 6, False)
 
