@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -80,6 +81,17 @@ def test_state_on_disk_keeps_the_first_id_and_locator(spark, tmp_path):
     assert "RocksDB" in (store / "checkpoint" / "offsets" / "1").read_text()
 
 
+def test_the_stores_reserve_no_disk_that_they_do_not_fill(spark, tmp_path):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
+    before = set(local.rglob("MANIFEST-*"))
+    deliver(tmp_path / "inbox", "a.parquet", [(1, "a")])
+
+    find_exact_copies(spark, str(tmp_path / "inbox"), str(tmp_path / "store"))
+
+    sizes = [file.stat().st_blocks * 512 for file in set(local.rglob("MANIFEST-*")) - before]
+    assert sizes and max(sizes) < 1 << 20
+
+
 def test_a_batch_that_stops_before_its_commit_is_taken_once(spark, tmp_path, monkeypatch):
     rows, commit = [(1, "a"), (2, "A"), (3, "b")], TableSet.commit
     deliver(tmp_path / "inbox", "a.parquet", rows)
