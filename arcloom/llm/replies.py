@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcloom.llm.runtime import store
-from arcloom.operators.joins import lookup
+from arcloom.operators.batches import join_few
+from arcloom.operators.joins import lookup, stacked
 from arcloom.operators.ordering import number_rows, top_rows
 
 
@@ -49,17 +50,16 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
         .agg(F.expr(f"max({content}) AS content"))
         .select("conv_id", "message_id", "content.*")
     ).rows
-    strides = _climb(unique)
+    rooted, strides = _climb(unique)
 
     parents = unique.selectExpr("conv_id", "parent_id AS message_id").distinct()
-    rooted = strides[-1].where("above IS NULL")
     leaves = lookup(rooted, parents, ["message_id", "conv_id"], "left_anti")
     scored = leaves.selectExpr("conv_id", "message_id", "n - 1 AS depth", "total / n AS path_score")
     paths = _ranked(scored, paths_per_tree)
 
     # Every distance from the leaf is a sum of different strides, so each ancestor is reached once.
-    for level in reversed(range(len(strides) - 1)):
-        paths = lookup(paths, strides[level], ["message_id", "conv_id"]).selectExpr(
+    for level in reversed(range(len(strides))):
+        paths = lookup(paths, strides[level], ["message_id", "conv_id"], "left").selectExpr(
             "conv_id",
             "branch",
             "path_score",
@@ -72,32 +72,31 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     )
 
 
-def _climb(messages: DataFrame) -> list[DataFrame]:
-    """For strides of 1, 2, 4 and so on, each message's ancestor that far ``above``, if any.
+def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The messages that lead to a root, and for strides of 1, 2, 4 and so on, those still climbing.
 
-    ``n`` and ``total`` are the count and the summed score from the message to just below it.
+    These have their ancestor that far ``above``. ``n`` and ``total`` are the count and the summed
+    score from a message to just below that ancestor, or to its root once it has arrived. A message
+    that has arrived takes no further step, so one deep thread does not hold up the others.
     """
     known = messages.selectExpr("conv_id", "message_id AS parent_id", "message_id AS above")
     rows = lookup(messages, known, ["parent_id", "conv_id"], "left").selectExpr(
         "conv_id", "message_id", "above", "1L AS n", "score AS total"
     )
-    strides, climbing = [], None
+    arrived, strides, n_climbing, on = [], [], None, ["above", "conv_id"]
     while True:
-        stride = store(rows, climbing="count(above)")
-        strides.append(stride.rows)
-        # If a longer stride brings no message to its root, the others go round in cycles.
-        if stride["climbing"] in (0, climbing):
-            return strides
-        climbing = stride["climbing"]
-        onward = stride.rows.toDF("conv_id", "next", "next_above", "next_n", "next_total")
-        # A message at its root looks itself up, which spreads these rows as a null key would not.
-        asking = stride.rows.selectExpr("*", "coalesce(above, message_id) AS next")
-        rows = lookup(asking, onward, ["next", "conv_id"]).selectExpr(
-            "conv_id",
-            "message_id",
-            "next_above AS above",
-            "n + nvl2(above, next_n, 0) AS n",
-            "total + nvl2(above, next_total, 0) AS total",
+        step = store(rows, n_climbing="count(above)")
+        arrived.append(step.rows.where("above IS NULL"))
+        # If a longer stride brings no message to its root, the others are caught in cycles.
+        if step["n_climbing"] in (0, n_climbing):
+            return stacked(*arrived), strides
+        climbing, n_climbing = step.rows.where("above IS NOT NULL"), step["n_climbing"]
+        strides.append(climbing)
+
+        onward = stacked(climbing, *arrived).toDF("conv_id", "above", "next", "its_n", "its_total")
+        asked = join_few(onward, climbing.select(*on).distinct(), n_climbing, on, "left_semi")
+        rows = lookup(climbing, asked, on).selectExpr(
+            "conv_id", "message_id", "next AS above", "n + its_n AS n", "total + its_total AS total"
         )
 
 
