@@ -1,4 +1,4 @@
-"""One web page as a tree of hashed elements, and the part of that tree that is its article."""
+"""One web page as a tree of hashed elements, with what their markup says about them."""
 
 from __future__ import annotations
 
@@ -68,10 +68,8 @@ class Element:
     template changes link targets and "current" classes from page to page.
     """
 
-    __slots__ = ("tag", "children", "is_furniture", "is_content", "digest", "size", "in_links")
-
     def __init__(self, tag: str, attributes: str = "") -> None:
-        self.tag = tag
+        self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
         self.is_furniture = tag in FURNITURE
         self.is_content = tag in ("article", "main")
@@ -200,72 +198,3 @@ def parse(page: str) -> Element:
     while builder.path:
         builder.pop()
     return root
-
-
-def delete_furniture(root: Element) -> None:
-    """Delete what the markup itself calls a menu, a header, an advert, a comment and the like.
-
-    An element that wraps the whole article is spared whatever it is called, and so is the headline
-    in an article's own header.
-    """
-    wrappers = _wrappers_of_the_article(root)
-    for article in marked_articles(root, wrappers):
-        for header in (element for element in article.elements() if element.tag == "header"):
-            header.children = [part for part in header.elements() if part.tag in HEADINGS]
-            header.is_furniture = False
-    root.delete(lambda element: element.is_furniture and element not in wrappers)
-
-
-def _wrappers_of_the_article(root: Element) -> set[Element]:
-    """The elements that hold the page's ``main``, or most of its text and a headed article."""
-    wrappers: set[Element] = set()
-    headed: set[Element] = set()
-    for element in reversed(list(root.elements())):
-        below = [child for child in element.children if not isinstance(child, str)]
-        if element.tag == "h1" or not headed.isdisjoint(below):
-            headed.add(element)
-        is_the_article = element.is_content and element in headed and element.size * 2 > root.size
-        if element.tag == "main" or is_the_article or not wrappers.isdisjoint(below):
-            wrappers.add(element)
-    return wrappers
-
-
-def marked_articles(root: Element, spared: frozenset | set = frozenset()) -> list[Element]:
-    """The outermost ``article`` elements, or else the elements that are named like content.
-
-    Those much shorter than the longest are teasers. None counts if together they are a mere scrap.
-    """
-    for is_marked in (lambda e: e.tag == "article", lambda e: e.is_content):
-        found, outside, pending = [], 0, [root]
-        while pending:
-            node = pending.pop()
-            if isinstance(node, str):
-                outside += len(node.strip())
-            elif (node.is_furniture and node not in spared) or node.tag == "a":
-                continue
-            elif is_marked(node):
-                found.append(node)
-            else:
-                pending += node.children[::-1]
-        longest = max((article.size for article in found), default=0)
-        if found and longest * 20 >= outside:
-            return [article for article in found if article.size * 4 >= longest]
-    return []
-
-
-def article_text(root: Element) -> str:
-    """The text of the page's article, or of all that is left if none is marked."""
-    delete_furniture(root)
-    articles = marked_articles(root) or [root]
-    for article in articles:
-        article.delete(_is_link_list)
-    return " ".join(filter(None, (article.text() for article in articles)))
-
-
-def _is_link_list(element: Element) -> bool:
-    """Whether this is a container of little but several links, and no wrapper of other blocks."""
-    if element.in_links * 5 <= element.size * 4 or element.tag in INLINE | HEADINGS | {"p"}:
-        return False
-    parts = list(element.elements())
-    has_prose = any(part.tag == "p" and part.in_links * 2 < part.size for part in parts)
-    return not has_prose and sum(part.tag == "a" for part in parts) > 1

@@ -3,7 +3,7 @@
 Every block-level subtree of every page is hashed, and Spark counts on how many different pages of a
 host each hash occurs. Subtrees that recur across many of them are the host's template and are
 deleted. What changes from page to page, such as adverts and reader comments, cannot be found that
-way, so ``markup`` then removes what the page itself marks as such.
+way, so ``articles`` then goes by the page's own markup and layout.
 
 Only hashes are shuffled for the counts, by host and hash together, so a huge host is no hot key.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcloom.llm import arrays, markup
+from arcloom.llm.articles import article_text, marked_articles
 from arcloom.llm.markup import Element
 from arcloom.llm.runtime import store
 from arcloom.operators.joins import lookup
@@ -109,7 +110,7 @@ def _subtree_keys(root: Element, articles: list[Element], host: int) -> dict[Ele
 def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[Element, list[Element], int | None]]:
     for page, host in zip(batch["html"].to_pylist(), batch["host"].to_pylist()):
         root = markup.parse(page)
-        yield root, markup.marked_articles(root), host
+        yield root, marked_articles(root), host
 
 
 def _list_subtrees(batches: Batches) -> Batches:
@@ -139,7 +140,7 @@ def _extract(batches: Batches, shared: Broadcast | None = None) -> Batches:
             recurs = template.searchsorted(own, "right") > template.searchsorted(own)
             doomed = {element for element, found in zip(keys, recurs.tolist()) if found}
             counts.append(root.delete(doomed.__contains__) if doomed else 0)
-            texts.append(markup.article_text(root))
+            texts.append(article_text(root))
         yield pa.record_batch(
             {
                 "page_id": batch["page_id"],

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from arcloom.llm import markup, templates
+from arcloom.llm.articles import article_text
 from arcloom.llm.templates import extract_main_text
 from tests.llm.support import assert_same_records, prose, with_clashing_columns
 from tests.support.spark import frame
@@ -21,8 +22,8 @@ def extract(spark, rows):
 def unmarked_page(number, body):
     """Nothing but recurrence tells this page's template from its article."""
     return (
-        f'<div class="q{number}"><div>{MOTTO}</div><p>Open  from <b>nine</b></div>'
-        f"<div><p>{body}</p></div><table><tr><td>Made by hand<td>Since long ago</table>"
+        f'<p class="q{number}">Open  from <b>nine</b><div>{MOTTO}</div>'
+        f"<p>{body}</p><table><tr><td>Made by hand<td>Since long ago</table><p>Goodbye"
     )
 
 
@@ -43,18 +44,27 @@ def unmarked_page(number, body):
         ('<div class="has-sidebar"><div id="content">kept</div><div>stray</div></div>', "kept"),
         ("<div><a>Home</a> <a>About</a></div><p>See <a>this</a> and <a>it</a>", "See this and it"),
         ("<article>the whole long story</article><article>ad</article>", "the whole long story"),
+        ("<article><h1>T</h1>short</article><article>a much longer reply</article>", "T short"),
+        ("<div>buy it</div><h1>T</h1><p>one<div>box</div><p>two</p><div>by us", "T one box two"),
+        ("<table><td>buy it<td><h1>T</h1><p>the story<td>side notes</table>", "T the story"),
+        (
+            '<div>buy it</div><div><h1>T</h1></div><div class="x"><p>first half</div>'
+            '<div class="x"><p>second</div><div><div><p>a rather longer comment</div></div>',
+            "T first half second",
+        ),
+        ("<div>buy it</div><div>a story<br>in two lines</div><div>by us", "a story in two lines"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:24],
 )
 def test_one_page(page, text):
-    assert markup.article_text(markup.parse(page)) == text
+    assert article_text(markup.parse(page)) == text
 
 
 @given(st.lists(st.sampled_from("< > </ /> <p> </h2> <h1> <li> <a <td> <!-- =\" x &".split())))
 def test_any_markup_gives_tidy_text(parts):
-    text = markup.article_text(markup.parse(" ".join(parts)))
+    text = article_text(markup.parse(" ".join(parts)))
     assert text == " ".join(text.split())
 
 
