@@ -86,7 +86,7 @@ def with_strides(edges: DataFrame) -> DataFrame:
     strides = []
     while True:
         leading = paths.toDF("before", "head", "its_step", "its_head", "its_before", "its_least")
-        # Halves with a vertex in common have gone all the way round a ring.
+        # Halves with a vertex in common have closed a ring.
         joined = paths.join(leading, ["before", "head"]).where("least <> its_least")
         doubled = save(
             joined.selectExpr(

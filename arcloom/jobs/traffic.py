@@ -80,9 +80,13 @@ class ComponentStore:
 
     def merge(self, events: DataFrame) -> None:
         """Join the components that usable events between known vertices connect."""
-        labels = self.labels()
+        links = usable_events(events)
+        ends = self.tables.read_matching("labels", links.selectExpr("stack(2, src, dst) AS id"))
         with temporary_tables(self.tables.spark):
-            moved = lookup(labels, join_components(labels, usable_events(events)), "component")
+            merges = materialize(join_components(ends, links))
+            # A label that was given up never returns, so the rows that carry these are current.
+            members = self.tables.read_matching("labels", merges.select("component"))
+            moved = lookup(members, merges, "component")
             self.tables.append(labels=moved.withColumn("component", F.col("merged")))
 
     def labels(self) -> DataFrame:

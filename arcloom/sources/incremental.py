@@ -65,8 +65,9 @@ class TableSet:
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of the table with the given ``keys``. The others are not merged or shuffled."""
-        rows = self._scan(name, self._latest()["parts"].get(name, []))
-        return self._merged(name, matching_sorted(rows, keys))
+        parts = self._latest()["parts"].get(name, [])
+        rows = self._scan(name, parts)
+        return self._merged(name, matching_sorted(rows, keys) if parts else rows)
 
     def commit(self, batch: int, **additions: DataFrame) -> None:
         """Add rows to the named tables. A batch that was committed before is passed over."""
