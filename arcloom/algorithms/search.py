@@ -59,7 +59,7 @@ def _compacted(tables: list[Saved]) -> list[Saved]:
     """Merge the tables of about the newest one's size, once there are enough of them."""
 
     def tier(table: Saved) -> int:
-        return max(table["n"].bit_length() // 3, 4)
+        return max(table["n"].bit_length() // 3, 2)
 
     alike = [table for table in tables if tier(table) == tier(tables[-1])]
     if len(alike) < _TABLES_PER_TIER:
