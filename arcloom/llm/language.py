@@ -27,8 +27,8 @@ from arcloom.llm import arrays, ftrl
 from arcloom.llm.crf import Chains
 from arcloom.llm.hashing import RollingHash, mix
 from arcloom.llm.runtime import id_and_text, lookup_stored, store
+from arcloom.llm.sampling import sample_ids
 from arcloom.llm.words import LETTERS, Words
-from arcloom.operators.ordering import top_rows
 from arcloom.sources.tasks import Batches, map_batches
 
 UNDETERMINED = "und"
@@ -142,8 +142,7 @@ def fit_languages(
     their ids. Rows with a null in any of the three columns are passed over.
     """
     known = docs.selectExpr("bigint(doc_id) AS doc_id", "string(lang) AS label", "text")
-    ids = known.select("doc_id", "label").dropna()
-    sample = store(top_rows(ids, ["label"], "xxhash64(doc_id)", examples_per_language))
+    sample = sample_ids(known.select("doc_id", "label").dropna(), examples_per_language, ["label"])
     chosen = lookup_stored(known.dropna(), sample, ["doc_id", "label"], "left_semi")
     examples = store(chosen.withColumn("text", F.expr(_VALID_TEXT))).rows
 

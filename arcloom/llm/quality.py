@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from arcloom.llm import arrays, ftrl
 from arcloom.llm.hashing import BASE, mix
-from arcloom.llm.runtime import id_and_text, lookup_stored, store
+from arcloom.llm.runtime import id_and_text, lookup_stored
+from arcloom.llm.sampling import sample_ids
 from arcloom.llm.words import ALL_BUT_SPACE, Words
 from arcloom.sources.tasks import ship_library
 
@@ -120,9 +121,8 @@ def fit_quality(
         .agg(F.min("label").alias("label"))
         .join(texts, "doc_id", "left_semi")
     )
-    sample = store(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     model = ftrl.Ftrl((1 << ngrams.bits) + 1, RATES)
-    examples = lookup_stored(texts, sample, "doc_id")
+    examples = lookup_stored(texts, sample_ids(known, max_examples), "doc_id")
     return QualityModel(ngrams, ftrl.train(model, examples, partial(_learn, ngrams), epochs))
 
 
