@@ -8,6 +8,7 @@ as in McDonald, Hall and Mann, "Distributed training strategies for the structur
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -19,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcloom.functions.columns import exprs
-from arcloom.llm.runtime import map_groups, store
+from arcloom.llm.runtime import freeing_shuffles, store
+from arcloom.sources.scratch import Saved
+from arcloom.sources.tasks import Batches, map_batches
 
 SHARD_BYTES = 4 << 20
 
@@ -74,30 +76,37 @@ def train(model: Ftrl, examples: DataFrame, learn: Learn, epochs: int) -> np.nda
 
     Shards and their order follow from the rows alone, so a rerun or a retried task learns the same.
     """
-    spark = examples.sparkSession
-    table = store(examples, n_bytes="coalesce(sum(octet_length(text) + 8), 0)")
-    n_shards = max(1, min(table["n"], math.ceil(table["n_bytes"] / SHARD_BYTES)))
-    sharded = table.rows.withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, text), {n_shards})"))
-    shards = sharded.repartition(n_shards, "shard")
-    for epoch in range(epochs if table["n"] else 0):
+    spark, shards = examples.sparkSession, _sharded(examples)
+    for epoch in range(epochs if shards["n"] else 0):
         start = spark.sparkContext.broadcast(model)
-        learn_shard = partial(_learn_shard, start, learn, epoch)
-        changes = map_groups(shards, "shard", learn_shard, "at long, z double, n double")
-        means = exprs(f"sum(z) / {n_shards} AS z", f"sum(n) / {n_shards} AS n")
-        at, z, n = (column.to_numpy() for column in changes.groupBy("at").agg(*means).toArrow())
+        changes = map_batches(
+            shards.rows, partial(_learn_shards, start, learn, epoch), "at long, z float, n float"
+        )
+        with freeing_shuffles(spark):
+            at, z, n = (sums.to_numpy() for sums in changes.groupBy("at").sum("z", "n").toArrow())
         start.destroy()
-        model.z[at] += z
-        model.n[at] += n
-    table.discard()
+        model.z[at] += z / shards["n"]
+        model.n[at] += n / shards["n"]
+    shards.discard()
     return model.weights()
 
 
-def _learn_shard(start: Broadcast, learn: Learn, epoch: int, examples: pa.Table) -> pa.Table:
+def _sharded(examples: DataFrame) -> Saved:
+    """One row for about every ``SHARD_BYTES`` of the examples, so that no epoch shuffles text."""
+    table = store(examples, n_bytes="coalesce(sum(octet_length(text) + 8), 0)")
+    n_shards = max(1, math.ceil(table["n_bytes"] / SHARD_BYTES))
+    dealt = table.rows.withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, text), {n_shards})"))
+    in_order = F.expr("sort_array(collect_list(struct(doc_id, text, label))) AS examples")
+    shards = store(dealt.repartition(n_shards, "shard").groupBy("shard").agg(in_order))
+    table.discard()
+    return shards
+
+
+def _learn_shards(start: Broadcast, learn: Learn, epoch: int, batches: Batches) -> Batches:
     before: Ftrl = start.value
-    model = Ftrl(len(before.z), before.rates)
-    model.z[:], model.n[:] = before.z, before.n
-    ordered = examples.sort_by([(name, "ascending") for name in ("doc_id", "text", "label")])
-    learn(model, ordered, np.random.default_rng(epoch))
-    at = np.flatnonzero((model.z != before.z) | (model.n != before.n))
-    z, n = (model.z - before.z)[at], (model.n - before.n)[at]
-    return pa.table({"at": at, "z": z.astype(float), "n": n.astype(float)})
+    for examples in (shard.values for batch in batches for shard in batch["examples"]):
+        model = copy.deepcopy(before)
+        learn(model, pa.Table.from_struct_array(examples), np.random.default_rng(epoch))
+        z, n = model.z - before.z, model.n - before.n
+        at = np.flatnonzero((z != 0) | (n != 0))
+        yield pa.record_batch({"at": at, "z": z[at], "n": n[at]})
