@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from arcloom.llm import arrays
 from arcloom.llm.hashing import Runs, mix, winnow
-from arcloom.llm.runtime import id_and_text, store
+from arcloom.llm.runtime import group_limit, id_and_text, store
 from arcloom.llm.spans import merged_spans, with_value
 from arcloom.operators.joins import lookup, stacked
 from arcloom.sources.tasks import Batches, map_batches
@@ -104,8 +104,9 @@ def _repeated_stretches(pieces: DataFrame, depth: int, runs_per_shard: int) -> D
 
 def _deal_out(pieces: DataFrame, runs: DataFrame, runs_per_shard: int) -> DataFrame:
     """The runs that share their bucket with another, with their bytes, sorted by shard."""
-    shared = runs.groupBy("bucket").count().where("count > 1")
-    sized = shared.selectExpr("bucket", f"ceil(count / {runs_per_shard}) AS n_shards")
+    shared = store(runs.groupBy("bucket").count().where("count > 1"), n_runs="sum(count)")
+    limit = group_limit(runs.sparkSession, shared["n_runs"] or 0, runs_per_shard)
+    sized = shared.rows.selectExpr("bucket", f"ceil(count / {limit}) AS n_shards")
     wanted = store(
         lookup(runs, sized, "bucket")
         .groupBy(*_PIECE)

@@ -16,6 +16,8 @@ from arcloom.sources.tasks import ship_library
 
 # The most rows of a few numbers or digests each that are ever broadcast.
 BROADCAST_ROWS = 500_000
+# A smaller group is done sooner than it is split.
+MIN_GROUP_LIMIT = 256
 
 TEXT = "coalesce(string(text), '') AS text"
 
@@ -78,3 +80,9 @@ def lookup_stored(
     """
     small = table["n"] <= BROADCAST_ROWS
     return lookup(rows, F.broadcast(table.rows) if small else table.rows, on, how)
+
+
+def group_limit(spark: SparkSession, n_rows: int, most: int) -> int:
+    """The size at which to split a group: ``most``, or less if that exceeds a task's fair share."""
+    fair_share = n_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(fair_share, MIN_GROUP_LIMIT))
