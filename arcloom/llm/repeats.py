@@ -34,6 +34,7 @@ from arcloom.sources.tasks import Batches, map_batches
 
 MIN_LENGTH = 400
 RUNS_PER_SHARD = 2048
+WINDOWS_PER_PIECE = 1 << 18
 DIGIT_BYTES = 8
 
 # The checksum tells apart different texts whose ids are equal or missing.
@@ -63,8 +64,8 @@ def remove_repeats(
     texts = id_and_text(docs).selectExpr(
         "doc_id", "coalesce(doc_id, 0) AS id", "hash(text) AS checksum", "binary(text) AS data"
     )
-    whole = texts.selectExpr(*_TEXT, "0L AS start", "data").where(f"length(data) >= {min_length}")
-    removed = merged_spans(_repeated_stretches(whole, min_length, runs_per_shard), _TEXT)
+    pieces = _overlapping_pieces(texts, min_length)
+    removed = merged_spans(_repeated_stretches(pieces, min_length, runs_per_shard), _TEXT)
 
     gaps = """zip_with(
         concat(array(0L), spans.end), concat(spans.start, array(n_bytes)),
@@ -83,6 +84,15 @@ def remove_repeats(
     )
 
 
+def _overlapping_pieces(texts: DataFrame, depth: int) -> DataFrame:
+    """Cut long texts into pieces of bounded size, such that each window lies in exactly one."""
+    starts = f"sequence(0, length(bytes) - {depth}, {WINDOWS_PER_PIECE})"
+    piece = f"struct(bigint(at), substring(bytes, at + 1, {WINDOWS_PER_PIECE + depth - 1}))"
+    pieces = with_value("bytes", "data", f"transform({starts}, at -> {piece})")
+    long_enough = texts.where(f"length(data) >= {depth}")
+    return long_enough.selectExpr(*_TEXT, f"inline({pieces}) AS (start, data)")
+
+
 def _repeated_stretches(pieces: DataFrame, depth: int, runs_per_shard: int) -> DataFrame:
     """``(id, checksum, start, end)`` of stretches that together cover all repeated windows."""
     found, slack = [], depth * 3 // 4
