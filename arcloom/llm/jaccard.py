@@ -28,7 +28,7 @@ from arcloom.algorithms.components import component_labels
 from arcloom.functions.columns import exprs
 from arcloom.llm import arrays
 from arcloom.llm.minhash import Banding, band_hashes, shingle_bounds
-from arcloom.llm.runtime import id_and_text, store
+from arcloom.llm.runtime import group_limit, id_and_text, store
 from arcloom.llm.words import ALL_BUT_SPACE, Words
 from arcloom.operators.joins import lookup
 from arcloom.sources.tasks import Batches, map_batches
@@ -126,7 +126,7 @@ class _BandedJoin:
 
     def tiles(self) -> DataFrame:
         """Each text that has candidates, once for each tile that holds some, sorted by tile."""
-        members = self._bucket_members()
+        members = self._bucket_members(self._similarity)
         blocks_of_bucket = members.selectExpr("bucket", "block AS other").distinct()
         routes = store(
             lookup(members, blocks_of_bucket, "bucket")
@@ -144,25 +144,26 @@ class _BandedJoin:
             .sortWithinPartitions(*_TILE)
         )
 
-    def _bucket_members(self) -> DataFrame:
+    def _bucket_members(self, limits: Similarity) -> DataFrame:
         """``(doc_id, checksum, bucket, block)`` for the buckets that hold several texts."""
         banded = self.distinct.selectExpr(*_ROW, "n_words", "explode(bands) AS bucket")
         buckets = banded.groupBy("bucket").agg(
             *exprs("count(*) AS n", "min(xxhash64(doc_id)) AS led")
         )
-        members = store(lookup(banded, buckets.where("n > 1"), "bucket")).rows
+        shared = lookup(banded, buckets.where("n > 1"), "bucket")
+        members = store(shared, n_texts="approx_count_distinct(doc_id)")
 
         # A text follows the first of its bucket mates in a random order, as most of them do too.
-        texts, words = self._similarity.texts_per_block, self._similarity.words_per_block
-        load = f"greatest(1 / {texts}, max(n_words) / {words})"
-        followers = members.groupBy(*_ROW).agg(
+        texts = group_limit(shared.sparkSession, members["n_texts"], limits.texts_per_block)
+        load = f"greatest(1 / {texts}, max(n_words) / {limits.words_per_block})"
+        followers = members.rows.groupBy(*_ROW).agg(
             *exprs("min(led) AS leader", f"bigint({load} * 1e6) AS millionths")
         )
         crowds = followers.groupBy("leader").agg(F.expr("sum(millionths) DIV 1000000 + 1 AS parts"))
         blocks = lookup(followers, crowds, "leader").selectExpr(
             *_ROW, "xxhash64(leader, pmod(xxhash64(doc_id, checksum), parts)) AS block"
         )
-        return store(members.select(*_ROW, "bucket").join(blocks, _ROW)).rows
+        return store(members.rows.select(*_ROW, "bucket").join(blocks, _ROW)).rows
 
 
 def _sign(batches: Batches, n: int, banding: Banding) -> Batches:
