@@ -31,6 +31,7 @@ from arcloom.llm.minhash import Banding, band_hashes, shingle_bounds
 from arcloom.llm.runtime import group_limit, id_and_text, store
 from arcloom.llm.words import ALL_BUT_SPACE, Words
 from arcloom.operators.joins import lookup
+from arcloom.sources.scratch import Saved
 from arcloom.sources.tasks import Batches, map_batches
 
 # The checksum tells apart different texts under one id.
@@ -64,43 +65,59 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     class, and a row without an id takes no part: it has no class and no links.
     """
     join = _BandedJoin(docs, similarity)
-    tally = partial(_tally_links, similarity=similarity)
-    tallies = store(
-        map_batches(join.tiles(), tally, "doc_id long, checksum int, n_links long, root long")
-    ).rows
-
-    edges = tallies.selectExpr("doc_id AS src", "root AS dst").union(join.ties_of_shared_ids())
-    edges = store(edges.where("src <> dst").distinct()).rows
-    ends = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
-    classes = component_labels(ends, edges).selectExpr("id AS doc_id", "component")
-    per_text = (
-        join.distinct.join(tallies.groupBy(*_ROW).agg(F.sum("n_links").alias("n")), _ROW, "left")
-        .join(classes, "doc_id", "left")
-        .selectExpr(
-            "digest",
-            "coalesce(component, doc_id) AS class_id",
-            "coalesce(n, 0) + n_rows - 1 AS n_links",
-            "n_rows - 1 AS n_copies",
-        )
-    )
-    return lookup(join.signed.select("doc_id", "digest"), per_text, "digest", "left").selectExpr(
-        "doc_id", "class_id", "coalesce(n_links, 0) AS n_links", "coalesce(n_copies, 0) AS n_copies"
+    tallies = join.tally(join.blocks(join.members))
+    links = tallies.groupBy(*_ROW).agg(F.sum("n_links").alias("n"))
+    per_text = join.classes(tallies).join(links, _ROW, "left")
+    return join.for_each_row(per_text.select("digest", "class_id", "n_rows", "n")).selectExpr(
+        "doc_id",
+        "class_id",
+        "coalesce(n, 0) + coalesce(n_rows - 1, 0) AS n_links",
+        "coalesce(n_rows - 1, 0) AS n_copies",
     )
 
 
+def near_copy_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``(doc_id, class_id)`` as in ``similarity_classes``, without counting the links.
+
+    Counting takes all pairs of a crowd of near copies, but its class does not. The crowd's blocks
+    are first compared with just its first block, which joins nearly all of it in linear time. The
+    buckets with tiles left over are then verified in full, except within a large class.
+    """
+    join = _BandedJoin(docs, similarity)
+    blocks = join.blocks(join.members)
+    with_first = "least(part, other_part) = 0 AND (leader = other_leader OR part = other_part)"
+    tallies = join.tally(blocks, with_first)
+    if blocks["last_part"]:
+        classes = store(join.classes(tallies).select(*_ROW, "class_id")).rows
+        large = classes.groupBy("class_id").count().where(f"count > {join.texts_per_block // 2}")
+        unfinished = blocks.rows.where("part > 0").select("bucket").distinct()
+        members = lookup(join.members, unfinished, "bucket").join(
+            lookup(classes, large, "class_id"), _ROW, "left"
+        )
+        # A large class gets blocks of its own, which an odd leader marks.
+        led = F.expr("nvl2(class_id, xxhash64(class_id) | 1, led & -2)")
+        blocks = join.blocks(store(members.withColumn("led", led)).rows)
+        tallies = tallies.union(join.tally(blocks, "leader <> other_leader OR leader & 1 = 0"))
+    return join.for_each_row(join.classes(tallies).select("digest", "class_id"))
+
+
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(left_id, right_id, similarity)`` for each link between two different texts.
 
     Copies stand under their smallest id. The result itself is quadratic in a group of near copies;
     ``similarity_classes`` is not. Odd rows are treated as they are there.
     """
-    tiles = _BandedJoin(docs, similarity).tiles()
+    join = _BandedJoin(docs, similarity)
+    tiles = join.tiles(join.blocks(join.members))
     list_pairs = partial(_list_pairs, similarity=similarity)
     return map_batches(tiles, list_pairs, "left_id long, right_id long, similarity double")
 
 
 class _BandedJoin:
-    """The signatures of all rows (``signed``), and of one row for each text (``distinct``)."""
+    """The steps of the join. ``members`` are the texts in buckets that hold several.
+
+    A bucket is ``led`` by the first of its texts in a random order.
+    """
 
     def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
         self._similarity = similarity
@@ -111,28 +128,49 @@ class _BandedJoin:
             partial(_sign, n=similarity.n, banding=banding),
             "doc_id long, checksum int, digest string, n_words long, bands array<long>",
         )
-        self.signed = store(signed.withColumn("digest", F.expr("nvl2(doc_id, digest, NULL)"))).rows
+        self._signed = store(signed.withColumn("digest", F.expr("nvl2(doc_id, digest, NULL)"))).rows
         first = "min(struct(doc_id, checksum, n_words, bands)) AS first"
-        groups = self.signed.where("digest IS NOT NULL").groupBy("digest")
-        self.distinct = store(
+        groups = self._signed.where("digest IS NOT NULL").groupBy("digest")
+        self._distinct = store(
             groups.agg(*exprs(first, "count(*) AS n_rows")).select("digest", "n_rows", "first.*")
         ).rows
 
-    def ties_of_shared_ids(self) -> DataFrame:
-        """``(src, dst)`` from each id with several rows to the ids that stand for their texts."""
-        shared = self.signed.groupBy("doc_id").count().where("count > 1")
-        rows = lookup(self.signed, shared, "doc_id").selectExpr("doc_id AS src", "digest")
-        return lookup(rows, self.distinct, "digest").selectExpr("src", "doc_id AS dst")
+        banded = self._distinct.selectExpr(*_ROW, "n_words", "explode(bands) AS bucket")
+        buckets = banded.groupBy("bucket").agg(
+            *exprs("count(*) AS n", "min(xxhash64(doc_id)) AS led")
+        )
+        shared = lookup(banded, buckets.where("n > 1"), "bucket")
+        members = store(shared, n_texts="approx_count_distinct(doc_id)")
+        self.members = members.rows
+        self.texts_per_block = group_limit(
+            docs.sparkSession, members["n_texts"], similarity.texts_per_block
+        )
 
-    def tiles(self) -> DataFrame:
-        """Each text that has candidates, once for each tile that holds some, sorted by tile."""
-        members = self._bucket_members(self._similarity)
-        blocks_of_bucket = members.selectExpr("bucket", "block AS other").distinct()
+    def blocks(self, members: DataFrame) -> Saved:
+        """``(doc_id, checksum, bucket, leader, part)``, where the last two name the text's block.
+
+        A text follows the first leader of its buckets, as most of its bucket mates do too.
+        """
+        words_per_block = self._similarity.words_per_block
+        load = f"greatest(1 / {self.texts_per_block}, max(n_words) / {words_per_block})"
+        followers = members.groupBy(*_ROW).agg(
+            *exprs("min(led) AS leader", f"bigint({load} * 1e6) AS millionths")
+        )
+        crowds = followers.groupBy("leader").agg(F.expr("sum(millionths) DIV 1000000 + 1 AS parts"))
+        blocks = lookup(followers, crowds, "leader").selectExpr(
+            *_ROW, "leader", "pmod(xxhash64(doc_id, checksum), parts) AS part"
+        )
+        return store(members.select(*_ROW, "bucket").join(blocks, _ROW), last_part="max(part)")
+
+    def tiles(self, blocks: Saved, wanted: str = "true") -> DataFrame:
+        """Each text once for each ``wanted`` tile in which it has candidates, sorted by tile."""
+        others = blocks.rows.selectExpr("bucket", "leader AS other_leader", "part AS other_part")
         routes = store(
-            lookup(members, blocks_of_bucket, "bucket")
-            .groupBy(*_ROW, "block")
-            .agg(F.collect_set("other").alias("others"))
-            .join(self.distinct.select(*_ROW, "n_rows", "bands"), _ROW)
+            lookup(blocks.rows, others.distinct(), "bucket")
+            .where(wanted)
+            .groupBy(*_ROW, F.expr("xxhash64(leader, part) AS block"))
+            .agg(F.expr("collect_set(xxhash64(other_leader, other_part)) AS others"))
+            .join(self._distinct.select(*_ROW, "n_rows", "bands"), _ROW)
         )
         return (
             self._texts.join(routes.rows, _ROW)
@@ -144,26 +182,30 @@ class _BandedJoin:
             .sortWithinPartitions(*_TILE)
         )
 
-    def _bucket_members(self, limits: Similarity) -> DataFrame:
-        """``(doc_id, checksum, bucket, block)`` for the buckets that hold several texts."""
-        banded = self.distinct.selectExpr(*_ROW, "n_words", "explode(bands) AS bucket")
-        buckets = banded.groupBy("bucket").agg(
-            *exprs("count(*) AS n", "min(xxhash64(doc_id)) AS led")
+    def tally(self, blocks: Saved, wanted: str = "true") -> DataFrame:
+        """Verify the ``wanted`` tiles, and give ``(doc_id, checksum, n_links, root)`` in each."""
+        verify = partial(_tally_links, similarity=self._similarity)
+        schema = "doc_id long, checksum int, n_links long, root long"
+        return store(map_batches(self.tiles(blocks, wanted), verify, schema)).rows
+
+    def classes(self, tallies: DataFrame) -> DataFrame:
+        """``(doc_id, checksum, digest, n_rows, class_id)`` for each distinct text."""
+        shared_ids = self._signed.groupBy("doc_id").count().where("count > 1")
+        sharing = lookup(self._signed, shared_ids, "doc_id").selectExpr("doc_id AS root", "digest")
+        ties = lookup(sharing, self._distinct, "digest").select("doc_id", "root")
+        edges = tallies.select("doc_id", "root").union(ties).toDF("src", "dst")
+        edges = store(edges.where("src <> dst").distinct()).rows
+
+        ends = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
+        components = component_labels(ends, edges).withColumnRenamed("id", "doc_id")
+        return self._distinct.join(components, "doc_id", "left").selectExpr(
+            *_ROW, "digest", "n_rows", "coalesce(component, doc_id) AS class_id"
         )
-        shared = lookup(banded, buckets.where("n > 1"), "bucket")
-        members = store(shared, n_texts="approx_count_distinct(doc_id)")
 
-        # A text follows the first of its bucket mates in a random order, as most of them do too.
-        texts = group_limit(shared.sparkSession, members["n_texts"], limits.texts_per_block)
-        load = f"greatest(1 / {texts}, max(n_words) / {limits.words_per_block})"
-        followers = members.rows.groupBy(*_ROW).agg(
-            *exprs("min(led) AS leader", f"bigint({load} * 1e6) AS millionths")
-        )
-        crowds = followers.groupBy("leader").agg(F.expr("sum(millionths) DIV 1000000 + 1 AS parts"))
-        blocks = lookup(followers, crowds, "leader").selectExpr(
-            *_ROW, "xxhash64(leader, pmod(xxhash64(doc_id, checksum), parts)) AS block"
-        )
-        return store(members.rows.select(*_ROW, "bucket").join(blocks, _ROW)).rows
+    def for_each_row(self, per_text: DataFrame) -> DataFrame:
+        """Each row's ``doc_id``, with the columns that ``per_text`` has for its ``digest``."""
+        rows = self._signed.select("doc_id", "digest")
+        return lookup(rows, per_text, "digest", "left").drop("digest")
 
 
 def _sign(batches: Batches, n: int, banding: Banding) -> Batches:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from arcloom.llm.decontamination import find_contamination
 from arcloom.llm.exact import find_exact_copies, located
-from arcloom.llm.jaccard import similarity_classes
+from arcloom.llm.jaccard import near_copy_classes
 from arcloom.llm.queries import MIN_QUALITY, packed_pieces, quality_model
 from arcloom.llm.runtime import freeing_shuffles, lookup_stored, store
 from arcloom.llm.tables import read_corpus_table
@@ -48,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Of several rows with that id, the one with the least text stays. Rows without an id all stay.
     """
-    classes = similarity_classes(docs).where("doc_id IS NOT NULL")
+    classes = near_copy_classes(docs).where("doc_id IS NOT NULL")
     affected = store(
         classes.groupBy("doc_id", F.expr("doc_id = class_id AS leads"))
         .count()

@@ -7,7 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from arcloom.llm.jaccard import Similarity, _BandedJoin, similar_pairs, similarity_classes
+from arcloom.llm.jaccard import (
+    Similarity,
+    _BandedJoin,
+    near_copy_classes,
+    similar_pairs,
+    similarity_classes,
+)
 from arcloom.llm.minhash import Banding, band_hashes
 from arcloom.llm.words import ALL_BUT_SPACE, Words
 from tests.llm.support import assert_same_records, documents, odd_documents, prose
@@ -111,10 +117,30 @@ def test_a_crowd_loses_no_link_however_it_is_tiled(spark, crowd, texts_per_block
 
 
 def test_no_tile_holds_the_whole_crowd(spark, crowd):
-    tiles = _BandedJoin(documents(spark, crowd), Similarity(texts_per_block=8)).tiles()
+    join = _BandedJoin(documents(spark, crowd), Similarity(texts_per_block=8))
+    tiles = join.tiles(join.blocks(join.members))
     assert tiles.groupBy("low_block", "high_block").count().where("count > 40").isEmpty()
 
 
+def test_classes_are_the_same_without_counting_links(spark, crowd):
+    result = near_copy_classes(documents(spark, crowd), Similarity(texts_per_block=4))
+    assert_same_records(result, [row[:2] for row in by_comparing(crowd)])
+
+
+def test_the_class_of_a_huge_crowd_takes_linear_work(spark, monkeypatch):
+    rows, tiles, sent = [(n, f"{prose(1, 300)} own{n}") for n in range(3000)], _BandedJoin.tiles, []
+
+    def counted_tiles(*arguments):
+        sent.append(tiles(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(_BandedJoin, "tiles", counted_tiles)
+    result = near_copy_classes(documents(spark, rows), Similarity(texts_per_block=32))
+
+    assert_same_records(result, [(n, 0) for n, _ in rows])
+    assert sum(texts.count() for texts in sent) < 3 * len(rows)
+
+
 def test_pairs_of_different_texts(spark, crowd):
     firsts = sorted({text: (doc_id, text) for doc_id, text in reversed(crowd)}.values())
     expected = [(firsts[a][0], firsts[b][0], value) for a, b, value in all_links(firsts)]

@@ -2,16 +2,12 @@
 
 import pytest
 
+import corpus_pipeline
 from arcloom.llm import stages
 from tests.llm.support import assert_same_records, documents, odd_documents, prose
 from tests.support.spark import frame
 
-FILTERS = [
-    ("quality", stages.keep_good),
-    ("exact", stages.drop_exact_copies),
-    ("near", stages.drop_near_copies),
-    ("leaks", stages.drop_contaminated),
-]
+NAMES, STAGES = zip(*corpus_pipeline.STAGES)
 QUESTION = prose(700, 25)
 CLEAN = [(n, prose(n, 60 + n)) for n in range(90)]
 # Deliberately corrupted texts.
@@ -36,7 +32,7 @@ def data_dir(spark, tmp_path_factory):
 
 
 def test_each_planted_case_goes_and_the_rest_is_packed(spark, data_dir):
-    pieces = stages.run_stages(spark, [*FILTERS, ("packing", stages.pack)], data_dir)
+    pieces = corpus_pipeline.run(spark, data_dir)
 
     packed = pieces.groupBy("doc_id", "doc_tokens").sum("length").collect()
     assert sorted(row.doc_id for row in packed) == [0, *range(2, 90), 200]
@@ -60,7 +56,7 @@ def test_each_planted_case_goes_and_the_rest_is_packed(spark, data_dir):
         ),
         (stages.drop_contaminated, [(8998, prose(-3, 90))]),
     ],
-    ids=[name for name, _ in FILTERS],
+    ids=NAMES[:-1],
 )
 def test_filters_pass_odd_rows_on_unchanged(spark, data_dir, stage, dropped):
     docs = documents(spark, odd_documents()).withColumnRenamed("key", "a `dotted.name`")
@@ -74,6 +70,6 @@ def test_filters_pass_odd_rows_on_unchanged(spark, data_dir, stage, dropped):
     assert_same_records(kept, [(*row, *["x"] * (len(docs.columns) - 2)) for row in expected])
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in FILTERS] + [stages.pack])
+@pytest.mark.parametrize("stage", STAGES, ids=NAMES)
 def test_empty_table(spark, data_dir, stage):
     assert stage(spark, documents(spark, []).select("doc_id", "text"), data_dir).isEmpty()
