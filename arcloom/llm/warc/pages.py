@@ -83,16 +83,11 @@ def read_pages(spark: SparkSession, folder: str, **of_payload: str) -> DataFrame
     of_payload = of_payload or {"html": "string(payload)"}
     headers = ["record_type", "record_id", "refers_to", "page_id", "target_uri"]
     page = ["try_cast(page_id AS bigint) AS page_id", "target_uri AS url", "record_type"]
-    responses = store(
-        read_records(spark, folder, [*headers, "payload"])
-        .where("record_type = 'response'")
-        .selectExpr("record_id", *page, *(f"{sql} AS {name}" for name, sql in of_payload.items()))
-    ).rows
-    revisits = store(
-        read_records(spark, folder, headers)
-        .where("record_type = 'revisit'")
-        .selectExpr("refers_to AS record_id", *page)
-    ).rows
+    measures = (f"{sql} AS {name}" for name, sql in of_payload.items())
+    responses = read_records(spark, folder, [*headers, "payload"], "record_type = 'response'")
+    responses = store(responses.selectExpr("record_id", *page, *measures)).rows
+    revisits = read_records(spark, folder, headers, "record_type = 'revisit'")
+    revisits = store(revisits.selectExpr("refers_to AS record_id", *page)).rows
     originals = responses.selectExpr("record_id", "page_id AS refers_to", *of_payload)
     resolved = lookup(revisits, originals.dropDuplicates(["record_id"]), "record_id", "left")
     pages = stacked(responses, resolved)

@@ -6,7 +6,9 @@ the payload of a record that fails is never decoded. A schema without ``payload`
 decodes none at all. Any further string column stands for the header of that name, so ``ip_address``
 is ``WARC-IP-Address``. Paths are opened by ``pyarrow.fs``: mounted, HDFS, S3, GCS or Azure.
 
-Options: ``partitionBytes`` for reading; ``fileBytes`` and ``level`` (0 for plain) for writing.
+The options are ``partitionBytes`` and ``pushFilters`` for reading, and ``fileBytes`` and ``level``
+(0 for plain) for writing. Pushing must be asked for, because Spark 4.1 applies the predicates that
+it pushed last to every later use of the same ``load``. ``read_records`` pushes them safely.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -85,12 +87,20 @@ def register(spark: SparkSession) -> None:
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
 
 
-def read_records(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
-    """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder."""
+def read_records(
+    spark: SparkSession, path: str, columns: Sequence[str] = (), where: Column | str = "true"
+) -> DataFrame:
+    """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
+
+    What ``where`` says about headers is pushed down. Filters added later are not, so the result
+    can be used in any number of queries.
+    """
     register(spark)
     size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").option("partitionBytes", size)
-    return (reader.schema(_schema_of(columns)) if columns else reader).load(path)
+    reader = spark.read.format("warc").options(partitionBytes=size, pushFilters=True)
+    rows = (reader.schema(_schema_of(columns)) if columns else reader).load(path)
+    # No filter passes through a generator.
+    return rows.where(where).selectExpr("inline(array(struct(*)))")
 
 
 def _schema_of(columns: Iterable[str]) -> str:
@@ -109,7 +119,8 @@ class WarcDataSource(datasource.DataSource):
 
     def reader(self, schema: StructType) -> WarcReader:
         size = int(self.options.get("partitionBytes", PARTITION_BYTES))
-        return WarcReader(self.options["path"], schema, size)
+        pushes = self.options.get("pushFilters", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema, size, pushes)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -128,8 +139,11 @@ class Archives(datasource.InputPartition, datasource.WriterCommitMessage):
 class WarcReader(datasource.DataSourceReader):
     """Reads the records that pass the pushed predicates. A broken archive is an error."""
 
-    def __init__(self, path: str, schema: StructType, partition_bytes: int) -> None:
+    def __init__(
+        self, path: str, schema: StructType, partition_bytes: int, takes_filters: bool = True
+    ) -> None:
         self._path, self._partition_bytes = path, partition_bytes
+        self._takes_filters = takes_filters
         self._schema = to_arrow_schema(schema)
         self._headers = {
             name: header_name(name).lower() for name in schema.names if name not in OWN_COLUMNS
@@ -141,7 +155,7 @@ class WarcReader(datasource.DataSourceReader):
         for offered in filters:
             plain = offered.child if isinstance(offered, datasource.Not) else offered
             is_known = isinstance(plain, (*_COMPARISONS, *_OTHER_FILTERS))
-            if is_known and plain.attribute[0] in self._headers:
+            if self._takes_filters and is_known and plain.attribute[0] in self._headers:
                 self._filters.append(offered)
             else:
                 yield offered

@@ -69,13 +69,22 @@ def test_all_layouts_give_the_same_records(spark, crawl_dir):
     ],
 )
 def test_pushed_predicates(spark, crawl_dir, condition, positions):
-    rows = warc.read_records(spark, crawl_dir).where(condition).select("position")
+    rows = warc.read_records(spark, crawl_dir, where=condition).select("position")
 
     assert sorted(row.position for row in rows.collect()) == sorted(positions * len(LAYOUTS))
-    left_to_spark = plan_of(rows).partition("BatchScan")[0]
+    left_to_spark = "".join(line for line in plan_of(rows).splitlines() if " Filter " in line)
     assert "record_type" not in left_to_spark and "target_uri" not in left_to_spark
 
 
+def test_one_reading_serves_several_queries(spark, crawl_dir):
+    pushed = warc.read_records(spark, crawl_dir, where="record_type <> 'warcinfo'")
+    plain = spark.read.format("warc").load(crawl_dir).where("record_type <> 'warcinfo'")
+
+    for rows in (pushed, plain):
+        assert rows.where("record_type = 'response'").union(rows).count() == 3 * len(LAYOUTS)
+        assert rows.count() == 2 * len(LAYOUTS)
+
+
 def test_partitions_and_the_predicates_left_to_spark(crawl_dir):
     schema = StructType.fromDDL("record_type string, position bigint")
     on_header = datasource.EqualTo(("record_type",), "x")
