@@ -42,8 +42,12 @@ DISK_BACKED_STATE = {
 }
 
 _TABLES = {
-    # ``variant`` is the normalised text of a row that only shares its digest with the first.
-    "sightings": Table("doc_id bigint, digest string, variant string, file string, row bigint")
+    # Each row with what the state holds for its digest. ``variant`` is null if the two texts are
+    # equal, and else the row's own normalised text.
+    "sightings": Table(
+        "doc_id bigint, digest string, file string, row bigint, "
+        "first_id bigint, first_file string, first_row bigint, variant string"
+    )
 }
 
 
@@ -93,9 +97,8 @@ class ExactCopies(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         """Record every arrival, after checking the bytes of those whose digest was known."""
-        state = batch.where("first IS NOT NULL").selectExpr(
-            "digest", "first.file AS first_file", "first.row AS first_row"
-        )
+        entries = batch.where("first IS NOT NULL").select("digest", "first.*").drop("seen_at")
+        state = entries.toDF("digest", "first_id", "first_file", "first_row")
         arrivals = store(lookup(batch.where("first IS NULL").drop("first"), state, "digest")).rows
         is_first = F.expr("file = first_file AND row = first_row")
         hits = arrivals.where(~is_first)
@@ -118,13 +121,15 @@ class ExactCopies(StreamJob):
         return store(lookup_stored(texts, wanted, ["row", "file"], "left_semi")).rows
 
     def result(self) -> DataFrame:
-        """``(doc_id, keep_id, group_size, kept, digest, file, row)`` for every row so far.
+        """``(doc_id, keep_id, group_size, kept, first_id, digest, file, row)`` for every row.
 
-        In each group the row with the largest id is kept. A null text is empty, and long texts are
-        compared whole. A null id is smaller than any other, and of repeated rows just one is kept.
+        A group is the rows that matched the same entry of the state. Its row with the largest id so
+        far is kept, while ``first_id``, the entry's own, never changes. A null text is empty, and
+        long texts are compared whole. A null id is smaller than any other, and of repeated rows
+        just one is kept.
         """
         sightings = self.tables.read("sightings").selectExpr(
-            "*", "concat_ws(' ', digest, variant) AS content"
+            "*", "concat_ws(' ', first_file, first_row, variant) AS content"
         )
         groups = sightings.groupBy("content").agg(
             *exprs("max(struct(doc_id, file, row)) AS keeper", "count(*) AS group_size")
@@ -134,6 +139,7 @@ class ExactCopies(StreamJob):
             "keeper.doc_id AS keep_id",
             "group_size",
             "file = keeper.file AND row = keeper.row AS kept",
+            "first_id",
             "digest",
             *LOCATOR,
         )

@@ -71,8 +71,9 @@ def test_state_on_disk_keeps_the_first_id_and_locator(spark, tmp_path):
         deliveries = {"b.parquet": [(9, "other"), (5, "same")], "a.parquet": [(1, "SAME")]}
         for name, rows in deliveries.items():
             deliver(inbox, name, rows)
-            find_exact_copies(spark, str(inbox), str(store))
+            result = find_exact_copies(spark, str(inbox), str(store))
 
+    assert_same_records(result.select("doc_id", "first_id"), [(1, 5), (5, 5), (9, 9)])
     with settings(spark, DISK_BACKED_STATE):
         state = spark.read.format("statestore").load(str(store / "checkpoint")).collect()
 
