@@ -14,8 +14,8 @@ from arcloom.operators.joins import lookup
 from arcloom.sources.scratch import Saved, save
 from arcloom.sources.tasks import ship_library
 
-# The most rows of a few numbers or digests each that are ever broadcast.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
+BYTES_PER_VALUE = 24
 # A smaller group is done sooner than it is split.
 MIN_GROUP_LIMIT = 256
 
@@ -76,10 +76,14 @@ def lookup_stored(
 ) -> DataFrame:
     """Join wide ``rows`` to a stored table of narrow ones, without moving them if it is small.
 
-    Beyond ``BROADCAST_ROWS`` both sides are shuffled, in a way that lets hot keys be split.
+    The table holds numbers and strings. Beyond ``BROADCAST_BYTES`` both sides are shuffled, in a
+    way that lets hot keys be split.
     """
-    small = table["n"] <= BROADCAST_ROWS
-    return lookup(rows, F.broadcast(table.rows) if small else table.rows, on, how)
+    size = table["n"] * len(table.rows.columns) * BYTES_PER_VALUE
+    strings = [name for name, kind in table.rows.dtypes if kind == "string"]
+    if strings and 0 < size <= BROADCAST_BYTES:
+        size += table.rows.agg(F.sum(F.octet_length(F.concat_ws("", *strings)))).first()[0]
+    return lookup(rows, F.broadcast(table.rows) if size <= BROADCAST_BYTES else table.rows, on, how)
 
 
 def group_limit(spark: SparkSession, n_rows: int, most: int) -> int:
