@@ -1,7 +1,7 @@
 """Weights as the plain decimals that network text accepts."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,13 +13,14 @@ def plain_decimal(weight: Column | str) -> Column:
     digits than needed, such as 1.9999999999999998E23 for 2E23.
     """
 
-    @F.pandas_udf("string")
-    def shortest_digits(weights: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def shortest_digits(weights: pa.Array) -> pa.Array:
+        distinct = weights.dictionary_encode()
         # Adding zero turns -0.0 into 0.0; the format has no signs.
-        texts = {
-            value: np.format_float_positional(value + 0.0, unique=True, trim="-")
-            for value in weights.dropna().unique()
-        }
-        return weights.map(texts).astype(object)
+        texts = [
+            np.format_float_positional(value + 0.0, unique=True, trim="-")
+            for value in distinct.dictionary.to_pylist()
+        ]
+        return pa.array(texts, pa.string()).take(distinct.indices)
 
     return shortest_digits(weight)

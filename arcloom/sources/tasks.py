@@ -1,4 +1,4 @@
-"""What Python tasks need: this library, and a way to open files."""
+"""What Python tasks need: this library, batches of modest size, and a way to open files."""
 
 from __future__ import annotations
 
@@ -18,11 +18,22 @@ from arcloom.sources.scratch import lasting_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default is 64 MB, of which the executor and its Python process hold several copies each.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
+
 _lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready the session for this library's Python tasks. A batch size of your own is kept."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this library, if it runs from a source folder that they lack."""
     context, root = spark.sparkContext, Path(__file__).parents[1]
     with _lock:
@@ -40,8 +51,14 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The process lives on for other tasks, and would keep what this one needed.
+        pa.default_memory_pool().release_unused()
+
+    prepare_tasks(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
