@@ -25,7 +25,7 @@ from arcloom.operators.joins import lookup, stacked
 from arcloom.sources import files
 from arcloom.sources.incremental import Table, TableSet
 from arcloom.sources.tables import stream_parquet
-from arcloom.sources.tasks import ship_library
+from arcloom.sources.tasks import prepare_tasks
 from arcloom.streaming.job import StreamJob
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
@@ -76,7 +76,7 @@ class ExactCopies(StreamJob):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start following ``stream``, with the state on disk whatever the session's default is."""
-        ship_library(stream.sparkSession)
+        prepare_tasks(stream.sparkSession)
         with session_settings(stream.sparkSession, DISK_BACKED_STATE):
             return super().start(stream, **trigger)
 

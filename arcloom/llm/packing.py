@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from arcloom.llm import arrays
 from arcloom.llm.runtime import id_and_text, map_groups
-from arcloom.llm.tokens import ID_TYPE, encoder_for
+from arcloom.llm.tokens import ID_TYPE, Encoder
 from arcloom.sources import files
 from arcloom.sources.tasks import Batches, map_batches
 
@@ -29,7 +29,7 @@ TEXT_BYTES_PER_GROUP = 8 << 20
 MAX_PADDING = 0.005
 
 _MAX_TOKENIZER_BYTES = 256 << 20
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 class Piece(NamedTuple):
@@ -148,8 +148,10 @@ def padded_sequences(
 
 
 def _cut(definition: Broadcast, end_id: int, capacity: int, batches: Batches) -> Batches:
+    encoder = None
     for batch in arrays.slices(batches, "text", _SLICE_BYTES):
-        ids, offsets = encoder_for(definition.value).encode(batch["text"])
+        encoder = encoder or Encoder(definition.value)
+        ids, offsets = encoder.encode(batch["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         piece_offsets = arrays.offsets_of(-(-doc_tokens // capacity))
         owner = arrays.owners_of(piece_offsets)

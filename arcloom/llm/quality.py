@@ -22,7 +22,7 @@ from arcloom.llm.hashing import BASE, mix
 from arcloom.llm.runtime import id_and_text, lookup_stored
 from arcloom.llm.sampling import sample_ids
 from arcloom.llm.words import ALL_BUT_SPACE, Words
-from arcloom.sources.tasks import ship_library
+from arcloom.sources.tasks import prepare_tasks
 
 MAX_EXAMPLES = 30_000
 RATES = ftrl.Rates(alpha=1.0, beta=0.05, l1=0.002, l2=0.001)
@@ -84,7 +84,7 @@ class QualityModel:
 
         A text without words, null included, gets the intercept's score.
         """
-        ship_library(spark)
+        prepare_tasks(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arcloom.operators.joins import lookup
 from arcloom.sources.scratch import Saved, save
-from arcloom.sources.tasks import ship_library
+from arcloom.sources.tasks import prepare_tasks
 
 BROADCAST_BYTES = 32 << 20
 BYTES_PER_VALUE = 24
@@ -32,7 +32,7 @@ def map_groups(
     def apply(group: pa.Table) -> pa.Table:
         return function(group)
 
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(apply, schema)
 
 

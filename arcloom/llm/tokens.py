@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from arcloom.llm import arrays
+from arcloom.llm.hashing import RollingHash
 
 ID_TYPE = np.dtype("<u4")
 
-# About 100 MB for each Python process. Common words come first, so a full cache stays useful.
-CACHED_WORDS = 690_000
+# About 50 MB for each task. Common words come first, so a full cache stays useful.
+CACHED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 512
 _SPACE, _NEWLINE = b" \n"
@@ -24,6 +25,36 @@ _SPACE, _NEWLINE = b" \n"
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
+class _WordCache:
+    """Words and their ids in flat arrays, which take a quarter of the memory of a dictionary."""
+
+    def __init__(self) -> None:
+        # The empty word is never asked for, and its hash stops every search.
+        self._words = self.ids = pa.array([b""])
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each word's ``ids``, or 0 if it is not known."""
+        places = self._places[self._hashes.searchsorted(self._hashes_of(words))]
+        return places * pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember new words, while there is room."""
+        if len(self._words) < CACHED_WORDS:
+            hashes = self._hashes_of(words)
+            order = np.argsort(hashes)
+            at = self._hashes.searchsorted(hashes[order])
+            self._hashes = np.insert(self._hashes, at, hashes[order])
+            self._places = np.insert(self._places, at, len(self._words) + order)
+            self._words = pa.concat_arrays([self._words, words])
+            self.ids = pa.concat_arrays([self.ids, ids])
+
+    @staticmethod
+    def _hashes_of(words: pa.Array) -> np.ndarray:
+        data, offsets = arrays.flatten(words)
+        return RollingHash(data).between(offsets[:-1], offsets[1:])
+
+
 class Encoder:
     """Gives the ids that ``Tokenizer.encode`` gives without added special tokens.
 
@@ -36,7 +67,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _is_plain_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._cache = _WordCache()
         # A byte-level token is spelled with one character for each byte.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -59,17 +90,16 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each word as bytes."""
-        spelled = words.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, spelled), object, len(words))
-        new = np.flatnonzero(~found.astype(bool))
-        if len(new):
-            # Those that start with a space come first, since they can be encoded in long strings.
-            data, offsets = arrays.flatten(words)
-            new = new[np.argsort(data[offsets[new]] != _SPACE, kind="stable")]
-            found[new] = self._encode_words(words.take(new)).to_numpy(zero_copy_only=False)
-            kept = new[: CACHED_WORDS - len(self._known)]
-            self._known.update(zip(spelled[kept], found[kept]))
-        return pa.array(found, pa.large_binary())
+        places = self._cache.find(words)
+        found, new = self._cache.ids.take(places), np.flatnonzero(places == 0)
+        if not len(new):
+            return found
+        # Those that start with a space come first, since they can be encoded in long strings.
+        data, offsets = arrays.flatten(words)
+        new = new[np.argsort(data[offsets[new]] != _SPACE, kind="stable")]
+        encoded = self._encode_words(words.take(new))
+        self._cache.add(words.take(new), encoded)
+        return pc.replace_with_mask(found, places == 0, encoded.take(np.argsort(new)))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = arrays.flatten(words)
@@ -82,12 +112,6 @@ class Encoder:
         return arrays.binary_column(ids, np.searchsorted(token_offsets, offsets))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The encoder of a tokenizer's JSON, which the tasks of one Python process share."""
-    return Encoder(definition)
-
-
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     marks_words = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from arcloom.llm.warc import records
 from arcloom.llm.warc.records import Headers
-from arcloom.sources.tasks import file_system, ship_library
+from arcloom.sources.tasks import file_system, prepare_tasks
 
 PARTITION_BYTES = 128 << 20
 FILE_BYTES = 256 << 20
@@ -78,7 +78,7 @@ def header_name(column: str) -> str:
 
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available in the session, and let it take predicates."""
-    ship_library(spark)
+    prepare_tasks(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     if spark.conf.get("arcloom.warc.registered", None) is None:
         spark.dataSource.register(WarcDataSource)
