@@ -17,6 +17,16 @@ from arcloom.graph import Graph
 SKETCH_BITS = 10
 
 
+def sketch_content(sketch: str, sketch_bits: int = SKETCH_BITS) -> str:
+    """SQL for a number that changes whenever a union changes the sketch's content.
+
+    A small sketch lists its items, and each new one raises the estimate. A large one, marked by its
+    first byte, ends with its registers, which can change while the estimate stays or falls.
+    """
+    registers = f"xxhash64(substring({sketch}, -{1 << sketch_bits}))"
+    return f"IF(substring({sketch}, 1, 1) = X'0A', {registers}, hll_sketch_estimate({sketch}))"
+
+
 def reach_by_distance(
     graph: Graph, max_hops: int | None = None, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
@@ -24,10 +34,7 @@ def reach_by_distance(
     # A sketch's usual estimate depends on the order of its updates. After a union with itself it
     # depends on the content alone, so reruns agree.
     size = "hll_sketch_estimate(hll_union(sketch, sketch))"
-    # A small sketch lists its items, and each new one raises the estimate. A large one, marked by
-    # the first byte, ends with its registers, which can change while the estimate stays or falls.
-    registers = f"xxhash64(substring(sketch, -{1 << sketch_bits}))"
-    content = f"IF(substring(sketch, 1, 1) = X'0A', {registers}, hll_sketch_estimate(sketch))"
+    content = sketch_content("sketch", sketch_bits)
     united = exprs(
         "hll_union_agg(sketch) AS sketch",
         "first(IF(own, sizes, NULL), true) AS sizes",

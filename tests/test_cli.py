@@ -9,6 +9,7 @@ def test_convert_and_export_are_inverses(spark, tmp_path):
     source, manifest, vertices, edges, out = (f"{tmp_path}/{n}" for n in "in m v e out".split())
 
     assert main(["convert", source, manifest, vertices, edges], spark) == 0
+    assert main(["verify", manifest], spark) == 0
     assert main(["export", manifest, out], spark) == 0
     assert (tmp_path / "out").read_text() == text
 
@@ -20,6 +21,7 @@ def test_bad_input_ends_with_status_1(spark, tmp_path, capsys):
     assert "ORPHAN_LINE" in capsys.readouterr().out
     assert main(["convert-folder", f"{tmp_path}/absent", f"{tmp_path}/out"], spark) == 1
     assert f"Cannot open file {tmp_path}/absent" in capsys.readouterr().err
+    assert main(["convert-tree", f"{tmp_path}/absent", f"{tmp_path}/out"], spark) == 1
 
 
 def test_run_stores_the_result_of_a_ready_made_job(spark, odd_dir, tmp_path):

@@ -4,7 +4,9 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from arcloom.algorithms import distances
 from arcloom.plans import structure, traversal
 from tests.support.compare import rows_of
 from tests.support.graph_model import SmallGraph, table_rows, usable_pairs
@@ -72,3 +74,19 @@ def test_weight_percentiles_are_within_a_thousandth_in_rank(result, medium_dir):
         assert weight in weights
         assert bisect_left(weights, weight) <= (percentile / 100 + 0.001) * len(weights)
         assert bisect_right(weights, weight) >= (percentile / 100 - 0.001) * len(weights)
+
+
+def test_a_sketch_counts_as_changed_even_if_its_estimate_is_not(spark):
+    items = spark.range(1, 1001).selectExpr("id AS n", "explode(sequence(1, id)) AS item")
+    sketches = items.groupBy("n").agg(F.hll_sketch_agg("item", 10).alias("own"))
+    united = sketches.selectExpr("n", "hll_union(own, own) AS sketch")
+    again = distances.sketch_content("hll_union(sketch, sketch)")
+
+    measures = united.selectExpr(
+        "n", "hll_sketch_estimate(sketch)", distances.sketch_content("sketch"), again
+    )
+
+    rows = rows_of(measures)
+    changes = {(a[1] != b[1], a[2] != b[2]) for a, b in zip(rows, rows[1:])}
+    assert (False, True) in changes and (True, False) not in changes
+    assert all(content == unchanged for _, _, content, unchanged in rows)
