@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from arcloom.llm import arrays
 from arcloom.llm.runtime import id_and_text, map_groups
-from arcloom.llm.tokens import ID_TYPE, Encoder
+from arcloom.llm.tokens import ID_TYPE, borrowed_encoder
 from arcloom.sources import files
 from arcloom.sources.tasks import Batches, map_batches
 
@@ -148,23 +148,28 @@ def padded_sequences(
 
 
 def _cut(definition: Broadcast, end_id: int, capacity: int, batches: Batches) -> Batches:
-    encoder = None
-    for batch in arrays.slices(batches, "text", _SLICE_BYTES):
-        encoder = encoder or Encoder(definition.value)
-        ids, offsets = encoder.encode(batch["text"])
-        ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-        piece_offsets = arrays.offsets_of(-(-doc_tokens // capacity))
-        owner = arrays.owners_of(piece_offsets)
-        start = (np.arange(len(owner)) - piece_offsets[owner]) * capacity
-        cuts = np.append(arrays.offsets_of(doc_tokens)[owner] + start, len(ids))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owner),
-                "start": start,
-                "doc_tokens": doc_tokens[owner],
-                "ids": arrays.binary_column(ids, cuts),
-            }
-        )
+    with borrowed_encoder(definition.value) as encoder:
+        for batch in arrays.slices(batches, "text", _SLICE_BYTES):
+            ids, offsets = encoder.encode(batch["text"])
+            ended = np.insert(ids, offsets[1:], end_id)
+            yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, capacity)
+
+
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int
+) -> pa.RecordBatch:
+    piece_offsets = arrays.offsets_of(-(-doc_tokens // capacity))
+    owner = arrays.owners_of(piece_offsets)
+    start = (np.arange(len(owner)) - piece_offsets[owner]) * capacity
+    cuts = np.append(arrays.offsets_of(doc_tokens)[owner] + start, len(ids))
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(owner),
+            "start": start,
+            "doc_tokens": doc_tokens[owner],
+            "ids": arrays.binary_column(ids, cuts),
+        }
+    )
 
 
 def _pack_group(capacity: int, max_padding: float, group: pa.Table) -> pa.Table:

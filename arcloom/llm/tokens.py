@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -15,10 +18,11 @@ from arcloom.llm.hashing import RollingHash
 
 ID_TYPE = np.dtype("<u4")
 
-# About 50 MB for each task. Common words come first, so a full cache stays useful.
+# About 50 MB for each process. Common words come first, so a full cache stays useful.
 CACHED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 512
+_IDLE_SECONDS = 3
 _SPACE, _NEWLINE = b" \n"
 
 # The bytes that are white space, or that a character of white space starts with in UTF-8.
@@ -112,6 +116,22 @@ class Encoder:
         return arrays.binary_column(ids, np.searchsorted(token_offsets, offsets))
 
 
+_idle: dict[str, tuple[Encoder, threading.Timer]] = {}
+
+
+@contextmanager
+def borrowed_encoder(definition: str) -> Iterator[Encoder]:
+    """An encoder that the process's next task takes over, warm, and that is freed if none comes."""
+    encoder, expiry = _idle.pop(definition, None) or (Encoder(definition), None)
+    if expiry:
+        expiry.cancel()
+    yield encoder
+    expiry = threading.Timer(_IDLE_SECONDS, _idle.pop, [definition, None])
+    expiry.daemon = True
+    _idle[definition] = encoder, expiry
+    expiry.start()
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     marks_words = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")

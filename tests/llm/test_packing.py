@@ -1,6 +1,7 @@
 """Packing: ids against the tokenizer, bins against a plain first fit, and an exact round trip."""
 
 import os
+import time
 from collections import Counter, defaultdict
 from itertools import pairwise
 from pathlib import Path
@@ -12,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from arcloom.llm import tokens
 from arcloom.llm.packing import close_gaps, first_fit_decreasing, pack_documents, padded_sequences
-from arcloom.llm.tokens import Encoder
+from arcloom.llm.tokens import Encoder, borrowed_encoder
 from tests.llm.support import assert_same_records, documents, odd_documents, prose
 
 LENGTHS = st.lists(st.integers(1, 16), max_size=60)
@@ -41,6 +43,17 @@ def test_word_by_word_encoding_gives_the_tokenizers_ids(encoders, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+def test_an_encoder_is_handed_on_and_then_let_go(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(tokens, "_IDLE_SECONDS", 0.5)
+    definition, borrowed = Path(tokenizer_path).read_text(), []
+    for pause in (0, 0, 1.5):
+        time.sleep(pause)
+        with borrowed_encoder(definition) as encoder:
+            borrowed.append(encoder)
+
+    assert borrowed[0] is borrowed[1] is not borrowed[2]
+
+
 @given(LENGTHS)
 def test_the_tree_chooses_as_a_linear_search_does(lengths):
     bins = []
@@ -59,8 +72,8 @@ def test_closing_gaps_keeps_every_token_in_the_fewest_bins(lengths):
     bins = first_fit_decreasing(lengths, 16)
     closed = close_gaps(bins, 16, 0)
 
-    tokens = [(item, skip + n) for own in closed for item, skip, size in own for n in range(size)]
-    assert sorted(tokens) == [(item, n) for item, size in enumerate(lengths) for n in range(size)]
+    placed = [(item, skip + n) for own in closed for item, skip, size in own for n in range(size)]
+    assert sorted(placed) == [(item, n) for item, size in enumerate(lengths) for n in range(size)]
     assert len(closed) == -(-sum(lengths) // 16)
     assert all(0 < sum(piece.length for piece in own) <= 16 for own in closed)
     assert close_gaps(bins, 16, 0.5) == bins
