@@ -54,13 +54,18 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
     def task(batches: Batches) -> Batches:
         yield from function(batches)
-        # The process lives on for other tasks, and would keep what this one needed.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back. A task's process lives on, and would keep all that it ever used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path (mounted, HDFS, S3, GCS or Azure), and its name there."""
     # Hadoop writes ``file:/a b`` where pyarrow would need ``file:///a%20b``.
