@@ -22,7 +22,7 @@ from arcloom.llm import arrays
 from arcloom.llm.runtime import id_and_text, map_groups
 from arcloom.llm.tokens import ID_TYPE, borrowed_encoder
 from arcloom.sources import files
-from arcloom.sources.tasks import Batches, map_batches
+from arcloom.sources.tasks import Batches, map_batches, release_memory
 
 SEQUENCE_LENGTH = 1024
 TEXT_BYTES_PER_GROUP = 8 << 20
@@ -153,6 +153,7 @@ def _cut(definition: Broadcast, end_id: int, capacity: int, batches: Batches) ->
             ids, offsets = encoder.encode(batch["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, capacity)
+            release_memory()
 
 
 def _pieces(

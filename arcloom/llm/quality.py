@@ -135,8 +135,10 @@ def _chances(weights: np.ndarray, offsets: np.ndarray, intercept: float) -> np.n
 def _learn(
     ngrams: HashedNgrams, model: ftrl.Ftrl, examples: pa.Table, random: np.random.Generator
 ) -> None:
-    features, offsets = ngrams.extract(examples["text"].combine_chunks())
-    labels, n_words = examples["label"].to_numpy(), np.diff(offsets)
+    parts = [ngrams.extract(some["text"]) for some in arrays.slices(examples.to_batches(), "text")]
+    features = np.hstack([found for found, _ in parts])
+    n_words = np.concatenate([np.diff(offsets) for _, offsets in parts])
+    labels, offsets = examples["label"].to_numpy(), arrays.offsets_of(n_words)
     for batch in ftrl.mini_batches(len(labels), BATCH_SIZE, MIN_STEPS, random):
         lengths = n_words[batch]
         present = features[:, arrays.ranges(offsets[batch], lengths)]

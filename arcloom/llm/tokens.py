@@ -18,8 +18,8 @@ from arcloom.llm.hashing import RollingHash
 
 ID_TYPE = np.dtype("<u4")
 
-# About 50 MB for each process. Common words come first, so a full cache stays useful.
-CACHED_WORDS = 1_000_000
+# About 25 MB for each process. Common words come first, so a full cache stays useful.
+CACHED_WORDS = 500_000
 
 _WORDS_PER_CALL = 512
 _IDLE_SECONDS = 3
