@@ -9,12 +9,16 @@ Candidate pairs are never made into rows, because a bucket of near copies has qu
 Instead the texts are dealt into blocks of bounded size that keep bucket mates together. A tile is
 two blocks, and a text is sent to just those tiles where it has a candidate. So each pair is
 verified in exactly one tile, and a huge bucket is spread over many.
+
+The texts of a crowd that fills many blocks are first compared with its centre. Jaccard distance is
+a metric, so all that lie within half the allowed distance of it are linked to each other. The links
+within this core are counted without looking at any pair.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -28,16 +32,23 @@ from arcloom.algorithms.components import component_labels
 from arcloom.functions.columns import exprs
 from arcloom.llm import arrays
 from arcloom.llm.minhash import Banding, band_hashes, shingle_bounds
-from arcloom.llm.runtime import group_limit, id_and_text, store
+from arcloom.llm.runtime import group_limit, id_and_text, lookup_stored, store
 from arcloom.llm.words import ALL_BUT_SPACE, Words
-from arcloom.operators.joins import lookup
+from arcloom.operators.joins import lookup, stacked
+from arcloom.operators.ordering import count_up, top_rows
 from arcloom.sources.scratch import Saved
 from arcloom.sources.tasks import Batches, map_batches
 
 # The checksum tells apart different texts under one id.
 _ROW = ["doc_id", "checksum"]
+_BLOCK = ["leader", "part"]
 _TILE = ["low_block", "high_block"]
 
+# The tiles of a crowd of fewer blocks are done sooner than its core is found.
+MIN_CROWD_BLOCKS = 3
+# A crowd's centre is the set of the n-grams that most of this many of its texts have.
+CENTRE_VOTERS = 9
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -65,7 +76,12 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     class, and a row without an id takes no part: it has no class and no links.
     """
     join = _BandedJoin(docs, similarity)
-    tallies = join.tally(join.blocks(join.members))
+    blocks = join.blocks(join.members)
+    if blocks["most_parts"] >= MIN_CROWD_BLOCKS:
+        cores = join.cores(blocks)
+        tallies = join.tally_outside(join.members, cores).unionByName(cores.drop("group"))
+    else:
+        tallies = join.tally(blocks)
     links = tallies.groupBy(*_ROW).agg(F.sum("n_links").alias("n"))
     per_text = join.classes(tallies).join(links, _ROW, "left")
     return join.for_each_row(per_text.select("digest", "class_id", "n_rows", "n")).selectExpr(
@@ -79,25 +95,21 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 def near_copy_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, class_id)`` as in ``similarity_classes``, without counting the links.
 
-    Counting takes all pairs of a crowd of near copies, but its class does not. The crowd's blocks
+    Counting takes all pairs outside the core of a crowd, but its class does not. The crowd's blocks
     are first compared with just its first block, which joins nearly all of it in linear time. The
     buckets with tiles left over are then verified in full, except within a large class.
     """
     join = _BandedJoin(docs, similarity)
     blocks = join.blocks(join.members)
-    with_first = "least(part, other_part) = 0 AND (leader = other_leader OR part = other_part)"
+    with_first = "IF(leader = other_leader, part = 0 OR other_first, part = 0 AND other_first)"
     tallies = join.tally(blocks, with_first)
-    if blocks["last_part"]:
+    if blocks["most_parts"] > 1:
         classes = store(join.classes(tallies).select(*_ROW, "class_id")).rows
         large = classes.groupBy("class_id").count().where(f"count > {join.texts_per_block // 2}")
         unfinished = blocks.rows.where("part > 0").select("bucket").distinct()
-        members = lookup(join.members, unfinished, "bucket").join(
-            lookup(classes, large, "class_id"), _ROW, "left"
-        )
-        # A large class gets blocks of its own, which an odd leader marks.
-        led = F.expr("nvl2(class_id, xxhash64(class_id) | 1, led & -2)")
-        blocks = join.blocks(store(members.withColumn("led", led)).rows)
-        tallies = tallies.union(join.tally(blocks, "leader <> other_leader OR leader & 1 = 0"))
+        members = lookup(join.members, unfinished, "bucket")
+        joined = lookup(classes, large, "class_id").withColumnRenamed("class_id", "group")
+        tallies = tallies.union(join.tally_outside(members, joined))
     return join.for_each_row(join.classes(tallies).select("digest", "class_id"))
 
 
@@ -160,15 +172,55 @@ class _BandedJoin:
         blocks = lookup(followers, crowds, "leader").selectExpr(
             *_ROW, "leader", "pmod(xxhash64(doc_id, checksum), parts) AS part"
         )
-        return store(members.select(*_ROW, "bucket").join(blocks, _ROW), last_part="max(part)")
+        placed = members.select(*_ROW, "bucket").join(blocks, _ROW)
+        return store(placed, most_parts="coalesce(max(part) + 1, 0)")
+
+    def cores(self, blocks: Saved) -> DataFrame:
+        """``(doc_id, checksum, group, n_links, root)`` within the core of each large crowd.
+
+        Each block meets the same few voters from the crowd's first block, so all have one centre.
+        """
+        crowds = blocks.rows.groupBy("leader").agg(F.expr("max(part) + 1 AS parts"))
+        crowded = lookup(blocks.rows, crowds.where(f"parts >= {MIN_CROWD_BLOCKS}"), "leader")
+        counts = self._distinct.select(*_ROW, "n_rows")
+        wanted = store(crowded.drop("bucket").distinct().join(counts, _ROW))
+        texts = store(lookup_stored(self._texts, wanted, _ROW).dropDuplicates(_ROW))
+
+        first = texts.rows.where("part = 0").drop("part")
+        voters = top_rows(first, ["leader"], "checksum, doc_id", CENTRE_VOTERS)
+        sent = count_up(voters, "parts", "nth").selectExpr(*first.columns, "nth - 1 AS part")
+        met = stacked(texts.rows.withColumn("votes", F.lit(0)), sent.withColumn("votes", F.lit(1)))
+        central = store(
+            map_batches(
+                met.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK),
+                partial(_near_centre, similarity=self._similarity),
+                "doc_id long, checksum int, leader long, n_rows long",
+            )
+        ).rows
+        texts.discard()
+        totals = central.groupBy("leader").agg(*exprs("sum(n_rows) AS n", "min(doc_id) AS root"))
+        return lookup(central, totals, "leader").selectExpr(
+            *_ROW, "leader AS group", "n - n_rows AS n_links", "root"
+        )
 
-    def tiles(self, blocks: Saved, wanted: str = "true") -> DataFrame:
-        """Each text once for each ``wanted`` tile in which it has candidates, sorted by tile."""
-        others = blocks.rows.selectExpr("bucket", "leader AS other_leader", "part AS other_part")
+    def tiles(self, blocks: Saved, wanted: str | None = None) -> DataFrame:
+        """Each text once for each ``wanted`` tile in which it has candidates, sorted by tile.
+
+        ``wanted`` sees the text's block, the ``other_leader``, and whether the other block is its
+        crowd's first. So a crowd's further blocks are turned down all at once, and never listed.
+        """
+        kind = ["bucket", "other_leader", "other_first"]
+        others = blocks.rows.selectExpr(
+            "bucket", "leader AS other_leader", "part = 0 AS other_first", "part AS other_part"
+        ).distinct()
+        if wanted:
+            others = store(others).rows
+            asking = lookup(blocks.rows, others.select(*kind).distinct(), "bucket").where(wanted)
+            meetings = lookup(asking, others, kind)
+        else:
+            meetings = lookup(blocks.rows, others, "bucket")
         routes = store(
-            lookup(blocks.rows, others.distinct(), "bucket")
-            .where(wanted)
-            .groupBy(*_ROW, F.expr("xxhash64(leader, part) AS block"))
+            meetings.groupBy(*_ROW, F.expr("xxhash64(leader, part) AS block"))
             .agg(F.expr("collect_set(xxhash64(other_leader, other_part)) AS others"))
             .join(self._distinct.select(*_ROW, "n_rows", "bands"), _ROW)
         )
@@ -182,12 +234,20 @@ class _BandedJoin:
             .sortWithinPartitions(*_TILE)
         )
 
-    def tally(self, blocks: Saved, wanted: str = "true") -> DataFrame:
+    def tally(self, blocks: Saved, wanted: str | None = None) -> DataFrame:
         """Verify the ``wanted`` tiles, and give ``(doc_id, checksum, n_links, root)`` in each."""
         verify = partial(_tally_links, similarity=self._similarity)
         schema = "doc_id long, checksum int, n_links long, root long"
         return store(map_batches(self.tiles(blocks, wanted), verify, schema)).rows
 
+    def tally_outside(self, members: DataFrame, groups: DataFrame) -> DataFrame:
+        """Like ``tally``, for all pairs but those within a group ``(doc_id, checksum, group)``."""
+        # A group gets blocks of its own, which an odd leader marks.
+        led = F.expr("nvl2(group, xxhash64(group) | 1, led & -2)")
+        grouped = members.join(groups.select(*_ROW, "group"), _ROW, "left").withColumn("led", led)
+        blocks = self.blocks(store(grouped.drop("group")).rows)
+        return self.tally(blocks, "leader <> other_leader OR leader & 1 = 0")
+
     def classes(self, tallies: DataFrame) -> DataFrame:
         """``(doc_id, checksum, digest, n_rows, class_id)`` for each distinct text."""
         shared_ids = self._signed.groupBy("doc_id").count().where("count > 1")
@@ -224,15 +284,24 @@ def _sign(batches: Batches, n: int, banding: Banding) -> Batches:
         )
 
 
-def _each_tile(batches: Batches) -> Batches:
-    for batch in arrays.group_slices(batches, _TILE, "text"):
-        for start, end in pairwise(arrays.borders(*arrays.numbers(batch, *_TILE))):
+def _each_group(batches: Batches, keys: Sequence[str]) -> Batches:
+    for batch in arrays.group_slices(batches, keys, "text"):
+        for start, end in pairwise(arrays.borders(*arrays.numbers(batch, *keys))):
             yield batch.slice(start, end - start)
 
 
+def _near_centre(batches: Batches, similarity: Similarity) -> Batches:
+    # The margin leaves pairs at the very threshold to the tiles, whatever the rounding.
+    least = (1 + similarity.threshold) / 2 + 1e-9
+    for block in _each_group(batches, _BLOCK):
+        votes = block["votes"].to_numpy() == 1
+        is_near = _ShingleSets(block["text"], similarity.n, votes).to_centre() >= least
+        yield block.select([*_ROW, "leader", "n_rows"]).filter(is_near & ~votes)
+
+
 def _tally_links(batches: Batches, similarity: Similarity) -> Batches:
     """For each linked text of a tile, the rows that it links to and the least id it reaches."""
-    for tile in _each_tile(batches):
+    for tile in _each_group(batches, _TILE):
         ids, n_rows = arrays.numbers(tile, "doc_id", "n_rows")
         n_links, root = np.zeros_like(ids), ids.copy()
         for text, partners, _ in _verified_links(tile, similarity):
@@ -245,7 +314,7 @@ def _tally_links(batches: Batches, similarity: Similarity) -> Batches:
 
 
 def _list_pairs(batches: Batches, similarity: Similarity) -> Batches:
-    for tile in _each_tile(batches):
+    for tile in _each_group(batches, _TILE):
         ids = tile["doc_id"].to_numpy()
         for text, partners, values in _verified_links(tile, similarity):
             yield pa.record_batch(
@@ -263,7 +332,7 @@ def _verified_links(
     """Each row of a tile with the later rows that it links to, and their similarities."""
     block, low, high = arrays.numbers(tile, "block", *_TILE)
     bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
-    sets = _ShingleSets(tile["text"], similarity.n)
+    sets = _ShingleSets(tile["text"], similarity.n, votes=np.ones(len(tile), bool))
     for text in range(len(tile) - 1):
         later = slice(text + 1, None)
         belongs_here = (low[0] == high[0]) | (block[later] != block[text])
@@ -278,18 +347,20 @@ def _verified_links(
 class _ShingleSets:
     """The exact n-gram sets of some texts.
 
-    Each is kept as its difference from the n-grams that most of the texts have. That leaves the
-    difference between any two unchanged, and makes near copies cheap to compare.
+    Each is kept as its difference from the centre: the n-grams that most texts with a vote have.
+    That leaves the difference between any two unchanged, and makes near copies cheap to compare.
     """
 
-    def __init__(self, texts: pa.Array, n: int) -> None:
+    def __init__(self, texts: pa.Array, n: int, votes: np.ndarray) -> None:
         shingles, offsets = self._number_shingles(texts, n)
         n_kinds = int(shingles.max()) + 1
         held = np.sort(arrays.owners_of(offsets) * n_kinds + shingles)
         held = held[arrays.changes(held)]
         self._sizes = np.bincount(held // n_kinds)
 
-        common = np.flatnonzero(np.bincount(held % n_kinds) * 2 > len(texts))
+        n_votes = np.bincount(held[np.repeat(votes, self._sizes)] % n_kinds)
+        common = np.flatnonzero(n_votes * 2 > votes.sum())
+        self._centre_size = len(common)
         bases = np.arange(len(texts) + 1) * n_kinds
         apart = np.setxor1d(held, (bases[:-1, None] + common).ravel(), assume_unique=True)
         self._apart, self._offsets = apart % n_kinds, np.searchsorted(apart, bases)
@@ -306,6 +377,11 @@ class _ShingleSets:
         spelled = arrays.binary_column(np.column_stack(columns), np.arange(len(starts) + 1) * n)
         return spelled.dictionary_encode().indices.to_numpy(), offsets
 
+    def to_centre(self) -> np.ndarray:
+        """The similarity of each text to the centre."""
+        total = self._sizes + self._centre_size
+        return (total - self._n_apart) / (total + self._n_apart)
+
     def jaccard(self, text: int, others: np.ndarray) -> np.ndarray:
         """The similarity of one text to each of some others."""
         own = self._apart[self._offsets[text] : self._offsets[text + 1]]

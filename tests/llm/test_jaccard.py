@@ -127,18 +127,39 @@ def test_classes_are_the_same_without_counting_links(spark, crowd):
     assert_same_records(result, [row[:2] for row in by_comparing(crowd)])
 
 
-def test_the_class_of_a_huge_crowd_takes_linear_work(spark, monkeypatch):
-    rows, tiles, sent = [(n, f"{prose(1, 300)} own{n}") for n in range(3000)], _BandedJoin.tiles, []
+@pytest.fixture
+def sent_to_tiles(monkeypatch):
+    """How many texts each pass over tiles has sent."""
+    tiles, counts = _BandedJoin.tiles, []
 
     def counted_tiles(*arguments):
-        sent.append(tiles(*arguments))
-        return sent[-1]
+        texts = tiles(*arguments)
+        counts.append(texts.count())
+        return texts
 
     monkeypatch.setattr(_BandedJoin, "tiles", counted_tiles)
+    return counts
+
+
+def test_the_class_of_a_huge_crowd_takes_linear_work(spark, sent_to_tiles):
+    rows = [(n, f"{prose(1, 300)} own{n}") for n in range(3000)]
+
     result = near_copy_classes(documents(spark, rows), Similarity(texts_per_block=32))
 
     assert_same_records(result, [(n, 0) for n, _ in rows])
-    assert sum(texts.count() for texts in sent) < 3 * len(rows)
+    assert sum(sent_to_tiles) < 3 * len(rows)
+
+
+def test_the_links_of_a_tight_crowd_take_linear_work(spark, sent_to_tiles):
+    draw = random.Random(7)
+    texts = [edited(prose(1, 200), 1, draw) for _ in range(600)]
+    texts += [edited(prose(1, 200), n_edits, draw) for n_edits in (3, 3, 4, 4, 5)] + texts[:20]
+    rows = [*enumerate(texts), (0, texts[0]), (1, texts[2]), (None, texts[3])]
+
+    result = similarity_classes(documents(spark, rows), Similarity(texts_per_block=16))
+
+    assert_same_records(result, by_comparing(rows))
+    assert sum(sent_to_tiles) < 3 * len(rows)
 
 
 def test_pairs_of_different_texts(spark, crowd):
