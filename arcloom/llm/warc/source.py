@@ -1,19 +1,20 @@
 """The Spark data source ``warc``, which reads and writes one row per record.
 
-Reading plans partitions of whole files, since nothing marks where a record starts within one.
+Reading plans partitions of whole files, or with ``splitFiles`` of byte ranges of the large ones.
 Predicates on the record type and on other headers are pushed down: headers are parsed first, and
 the payload of a record that fails is never decoded. A schema without ``payload`` and ``http_head``
 decodes none at all. Any further string column stands for the header of that name, so ``ip_address``
 is ``WARC-IP-Address``. Paths are opened by ``pyarrow.fs``: mounted, HDFS, S3, GCS or Azure.
 
-The options are ``partitionBytes`` and ``pushFilters`` for reading, and ``fileBytes`` and ``level``
-(0 for plain) for writing. Pushing must be asked for, because Spark 4.1 applies the predicates that
-it pushed last to every later use of the same ``load``. ``read_records`` pushes them safely.
+The options are ``partitionBytes``, ``splitFiles`` and ``pushFilters`` for reading, and
+``fileBytes`` and ``level`` (0 for plain) for writing. Splitting must be asked for, because it fails
+where a border falls into an archive within a payload. So must pushing, because Spark 4.1 applies
+the predicates that it pushed last to every later use of the same ``load``. ``read_records`` pushes
+them safely.
 """
 
 from __future__ import annotations
 
-import io
 import operator
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -28,13 +29,14 @@ from pyspark.sql.types import StructType
 
 from arcloom.llm.warc import records
 from arcloom.llm.warc.records import Headers
+from arcloom.llm.warc.splits import Split, open_split
 from arcloom.sources.tasks import file_system, prepare_tasks
 
 PARTITION_BYTES = 128 << 20
 FILE_BYTES = 256 << 20
 GZIP_LEVEL = 1
 
-# The columns that are no header. ``position`` counts the records of a file from 0.
+# The columns that are no header. ``position`` counts a file's records from 0, unless it is split.
 OWN_COLUMNS = {
     "file": "string",
     "position": "bigint",
@@ -88,16 +90,23 @@ def register(spark: SparkSession) -> None:
 
 
 def read_records(
-    spark: SparkSession, path: str, columns: Sequence[str] = (), where: Column | str = "true"
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = (),
+    where: Column | str = "true",
+    split_files: bool = False,
 ) -> DataFrame:
     """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
     What ``where`` says about headers is pushed down. Filters added later are not, so the result
-    can be used in any number of queries.
+    can be used in any number of queries. With ``split_files``, many tasks share each file above
+    ``spark.sql.files.maxPartitionBytes``, and its records have a null ``position``.
     """
     register(spark)
     size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").options(partitionBytes=size, pushFilters=True)
+    reader = spark.read.format("warc").options(
+        partitionBytes=size, splitFiles=split_files, pushFilters=True
+    )
     rows = (reader.schema(_schema_of(columns)) if columns else reader).load(path)
     # No filter passes through a generator.
     return rows.where(where).selectExpr("inline(array(struct(*)))")
@@ -120,7 +129,8 @@ class WarcDataSource(datasource.DataSource):
     def reader(self, schema: StructType) -> WarcReader:
         size = int(self.options.get("partitionBytes", PARTITION_BYTES))
         pushes = self.options.get("pushFilters", "false").lower() == "true"
-        return WarcReader(self.options["path"], schema, size, pushes)
+        splits = self.options.get("splitFiles", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema, size, pushes, splits)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -130,8 +140,15 @@ class WarcDataSource(datasource.DataSource):
 
 
 @dataclass
-class Archives(datasource.InputPartition, datasource.WriterCommitMessage):
-    """The files that one task reads, or has written."""
+class Share(datasource.InputPartition):
+    """What one task reads."""
+
+    splits: list[Split]
+
+
+@dataclass
+class Archives(datasource.WriterCommitMessage):
+    """The files that one task has written."""
 
     paths: list[str]
 
@@ -140,10 +157,15 @@ class WarcReader(datasource.DataSourceReader):
     """Reads the records that pass the pushed predicates. A broken archive is an error."""
 
     def __init__(
-        self, path: str, schema: StructType, partition_bytes: int, takes_filters: bool = True
+        self,
+        path: str,
+        schema: StructType,
+        partition_bytes: int,
+        takes_filters: bool = True,
+        splits_files: bool = False,
     ) -> None:
         self._path, self._partition_bytes = path, partition_bytes
-        self._takes_filters = takes_filters
+        self._takes_filters, self._splits_files = takes_filters, splits_files
         self._schema = to_arrow_schema(schema)
         self._headers = {
             name: header_name(name).lower() for name in schema.names if name not in OWN_COLUMNS
@@ -160,25 +182,30 @@ class WarcReader(datasource.DataSourceReader):
             else:
                 yield offered
 
-    def partitions(self) -> list[Archives]:
-        """Large files first and each by itself, then small ones together up to the size."""
+    def partitions(self) -> list[Share]:
+        """Large files first, each by itself or in ranges, then small ones together."""
         system, root = file_system(self._path)
         found = [system.get_file_info(root)]
         if not found[0].is_file:
             below = system.get_file_info(fs.FileSelector(root, recursive=True))
             found = [file for file in below if file.is_file and file.path.endswith(_SUFFIXES)]
-        planned, filled = [Archives([])], 0
-        for file in sorted(found, key=lambda file: (-file.size, file.path)):
-            if filled and filled + file.size > self._partition_bytes:
-                planned.append(Archives([]))
+        found.sort(key=lambda file: (-file.size, file.path))
+        planned, filled = [Share([])], 0
+        for split in chain.from_iterable(map(self._splits_of, found)):
+            if filled and filled + split.end - split.start > self._partition_bytes:
+                planned.append(Share([]))
                 filled = 0
-            planned[-1].paths.append(file.path)
-            filled += file.size
+            planned[-1].splits.append(split)
+            filled += split.end - split.start
         return planned
 
-    def read(self, partition: Archives) -> Iterator[pa.RecordBatch]:
+    def _splits_of(self, file: fs.FileInfo) -> list[Split]:
+        step = self._partition_bytes if self._splits_files else max(file.size, 1)
+        return [Split(file.path, at, min(at + step, file.size)) for at in range(0, file.size, step)]
+
+    def read(self, partition: Share) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in chain.from_iterable(map(self._rows_of, partition.paths)):
+        for row in chain.from_iterable(map(self._rows_of, partition.splits)):
             rows.append(row)
             size += len(row.get("payload", b"")) + 1024
             if size >= _BATCH_BYTES:
@@ -187,14 +214,15 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows_of(self, path: str) -> Iterator[dict]:
+    def _rows_of(self, split: Split) -> Iterator[dict]:
+        path, start, end = split
         with_blocks = not {"payload", "http_head"}.isdisjoint(self._schema.names)
         with file_system(self._path)[0].open_input_file(path) as file:
-            archive = io.BufferedReader(file, 1 << 18)
+            archive, is_whole = open_split(file, start, end), end - start == file.size()
             try:
                 for position, headers, block in records.scan(archive, self._passes, with_blocks):
                     row = {name: headers.get(header) for name, header in self._headers.items()}
-                    row.update(file=path, position=position, headers=headers)
+                    row.update(file=path, position=position if is_whole else None, headers=headers)
                     if with_blocks:
                         head, row["payload"] = records.split_http(headers, block)
                         row["http_head"] = None if head is None else head.decode("latin-1")

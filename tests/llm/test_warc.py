@@ -4,7 +4,9 @@ import gzip
 import hashlib
 import io
 from base64 import b32encode
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
@@ -12,8 +14,9 @@ from pyspark.sql.types import StructType
 from arcloom.llm import warc
 from arcloom.llm.warc import records
 from arcloom.llm.warc.source import WarcReader
+from arcloom.llm.warc.splits import open_split
 from tests.llm.support import assert_same_records, prose, with_clashing_columns
-from tests.support.spark import frame, plan_of
+from tests.support.spark import frame, plan_of, settings
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -91,8 +94,47 @@ def test_partitions_and_the_predicates_left_to_spark(crawl_dir):
     other = datasource.EqualTo(("position",), 1)
 
     assert list(WarcReader(crawl_dir, schema, 1).pushFilters([on_header, other])) == [other]
-    assert [len(part.paths) for part in WarcReader(crawl_dir, schema, 1).partitions()] == [1] * 4
-    assert [len(part.paths) for part in WarcReader(crawl_dir, schema, 9999).partitions()] == [4]
+    assert [len(part.splits) for part in WarcReader(crawl_dir, schema, 1).partitions()] == [1] * 4
+    assert [len(part.splits) for part in WarcReader(crawl_dir, schema, 9999).partitions()] == [4]
+
+
+def scanned_in_ranges(content, size):
+    file = pa.BufferReader(content)
+    borders = pairwise([*range(0, len(content), size), len(content)])
+    parts = (open_split(file, start, end) for start, end in borders)
+    return [record[1:] for part in parts for record in records.scan(part, lambda _: True, True)]
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_ranges_of_any_size_give_each_record_once(name):
+    whole = [record[1:] for record in scanned(LAYOUTS[name])]
+    for size in range(1, len(LAYOUTS[name]) + 1):
+        assert scanned_in_ranges(LAYOUTS[name], size) == whole
+
+
+@pytest.mark.parametrize("pack", [bytes, lambda record: gzip.compress(record, 0)])
+def test_a_border_within_a_nested_archive_is_an_error(pack):
+    inner = b"".join(map(pack, CRAWL))
+    content = pack(records.encode_record([("WARC-Type", "resource")], inner))
+
+    assert [block for _, _, block in scanned(content)] == [inner]
+    with pytest.raises(records.WarcFormatError):
+        scanned_in_ranges(content, 100)
+
+
+def test_many_tasks_share_a_large_file(spark, tmp_path):
+    rows = [(("resource", "metadata")[n % 2], prose(n, 40 * n).encode()) for n in range(60)]
+    encoded = [records.encode_record([("WARC-Type", kind)], payload) for kind, payload in rows]
+    (tmp_path / "plain.warc").write_bytes(b"".join(encoded))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, encoded)))
+    (tmp_path / "empty.warc").touch()
+
+    columns, wanted = ["record_type", "payload", "position"], "record_type = 'resource'"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        found = warc.read_records(spark, str(tmp_path), columns, wanted, split_files=True)
+
+    assert_same_records(found, [(*row, None) for row in rows[::2]] * 2)
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 6
 
 
 def test_an_unwanted_payload_is_never_inflated():
