@@ -7,7 +7,8 @@ from collections.abc import Container
 from arcloom.llm.markup import HEADINGS, INLINE, Element
 
 # The elements that running text is made of.
-PROSE = INLINE | HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "li", "dl", "figure"}
+_LINES = INLINE | HEADINGS | {"p"}
+PROSE = _LINES | {"pre", "blockquote", "ul", "ol", "li", "dl", "figure"}
 
 
 def article_text(root: Element) -> str:
@@ -15,7 +16,7 @@ def article_text(root: Element) -> str:
     _delete_furniture(root)
     articles = marked_articles(root)
     for part in articles or [root]:
-        part.delete(_is_link_list)
+        part.delete(_link_lists(part).__contains__)
     return " ".join(filter(None, (article.text() for article in articles or [_main_run(root)])))
 
 
@@ -55,10 +56,14 @@ def _delete_furniture(root: Element) -> None:
     in an article's own header.
     """
     wrappers = _wrappers_of_the_article(root)
-    for article in marked_articles(root, wrappers):
-        for part in article.elements():
-            if part.is_furniture and part not in wrappers and (headline := _headline(part)):
-                part.children, part.is_furniture = headline.children, False
+    pending = marked_articles(root, wrappers)
+    while pending:
+        part = pending.pop()
+        if part.is_furniture and part not in wrappers:
+            if not (headline := _headline(part)):
+                continue
+            part.children, part.is_furniture = headline.children, False
+        pending += [child for child in part.children if not isinstance(child, str)]
     root.delete(lambda element: element.is_furniture and element not in wrappers)
 
 
@@ -77,13 +82,20 @@ def _wrappers_of_the_article(root: Element) -> set[Element]:
     return wrappers - {element for element in wrappers if element.tag in ("header", "aside")}
 
 
-def _is_link_list(element: Element) -> bool:
-    """Whether this is a container of little but several links, and no wrapper of other blocks."""
-    if element.in_links * 5 <= element.size * 4 or element.tag in INLINE | HEADINGS | {"p"}:
-        return False
-    parts = list(element.elements())
-    has_prose = any(part.tag == "p" and part.in_links * 2 < part.size for part in parts)
-    return not has_prose and sum(part.tag == "a" for part in parts) > 1
+def _link_lists(top: Element) -> set[Element]:
+    """The containers of little but several links, which wrap no paragraph of prose."""
+    found: set[Element] = set()
+    with_prose: set[Element] = set()
+    n_links: dict[Element, int] = {}
+    for element in reversed(list(top.elements()) if top.in_links else []):
+        below = [child for child in element.children if not isinstance(child, str)]
+        n_links[element] = (element.tag == "a") + sum(n_links[child] for child in below)
+        is_prose = element.tag == "p" and element.in_links * 2 < element.size
+        if is_prose or not with_prose.isdisjoint(below):
+            with_prose.add(element)
+        elif n_links[element] > 1 and element.in_links * 5 > element.size * 4:
+            found.add(element)
+    return {element for element in found if element.tag not in _LINES}
 
 
 def _prose_size(node: Element | str) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 from xxhash import xxh3_64_intdigest
@@ -149,7 +149,8 @@ class _TreeBuilder:
 
     def __init__(self) -> None:
         self.path = [Element("#page")]
-        self._open: Counter[str] = Counter()
+        # For each tag, the places in the path at which it is open.
+        self._open: defaultdict[str, list[int]] = defaultdict(list)
 
     def start(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
@@ -161,8 +162,8 @@ class _TreeBuilder:
         if tag in VOID or (attributes.endswith("/") and tag != "a"):
             element.close()
         else:
+            self._open[tag].append(len(self.path))
             self.path.append(element)
-            self._open[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in HEADINGS:
@@ -174,12 +175,12 @@ class _TreeBuilder:
     def pop(self) -> str:
         element = self.path.pop()
         element.close()
-        self._open[element.tag] -= 1
+        self._open[element.tag].pop()
         return element.tag
 
     def _end_nearest(self, tags: frozenset[str] | set[str], scope: set[str]) -> None:
         if any(self._open[tag] for tag in tags):
-            nearest = next(e.tag for e in reversed(self.path) if e.tag in tags or e.tag in scope)
+            _, nearest = max((self._open[tag][-1:], tag) for tag in tags | scope)
             while nearest in tags and self.pop() != nearest:
                 pass
 
@@ -195,6 +196,7 @@ def parse(page: str) -> Element:
             builder.end(tag.lower())
         elif tag:
             builder.start(tag.lower(), attributes)
-    while builder.path:
+    while builder.path[-1] is not root:
         builder.pop()
+    root.close()
     return root

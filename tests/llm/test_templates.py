@@ -1,5 +1,7 @@
 """Main text extraction, on made-up pages whose articles are known."""
 
+import time
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -68,6 +70,22 @@ def test_any_markup_gives_tidy_text(parts):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize(
+    ("opening", "nested", "repeated", "text"),
+    [
+        ("<article><h1>Title</h1><p>body</p>", "<aside>x", "", "Title body"),
+        ("<article>", "<div>", "", "link"),
+        ("<article><table><tr><td><table>", "<div>", "<td></td>", "link"),
+        ("<article><li><ul>", "<div>", "<li></li>", "link"),
+    ],
+)
+def test_deep_nesting_takes_linear_time(opening, nested, repeated, text):
+    page, start = f"{opening}{nested * 30_000}{repeated * 30_000}<a>link</a>", time.process_time()
+
+    assert article_text(markup.parse(page)) == text
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, templates.BROADCAST_SUBTREES])
 def test_subtrees_go_only_on_the_host_where_they_recur(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(templates, "BROADCAST_SUBTREES", broadcast_limit)
