@@ -6,19 +6,44 @@ that reach it within h hops, and the union with its sources' sketches gives that
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcloom.algorithms.iteration import Adjacency, iterate
-from arcloom.functions.columns import exprs
+from arcloom.algorithms.placement import close_groups
+from arcloom.algorithms.tiles import Arrays, Block, Exchange, Mail, TiledGraph
 from arcloom.graph import Graph
+from arcloom.operators.joins import stacked
 
 # 2 ** 10 registers of one byte give a standard error of about 3 %.
 SKETCH_BITS = 10
+# A sketch of up to this many vertices also lists their hashes, and so counts them exactly.
+MOST_LISTED = 96
+# Once less than one vertex in this many still grows, as many hops are taken between two saves.
+QUIET_HOPS = 8
+
+_HASH_BITS = 40
+_HASH_MASK = (1 << _HASH_BITS) - 1
+
+
+class _Balls(NamedTuple):
+    """The sketches of a block. An item of a list is a vertex's place, followed by a hash."""
+
+    registers: np.ndarray
+    listed: np.ndarray
+    newly_listed: np.ndarray
+    is_large: np.ndarray
+    grew: np.ndarray
+    # One row for the last save, and one for each hop since.
+    sizes: np.ndarray
 
 
 def sketch_content(sketch: str, sketch_bits: int = SKETCH_BITS) -> str:
-    """SQL for a number that changes whenever a union changes the sketch's content.
+    """SQL for a number that changes whenever a union changes one of Spark's own sketches.
 
     A small sketch lists its items, and each new one raises the estimate. A large one, marked by its
     first byte, ends with its registers, which can change while the estimate stays or falls.
@@ -30,41 +55,31 @@ def sketch_content(sketch: str, sketch_bits: int = SKETCH_BITS) -> str:
 def reach_by_distance(
     graph: Graph, max_hops: int | None = None, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """``(id, hops, n)``: about ``n`` vertices are exactly ``hops`` edges upstream of the vertex."""
-    # A sketch's usual estimate depends on the order of its updates. After a union with itself it
-    # depends on the content alone, so reruns agree.
-    size = "hll_sketch_estimate(hll_union(sketch, sketch))"
-    content = sketch_content("sketch", sketch_bits)
-    united = exprs(
-        "hll_union_agg(sketch) AS sketch",
-        "first(IF(own, sizes, NULL), true) AS sizes",
-        "max(IF(own, content, NULL)) AS content",
-        "count(*) > 1 AS received",
-    )
-
-    def step(balls: DataFrame, _: int) -> DataFrame:
-        grown = adjacency.send(balls, active="grew").groupBy("id").agg(*united)
-        before = "element_at(sizes, -1)"
-        sized = grown.selectExpr(
-            "*",
-            f"greatest(IF(received, {size}, 0), {before}) AS size",
-            f"IF(received, {content}, content) AS now",
-        )
-        return sized.selectExpr(
-            "id",
-            "sketch",
-            "array_append(sizes, size) AS sizes",
-            "now AS content",
-            "now <> content AS grew",
-        )
-
-    alone = graph.vertices.groupBy("id").agg(F.hll_sketch_agg("id", sketch_bits).alias("sketch"))
-    start = alone.selectExpr("*", "array(1L) AS sizes", "1L AS content", "true AS grew")
-    with Adjacency(graph.proper_edges().select("src", "dst")) as adjacency:
-        balls = iterate(start, step, while_any="grew", max_steps=max_hops, steps_per_save=4)
-    return balls.selectExpr("id", "sizes", "posexplode(sizes) AS (hops, size)").selectExpr(
-        "id", "hops", "size - coalesce(get(sizes, hops - 1), 0) AS n"
-    )
+    """``(id, hops, n)``: about ``n`` vertices are exactly ``hops`` edges upstream of the vertex.
+
+    A distance at which there are none has no row.
+    """
+    hop = Exchange(partial(_send_growth, bits=sketch_bits), partial(_unite, bits=sketch_bits))
+    rings = [graph.vertices.selectExpr("id", "0 AS hops", "1L AS n").distinct()]
+    edges = graph.proper_edges().select("src", "dst")
+    # Compressed, a register takes less than half a byte.
+    with TiledGraph(edges, graph.vertices, 2**sketch_bits // 2, close_groups) as tiled:
+        hashes = tiled.ids.selectExpr("id", f"xxhash64(id) & {_HASH_MASK} AS hash")
+        state = tiled.start(partial(_alone, bits=sketch_bits), hashes)
+        done, n_growing = 0, tiled.n_vertices
+        while n_growing and done != max_hops:
+            n_hops = QUIET_HOPS if n_growing * QUIET_HOPS < tiled.n_vertices else 1
+            n_hops = n_hops if max_hops is None else min(n_hops, max_hops - done)
+            state, (n_growing,) = tiled.advance(
+                state,
+                [hop] * n_hops,
+                prepare=lambda balls: [*balls[:-1], _Balls(*balls).sizes[-1:]],
+                measure=lambda balls: [balls.grew.sum()],
+            )
+            read = partial(_new_rings, first_hop=done + 1)
+            rings.append(tiled.rows(state, read, "id bigint, hops int, n bigint"))
+            done += n_hops
+    return stacked(*rings)
 
 
 def hop_plot(graph: Graph, max_hops: int = 12) -> DataFrame:
@@ -83,3 +98,117 @@ def harmonic_centrality(graph: Graph) -> DataFrame:
     """``(id, centrality)``: about the sum of 1 / distance over all vertices that reach this one."""
     centrality = F.expr("sum(IF(hops = 0, 0, n / hops)) AS centrality")
     return reach_by_distance(graph).groupBy("id").agg(centrality)
+
+
+def _alone(block: Block, given: pa.Table, bits: int) -> _Balls:
+    n = len(block.ids)
+    items = np.arange(n) << _HASH_BITS | given["hash"].to_numpy()
+    registers = np.zeros((n, 1 << bits), np.uint8)
+    _enter(registers, items, bits)
+    grew = np.ones(n, bool)
+    return _Balls(_compressed(registers), items, items, ~grew, grew, np.ones((1, n), np.int64))
+
+
+def _send_growth(block: Block, state: Arrays, bits: int) -> Mail:
+    """A small sketch sends on its new hashes, and a large one its registers if they changed."""
+    balls = _Balls(*state)
+    sends_registers = balls.is_large & balls.grew
+    if sends_registers.any():
+        registers = _expanded(balls.registers, len(block.ids), bits)
+    n_new = np.bincount(balls.newly_listed >> _HASH_BITS, minlength=len(block.ids))
+    ends = n_new.cumsum()
+    for other, tile in block.tiles.items():
+        active = balls.grew[tile.sources]
+        if not active.any():
+            continue
+        sources, targets = tile.sources[active], tile.reached[tile.slots[active]].astype(np.int64)
+        counts = n_new[sources]
+        picked = np.repeat(ends[sources] - counts.cumsum(), counts) + np.arange(counts.sum())
+        items = np.repeat(targets, counts) << _HASH_BITS | balls.newly_listed[picked] & _HASH_MASK
+        large = sends_registers[sources]
+        receivers, united = targets[large], np.empty(0, np.uint8)
+        if large.any():
+            receivers, united = _united_by_target(receivers, registers[sources[large]])
+        yield other, (_distinct(items), receivers, _compressed(united))
+
+
+def _united_by_target(targets: np.ndarray, registers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The largest registers for each of the ascending ``targets``, folded in doubling strides."""
+    ranks = np.arange(len(targets)) - np.searchsorted(targets, targets)
+    for stride in 1 << np.arange(int(ranks.max()).bit_length()):
+        later = np.flatnonzero(ranks % (2 * stride) == stride)
+        registers[later - stride] = np.maximum(registers[later - stride], registers[later])
+    return targets[ranks == 0], registers[ranks == 0]
+
+
+def _unite(block: Block, state: Arrays, mail: Mail, bits: int) -> _Balls:
+    balls, n, mail = _Balls(*state), len(block.ids), list(mail)
+    sizes, grew = np.vstack([balls.sizes, balls.sizes[-1]]), np.zeros(n, bool)
+    if not mail:
+        return balls._replace(newly_listed=balls.listed[:0], grew=grew, sizes=sizes)
+    registers, is_large = _expanded(balls.registers, n, bits), balls.is_large.copy()
+    for _, (items, receivers, united) in mail:
+        grew[_enter(registers, items, bits)] = True
+        held, offered = registers[receivers], _expanded(united, len(receivers), bits)
+        grew[receivers] |= (offered > held).any(axis=1)
+        registers[receivers] = np.maximum(held, offered, out=held)
+        is_large[receivers] = True
+
+    lists = [balls.listed, *(items for _, (items, _, _) in mail)]
+    listed = _distinct(np.concatenate([items[~is_large[items >> _HASH_BITS]] for items in lists]))
+    counts = np.bincount(listed >> _HASH_BITS, minlength=n)
+    is_large |= counts > MOST_LISTED
+    listed = listed[~is_large[listed >> _HASH_BITS]]
+    newly_listed = listed[~np.isin(listed, balls.listed, assume_unique=True)]
+    grew[newly_listed >> _HASH_BITS] = True
+    grew |= is_large & ~balls.is_large
+
+    counts[is_large & grew] = _estimates(registers[is_large & grew])
+    sizes[-1] = np.maximum(sizes[-1], counts)
+    return _Balls(_compressed(registers), listed, newly_listed, is_large, grew, sizes)
+
+
+def _enter(registers: np.ndarray, items: np.ndarray, bits: int) -> np.ndarray:
+    """Raise the register of each item, and return the places at which that changed something."""
+    places, hashes = items >> _HASH_BITS, items & _HASH_MASK
+    cells, flat = places << bits | hashes % (1 << bits), registers.reshape(-1)
+    rarities = (_HASH_BITS - bits + 1 - np.frexp(hashes >> bits)[1]).astype(np.uint8)
+    raised = places[rarities > flat[cells]]
+    np.maximum.at(flat, cells, rarities)
+    return raised
+
+
+def _estimates(registers: np.ndarray) -> np.ndarray:
+    """The size of each sketch, by Ertl's estimator (2017), which needs no correction of bias."""
+    width = registers.shape[1]
+    inverse, empty = np.empty((2, len(registers)))
+    for start in range(0, len(registers), 256):
+        rows = slice(start, start + 256)
+        inverse[rows] = np.exp2(-registers[rows].astype(np.float32)).sum(axis=1, dtype=float)
+        empty[rows] = (registers[rows] == 0).sum(axis=1)
+    for_empty = sum((empty / width) ** 2.0**k * 2.0 ** (k - 1) for k in range(1, 32))
+    return np.rint(width**2 / (2 * np.log(2)) / (inverse + width * for_empty))
+
+
+def _new_rings(block: Block, state: Arrays, first_hop: int) -> dict:
+    growth = np.diff(_Balls(*state).sizes, axis=0)
+    hops, places = np.nonzero(growth)
+    return {
+        "id": block.ids[places],
+        "hops": (first_hop + hops).astype(np.int32),
+        "n": growth[hops, places],
+    }
+
+
+def _distinct(items: np.ndarray) -> np.ndarray:
+    items = np.sort(items)
+    return items[np.diff(items, prepend=-1) > 0]
+
+
+def _compressed(registers: np.ndarray) -> np.ndarray:
+    return np.frombuffer(pa.compress(registers.reshape(-1), "zstd"), np.uint8)
+
+
+def _expanded(compressed: np.ndarray, n: int, bits: int) -> np.ndarray:
+    registers = np.frombuffer(pa.decompress(compressed, n << bits, "zstd"), np.uint8)
+    return registers.reshape(n, 1 << bits)

@@ -24,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
+            "spark.ui.retainedStages": "3000",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -10,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -82,9 +84,13 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    # Spark soon forgets the stages that it skipped.
-    ran = filter(tracker.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
-    counts += [metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in ran]
+    for stage in sorted({stage for job in jobs if job for stage in job.stageIds}):
+        try:
+            counts.append(metrics.lastStageAttempt(stage).shuffleWriteRecords())
+        except Py4JJavaError:
+            # Spark soon forgets the stages that it skipped, even while they are being read.
+            if tracker.getStageInfo(stage):
+                raise
 
 
 def working_tables(spark: SparkSession) -> set[Path]:
@@ -97,3 +103,11 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue()
+
+
+def waited_for(condition: Callable[[], bool], seconds: float = 5) -> bool:
+    """Whether ``condition`` comes true in time, for work that Spark does in the background."""
+    deadline = time.monotonic() + seconds
+    while not condition() and time.monotonic() < deadline:
+        time.sleep(0.05)
+    return condition()
