@@ -75,6 +75,16 @@ def test_harmonic_centrality_across_blocks(result):
     assert dict(after_steps(result, 15)) == pytest.approx(exact, rel=0.1, abs=0)
 
 
+@counting_steps(distances.hop_plot)
+def test_hop_plot_across_blocks(result):
+    pairs = Counter(hops for start in MODEL.ids for hops in MODEL.hops(start).values())
+    exact = {hops: sum(pairs[nearer] for nearer in range(hops + 1)) for hops in range(1, 13)}
+
+    plot = dict(after_steps(result, 12))
+
+    assert plot == pytest.approx(exact, rel=0.1) and plot[1] == exact[1]
+
+
 CLIQUES = [(a, b, 1.0) for a, b in permutations(range(60), 2) if a // 10 == b // 10]
 RING = SmallGraph(range(60), CLIQUES + [(v, (v + 11) % 60, 1.0) for v in range(0, 60, 10)])
 
