@@ -22,3 +22,12 @@ def test_a_working_table_leaves_no_shuffle_files_behind(spark):
 
     assert waited_for(lambda: shuffle_files() <= before)
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_the_implicit_vertices_of_few_files_are_not_broadcast(spark):
+    lines = lines_of(spark, {1: ["*Vertices 5000", "*Arcs", "1 2"]})
+
+    found = components_per_network(Networks.from_lines(lines))
+
+    assert "SortMergeJoin [id" in plan_of(found)
+    assert_same_rows(found.where("component < 4"), [(1, 1, 2, 1), (1, 3, 1, 0)])
