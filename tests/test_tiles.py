@@ -89,6 +89,11 @@ CLIQUES = [(a, b, 1.0) for a, b in permutations(range(60), 2) if a // 10 == b //
 RING = SmallGraph(range(60), CLIQUES + [(v, (v + 11) % 60, 1.0) for v in range(0, 60, 10)])
 
 
+@counting_steps(communities.flow_modules, RING)
+def test_flow_modules_across_blocks(result):
+    assert after_steps(result, 15) == [(v, v - v % 10) for v in RING.ids]
+
+
 def test_hashes_of_arrays_equal_those_of_columns(spark):
     ids = np.array([-(2**63), -7, 0, 1, 2**40, 2**63 - 1])
     table = frame(spark, [(int(vertex),) for vertex in ids], "id bigint")
