@@ -103,6 +103,11 @@ def test_hashes_of_arrays_equal_those_of_columns(spark):
     assert rows == list(zip(ids, xxhash64(ids), xxhash64(np.int32([3]), ids)))
 
 
+@counting_steps(communities.modularity_modules, RING)
+def test_modularity_modules_across_blocks(result):
+    assert after_steps(result, 15) == [(v, v - v % 10) for v in RING.ids]
+
+
 def regions():
     """Six regions of three cliques of four vertices, in a ring of weak edges."""
     near = (pair for pair in permutations(range(72), 2) if pair[0] // 12 == pair[1] // 12)
