@@ -115,6 +115,18 @@ def regions():
     return SmallGraph(range(72), edges + [(v, (v + 12) % 72, 0.1) for v in range(0, 72, 12)])
 
 
+@counting_steps(lambda graph: spectral.leading_eigenvectors(spectral.normalised_weights(graph), 6))
+def test_eigenvectors_across_blocks(result):
+    rows, matrix = after_steps(result, 16), np.zeros((194, 194))
+    for src, dst, weight in MODEL.edges:
+        matrix[src, dst] = weight * (src != dst)
+    matrix = np.log1p(matrix + matrix.T)
+    roots = np.sqrt(matrix.sum(axis=0) + matrix.sum() / len(rows))
+    exact = np.linalg.eigh(matrix / np.outer(roots, roots))[1][:, -6:]
+
+    assert np.linalg.svdvals(exact.T @ np.array([row[1:] for row in rows])).min() > 0.999
+
+
 def first_and_last_vectors(graph):
     axes = embeddings.axis_names(32)
     return embeddings.with_random_axes(embeddings.vertex_embeddings(graph), axes)
