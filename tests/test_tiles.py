@@ -115,6 +115,13 @@ def regions():
     return SmallGraph(range(72), edges + [(v, (v + 12) % 72, 0.1) for v in range(0, 72, 12)])
 
 
+@counting_steps(communities.module_hierarchy, regions())
+def test_module_hierarchy_across_blocks(result):
+    expected = [(v, v - v % 4, [v - v % 12, v - v % 4]) for v in range(72)]
+
+    assert_same_rows(after_steps(result, 15), expected)
+
+
 @counting_steps(lambda graph: spectral.leading_eigenvectors(spectral.normalised_weights(graph), 6))
 def test_eigenvectors_across_blocks(result):
     rows, matrix = after_steps(result, 16), np.zeros((194, 194))
