@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from arcloom.functions.columns import double, exprs
 from arcloom.graph import Graph
-from arcloom.operators.joins import lookup, stacked
+from arcloom.operators.batches import join_few
+from arcloom.operators.joins import attach_ends, lookup, stacked
 from arcloom.operators.ordering import count_up, number_rows, top_rows
-from arcloom.sources.scratch import materialize
+from arcloom.sources.scratch import Saved, materialize, save
 
 TARGETS_PER_TILE = 64
 # Path weights are whole multiples of one part in this many, so that their sums are exact.
 PATH_UNITS = 1 << 30
 HIDDEN_ONE_IN = 5
 MIN_COEFFICIENT = 0.01
+# A source with more paths and edges than this has its candidates spread over all tasks.
+MOST_ROWS_TOGETHER = 1 << 14
+
+# What a row says about its pair.
+_PATH, _WIDEST_PATH, _RETURNED, _KNOWN, _HIDDEN = range(5)
 
 FEATURES = (
     "double(returned)",
@@ -51,13 +57,11 @@ def fit_coefficients(edges: DataFrame, limit: int) -> list[float]:
     """
     is_hidden = f"pmod(xxhash64(src, dst), {HIDDEN_ONE_IN}) = 0"
     visible = edges.where(f"NOT {is_hidden}")
-    hidden = edges.where(is_hidden).selectExpr("*", "1D AS label")
     # Candidates that look alike are counted, which leaves the regression few rows to pass over.
     coarse = ", ".join(f"rint(10 * {feature}) / 10" for feature in FEATURES)
     examples = materialize(
-        _candidates(visible, limit)
-        .join(hidden, ["src", "dst"], "left")
-        .groupBy(*exprs(f"array({coarse}) AS features", "coalesce(label, 0D) AS label"))
+        _candidates(visible, limit, hidden=edges.where(is_hidden))
+        .groupBy(*exprs(f"array({coarse}) AS features", "double(hidden) AS label"))
         .count()
     )
     if examples.select("label").distinct().count() < 2:
@@ -76,7 +80,7 @@ def mark_appeared(suggestions: DataFrame, later_edges: DataFrame) -> DataFrame:
     return suggestions.join(pairs, ["src", "dst"], "left").fillna({"appeared": False})
 
 
-def _candidates(edges: DataFrame, limit: int) -> DataFrame:
+def _candidates(edges: DataFrame, limit: int, hidden: DataFrame | None = None) -> DataFrame:
     """The inputs of ``FEATURES`` for the new pairs that can be among a source's first ``limit``.
 
     All two-edge paths are listed but for those through a source's *widest* target, the one with
@@ -84,47 +88,77 @@ def _candidates(edges: DataFrame, limit: int) -> DataFrame:
     rules out just itself and its own targets, so whatever lies beyond that many plus ``limit`` is
     beaten ``limit`` times, and is left out. Every pair that stays is then credited with its path
     through the widest target, so all scores, and the first ``limit``, are exact.
+
+    All that is known of a pair, also whether it is among ``hidden``, meets in a single shuffle.
     """
-    popularity = edges.groupBy("dst").agg(F.expr("count(*) AS popularity"))
-    onward = lookup(edges, popularity, "dst").selectExpr(
-        "src AS via", "dst", "-popularity AS rarity"
-    )
+    ends = edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (id, leaves, enters)")
+    counts = exprs("sum(leaves) AS n_targets", "sum(enters) AS popularity")
+    degrees = materialize(ends.groupBy("id").agg(*counts))
+    edges = materialize(attach_ends(edges, degrees, "n_targets", "popularity"))
+    onward = edges.selectExpr("src AS via", "dst", "-dst_popularity AS rarity")
     ranked = materialize(number_rows(onward, ["rarity", "dst"], "rank", by=["via"]))
-    degrees = edges.groupBy("src").count()
 
-    halves = lookup(edges.toDF("src", "via"), degrees.toDF("via", "n_targets"), "via")
-    widest = halves.groupBy("src").agg(F.expr("max(struct(n_targets, via)) AS widest"))
-    widest = materialize(widest.join(degrees, "src"))
-    needs = lookup(halves, widest, "src").selectExpr(
+    per_source = exprs(
+        "max(struct(dst_n_targets AS n_targets, dst AS via)) AS widest",
+        "sum(dst_n_targets) - max(dst_n_targets) AS n_paths",
+        f"count(*) + 1 + {limit} AS enough",
+    )
+    sources = materialize(edges.groupBy("src").agg(*per_source))
+    unlisted = "IF(widest.n_targets > enough, widest.via, NULL) AS unlisted"
+    halves = edges.where("dst_n_targets > 0").selectExpr("src", "dst AS via", "dst_n_targets AS n")
+    needs = lookup(halves, sources, "src").selectExpr(
         "src",
         "via",
-        f"IF(via = widest.via, NULL, {_path_weight('n_targets')}) AS path_weight",
-        f"IF(via = widest.via, least(n_targets, count + 1 + {limit}), n_targets) AS needed",
+        f"IF(via = widest.via, {_WIDEST_PATH}, {_PATH}) AS kind",
+        "n AS n_targets",
+        "IF(via = widest.via, least(n, enough), n) AS needed",
+        unlisted,
     )
-    returns = edges.selectExpr("dst AS src", "src AS dst", "true AS returned")
-    pairs = (
-        stacked(_paths_in_tiles(needs, ranked), returns)
-        .where("src <> dst")
-        .groupBy("src", "dst")
-        .agg(
-            *exprs(
-                "count(returned) > 0 AS returned",
-                "count(path_weight) AS n_paths",
-                "coalesce(sum(path_weight), 0) AS path_weight",
-            )
-        )
-        .join(edges, ["src", "dst"], "left_anti")
+    paths = _paths_in_tiles(materialize(needs), ranked)
+    returns = edges.selectExpr(
+        "dst AS src", "src AS dst", f"{_RETURNED} AS kind", "src_popularity AS popularity"
     )
 
-    asking = lookup(pairs, widest.select("src", "widest.*"), "src", "left")
-    credited = lookup(asking, ranked, ["dst", "via"], "left")
-    return lookup(credited, popularity, "dst", "left").selectExpr(
+    # A widest target that was listed in full has credited its pairs already.
+    partly = sources.selectExpr("src", unlisted, "widest.n_targets").dropna()
+    asking = stacked(paths.where(f"kind = {_PATH}").dropna(), lookup(returns, partly, "src"))
+    asking = asking.selectExpr("src", "dst", "unlisted AS via")
+    found = lookup(lookup(asking, ranked, ["dst", "via"], "left_semi"), partly, "src")
+    signs = [
+        paths.drop("unlisted"),
+        returns,
+        found.selectExpr("src", "dst", f"{_WIDEST_PATH} AS kind", "n_targets"),
+        edges.selectExpr("src", "dst", f"{_KNOWN} AS kind"),
+    ]
+    if hidden is not None:
+        signs.append(hidden.selectExpr("src", "dst", f"{_HIDDEN} AS kind"))
+
+    loads = degrees.withColumnRenamed("id", "src").join(sources, "src", "left")
+    crowded = loads.where(f"coalesce(n_paths, 0) + n_targets + popularity > {MOST_ROWS_TOGETHER}")
+    return _per_pair(stacked(*signs), save(crowded.selectExpr("src", "1 AS spread"), n="count(*)"))
+
+
+def _per_pair(signs: DataFrame, crowded: Saved) -> DataFrame:
+    """Sum up each new pair. Those of a source that is not ``crowded`` stay in one task."""
+    marked = join_few(signs.where("src <> dst"), crowded.rows, crowded["n"], ["src"], "left")
+    sharded = marked.selectExpr(*signs.columns, "nvl2(spread, dst, NULL) AS shard")
+    weight = _path_weight("n_targets")
+    sums = exprs(
+        "bit_or(shiftleft(1, kind)) AS kinds",
+        f"count_if(kind = {_PATH}) AS n_paths",
+        f"sum(IF(kind = {_PATH}, {weight}, 0)) AS path_weight",
+        f"max(IF(kind = {_WIDEST_PATH}, {weight}, 0)) AS widest_weight",
+        "max(popularity) AS popularity",
+    )
+    pairs = sharded.repartition("src", "shard").groupBy("src", "shard", "dst").agg(*sums)
+    return pairs.where(f"getbit(kinds, {_KNOWN}) = 0 AND kinds <> {1 << _HIDDEN}").selectExpr(
         "src",
         "dst",
-        "returned",
-        "n_paths + nvl2(rank, 1, 0) AS n_paths",
-        f"path_weight + nvl2(rank, {_path_weight('n_targets')}, 0) AS path_weight",
-        "coalesce(popularity, 0) AS popularity",
+        f"getbit(kinds, {_RETURNED}) = 1 AS returned",
+        f"n_paths + getbit(kinds, {_WIDEST_PATH}) AS n_paths",
+        "path_weight + widest_weight AS path_weight",
+        "popularity",
+        f"getbit(kinds, {_HIDDEN}) = 1 AS hidden",
     )
 
 
@@ -137,7 +171,10 @@ def _paths_in_tiles(needs: DataFrame, ranked: DataFrame) -> DataFrame:
 
     The tiles of a hub go to different tasks, and the many sources of one tile can be split.
     """
-    asked = needs.selectExpr("*", f"ceil(needed / {TARGETS_PER_TILE}) AS n_tiles")
-    tiles = ranked.selectExpr("via", "dst", "rank", f"ceil(rank / {TARGETS_PER_TILE}) AS tile")
-    paths = lookup(count_up(asked, "n_tiles", "tile"), tiles, ["via", "tile"])
-    return paths.where("rank <= needed").select("src", "dst", "path_weight")
+    asked = needs.selectExpr("*", f"ceil(needed / {TARGETS_PER_TILE}) - 1 AS n_further")
+    further = count_up(asked, "n_further", "tile")
+    tiles = ranked.selectExpr("*", f"(rank - 1) DIV {TARGETS_PER_TILE} AS tile")
+    paths = lookup(stacked(asked.selectExpr("*", "0L AS tile"), further), tiles, ["via", "tile"])
+    return paths.where("rank <= needed").selectExpr(
+        "src", "dst", "kind", "n_targets", "-rarity AS popularity", "unlisted"
+    )

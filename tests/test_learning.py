@@ -21,7 +21,7 @@ from arcloom.plans import prediction
 from arcloom.sources.tables import read_stored_graph
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graph_model import SmallGraph, table_rows, usable_pairs
-from tests.support.spark import frame, graph_of, runs
+from tests.support.spark import NO_BROADCAST, frame, graph_of, runs, settings, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -222,3 +222,16 @@ def test_spectral_clusters_ignore_islands_and_one_huge_weight(spark):
 
     assert [clusters[vertex] for vertex in range(30)] == [0] * 10 + [10] * 10 + [20] * 10
     assert clusters[50] is None and clusters[51] is None
+
+
+def test_the_candidates_of_a_graph_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(links, "MOST_ROWS_TOGETHER", 1)
+    edges = [(src, via) for src in range(100, 200) for via in range(4)]
+    edges += [(via, 1000 + 14 * via + place) for via in range(4) for place in range(14)]
+    table = frame(spark, edges, "src bigint, dst bigint")
+
+    with settings(spark, NO_BROADCAST), shuffled_rows(spark) as shuffled:
+        candidates = rows_of(links._candidates(table, limit=10))
+
+    assert len(candidates) == 100 * 56 + len(edges)
+    assert sum(n > 100 * 40 for n in shuffled) == 1
