@@ -139,6 +139,18 @@ def first_and_last_vectors(graph):
     return embeddings.with_random_axes(embeddings.vertex_embeddings(graph), axes)
 
 
+@counting_steps(first_and_last_vectors)
+def test_embeddings_across_blocks(result):
+    rows = after_steps(result, 4)
+    ids, vectors = [row[0] for row in rows], np.array([row[2:] for row in rows])
+    closed = np.array([[a == b or b in MODEL.neighbours[a] for b in ids] for a in ids])
+    for _ in range(4):
+        vectors = closed / np.sqrt(closed.sum(axis=0)) @ vectors
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    assert np.array([row[1] for row in rows]) == pytest.approx(vectors)
+
+
 def code_length_of_the_clusters(graph):
     vertices = graph.vertices.withColumn("module", F.expr("id - pmod(id, 30)"))
     return communities.module_code_length(graph._replace(vertices=vertices))
