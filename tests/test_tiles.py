@@ -162,6 +162,11 @@ def clique_with_tails():
     return SmallGraph(range(71), [(*pair, 1.0) for pair in [*combinations(range(40), 2), *tails]])
 
 
+@counting_steps(ranking.pagerank)
+def test_pagerank_across_blocks(result):
+    assert_same_rows(after_steps(result, 20), MODEL.pagerank().items(), tolerance=1e-6)
+
+
 STARTS = (-1, 0, 45, 190)
 
 
