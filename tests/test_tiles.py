@@ -156,6 +156,14 @@ def code_length_of_the_clusters(graph):
     return communities.module_code_length(graph._replace(vertices=vertices))
 
 
+@counting_steps(code_length_of_the_clusters)
+def test_module_code_length_across_blocks(result):
+    flows, exits, bits = MODEL.module_flows({v: v - v % 30 for v in MODEL.ids})
+
+    expected = [(module, flows[module], exits[module], bits) for module in flows]
+    assert_same_rows(after_steps(result, 20), expected, tolerance=1e-6)
+
+
 def clique_with_tails():
     """The long tail still unravels when the clique is final, and the loop rests on the clique."""
     tails = [*pairwise(range(39, 64)), *pairwise([0, *range(64, 70), 1])]
