@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from arcloom.algorithms.iteration import STEPS_PER_SAVE, Adjacency
-from arcloom.functions.columns import exprs
+from arcloom.algorithms.tiles import Arrays, Block, Exchange, Mail, TiledGraph, heard, shown
 from arcloom.graph import Graph, both_ways
 from arcloom.operators.degrees import link_degrees
 from arcloom.operators.joins import attach_ends, stacked
 from arcloom.sources.scratch import materialize, save
 
+STEPS_PER_STRETCH = 10
+
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``(id, degree, core)`` in the simple graph, exactly.
@@ -21,66 +27,90 @@ def core_numbers(graph: Graph) -> DataFrame:
     So vertices outside the range of the current falls are final, and leave with their edges.
     """
     links = materialize(graph.links())
-    # At first every neighbour is tallied at 0, and then announces its move to its degree.
-    tally = "array(struct(0L AS level, degree AS n)) AS tally"
-    state = link_degrees(links).selectExpr("*", "0L AS before", "degree AS core", tally)
-    edges, final = both_ways(links), []
+    degrees = materialize(link_degrees(links))
+    # ``above`` counts the neighbours that have left with an estimate above all that remain.
+    state = degrees.selectExpr("id", "degree AS core", "0L AS above")
+    edges, final, floor = both_ways(links), [], 0
     while True:
-        with Adjacency(edges) as adjacency:
-            retired, state = _settle_half(adjacency, state)
-        final += retired
-        if state is None:
+        estimates, floor, ceiling = _settle_half(edges, state, floor)
+        is_open = F.col("core").between(floor + 1, ceiling)
+        final.append(estimates.where(~is_open))
+        remaining = save(estimates.where(is_open), n="count(*)")
+        if not remaining["n"]:
             break
-        edges = attach_ends(adjacency.edges, state)
-    linked = stacked(*final).select("id", "degree", "core")
+        leaving = attach_ends(edges, remaining.rows, ends=["src"])
+        onward = attach_ends(leaving, estimates.where(f"core > {floor}"), "core", ends=["dst"])
+        onward = materialize(onward)
+        higher = onward.where(f"dst_core > {ceiling}").groupBy(F.expr("src AS id")).count()
+        state = remaining.rows.join(higher, "id", "left").selectExpr(
+            "id", "core", "above + coalesce(count, 0) AS above"
+        )
+        edges = onward.where(f"dst_core <= {ceiling}").drop("dst_core")
+    linked = degrees.join(stacked(*final), "id").select("id", "degree", "core")
     return graph.vertices.select("id").join(linked, "id", "left").fillna(0)
 
 
-def _settle_half(
-    adjacency: Adjacency, state: DataFrame
-) -> tuple[list[DataFrame], DataFrame | None]:
-    """Iterate until half of the vertices are final. Returns those, and the rest if there is one."""
-    retired, sizes = [], []
-    while not sizes or 2 * sizes[-1] > sizes[0]:
-        for _ in range(STEPS_PER_SAVE):
-            state = _lower_estimates(adjacency, state)
-        saved = save(
-            state,
-            size="count(*)",
-            lowest="min(IF(core < before, core, NULL))",
-            highest="max(IF(core < before, before, NULL))",
-        )
-        if saved["lowest"] is None:
-            return [*retired, saved.rows], None
-        is_open = f"core < before OR core > {saved['lowest']} AND core <= {saved['highest']}"
-        retired.append(saved.rows.where(f"NOT ({is_open})"))
-        sizes.append(saved["size"])
-        state = saved.rows.where(is_open)
-    return retired, state
+def _settle_half(edges: DataFrame, start: DataFrame, floor: int) -> tuple[DataFrame, int, int]:
+    """Iterate until half of the vertices are final, none falling below ``floor``.
+
+    Returns the estimates and two bounds. Only those above the first and up to the second can fall.
+    """
+    stretch = [Exchange(_show_estimates, partial(_lower, floor=floor))] * STEPS_PER_STRETCH
+    with TiledGraph(edges, start) as tiled:
+        if not tiled.n_vertices:
+            return start, floor, floor
+        state = tiled.start(_first_estimates, start)
+        while True:
+            state, _ = tiled.advance(state, stretch, measure=_falls)
+            lowest = int(min(figures[0] for figures in state["figures"]))
+            highest = int(max(figures[1] for figures in state["figures"]))
+            tallies = (np.reshape(figures[2:], (2, -1)) for figures in state["figures"])
+            n_open = sum(n[(core > lowest) & (core <= highest)].sum() for core, n in tallies)
+            if 2 * n_open <= tiled.n_vertices:
+                estimates = tiled.rows(state, _columns, "id bigint, core bigint, above bigint")
+                return estimates, lowest, highest
+
+
+def _first_estimates(_: Block, given: pa.Table) -> Arrays:
+    return given["core"].to_numpy(), given["above"].to_numpy()
+
+
+def _show_estimates(block: Block, state: Arrays) -> Mail:
+    return ((other, [_narrowed(cores)]) for other, (cores,) in shown(block, state))
 
 
-def _lower_estimates(adjacency: Adjacency, state: DataFrame) -> DataFrame:
-    """One step, in which only the changes travel along the edges.
+def _lower(block: Block, state: Arrays, mail: Mail, floor: int) -> Arrays:
+    """The next estimates, ``above``, and each fall's start and end.
 
-    Each vertex keeps a tally of its neighbours' estimates, capped at its own. It has an entry per
-    distinct estimate rather than per neighbour, and m links allow under ``2 * sqrt(m)`` of those.
+    Neighbours are only sorted for the vertices whose estimate too few of them still support.
     """
-    moved = "array(struct(before AS level, -1L AS n), struct(core AS level, 1L AS n))"
-    entries = adjacency.send(state, active="core <> before").selectExpr(
-        "id",
-        "IF(own, core, NULL) AS cap",
-        "IF(own, degree, NULL) AS degree",
-        f"inline(IF(own, tally, {moved}))",
-    )
-    levels = entries.groupBy(*exprs("id", "least(level, cap) AS level")).agg(
-        *exprs("sum(n) AS n", "max(cap) AS cap", "max(degree) AS degree")
-    )
-    at_least = "sum(n) OVER (PARTITION BY id ORDER BY level DESC ROWS UNBOUNDED PRECEDING)"
-    estimates = exprs(
-        "max(degree) AS degree",
-        "max(cap) AS before",
-        "max(least(level, at_least)) AS core",
-        "collect_list(IF(n <> 0, struct(level, n), NULL)) AS tally",
-    )
-    vertices = levels.selectExpr("*", f"{at_least} AS at_least").groupBy("id").agg(*estimates)
-    return vertices.where("before IS NOT NULL")
+    core, above = state[0].astype(np.int64), state[1]
+    places, beside = heard(block, mail)
+    support = above + np.bincount(places[beside >= core[places]], minlength=len(core))
+    falls = (support < core) & (core > floor)
+    before, asked = core[falls], falls[places]
+
+    order = np.lexsort((-beside[asked], places[asked]))
+    places, beside = places[asked][order], beside[asked][order]
+    at_least = above[places] + np.arange(len(places)) - np.searchsorted(places, places) + 1
+    core[falls] = np.maximum(above[falls].astype(np.int64), floor)
+    np.maximum.at(core, places, np.minimum(beside, at_least))
+    return [_narrowed(values) for values in (core, above, before, core[falls])]
+
+
+def _falls(state: Arrays) -> list[float]:
+    """The lowest end and highest start of a fall, then the different estimates and their counts.
+
+    A graph of m links allows under ``2 * sqrt(m)`` different estimates.
+    """
+    core, _, before, after = state
+    span = (after.min(), before.max()) if len(after) else (2**53, 0)
+    return [*span, *np.concatenate(np.unique(core, return_counts=True))]
+
+
+def _columns(block: Block, state: Arrays) -> dict:
+    return {"id": block.ids, "core": state[0].astype(np.int64), "above": state[1].astype(np.int64)}
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(-1 - int(counts.max(initial=0))))

@@ -170,6 +170,13 @@ def clique_with_tails():
     return SmallGraph(range(71), [(*pair, 1.0) for pair in [*combinations(range(40), 2), *tails]])
 
 
+@counting_steps(cores.core_numbers, clique_with_tails())
+def test_core_numbers_across_blocks(result):
+    found = {vertex: core for vertex, _, core in after_steps(result, 10)}
+
+    assert found == clique_with_tails().cores()
+
+
 @counting_steps(ranking.pagerank)
 def test_pagerank_across_blocks(result):
     assert_same_rows(after_steps(result, 20), MODEL.pagerank().items(), tolerance=1e-6)
