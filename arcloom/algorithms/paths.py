@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcloom.algorithms import search
 from arcloom.algorithms.forests import Forest
 from arcloom.algorithms.iteration import Adjacency
 from arcloom.algorithms.search import least_totals, with_strides
@@ -20,8 +21,14 @@ _PLACE = ["id", "landmark"]
 def _distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(landmark, id, total)`` from ``starts (landmark, id)`` along ``(src, dst, step)``."""
     zero = F.lit(0).cast(edges.schema["step"].dataType).alias("total")
-    with Adjacency(with_strides(edges)) as adjacency:
-        totals = least_totals(adjacency, starts.select(F.expr("landmark AS origin"), "id", zero))
+    starts = starts.select(F.expr("landmark AS origin"), "id", zero)
+    strides = with_strides(edges)
+    is_large = strides.count() >= search.MANY_EDGES
+    if is_large and (origins := search.few_origins(starts.select("origin"))):
+        totals = search.least_totals_of_few(strides, starts, origins)
+    else:
+        with Adjacency(strides) as adjacency:
+            totals = least_totals(adjacency, starts)
     return totals.withColumnRenamed("origin", "landmark")
 
 

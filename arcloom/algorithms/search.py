@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcloom.algorithms.iteration import Adjacency
+from arcloom.algorithms.tiles import Arrays, Block, Exchange, Mail, TiledGraph
 from arcloom.functions.columns import exprs
 from arcloom.graph import both_ways, simple_links
 from arcloom.operators.batches import join_few
@@ -15,6 +20,20 @@ from arcloom.sources.scratch import Saved, materialize, read_together, save
 _PLACE = ["id", "origin"]
 _TABLES_PER_TIER = 8
 
+# Up to this many origins, every vertex can afford a value for each of them.
+FEW_ORIGINS = 32
+# From this many edges on, a wide frontier is cheaper to move as arrays than as rows.
+MANY_EDGES = 1 << 16
+HOPS_PER_SAVE = 8
+
+_UNREACHED, _SENT, _IMPROVED = range(3)
+
+
+def few_origins(origins: DataFrame) -> list[int]:
+    """The different values of the one column in order, or none if they exceed ``FEW_ORIGINS``."""
+    found = sorted(origin for (origin,) in origins.distinct().head(FEW_ORIGINS + 1))
+    return found if len(found) <= FEW_ORIGINS else []
+
 
 def least_totals(adjacency: Adjacency, starts: DataFrame, may_pass: str = "true") -> DataFrame:
     """``(origin, id, total)``: the least total with which each origin reaches each vertex.
@@ -70,6 +89,72 @@ def _compacted(tables: list[Saved]) -> list[Saved]:
     return _compacted([*(table for table in tables if tier(table) != tier(alike[0])), merged])
 
 
+def least_totals_of_few(edges: DataFrame, starts: DataFrame, origins: list[int]) -> DataFrame:
+    """``least_totals`` along ``(src, dst, step)`` for a few ascending ``origins``.
+
+    Each vertex holds just its best total for each origin, so no earlier offer is ever read again.
+    """
+    ends = stacked(edges.selectExpr("explode(array(src, dst)) AS id"), starts.select("id"))
+    steps = edges.selectExpr("src", "dst", "step AS weight")
+    with TiledGraph(steps, ends, value_bytes=8 * len(origins)) as tiled:
+        state, improving = tiled.start(partial(_first_totals, origins=origins), starts), True
+        while improving:
+            state, (improving,) = tiled.advance(
+                state,
+                [Exchange(_offer, _accept)] * HOPS_PER_SAVE,
+                measure=lambda totals: [(totals[1] == _IMPROVED).sum()],
+            )
+        schema = f"origin bigint, id bigint, total {dict(starts.dtypes)['total']}"
+        return tiled.rows(state, partial(_reached, origins=origins), schema)
+
+
+def _first_totals(block: Block, starts: pa.Table, origins: list[int]) -> Arrays:
+    """The totals and their status, with a row per origin and a column per vertex."""
+    origin, ids, total = (starts[name].to_numpy() for name in ("origin", "id", "total"))
+    totals = np.zeros((len(origins), len(block.ids)), total.dtype)
+    status = np.full(totals.shape, _UNREACHED, np.int8)
+    cells = np.searchsorted(origins, origin), np.searchsorted(block.ids, ids)
+    totals[cells], status[cells] = total, _IMPROVED
+    np.minimum.at(totals, cells, total)
+    return totals, status
+
+
+def _offer(block: Block, state: Arrays) -> Mail:
+    totals, improved = state[0], state[1] == _IMPROVED
+    sends = improved.any(axis=0)
+    for other, tile in block.tiles.items():
+        active = np.flatnonzero(sends[tile.sources])
+        if not len(active):
+            continue
+        sources, weights = tile.sources[active], tile.weights[active]
+        slots, targets = np.unique(tile.slots[active], return_inverse=True)
+        origins, taken = np.nonzero(improved[:, sources])
+        cells = origins * len(slots) + targets[taken]
+        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+        offers = np.minimum.reduceat(totals[origins, sources[taken]] + weights[taken], firsts)
+        offered = np.zeros(cells[-1] + 1, bool)
+        offered[cells] = True
+        yield other, (tile.marks(slots), np.packbits(offered), offers)
+
+
+def _accept(_: Block, state: Arrays, mail: Mail) -> Arrays:
+    totals, status = state[0].copy(), np.minimum(state[1], _SENT)
+    for _, (marks, offered, offers) in mail:
+        targets = np.flatnonzero(np.unpackbits(marks))
+        origins, at = np.divmod(np.flatnonzero(np.unpackbits(offered)), len(targets))
+        cells = origins, targets[at]
+        better = (status[cells] == _UNREACHED) | (offers < totals[cells])
+        cells = origins[better], targets[at[better]]
+        totals[cells], status[cells] = offers[better], _IMPROVED
+    return totals, status
+
+
+def _reached(block: Block, state: Arrays, origins: list[int]) -> dict:
+    rows, places = np.nonzero(state[1] != _UNREACHED)
+    origin = np.array(origins, np.int64)[rows]
+    return {"origin": origin, "id": block.ids[places], "total": state[0][rows, places]}
+
+
 def with_strides(edges: DataFrame) -> DataFrame:
     """Add to ``(src, dst, step)`` the paths of 2, 4, 8 and more edges along chains, as edges.
 

@@ -189,6 +189,13 @@ def from_starts(analysis):
     return lambda graph: analysis(graph, graph.vertices.where(f"id IN {STARTS}").select("id"))
 
 
+@counting_steps(from_starts(paths.cheapest_paths))
+def test_cheapest_paths_across_blocks(result):
+    expected = [(start, *reached) for start in STARTS for reached in MODEL.costs(start).items()]
+
+    assert_same_rows(after_steps(result, 16), expected)
+
+
 def walks_as_arrays_and_as_rows(graph):
     few = from_starts(ranking.personalized_pagerank)(graph)
     many = graph.vertices.where(f"id IN {STARTS} OR id < {search.FEW_ORIGINS}").select("id")
