@@ -201,3 +201,11 @@ def walks_as_arrays_and_as_rows(graph):
     many = graph.vertices.where(f"id IN {STARTS} OR id < {search.FEW_ORIGINS}").select("id")
     rows = ranking.personalized_pagerank(graph, many).where(f"landmark IN {STARTS}")
     return few.join(rows.withColumnRenamed("score", "other"), ["landmark", "id"], "full")
+
+
+@counting_steps(walks_as_arrays_and_as_rows)
+def test_personalized_pagerank_of_few_landmarks_equals_that_among_many(result):
+    *_, scores, others = zip(*after_steps(result, 20))
+
+    assert scores == pytest.approx(others, rel=1e-9, abs=0)
+    assert sum(scores) == pytest.approx(len(STARTS))
