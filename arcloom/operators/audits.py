@@ -14,6 +14,9 @@ from arcloom.operators.joins import lookup
 from arcloom.operators.records import declared_vertices, parse_lines, union_edges
 from arcloom.operators.sections import vertex_count
 
+# The text whose edges one task groups, which bounds the pairs that it holds in memory.
+TEXT_BYTES_PER_TASK = 4 << 20
+
 
 def vertex_coverage(lines: DataFrame) -> DataFrame:
     """How many of each file's N vertices are declared, and how many are left implicit."""
@@ -31,8 +34,16 @@ def vertex_coverage(lines: DataFrame) -> DataFrame:
 
 
 def repeated_edges(lines: DataFrame) -> DataFrame:
-    """The ordered pairs that a file gives more than once, whose weights conversion adds up."""
-    pairs = union_edges(parse_lines(lines), "header_pos").groupBy("file_id", "src", "dst")
+    """The ordered pairs that a file gives more than once, whose weights conversion adds up.
+
+    Most pairs occur once, so grouping them before the shuffle would only fill a task's memory.
+    They are dealt out first, to a number of tasks that grows with the text.
+    """
+    n_bytes = lines.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    n_tasks, pair = max(n_bytes // TEXT_BYTES_PER_TASK + 1, cores), ["file_id", "src", "dst"]
+    edges = union_edges(parse_lines(lines), "header_pos").select(*pair, "header_pos", "exitw")
+    pairs = edges.repartition(n_tasks, *pair).groupBy(*pair)
     return pairs.agg(
         *exprs(
             "count(*) AS mentions",

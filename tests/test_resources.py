@@ -31,3 +31,13 @@ def test_the_implicit_vertices_of_few_files_are_not_broadcast(spark):
 
     assert "SortMergeJoin [id" in plan_of(found)
     assert_same_rows(found.where("component < 4"), [(1, 1, 2, 1), (1, 3, 1, 0)])
+
+
+def test_repeated_edges_are_grouped_by_more_tasks_as_the_text_grows(spark, monkeypatch):
+    monkeypatch.setattr(audits, "TEXT_BYTES_PER_TASK", 50)
+    arcs = [f"{src} {src + 1} 2" for src in range(100, 200)]
+
+    found = audits.repeated_edges(lines_of(spark, {1: ["*Arcs", *arcs, "*Edges", *arcs]}))
+
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 25
+    assert_same_rows(found, [(1, src, src + 1, 2, 2, 4.0, 2.0, 2.0) for src in range(100, 200)])
