@@ -7,10 +7,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcloom.algorithms import search
 from arcloom.algorithms.iteration import Adjacency
 from arcloom.algorithms.search import least_totals, with_strides
 from arcloom.functions.columns import exprs
-from arcloom.graph import Graph
+from arcloom.graph import Graph, reverse
 from arcloom.operators.joins import attach_ends, lookup
 from arcloom.operators.modules import name_groups
 from arcloom.sources.scratch import materialize, save
@@ -79,10 +80,15 @@ def _entered_and_left(edges: DataFrame) -> DataFrame:
 def _spread_least(ranked: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, upstream, downstream)``: the least rank that reaches a vertex, and that it reaches."""
     strides = with_strides(edges.selectExpr("src", "dst", "0L AS step"))
-    two_way = strides.selectExpr("stack(2, src, dst, 1, dst, src, -1) AS (src, dst, way)", "step")
     starts = ranked.selectExpr("explode(array(1, -1)) AS origin", "id", "rank AS total")
-    with Adjacency(two_way) as adjacency:
-        least = least_totals(adjacency, starts, may_pass="origin = way")
+    if strides.count() >= search.MANY_EDGES:
+        along = search.least_totals_of_few(strides, starts.where("origin = 1"), [1])
+        against = search.least_totals_of_few(reverse(strides), starts.where("origin = -1"), [-1])
+        least = along.union(against)
+    else:
+        ways = "stack(2, src, dst, 1, dst, src, -1) AS (src, dst, way)"
+        with Adjacency(strides.selectExpr(ways, "step")) as adjacency:
+            least = least_totals(adjacency, starts, may_pass="origin = way")
     heard = exprs(
         "min(total) FILTER (WHERE origin = 1) AS upstream",
         "min(total) FILTER (WHERE origin = -1) AS downstream",

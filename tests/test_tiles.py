@@ -209,3 +209,8 @@ def test_personalized_pagerank_of_few_landmarks_equals_that_among_many(result):
 
     assert scores == pytest.approx(others, rel=1e-9, abs=0)
     assert sum(scores) == pytest.approx(len(STARTS))
+
+
+@counting_steps(lambda graph: reachability.with_zones(graph, reachability.strong_components(graph)))
+def test_strong_components_across_blocks(result):
+    assert_same_rows(after_steps(result, 16), strong_rows(MODEL))
