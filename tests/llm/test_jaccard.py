@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from arcloom.llm import jaccard
 from arcloom.llm.jaccard import (
     Similarity,
     _BandedJoin,
@@ -172,3 +173,19 @@ def test_pairs_of_different_texts(spark, crowd):
 
 def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).isEmpty()
+
+
+def test_a_text_meets_each_bucket_once_however_many_blocks_its_crowd_fills(spark, monkeypatch):
+    # A crowd of near copies, made up for the test.
+    words = "array_join(transform(sequence(1, 200), at -> concat('w', at)), ' ')"
+    docs = spark.range(140).selectExpr("id AS doc_id", f"concat({words}, ' end', id) AS text")
+    join = jaccard._BandedJoin(docs, jaccard.Similarity(texts_per_block=2))
+    blocks = join.blocks(join.members)
+    lookup, joins = jaccard.lookup, []
+    monkeypatch.setattr(jaccard, "lookup", lambda *a: joins.append(lookup(*a)) or joins[-1])
+
+    tallies = join.tally(blocks, "true")
+
+    assert blocks["most_parts"] > 64
+    assert max(joined.count() for joined in joins) <= 3 * blocks["n"]
+    assert tallies.groupBy().sum("n_links").first()[0] == 140 * 139
