@@ -2,6 +2,9 @@
 
 This is HyperBall (Boldi and Vigna, 2013). Each vertex holds a HyperLogLog sketch of the vertices
 that reach it within h hops, and the union with its sources' sketches gives that for h + 1.
+
+Spark's own sketch functions hash the vertices and estimate the sizes. The unions are taken on
+arrays, a block of vertices at a time.
 """
 
 from __future__ import annotations
@@ -21,25 +24,27 @@ from arcloom.operators.joins import stacked
 
 # 2 ** 10 registers of one byte give a standard error of about 3 %.
 SKETCH_BITS = 10
-# A sketch of up to this many vertices also lists their hashes, and so counts them exactly.
-MOST_LISTED = 96
 # Once less than one vertex in this many still grows, as many hops are taken between two saves.
 QUIET_HOPS = 8
 
-_HASH_BITS = 40
+# The low bits of a hash choose its register, and the others are the value that it raises it to.
+_HASH_BITS, _ADDRESS_BITS = 32, 26
 _HASH_MASK = (1 << _HASH_BITS) - 1
 
 
 class _Balls(NamedTuple):
-    """The sketches of a block. An item of a list is a vertex's place, followed by a hash."""
+    """The sketches of a block. Until one is large it also lists its hashes, and counts exactly.
+
+    An item of a list is a vertex's place, followed by a hash.
+    """
 
     registers: np.ndarray
     listed: np.ndarray
     newly_listed: np.ndarray
     is_large: np.ndarray
     grew: np.ndarray
-    # One row for the last save, and one for each hop since.
-    sizes: np.ndarray
+    # For each growth since the last save: place, hops, listed hashes, and the two ``_summaries``.
+    growth: np.ndarray
 
 
 def sketch_content(sketch: str, sketch_bits: int = SKETCH_BITS) -> str:
@@ -59,27 +64,35 @@ def reach_by_distance(
 
     A distance at which there are none has no row.
     """
-    hop = Exchange(partial(_send_growth, bits=sketch_bits), partial(_unite, bits=sketch_bits))
-    rings = [graph.vertices.selectExpr("id", "0 AS hops", "1L AS n").distinct()]
+    send = partial(_send_growth, bits=sketch_bits)
+    growth = [graph.vertices.selectExpr("id", "0 AS hops", "1L AS listed", "X'' AS head")]
     edges = graph.proper_edges().select("src", "dst")
     # Compressed, a register takes less than half a byte.
     with TiledGraph(edges, graph.vertices, 2**sketch_bits // 2, close_groups) as tiled:
-        hashes = tiled.ids.selectExpr("id", f"xxhash64(id) & {_HASH_MASK} AS hash")
-        state = tiled.start(partial(_alone, bits=sketch_bits), hashes)
+        hashed = F.substring(F.hll_sketch_agg("id", sketch_bits), 9, 4).alias("hash")
+        state = tiled.start(partial(_alone, bits=sketch_bits), tiled.ids.groupBy("id").agg(hashed))
         done, n_growing = 0, tiled.n_vertices
         while n_growing and done != max_hops:
-            n_hops = QUIET_HOPS if n_growing * QUIET_HOPS < tiled.n_vertices else 1
-            n_hops = n_hops if max_hops is None else min(n_hops, max_hops - done)
+            last = done + (QUIET_HOPS if n_growing * QUIET_HOPS < tiled.n_vertices else 1)
+            last = last if max_hops is None else min(last, max_hops)
+            unions = (partial(_unite, bits=sketch_bits, hops=at + 1) for at in range(done, last))
             state, (n_growing,) = tiled.advance(
                 state,
-                [hop] * n_hops,
-                prepare=lambda balls: [*balls[:-1], _Balls(*balls).sizes[-1:]],
+                [Exchange(send, unite) for unite in unions],
+                prepare=lambda balls: _Balls(*balls)._replace(growth=np.empty((5, 0))),
                 measure=lambda balls: [balls.grew.sum()],
             )
-            read = partial(_new_rings, first_hop=done + 1)
-            rings.append(tiled.rows(state, read, "id bigint, hops int, n bigint"))
-            done += n_hops
-    return stacked(*rings)
+            schema = "id bigint, hops int, listed bigint, head binary"
+            growth.append(tiled.rows(state, partial(_growth, bits=sketch_bits), schema))
+            done = last
+    # An estimate reads only the head of a sketch.
+    whole = f"concat(head, unhex(repeat('00', {1 << sketch_bits})))"
+    sizes = stacked(*growth).selectExpr(
+        "id", "hops", f"IF(listed > 0, listed, hll_sketch_estimate({whole})) AS size"
+    )
+    nearer = "PARTITION BY id ORDER BY hops ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    rings = sizes.selectExpr("id", "hops", f"size - coalesce(max(size) OVER ({nearer}), 0) AS n")
+    return rings.where("n > 0")
 
 
 def hop_plot(graph: Graph, max_hops: int = 12) -> DataFrame:
@@ -102,11 +115,11 @@ def harmonic_centrality(graph: Graph) -> DataFrame:
 
 def _alone(block: Block, given: pa.Table, bits: int) -> _Balls:
     n = len(block.ids)
-    items = np.arange(n) << _HASH_BITS | given["hash"].to_numpy()
+    items = np.arange(n) << _HASH_BITS | np.frombuffer(b"".join(given["hash"].to_pylist()), "<u4")
     registers = np.zeros((n, 1 << bits), np.uint8)
     _enter(registers, items, bits)
     grew = np.ones(n, bool)
-    return _Balls(_compressed(registers), items, items, ~grew, grew, np.ones((1, n), np.int64))
+    return _Balls(_compressed(registers), items, items, ~grew, grew, np.empty((5, 0)))
 
 
 def _send_growth(block: Block, state: Arrays, bits: int) -> Mail:
@@ -141,11 +154,11 @@ def _united_by_target(targets: np.ndarray, registers: np.ndarray) -> tuple[np.nd
     return targets[ranks == 0], registers[ranks == 0]
 
 
-def _unite(block: Block, state: Arrays, mail: Mail, bits: int) -> _Balls:
+def _unite(block: Block, state: Arrays, mail: Mail, bits: int, hops: int) -> _Balls:
     balls, n, mail = _Balls(*state), len(block.ids), list(mail)
-    sizes, grew = np.vstack([balls.sizes, balls.sizes[-1]]), np.zeros(n, bool)
+    grew = np.zeros(n, bool)
     if not mail:
-        return balls._replace(newly_listed=balls.listed[:0], grew=grew, sizes=sizes)
+        return balls._replace(newly_listed=balls.listed[:0], grew=grew)
     registers, is_large = _expanded(balls.registers, n, bits), balls.is_large.copy()
     for _, (items, receivers, united) in mail:
         grew[_enter(registers, items, bits)] = True
@@ -157,46 +170,49 @@ def _unite(block: Block, state: Arrays, mail: Mail, bits: int) -> _Balls:
     lists = [balls.listed, *(items for _, (items, _, _) in mail)]
     listed = _distinct(np.concatenate([items[~is_large[items >> _HASH_BITS]] for items in lists]))
     counts = np.bincount(listed >> _HASH_BITS, minlength=n)
-    is_large |= counts > MOST_LISTED
+    # This is where Spark's own sketches give up their list.
+    is_large |= counts > (3 << bits - 5 if bits >= 8 else 7)
     listed = listed[~is_large[listed >> _HASH_BITS]]
     newly_listed = listed[~np.isin(listed, balls.listed, assume_unique=True)]
     grew[newly_listed >> _HASH_BITS] = True
     grew |= is_large & ~balls.is_large
 
-    counts[is_large & grew] = _estimates(registers[is_large & grew])
-    sizes[-1] = np.maximum(sizes[-1], counts)
-    return _Balls(_compressed(registers), listed, newly_listed, is_large, grew, sizes)
+    places = np.flatnonzero(grew)
+    new = places, np.full(len(places), hops), (counts * ~is_large)[places]
+    growth = np.hstack([balls.growth, np.vstack([*new, *_summaries(registers[places])])])
+    return _Balls(_compressed(registers), listed, newly_listed, is_large, grew, growth)
 
 
 def _enter(registers: np.ndarray, items: np.ndarray, bits: int) -> np.ndarray:
     """Raise the register of each item, and return the places at which that changed something."""
     places, hashes = items >> _HASH_BITS, items & _HASH_MASK
     cells, flat = places << bits | hashes % (1 << bits), registers.reshape(-1)
-    rarities = (_HASH_BITS - bits + 1 - np.frexp(hashes >> bits)[1]).astype(np.uint8)
+    rarities = (hashes >> _ADDRESS_BITS).astype(np.uint8)
     raised = places[rarities > flat[cells]]
     np.maximum.at(flat, cells, rarities)
     return raised
 
 
-def _estimates(registers: np.ndarray) -> np.ndarray:
-    """The size of each sketch, by Ertl's estimator (2017), which needs no correction of bias."""
-    width = registers.shape[1]
+def _summaries(registers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a sketch's size is estimated from: the sum of 2 ** -register, and the empty ones."""
     inverse, empty = np.empty((2, len(registers)))
     for start in range(0, len(registers), 256):
         rows = slice(start, start + 256)
         inverse[rows] = np.exp2(-registers[rows].astype(np.float32)).sum(axis=1, dtype=float)
         empty[rows] = (registers[rows] == 0).sum(axis=1)
-    for_empty = sum((empty / width) ** 2.0**k * 2.0 ** (k - 1) for k in range(1, 32))
-    return np.rint(width**2 / (2 * np.log(2)) / (inverse + width * for_empty))
+    return inverse, empty
 
 
-def _new_rings(block: Block, state: Arrays, first_hop: int) -> dict:
-    growth = np.diff(_Balls(*state).sizes, axis=0)
-    hops, places = np.nonzero(growth)
+def _growth(block: Block, state: Arrays, bits: int) -> dict:
+    """``head`` opens a DataSketches HLL_8 sketch that came from a union."""
+    places, hops, listed, inverse, empty = _Balls(*state).growth
+    heads = np.zeros(len(places), "8u1, <f8, <f8, <f8, <i4, <i4")
+    heads["f0"], heads["f2"], heads["f4"] = (10, 1, 7, bits, 0, 16, 0, 10), inverse, empty
     return {
-        "id": block.ids[places],
-        "hops": (first_hop + hops).astype(np.int32),
-        "n": growth[hops, places],
+        "id": block.ids[places.astype(np.intp)],
+        "hops": hops.astype(np.int32),
+        "listed": listed.astype(np.int64),
+        "head": pa.array(heads.view("V40").tolist(), pa.binary(), mask=listed > 0),
     }
 
 

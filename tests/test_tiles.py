@@ -85,6 +85,21 @@ def test_hop_plot_across_blocks(result):
     assert plot == pytest.approx(exact, rel=0.1) and plot[1] == exact[1]
 
 
+def reach_beside_sketches_of_the_exact_sets(graph):
+    pairs = [(vertex, start) for start in MODEL.ids for vertex in MODEL.hops(start)]
+    upstream = frame(graph.edges.sparkSession, pairs, "id bigint, start bigint").groupBy("id")
+    sketch = F.hll_sketch_agg("start", distances.SKETCH_BITS)
+    direct = upstream.agg(F.hll_sketch_estimate(F.hll_union(sketch, sketch)))
+    return distances.reach_by_distance(graph).groupBy("id").sum("n").join(direct, "id")
+
+
+@counting_steps(reach_beside_sketches_of_the_exact_sets)
+def test_unions_of_arrays_estimate_what_sparks_own_sketches_do(result):
+    _, found, direct = zip(*after_steps(result, 15))
+
+    assert found == direct and max(found) > 100
+
+
 CLIQUES = [(a, b, 1.0) for a, b in permutations(range(60), 2) if a // 10 == b // 10]
 RING = SmallGraph(range(60), CLIQUES + [(v, (v + 11) % 60, 1.0) for v in range(0, 60, 10)])
 
