@@ -2,12 +2,15 @@
 
 from pathlib import Path
 
+from arcloom import Graph
+from arcloom.algorithms.communities import module_code_length
 from arcloom.algorithms.components import components_per_network
 from arcloom.operators import audits
 from arcloom.operators.networks import Networks
 from arcloom.sources.scratch import SHUFFLE_CLEANUP_SETTING, save
 from tests.support.compare import assert_same_rows
-from tests.support.spark import lines_of, plan_of, waited_for
+from tests.support.graph_model import SmallGraph
+from tests.support.spark import graph_of, lines_of, plan_of, waited_for
 
 
 def test_a_working_table_leaves_no_shuffle_files_behind(spark):
@@ -33,6 +36,23 @@ def test_the_implicit_vertices_of_few_files_are_not_broadcast(spark):
     assert_same_rows(found.where("component < 4"), [(1, 1, 2, 1), (1, 3, 1, 0)])
 
 
+def test_the_code_length_reads_the_edges_once(spark):
+    model = SmallGraph(range(6), [(v, (v * v + 1) % 7, float(v % 4)) for v in range(8)])
+    graph, n_read = graph_of(spark, model.ids, model.edges), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    vertices = graph.vertices.selectExpr("id", "id % 2 AS module")
+    found = module_code_length(Graph(vertices, graph.edges.mapInArrow(counted, graph.edges.schema)))
+
+    flows, exits, bits = model.module_flows({v: v % 2 for v in model.ids})
+    assert_same_rows(found, [(m, flows[m], exits[m], bits) for m in flows], tolerance=1e-6)
+    assert n_read.value == len(model.edges)
+
+
 def test_repeated_edges_are_grouped_by_more_tasks_as_the_text_grows(spark, monkeypatch):
     monkeypatch.setattr(audits, "TEXT_BYTES_PER_TASK", 50)
     arcs = [f"{src} {src + 1} 2" for src in range(100, 200)]
