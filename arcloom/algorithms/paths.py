@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from arcloom.algorithms import search
 from arcloom.algorithms.forests import Forest
 from arcloom.algorithms.iteration import Adjacency
 from arcloom.algorithms.search import least_totals, with_strides
+from arcloom.algorithms.waves import loads_of_few
 from arcloom.functions.columns import exprs
 from arcloom.graph import Graph, both_ways
 from arcloom.operators.batches import join_few
@@ -62,15 +65,44 @@ def cheapest_paths(graph: Graph, landmarks: DataFrame) -> DataFrame:
 def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
     """``(id, betweenness)``: the shares of shortest paths from the landmarks through each vertex.
 
-    This is Brandes' method: count the shortest paths outwards, then hand the loads back. Only
-    *junctions*, where several shortest paths meet, take part in those walks. Any other vertex has
-    one predecessor, so it hangs in a tree below a junction or a landmark, with as many paths as
-    that root. The trees are summed in logarithmically many steps, however deep they are.
+    This is Brandes' method: count the shortest paths outwards, then hand the loads back. For a few
+    landmarks in a large graph both travel as arrays.
+    """
+    starts, edges = graph.starts(landmarks), graph.proper_edges().select("src", "dst")
+    edges = save(edges, n="count(*)")
+    if edges["n"] >= search.MANY_EDGES and (origins := search.few_origins(starts.select("id"))):
+        finish = partial(_loads_from_beyond, edges.rows, origins)
+        loads = loads_of_few(edges.rows, graph.vertices, origins, finish)
+    else:
+        loads = _loads(shortest_steps(edges.rows, starts), starts.selectExpr("*", "1D AS n_paths"))
+        loads = loads.where("id <> landmark")
+    totals = loads.groupBy("id").agg(F.sum("load").alias("betweenness"))
+    return graph.vertices.select("id").join(totals, "id", "left").fillna(0.0)
+
+
+def _loads_from_beyond(
+    edges: DataFrame, origins: list[int], frontier: DataFrame, missed: DataFrame
+) -> DataFrame:
+    """The loads of a ``frontier`` and of the vertices that its search has ``missed`` so far."""
+    targets, starts = missed.withColumnRenamed("id", "dst"), frontier.select("landmark", "id")
+    steps = shortest_steps(lookup(edges, targets, "dst", "left_semi"), starts)
+    listed = F.array(*(F.lit(origin).cast("long") for origin in origins))
+    is_missed = F.getbit("missed", F.array_position(listed, F.col("landmark")).cast("int") - 1) == 1
+    onward = lookup(steps, targets, "dst").where(is_missed).drop("missed")
+    return _loads(onward, frontier)
+
+
+def _loads(steps: DataFrame, starts: DataFrame) -> DataFrame:
+    """``(id, landmark, n_paths, load)`` along ``shortest_steps`` from starts with ``n_paths``.
+
+    Only *junctions*, where several shortest paths meet, take part in the walks out and back. Any
+    other vertex has one predecessor, so it hangs in a tree below a junction or a start, with as
+    many paths as that root. The trees are summed in logarithmically many steps, however deep.
     """
-    starts = graph.starts(landmarks)
-    steps = materialize(shortest_steps(graph.proper_edges(), starts).withColumnRenamed("dst", "id"))
+    steps = materialize(steps.withColumnRenamed("dst", "id"))
     parent = F.expr("IF(count(*) = 1, min(src), NULL) AS parent")
-    trees = Forest(stacked(steps.groupBy(*_PLACE).agg(parent), starts), by=["landmark"])
+    nodes = stacked(steps.groupBy(*_PLACE).agg(parent), starts.select(*_PLACE))
+    trees = Forest(nodes, by=["landmark"])
     roots = trees.nodes.selectExpr("*", "IF(parent IS NULL, id, NULL) AS root")
     roots = trees.over_root_paths(roots, root="max")
 
@@ -90,14 +122,12 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame) -> DataFrame:
     own = stacked(members, beyond).groupBy(*_PLACE).agg(*sums)
     below = trees.over_subtrees(own, share="sum", n="sum").join(roots, _PLACE)
     loads = lookup(below, junctions.withColumnRenamed("id", "root"), ["root", "landmark"])
-    load = F.expr("sum(n - 1 + n_paths * share) AS betweenness")
-    totals = loads.where("id <> landmark").groupBy("id").agg(load)
-    return graph.vertices.select("id").join(totals, "id", "left").fillna(0.0)
+    return loads.selectExpr(*_PLACE, "n_paths", "n - 1 + n_paths * share AS load")
 
 
 def _count_paths(bridges: DataFrame, starts: DataFrame) -> list[Saved]:
     """Wave k holds the junctions at which shortest paths end after k bridges, and how many do."""
-    waves = [save(starts.selectExpr(*_PLACE, "1D AS n_paths"), n="count(*)")]
+    waves = [save(starts.select(*_PLACE, "n_paths"), n="count(*)")]
     while waves[-1]["n"]:
         senders = waves[-1].rows.withColumnRenamed("id", "root")
         sent = join_few(bridges, senders, waves[-1]["n"], ["root", "landmark"])

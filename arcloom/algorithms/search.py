@@ -25,6 +25,8 @@ FEW_ORIGINS = 32
 # From this many edges on, a wide frontier is cheaper to move as arrays than as rows.
 MANY_EDGES = 1 << 16
 HOPS_PER_SAVE = 8
+# A search that takes single hops on tiles goes on in strides from this depth.
+HOPS_ON_TILES = 64
 
 _UNREACHED, _SENT, _IMPROVED = range(3)
 
