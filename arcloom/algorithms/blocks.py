@@ -2,23 +2,31 @@
 
 This is the method of Tarjan and Vishkin (1985). Any spanning forest will do: its links are joined
 wherever one cycle provably holds both, and the connected components of these joins are the blocks.
+
+The links are cut into tiles once, and every step that looks at all of them works on those.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from arcloom.algorithms.components import component_labels
+from arcloom.algorithms.components import contractions
 from arcloom.algorithms.forests import Forest
 from arcloom.algorithms.paths import search_trees
+from arcloom.algorithms.search import HOPS_ON_TILES, HOPS_PER_SAVE
+from arcloom.algorithms.tiles import Arrays, Block, Exchange, Mail, TiledGraph, heard, joined, shown
+from arcloom.functions.arrays import xxhash64
 from arcloom.functions.columns import exprs
 from arcloom.graph import Graph, both_ways
 from arcloom.operators.joins import attach_ends, lookup, stacked
+from arcloom.operators.modules import follow_labels
 from arcloom.operators.ordering import fold_above, in_order
-from arcloom.sources.scratch import materialize
+from arcloom.sources.scratch import Saved, materialize
 
-_ENDS = ("lo", "hi")
+_EDGES = "src bigint, dst bigint"
+_UNREACHED, _FRONTIER, _PASSED = range(3)
 
 
 def biconnected_blocks(graph: Graph) -> DataFrame:
@@ -27,22 +35,121 @@ def biconnected_blocks(graph: Graph) -> DataFrame:
     Two links share a block if a cycle passes through both, and a block is named by its first link.
     A block of one link is a bridge. A cut vertex is one whose links lie in several blocks.
     """
-    links = materialize(graph.links())
-    labelled = materialize(_label_links(links, _spanning_forest(links)))
-    blocks = labelled.groupBy("block").agg(*exprs("min(struct(lo, hi)) AS first", "count(*) AS n"))
-    ends = labelled.selectExpr("explode(array(lo, hi)) AS id", "block")
-    cuts = ends.groupBy("id").agg(F.expr("min(block) < max(block) AS cut"))
-    return attach_ends(lookup(labelled, blocks, "block"), cuts, "cut", ends=_ENDS).selectExpr(
-        *_ENDS, "first.lo AS block_lo", "first.hi AS block_hi", "n AS n_links", "lo_cut", "hi_cut"
+    with TiledGraph(both_ways(graph.links()), graph.vertices, value_bytes=32) as tiled:
+        links = _label_links(tiled, _label_nodes(tiled, _spanning_forest(tiled)))
+    totals = exprs("min(struct(lo, hi)) AS first", "sum(n_led) AS n")
+    blocks = links.where("n_led > 0").groupBy("label").agg(*totals)
+    names = ("first.lo AS block_lo", "first.hi AS block_hi", "n AS n_links")
+    return lookup(links, blocks, "label").selectExpr("lo", "hi", *names, "lo_cut", "hi_cut")
+
+
+def _contracted(tiled: TiledGraph, state: Saved) -> tuple[DataFrame, DataFrame]:
+    """``(id, label)`` with the least label within a few hops, and the edges left between labels.
+
+    ``state`` begins with a different label for each vertex and a bit for each edge that counts.
+    """
+    state, _ = tiled.advance(state, [Exchange(shown, _take_least)] * HOPS_PER_SAVE)
+    labels = tiled.rows(
+        state, lambda block, own: {"id": block.ids, "label": own[0]}, "id bigint, label bigint"
     )
+    return labels, tiled.rows(state, _edge_rows, _EDGES, [Exchange(shown, _between_labels)])
+
+
+def _own_labels(block: Block, counts: np.ndarray | bool = True) -> Arrays:
+    """The hash of one 64-bit number is a permutation, so no two vertices share their label."""
+    return xxhash64(block.ids), np.packbits(np.full(block.degrees().sum(), counts))
+
+
+def _heard_along_counted(block: Block, state: Arrays, mail: Mail) -> Arrays:
+    places, labels = heard(block, mail)
+    counts = np.unpackbits(state[1], count=len(places)).view(bool)
+    return places[counts], labels[counts]
+
+
+def _take_least(block: Block, state: Arrays, mail: Mail) -> Arrays:
+    labels = state[0].copy()
+    np.minimum.at(labels, *_heard_along_counted(block, state, mail))
+    return labels, state[1]
+
+
+def _between_labels(block: Block, state: Arrays, mail: Mail) -> Arrays:
+    places, beside = _heard_along_counted(block, state, mail)
+    own = state[0][places]
+    return own[own < beside], beside[own < beside]
 
 
-def _spanning_forest(links: DataFrame) -> Forest:
+def _edge_rows(_: Block, ends: Arrays) -> dict:
+    return {"src": ends[0], "dst": ends[1]}
+
+
+def _spanning_forest(tiled: TiledGraph) -> Forest:
     """Breadth-first trees, so that no link outside them joins a vertex to one of its ancestors."""
-    edges = both_ways(links)
-    components = component_labels(edges.selectExpr("src AS id").distinct(), edges)
-    roots = components.where("id = component").selectExpr("id AS landmark", "id")
-    return Forest(search_trees(edges, roots).select("id", "parent"))
+    labels, between = _contracted(tiled, tiled.start(lambda at, _: _own_labels(at), tiled.ids))
+    components = follow_labels(tiled.ids, [labels, *contractions(between)])
+    state = tiled.start(_at_roots, components.groupBy("label").agg(*exprs("min(id) AS id")))
+    for _ in range(0, HOPS_ON_TILES, HOPS_PER_SAVE):
+        state, growing = tiled.advance(
+            state,
+            [Exchange(_offer_parents, _adopt)] * HOPS_PER_SAVE,
+            measure=lambda own: [(own[0] == _FRONTIER).sum()],
+        )
+        if not growing.any():
+            break
+    nodes = tiled.rows(
+        state,
+        lambda block, own: {"id": block.ids, "status": own[0], "parent": own[1]},
+        "id bigint, status tinyint, parent bigint",
+    )
+    trees = nodes.where(f"status <> {_UNREACHED}").selectExpr("id", "nullif(parent, id) AS parent")
+    if not growing.any():
+        return Forest(trees)
+    onward = tiled.rows(state, _edge_rows, _EDGES, [Exchange(_show_status, _into_unreached)])
+    # The trees lie in different components, so they can grow on as the search of one landmark.
+    frontier = nodes.where(f"status = {_FRONTIER}").selectExpr("0L AS landmark", "id")
+    deeper = search_trees(onward, frontier).where("hops > 0")
+    return Forest(stacked(trees, deeper.select("id", "parent")))
+
+
+def _at_roots(block: Block, roots: pa.Table) -> Arrays:
+    """Each vertex's status and parent, which is the vertex itself until it has one."""
+    is_root = np.isin(block.ids, roots["id"].to_numpy())
+    return np.where(is_root, _FRONTIER, _UNREACHED).astype(np.int8), block.ids
+
+
+def _offer_parents(block: Block, state: Arrays) -> Mail:
+    for other, tile in block.tiles.items():
+        active = np.flatnonzero(state[0][tile.sources] == _FRONTIER)
+        slots, firsts = np.unique(tile.slots[active], return_index=True)
+        yield other, (tile.marks(slots), block.ids[tile.sources[active[firsts]]])
+
+
+def _adopt(_: Block, state: Arrays, mail: Mail) -> Arrays:
+    status, parents = np.where(state[0] == _FRONTIER, _PASSED, state[0]), state[1].copy()
+    for _, (marks, offers) in mail:
+        places = np.flatnonzero(np.unpackbits(marks))
+        is_new = status[places] == _UNREACHED
+        status[places[is_new]], parents[places[is_new]] = _FRONTIER, offers[is_new]
+    return status, parents
+
+
+def _show_status(block: Block, state: Arrays) -> Mail:
+    return _show_all(block, [block.ids, state[0]])
+
+
+def _into_unreached(block: Block, state: Arrays, mail: Mail) -> Arrays:
+    places, targets, status = _heard_all(block, mail, 2)
+    return block.ids[places[status == _UNREACHED]], targets[status == _UNREACHED]
+
+
+def _show_all(block: Block, state: Arrays) -> Mail:
+    return shown(block, [np.column_stack(state)])
+
+
+def _heard_all(block: Block, mail: Mail, n_columns: int) -> Arrays:
+    """For each edge the place of its source, and then each column that its target has shown."""
+    rows = [columns[block.tiles[other].slots] for other, (columns,) in mail]
+    places = joined([tile.sources for tile in block.tiles.values()])
+    return places, *np.concatenate([np.empty((0, n_columns), np.int64), *rows]).T
 
 
 def _numbered(forest: Forest) -> DataFrame:
@@ -61,29 +168,85 @@ def _numbered(forest: Forest) -> DataFrame:
     )
 
 
-def _label_links(links: DataFrame, forest: Forest) -> DataFrame:
-    """``(lo, hi, block)``. A link of the forest goes by the id of its lower end, the child."""
-    nodes = _numbered(forest)
-    placed = materialize(
-        attach_ends(links, nodes, "parent", "first", ends=_ENDS).selectExpr(
-            "*", "CASE WHEN lo_parent = hi THEN lo WHEN hi_parent = lo THEN hi END AS child"
-        )
+def _start_with(tiled: TiledGraph, nodes: DataFrame, column: str) -> Saved:
+    """The state of ids, parents and ``column``. A root stands for its own parent."""
+    return tiled.start(
+        lambda _, given: [given[name].to_numpy() for name in ("id", "parent", column)],
+        nodes.selectExpr("id", "coalesce(parent, id) AS parent", column),
     )
-    across = placed.where("child IS NULL")
-    reached = stacked(
-        nodes.select("id", "first"),
-        across.selectExpr("stack(2, lo, hi_first, hi, lo_first) AS (id, first)"),
+
+
+def _label_nodes(tiled: TiledGraph, forest: Forest) -> DataFrame:
+    """``(id, parent, label)``. Two nodes share a label if their links upwards share a block."""
+    nodes = _numbered(forest)
+    state = _start_with(tiled, nodes, "first")
+    state, _ = tiled.advance(state, [Exchange(_show_all, _look_across)])
+    extremes = tiled.rows(
+        state,
+        lambda block, own: {"id": block.ids, "low": own[2], "high": own[3]},
+        "id bigint, low bigint, high bigint",
     )
-    extremes = reached.groupBy("id").agg(*exprs("min(first) AS low", "max(first) AS high"))
     subtrees = forest.over_subtrees(extremes, low="min", high="max").join(forest.nodes, "id")
 
     # A link across closes a cycle through the tree links of both its ends. A link that leads from
     # a child's subtree out of the parent's closes one through the tree links of those two.
-    children = subtrees.where("parent IS NOT NULL")
-    escapes = attach_ends(children, nodes, "first", "last", ends=["parent"]).where(
+    labels, across = _contracted(tiled, state)
+    children = subtrees.where("parent IS NOT NULL").join(labels, "id")
+    parents = nodes.join(labels, "id")
+    escapes = attach_ends(children, parents, "first", "last", "label", ends=["parent"]).where(
         "low < parent_first OR high > parent_last"
     )
-    joins = across.select(*_ENDS).union(escapes.select("id", "parent")).toDF("src", "dst")
-    blocks = component_labels(children, joins).selectExpr("id", "component AS block")
-    named = placed.selectExpr(*_ENDS, "coalesce(child, lo) AS id")
-    return lookup(named, blocks, "id").drop("id")
+    passes = contractions(across.union(escapes.select("label", "parent_label")))
+    return forest.nodes.join(follow_labels(tiled.ids, [labels, *passes]), "id")
+
+
+def _look_across(block: Block, state: Arrays, mail: Mail) -> Arrays:
+    """Own labels for the links outside the forest, and the extreme numbers that those lead to."""
+    ids, parents, numbers = state
+    places, targets, their_parents, their_numbers = _heard_all(block, mail, len(state))
+    across = (parents[places] != targets) & (their_parents != ids[places])
+    low, high = numbers.copy(), numbers.copy()
+    np.minimum.at(low, places[across], their_numbers[across])
+    np.maximum.at(high, places[across], their_numbers[across])
+    return *_own_labels(block, across), low, high
+
+
+def _label_links(tiled: TiledGraph, nodes: DataFrame) -> DataFrame:
+    """``(lo, hi, label, lo_cut, hi_cut, n_led)`` for each link.
+
+    Of the links that one task finds for a label, the first counts them all in ``n_led``.
+    """
+    return tiled.rows(
+        _start_with(tiled, nodes, "label"),
+        _link_rows,
+        "lo bigint, hi bigint, label bigint, lo_cut boolean, hi_cut boolean, n_led bigint",
+        [Exchange(_show_all, _mark_cuts), Exchange(_show_all, _list_links)],
+    )
+
+
+def _mark_cuts(block: Block, state: Arrays, mail: Mail) -> Arrays:
+    """A link of the forest has the label of its child, and any other that of both its ends."""
+    ids, _, labels = state
+    places, _, their_parents, their_labels = _heard_all(block, mail, len(state))
+    of_links = np.where(their_parents == ids[places], their_labels, labels[places])
+    any_label, is_cut = labels.copy(), np.zeros(len(ids), bool)
+    any_label[places] = of_links
+    is_cut[places[of_links != any_label[places]]] = True
+    return *state, is_cut
+
+
+def _list_links(block: Block, state: Arrays, mail: Mail) -> Arrays:
+    ids, _, labels, is_cut = state
+    places, hi, hi_parents, hi_labels, hi_cut = _heard_all(block, mail, len(state))
+    lo = ids[places]
+    of_links = np.where(hi_parents == lo, hi_labels, labels[places])
+    return [column[lo < hi] for column in (lo, hi, of_links, is_cut[places], hi_cut > 0)]
+
+
+def _link_rows(_: Block, links: Arrays) -> dict:
+    lo, hi, labels = links[:3]
+    order, n_led = np.lexsort((hi, lo)), np.zeros(len(lo), np.int64)
+    _, firsts, counts = np.unique(labels[order], return_index=True, return_counts=True)
+    n_led[firsts] = counts
+    names = ("lo", "hi", "label", "lo_cut", "hi_cut")
+    return {name: column[order] for name, column in zip(names, links)} | {"n_led": n_led}
