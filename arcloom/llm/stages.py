@@ -8,6 +8,7 @@ long ones are judged whole, and an empty table gives an empty one.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from arcloom.llm.decontamination import find_contamination
 from arcloom.llm.exact import find_exact_copies, located
 from arcloom.llm.jaccard import near_copy_classes
 from arcloom.llm.queries import MIN_QUALITY, packed_pieces, quality_model
-from arcloom.llm.runtime import freeing_shuffles, lookup_stored, store
+from arcloom.llm.runtime import freeing_shuffles, lookup_stored, release_heaps, store
 from arcloom.llm.tables import read_corpus_table
 from arcloom.sources import files
 from arcloom.sources.scratch import lasting_folder, temporary_tables
@@ -24,6 +25,18 @@ from arcloom.sources.scratch import lasting_folder, temporary_tables
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _on_small_heaps(stage: Stage) -> Stage:
+    """Start a stage without the memory that those before it made the executors take."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        release_heaps(spark)
+        return stage(spark, docs, data_dir)
+
+    return run
+
+
+@_on_small_heaps
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without labels it rejects none.
 
@@ -32,6 +45,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.where(quality_model(spark, docs, data_dir).score(spark) >= MIN_QUALITY)
 
 
+@_on_small_heaps
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each text: that with the largest id, and just one of repeated rows."""
     # The stream follows files, and finds each row again by its place in them.
@@ -43,6 +57,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return kept.select("doc_id", "text", "others.*").select(*_quoted(docs.columns))
 
 
+@_on_small_heaps
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each class of near copies: that with the smallest id.
 
@@ -63,6 +78,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return kept.select("doc.*")
 
 
+@_on_small_heaps
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a window of a benchmark item.
 
@@ -76,6 +92,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return lookup_stored(rows, dropped, "doc_id", "left_anti").select("doc.*")
 
 
+@_on_small_heaps
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack every row into training sequences, and return the placed pieces with their ids."""
     return packed_pieces(docs)
