@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from arcloom.llm.queries import repeated_passages
 from arcloom.llm.repeats import equal_groups, remove_repeats
 from tests.llm.support import assert_same_records, documents, merged, odd_documents, prose
 
@@ -58,6 +60,21 @@ def test_passages_at_the_threshold_and_odd_rows(spark):
     assert_same_records(remove_repeats(documents(spark, rows)), by_counting(rows, 400))
 
 
+def test_report_judges_passages_by_bytes_not_words(spark, tmp_path):
+    many_words, few_words = prose(1, 59), prose(2, 40, vocabulary=10**12)
+    assert len(many_words) + 2 < 400 <= len(few_words)
+    texts = [f"<{many_words}>", f"[{many_words}]", f"<{few_words}>", f"[{few_words}]", None]
+    kept = [*texts[:2], "<>", "[]", ""]
+    n_removed = [0, 0, len(few_words), len(few_words), 0]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    expected = [
+        (doc_id, len(text or ""), gone, int(gone > 0), sha256(rest.encode()).hexdigest())
+        for doc_id, (text, gone, rest) in enumerate(zip(texts, n_removed, kept))
+    ]
+    assert_same_records(repeated_passages(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("length", [5, 30])
 def test_hot_buckets_are_split_without_changing_the_result(spark, length):
     draw = random.Random(length)
