@@ -4,10 +4,14 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from arcloom.llm import packing, stages
+from arcloom.llm.queries import repeated_passages
 from arcloom.llm.tokens import borrowed_encoder
-from tests.llm.support import documents
+from arcloom.sources.tasks import prepare_tasks
+from tests.llm.support import documents, prose
+from tests.support.spark import settings
 
 
 def group_of(n_pieces):
@@ -15,6 +19,25 @@ def group_of(n_pieces):
     return pa.Table.from_pylist([row | {"start": 0, "doc_tokens": 1024, "pack": 0} for row in rows])
 
 
+def batches_per_text_scan(spark, description):
+    """How many batches each scan of the column ``text`` read, in the jobs so described."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore()
+    listed = spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for run in listed(history.executionsList()):
+        if run.description() != description:
+            continue
+        plan = history.planGraph(run.executionId())
+        measured = listed(history.executionMetrics(run.executionId()).toSeq())
+        values = {pair._1(): pair._2() for pair in measured}
+        nodes = {node.id(): node for node in listed(plan.allNodes())}
+        for edge in listed(plan.edges()):
+            if "text#" in nodes[edge.fromId()].desc():
+                for metric in listed(nodes[edge.toId()].metrics()):
+                    if metric.name() == "number of input batches":
+                        yield int(values[metric.accumulatorId()])
+
+
 def test_packing_a_group_frees_the_idle_encoder():
     definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
     with borrowed_encoder(definition) as before:
@@ -49,3 +72,24 @@ def test_a_stage_begins_with_a_collected_heap(spark):
     stages.pack(spark, documents(spark, [(1, "a b")]), "")
 
     assert watched.get() is None
+
+
+@pytest.mark.parametrize(
+    ("own", "n_batches"), [({}, 10), ({"spark.sql.parquet.columnarReaderBatchSize": "320"}, 2)]
+)
+def test_the_search_for_repeats_reads_few_texts_at_a_time(spark, tmp_path, own, n_batches):
+    rows = [(doc_id, prose(doc_id // 2, 100)) for doc_id in range(640)]
+    documents(spark, rows, partitions=1).write.parquet(str(tmp_path / "documents.parquet"))
+    prepare_tasks(spark)
+    before = spark.conf.getAll
+
+    spark.sparkContext.setJobDescription(str(tmp_path))
+    try:
+        with settings(spark, own):
+            report = repeated_passages(spark, str(tmp_path)).collect()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+
+    assert list(batches_per_text_scan(spark, str(tmp_path))) == [n_batches] * 3
+    assert {row.doc_id: row.n_removed for row in report} == {n: len(text) for n, text in rows}
+    assert spark.conf.getAll == before
