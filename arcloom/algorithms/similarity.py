Shuffle the pairs of cocitation_network once

Symptom: cocitation_network wrote 546 MB of shuffle and read 549 MB for a graph of 16 MB.
Evidence: Its 9.5 million pairs were shuffled three times: to be summed (157 MB) and to fetch each end's in-degree (148 and 142 MB). The edges took three more shuffles to reach their tiles.
Fix: The edges fetch the in-degree before they are paired, and go straight to the tiles that meet. Only groups of several tiles are looked up, with no broadcast hint. Matches are wider now, so a task takes fewer.
Effect: at 1 GB of input CPU 708 -> 615 s, shuffle 5.60 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 606 -> 302 MB; at 6 GB of input CPU 2990 -> 2351 s, shuffle 36.20 -> 18.69 GB, spill 0.42 -> 0.00 GB, read 1.86 -> 2.48 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 707 -> 738 MB; with hot keys, at 1 GB of input CPU 713 -> 515 s, shuffle 5.60 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.43 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 606 -> 302 MB.

@@ -12,7 +12,7 @@ from arcloom.operators.ordering import number_rows
 from arcloom.sources.scratch import materialize, save
 
 MEMBERS_PER_TILE = 256
-MATCHES_PER_TASK = 1 << 23
+MATCHES_PER_TASK = 1 << 21
 
 
 def matches_on(members: DataFrame, key: str, anchor: str = "true") -> DataFrame:
@@ -23,37 +23,44 @@ def matches_on(members: DataFrame, key: str, anchor: str = "true") -> DataFrame:
     meet in a row of their own. These rows are spread over as many tasks as the counted matches
     call for, so no task ever holds a whole group or does its whole work.
     """
-    counts = members.groupBy(key).agg(*exprs("count(*) AS n", f"count_if({anchor}) AS n_anchors"))
-    groups = save(counts.where("n > 1 AND n_anchors > 0"), matches="sum(double(n) * n_anchors)")
-    # The anchors fill a group's first tiles, and the other members the rest.
-    layout = groups.rows.selectExpr(
+    keyed = members.where(f"{key} IS NOT NULL")
+    counts = keyed.groupBy(key).agg(*exprs("count(*) AS n", f"count_if({anchor}) AS n_anchors"))
+    groups = save(counts, matches="sum(double(n) * n_anchors)")
+    # The anchors fill a group's first tiles, and the other members the rest. A group that is just
+    # one tile of anchors is not listed, which often leaves a list that Spark can broadcast.
+    layout = groups.rows.where(f"n > least(n_anchors, {MEMBERS_PER_TILE})").selectExpr(
         key,
         f"ceil(n_anchors / {MEMBERS_PER_TILE}) AS n_first",
         f"ceil((n - n_anchors) / {MEMBERS_PER_TILE}) AS n_rest",
     )
-    tile = exprs(
-        f"IF({anchor}, pmod(hash(id), n_first), n_first + pmod(hash(id), n_rest)) AS tile",
-        f"IF({anchor}, n_first + n_rest, n_first) AS n_meetings",
+    tiled = (
+        lookup(keyed, materialize(layout), key, "left")
+        .fillna({"n_first": 1, "n_rest": 0})
+        .where("n_first > 0")
+        .selectExpr(
+            key,
+            f"struct({', '.join(name for name in members.columns if name != key)}) AS member",
+            f"IF({anchor}, pmod(hash(id), n_first), n_first + pmod(hash(id), n_rest)) AS tile",
+            f"IF({anchor}, n_first + n_rest, n_first) AS n_meetings",
+        )
     )
-    member = F.struct(*(name for name in members.columns if name != key))
-    tiles = lookup(members, layout, key).groupBy(key, *tile)
 
     cores = members.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, int((groups["matches"] or 0) / MATCHES_PER_TASK))
     sides = exprs(
-        "first(members) FILTER (WHERE tile = row) AS these",
-        "first(members) FILTER (WHERE tile = col) AS those",
+        "collect_list(member) FILTER (WHERE tile = row) AS these",
+        "collect_list(member) FILTER (WHERE tile > row) AS those",
     )
     meetings = (
-        tiles.agg(F.collect_list(member).alias("members"))
-        .selectExpr("*", "explode(sequence(0, n_meetings - 1)) AS other")
+        tiled.selectExpr("*", "explode(sequence(0, n_meetings - 1)) AS other")
         .selectExpr("*", "least(tile, other) AS row", "greatest(tile, other) AS col")
         .repartition(n_tasks, key, "row", "col")
         .groupBy(key, "row", "col")
         .agg(*sides)
     )
     return (
-        meetings.selectExpr("row = col AS same_tile", "those", "explode(these) AS a")
+        meetings.withColumn("those", F.expr("IF(row = col, these, those)"))
+        .selectExpr("row = col AS same_tile", "those", "explode(these) AS a")
         .selectExpr("same_tile", "a", "explode(those) AS b")
         .where("NOT same_tile OR a.id < b.id")
         .selectExpr("IF(a.id < b.id, a, b) AS lo", "IF(a.id < b.id, b, a) AS hi")
@@ -67,15 +74,18 @@ def cocitation_network(graph: Graph) -> DataFrame:
     two targets of one source, so it grows with the square of the largest out-degree.
     """
     edges = materialize(graph.proper_edges().selectExpr("src", "dst AS id", "exitw"))
-    pairs = (
-        matches_on(edges, "src")
-        .selectExpr("lo.id AS lo", "hi.id AS hi", "lo.exitw * hi.exitw AS product")
-        .groupBy("lo", "hi")
-        .agg(*exprs("count(*) AS n_sources", "sum(product) AS weight"))
+    # Pairs far outnumber edges, so the edges fetch the in-degrees and the pairs are shuffled once.
+    counted = materialize(attach_ends(edges, edges.groupBy("id").count(), "count", ends=["id"]))
+    matches = matches_on(counted, "src").selectExpr(
+        "lo.id AS lo",
+        "hi.id AS hi",
+        "double(lo.id_count) * hi.id_count AS degree_product",
+        "lo.exitw * hi.exitw AS product",
     )
-    counted = attach_ends(pairs, edges.groupBy("id").count(), "count", ends=("lo", "hi"))
-    return counted.selectExpr(
-        *pairs.columns, "n_sources / sqrt(double(lo_count) * hi_count) AS cosine"
+    return (
+        matches.groupBy("lo", "hi", "degree_product")
+        .agg(*exprs("count(*) AS n_sources", "sum(product) AS weight"))
+        .selectExpr("* EXCEPT (degree_product)", "n_sources / sqrt(degree_product) AS cosine")
     )
 
 
